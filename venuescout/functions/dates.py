@@ -14,6 +14,23 @@ SNAPSHOT_DATE = datetime.date(2026, 4, 1)
 
 SECONDS_PER_DAY = 86_400
 
+# Federal holidays by their date as MMDD, and by their earliest date and weekday (0 is Monday).
+_FIXED_HOLIDAYS = {
+    "New Year's Day": 101,
+    "Juneteenth": 619,
+    "Independence Day": 704,
+    "Veterans Day": 1111,
+    "Christmas Day": 1225,
+}
+_MOVING_HOLIDAYS = {
+    "Martin Luther King Jr. Day": (115, 0),
+    "Washington's Birthday": (215, 0),
+    "Memorial Day": (525, 0),
+    "Labor Day": (901, 0),
+    "Columbus Day": (1008, 0),
+    "Thanksgiving Day": (1122, 3),
+}
+
 
 def parse_date(text: Column) -> Column:
     """A real Gregorian date written exactly MM/DD/YYYY, or null."""
@@ -29,3 +46,10 @@ def parse_year(text: Column) -> Column:
 def utc_date(moment: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
+def is_public_holiday(day: Column) -> Column:
+    """Whether a date is a United States federal holiday. Days off in lieu are not counted."""
+    date, weekday = F.month(day) * 100 + F.dayofmonth(day), F.weekday(day)
+    moving = (date.between(first, first + 6) & (weekday == on) for first, on in _MOVING_HOLIDAYS.values())
+    return F.greatest(date.isin(*_FIXED_HOLIDAYS.values()), *moving)

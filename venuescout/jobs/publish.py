@@ -1,4 +1,4 @@
-"""Publishing venue documents as JSON, and reading a published export back."""
+"""Publishing venues as JSON and GeoJSON and businesses as CSV, and reading published venues back."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from venuescout import catalog
 from venuescout.jobs.refresh import refresh
-from venuescout.plans import buildings, metrics, venues
+from venuescout.operators.tables import small_table
+from venuescout.plans import buildings, businesses, metrics, venues
 from venuescout.scratch import materialize
 from venuescout.sources import exports
 from venuescout.sources.inputs import Inputs
@@ -52,8 +53,33 @@ def export_venues(warehouse: Warehouse, folder: str) -> DataFrame:
     return documents
 
 
-def publish(inputs: Inputs, warehouse: Warehouse, folder: str, strict: bool = False) -> dict[str, int]:
-    """Go from the raw inputs to the published JSON, then read it back and reconcile it with the tables."""
+def write_features(documents: DataFrame, footprints: DataFrame, folder: str) -> DataFrame:
+    """Replace a folder with one GeoJSON Feature per line and venue, and return what the features hold."""
+    outlined = materialize(venues.with_outlines(documents, footprints))
+    exports.write_json_lines(venues.as_features(outlined), folder)
+    return outlined
+
+
+def export_features(warehouse: Warehouse, folder: str) -> DataFrame:
+    """`write_features` for the stored occupied buildings."""
+    occupied = warehouse.read(catalog.BUILDINGS)
+    return write_features(venues.from_buildings(occupied, warehouse.read(catalog.CANDIDATES)), occupied, folder)
+
+
+def write_business_points(conformed: DataFrame, folder: str) -> DataFrame:
+    """Replace a folder with CSV files of all businesses and their points as WKT, and return those rows."""
+    rows = businesses.as_wkt_points(conformed)
+    exports.write_csv(rows, folder)
+    return rows
+
+
+def export_business_points(warehouse: Warehouse, folder: str) -> DataFrame:
+    """`write_business_points` for the stored registries."""
+    return write_business_points(businesses.conform_all(*map(warehouse.read, catalog.REGISTRIES)), folder)
+
+
+def publish(inputs: Inputs, warehouse: Warehouse, folder: str, strict: bool = False) -> DataFrame:
+    """Go from the raw inputs to the published JSON, read it back, and reconcile it in one row of counts."""
     run = refresh(inputs, warehouse, catalog.with_upstream([catalog.BUILDINGS]), strict).checked()
     export_venues(warehouse, folder)
     written = read_venues(warehouse.spark, folder)
@@ -62,4 +88,5 @@ def publish(inputs: Inputs, warehouse: Warehouse, folder: str, strict: bool = Fa
     if counts["num_venues"] != expected:
         raise ReconciliationError(f"{folder} holds {counts['num_venues']} venues for {expected} buildings")
     matches = buildings.housed(warehouse.read(catalog.CANDIDATES), warehouse.read(catalog.BUILDINGS), [])
-    return {"num_buildings": expected, "num_matches": matches.count(), **counts}
+    report = {"num_buildings": expected, "num_matches": matches.count(), **counts}
+    return small_table(warehouse.spark, [list(report.values())], ", ".join(f"{name} bigint" for name in report))

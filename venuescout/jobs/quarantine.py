@@ -50,7 +50,10 @@ def store_checked(
 
 def validate(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Check the snapshots without loading them. Stores the rejected rows and returns their bad values."""
-    checked = (loads.check(inputs.read(layout.source), layout) for layout in LAYOUTS if layout.kinds)
+    typed = [layout for layout in LAYOUTS if layout.kinds]
+    for layout in typed:
+        inputs.verify(layout.source)
+    checked = (loads.check(inputs.read(layout.source), layout) for layout in typed)
     warehouse.replace(SOURCE_QUARANTINE, union_all(map(loads.rejected, checked)))
     _count_rejected(warehouse, SOURCE_QUARANTINE, strict)
     return loads.bad_values(warehouse.read(SOURCE_QUARANTINE))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from venuescout import catalog
 from venuescout.catalog import Table
 from venuescout.jobs.quarantine import store_checked
+from venuescout.operators.tables import small_table
 from venuescout.plans import loads, metrics
 from venuescout.sources.inputs import Inputs
 from venuescout.sources.warehouse import Warehouse
@@ -42,6 +43,11 @@ class Outcome:
     details: Mapping[str, object] = field(default_factory=dict)
     error: str | None = None
 
+    @property
+    def row_count(self) -> int | None:
+        """Every table's first count is that of its rows."""
+        return next(iter(self.counts.values()), None)
+
     @property
     def is_done(self) -> bool:
         return self.status in (Status.BUILT, Status.KEPT)
@@ -64,6 +70,11 @@ class Run:
             raise RefreshError("\n".join(f"{step.table} {step.status}: {step.error}" for step in unfinished))
         return self
 
+    def metrics(self, spark: SparkSession) -> DataFrame:
+        """One row per table and count."""
+        rows = ((step.table, *count) for step in self.outcomes.values() for count in step.counts.items())
+        return small_table(spark, rows, "table_name string, metric string, value bigint")
+
 
 @dataclass(frozen=True)
 class _Builder:
@@ -107,6 +118,7 @@ class _Builder:
     def _read(self, name: str) -> DataFrame:
         if name in catalog.TABLES:
             return self.warehouse.read(name)
+        self.inputs.verify(name)
         return catalog.read_source(self.inputs, name, self.strict)
 
     def _state(self, name: str) -> int | str | None:
@@ -117,7 +129,7 @@ class _Builder:
 
 
 def _maintained(warehouse: Warehouse) -> list[str]:
-    return [name for name in catalog.TABLES if name in catalog.STANDARD_TABLES or warehouse.version(name)]
+    return [name for name in catalog.TABLES if name in catalog.STANDARD_TABLES or warehouse.has(name)]
 
 
 def refresh(
@@ -161,3 +173,14 @@ def recorded_runs(warehouse: Warehouse) -> list[Run]:
         outcomes = (Outcome(**json.loads(files.read_text(file.path))) for file in files.data_files(folder.path))
         runs.append(Run({outcome.table: outcome for outcome in outcomes}))
     return runs
+
+
+def restart_report(warehouse: Warehouse) -> DataFrame:
+    """Per table of the last recorded run: its status in the run before and in that one, and its rows now."""
+    first, second = (run.outcomes for run in recorded_runs(warehouse)[-2:])
+    rows = (
+        (table, first[table].status if table in first else None, step.status, step.row_count)
+        for table, step in second.items()
+    )
+    schema = "table_name string, first_run string, second_run string, row_count bigint"
+    return small_table(warehouse.spark, rows, schema)

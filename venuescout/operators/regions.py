@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from venuescout.functions import geometry, topology
 from venuescout.operators.grid_join import with_box
 from venuescout.operators.skew import skew_join
-
-# With at most three copies of an edge on average, this many make an index of under 100 MB.
-BROADCAST_EDGES = 500_000
+from venuescout.settings import BROADCAST_EDGES
 
 _THINNEST_BAND = 1e-5
 
@@ -32,7 +30,7 @@ class RegionIndex:
     when the edges were counted to be few; otherwise the other side is shuffled by band.
     """
 
-    def __init__(self, regions: DataFrame, keys: Sequence[str], broadcast_edges: int = BROADCAST_EDGES):
+    def __init__(self, regions: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         edge = F.col("edge")
         edges = (
@@ -42,7 +40,7 @@ class RegionIndex:
         )
         count, height = edges.agg(F.count("*"), F.avg(F.abs(_latitude(edge.y2) - _latitude(edge.y1)))).first()
         self._height = max(height or 0.0, _THINNEST_BAND)
-        self._is_small = count <= broadcast_edges
+        self._is_small = count <= BROADCAST_EDGES.get(regions.sparkSession)
         ring = topology.outline_ring(F.col("ring") == 0, F.collect_list(edge))
         self._bands = (
             edges.withColumn("_band", F.explode(F.sequence(self._band(edge.y1), self._band(edge.y2))))
@@ -65,18 +63,22 @@ class RegionIndex:
         same_band = F.col("_band") == F.col("_indexed")
         return rows.join(bands, same_band if where is None else same_band & where, how).drop("_indexed")
 
-    def _locate(self, rows: DataFrame, point: str, how: str) -> DataFrame:
-        place = F.col(point)
-        banded = rows.where(place.isNotNull()).withColumn("_band", self._band(place.y))
-        return self._join(banded, how, topology.encloses(F.col("_outline"), place)).drop("_band", "_outline")
+    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
+        point = F.col("geometry")
+        banded = rows.withColumn("_band", F.when(point.isNotNull(), self._band(point.y)))
+        return self._join(banded, how, topology.encloses(F.col("_outline"), point)).drop("_band", "_outline")
+
+    def pair(self, rows: DataFrame) -> DataFrame:
+        """Each row once per region that strictly contains its point `geometry`, with that region's keys."""
+        return self._locate(rows, "inner")
 
-    def pair(self, rows: DataFrame, point: str = "geometry") -> DataFrame:
-        """Each row once per region that strictly contains its point, with that region's keys."""
-        return self._locate(rows, point, "inner")
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Like `pair`, but a row in no region stays, with null keys."""
+        return self._locate(rows, "left")
 
-    def keep_inside(self, rows: DataFrame, point: str = "geometry") -> DataFrame:
-        """The rows whose point lies strictly inside at least one region."""
-        return self._locate(rows, point, "left_semi")
+    def keep_inside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose point `geometry` lies strictly inside at least one region."""
+        return self._locate(rows, "left_semi")
 
     def relate(self, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per shape with a `geometry`: how many regions it meets, and whether one strictly contains it all.

@@ -8,19 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults.
-SMALL_INPUT_BYTES = ("spark.venuescout.smallInputBytes", 32 << 20)
-ROWS_PER_TASK = ("spark.venuescout.rowsPerTask", 500_000)
+from venuescout.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 _BUCKETS = 1 << 16
 _MOST_SPLITS = 2_000
 
 
-def setting(frame: DataFrame, option: tuple[str, int]) -> int:
-    name, default = option
-    return int(frame.sparkSession.conf.get(name, str(default)))
-
-
 def input_bytes(frame: DataFrame) -> int:
     """The size of the stored data that a DataFrame reads. Runs no job."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -36,10 +29,10 @@ def hot_buckets(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     Counting buckets, not keys, bounds both the shuffle and the result whatever the size of the data.
     """
-    if frame.isStreaming or input_bytes(frame) <= setting(frame, SMALL_INPUT_BYTES):
+    if frame.isStreaming or input_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession):
         return {}
     counts = dict(frame.groupBy(_bucket(keys)).count().collect())
-    fair_share = max(setting(frame, ROWS_PER_TASK), sum(counts.values()) / _MOST_SPLITS)
+    fair_share = max(ROWS_PER_TASK.get(frame.sparkSession), sum(counts.values()) / _MOST_SPLITS)
     return {bucket: math.ceil(rows / fair_share) for bucket, rows in counts.items() if rows > fair_share}
 
 
@@ -67,3 +60,13 @@ def skew_join(
     if where is not None:
         conditions.append(where)
     return many.join(lookup.withColumnsRenamed(theirs), conditions, how).drop("_salt", *theirs.values())
+
+
+def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` occur in `others`. Either side may have hot keys."""
+    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `rows_with_keys` leaves out, those with a null key included."""
+    return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -63,6 +63,11 @@ def numbered(footprints: DataFrame) -> DataFrame:
     return footprints.where(F.col("bin").isNotNull())
 
 
+def occupied_bins(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each `bin` of which some footprint contains a candidate business."""
+    return housed(candidates, numbered(footprints), []).select("bin").distinct()
+
+
 def landmarks_by_bin(landmarks: DataFrame) -> DataFrame:
     """The landmark entries of each building as sorted lists, a count and two flags."""
     lists = (
@@ -110,6 +115,5 @@ def describe(footprints: DataFrame, bins: DataFrame, landmarks: DataFrame, certi
 def occupied(
     footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame
 ) -> DataFrame:
-    """The described footprints of every BIN of which some footprint contains a candidate business."""
-    bins = housed(candidates, numbered(footprints), []).select("bin").distinct()
-    return describe(footprints, bins, landmarks, certified)
+    """The described footprints of the occupied BINs, including those that hold no business themselves."""
+    return describe(footprints, occupied_bins(footprints, candidates), landmarks, certified)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescout.functions.wkt import point_text
 from venuescout.operators.regions import RegionIndex
 from venuescout.operators.tables import union_all
 from venuescout.plans.places import CATEGORY_TAGS
@@ -133,6 +134,11 @@ def conform_all(places: DataFrame, licenses: DataFrame, stores: DataFrame, certi
     )
 
 
+def as_wkt_points(businesses: DataFrame) -> DataFrame:
+    """What a mapping tool needs of each business, with its point as `wkt` text."""
+    return businesses.select("source", "source_id", "name", "subcategory", point_text(F.col("geometry")).alias("wkt"))
+
+
 def clip(businesses: DataFrame, boundary: DataFrame) -> DataFrame:
     """Each business once per boundary feature that strictly contains it, with that feature's key."""
     return RegionIndex(boundary, FEATURE_KEY).pair(businesses)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from venuescout.functions import numbers, wkt
 from venuescout.functions.arrays import once
 from venuescout.functions.geometry import point_or_null
-from venuescout.functions.text import is_filled
+from venuescout.functions.text import if_filled, is_filled
 from venuescout.sources.layouts import Kind, Layout
 
 IS_REJECTED = "is_rejected"
@@ -63,6 +63,9 @@ def check(raw: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFram
         text, values[header] = F.col(header), F.col(f"parsed.{header}")
         is_bad.append(text.isNotNull() & values[header].isNull() & ~PARSERS[kind].means_null(text))
         problems.append(F.when(is_bad[-1], _problem(header, f"not {kind.value}")))
+    if layout.needs_key:
+        is_bad.append(if_filled(F.col(layout.key)).isNull())
+        problems.append(F.when(is_bad[-1], _problem(layout.key, "missing")))
 
     loaded = [_loaded_column(header, values, layout) for header in layout.headers]
     if "latitude" in values:
@@ -95,9 +98,9 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col(IS_REJECTED)).drop(IS_REJECTED, *QUARANTINE_COLUMNS)
 
 
-def rejected(checked: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The rows with a bad value: their `problems`, and the whole row as a JSON object in `raw_row`."""
-    return checked.where(IS_REJECTED).select(*QUARANTINE_COLUMNS)
+    return checked.where(IS_REJECTED).select(*carry, *QUARANTINE_COLUMNS)
 
 
 def load(raw: DataFrame, layout: Layout) -> DataFrame:

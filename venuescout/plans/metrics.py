@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from venuescout.functions.geometry import point_or_null
 from venuescout.functions.wkt import point_text
 from venuescout.plans.businesses import FIT_TIERS, SOURCES
+from venuescout.plans.licenses import is_active
 from venuescout.plans.places import CATEGORY_TAGS
 
-ACTIVE = "Active"
-
 # Counts per tag, source and tier are only reported where they are not zero.
 _BREAKDOWNS = ("tag_", "source_", "fit_")
 
@@ -44,7 +43,7 @@ def centroids(name: str, _rows: DataFrame) -> Measures:
 
 
 def licenses(_rows: DataFrame) -> Measures:
-    active = F.count_if(F.col("license_status") == ACTIVE)
+    active = F.count_if(is_active())
     return Measures({"num_licenses": F.count("*"), "num_active": active, "num_geocoded": F.count("geometry")})
 
 

@@ -79,7 +79,8 @@ def businesses_by_bin(footprints: DataFrame, candidates: DataFrame) -> DataFrame
     return nest_businesses(buildings.housed(candidates, buildings.numbered(footprints), ENTRY_FIELDS))
 
 
-def _documents(rows: DataFrame) -> DataFrame:
+def documents(rows: DataFrame) -> DataFrame:
+    """The document of each described footprint that also has the columns of `nest_businesses`."""
     by_number = F.when(F.col("bin") != "", F.concat(F.lit("BIN "), "bin"))
     fields = {
         "name": F.coalesce(cleaned(F.col("name")), "lead_name", by_number, F.lit(UNNAMED)),
@@ -103,7 +104,7 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 def from_buildings(occupied: DataFrame, candidates: DataFrame) -> DataFrame:
     """The documents for a stored table of occupied buildings, each with its footprint's `objectid`."""
-    return _documents(skew_join(occupied, businesses_by_bin(occupied, candidates), ["bin"]))
+    return documents(skew_join(occupied, businesses_by_bin(occupied, candidates), ["bin"]))
 
 
 def from_footprints(
@@ -111,13 +112,13 @@ def from_footprints(
 ) -> DataFrame:
     """The same documents straight from the loaded tables, with one spatial join in place of two."""
     tenants = businesses_by_bin(footprints, candidates)
-    return _documents(buildings.describe(footprints, tenants, landmarks, certified))
+    return documents(buildings.describe(footprints, tenants, landmarks, certified))
 
 
-def business_listing(documents: DataFrame) -> DataFrame:
+def business_listing(venues: DataFrame) -> DataFrame:
     """One flat row per document and entry of its business list."""
     facts = ("bin", "borough", "latitude", "longitude", "is_landmark", "business_count")
-    entries = documents.select(
+    entries = venues.select(
         F.col("name").alias("venue_name"),
         *facts,
         F.posexplode("contained_businesses").alias("business_index", "entry"),
@@ -125,6 +126,36 @@ def business_listing(documents: DataFrame) -> DataFrame:
     return entries.select("venue_name", *facts, "business_index", "entry.*")
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per `objectid` whose document differs: the kind of `change`, and the `old` and `new` one or null."""
+
+    def packed(venues: DataFrame, name: str) -> DataFrame:
+        return venues.select("objectid", F.struct(*venues.drop("objectid").columns).alias(name))
+
+    before, after = F.col("old"), F.col("new")
+    kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    both = packed(old, "old").join(packed(new, "new"), "objectid", "full")
+    return both.where(~before.eqNullSafe(after)).withColumn("change", kind)
+
+
+def change_summary(changed: DataFrame) -> DataFrame:
+    """`changes` with only the name, business count and best tier of both documents."""
+    fields = ("name", "business_count", "best_fit_category")
+    sides = (F.col(side)[field].alias(f"{side}_{field}") for field in fields for side in ("old", "new"))
+    return changed.select("objectid", F.coalesce("new.bin", "old.bin").alias("bin"), "change", *sides)
+
+
+def boundary_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per footprint that is a venue under either of two boundaries, its business count under each."""
+
+    def counts(venues: DataFrame, name: str) -> DataFrame:
+        return venues.select("objectid", "bin", F.col("business_count").alias(name))
+
+    both = counts(before, "businesses_before").join(counts(after, "businesses_after"), ["objectid", "bin"], "full")
+    change = F.when(F.col("businesses_before") == 0, "added").when(F.col("businesses_after") == 0, "removed")
+    return both.fillna(0).withColumn("change", change.otherwise("kept"))
+
+
 def with_outlines(venues: DataFrame, footprints: DataFrame) -> DataFrame:
     """What a web map shows of each venue, with its outline as GeoJSON MultiPolygon `coordinates`."""
 

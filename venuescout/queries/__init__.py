@@ -2,3 +2,23 @@
 
 `sql/` states many of the same results as plain DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = ("sources", "businesses", "buildings", "venues", "matching", "licenses", "opening_hours", "updates", "models")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's topic modules, by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

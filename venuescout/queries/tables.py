@@ -38,7 +38,7 @@ class Tables:
         return self._planned[name]
 
     def _is_stored(self, name: str) -> bool:
-        return self._warehouse is not None and self._warehouse.version(name) is not None
+        return self._warehouse is not None and self._warehouse.has(name)
 
     def _plan(self, name: str) -> DataFrame:
         if name not in catalog.TABLES:

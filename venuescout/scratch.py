@@ -30,13 +30,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
     This cuts the lineage, lets later steps read single columns, and gives Spark the true size of the
-    result to choose joins by.
+    result to choose joins by. `spark` is the session to read it with, if not the frame's own.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -29,6 +29,11 @@ class MissingHeaderError(ValueError):
     """A CSV file lacks a column that its load needs."""
 
 
+def require_columns(path: str, present: Sequence[str], needed: Sequence[str]) -> None:
+    if missing := [column for column in needed if column not in present]:
+        raise MissingHeaderError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def column_name(header: str) -> str:
     """A header in lower case with its words joined by '_': 'DBA/Trade Name' is dba_trade_name."""
     return "_".join(re.findall(r"[a-z0-9]+", header.lower()))
@@ -59,8 +64,7 @@ def read_csv(
             groups[header].append(path)
     scans = []
     for header, group in groups.items():
-        if missing := [column for column in columns if column not in header]:
-            raise MissingHeaderError(f"{group[0]} lacks the columns {', '.join(missing)}")
+        require_columns(group[0], header, columns)
         scan = spark.read.csv(group, _text_schema(header), multiLine=multiline, mode="FAILFAST", **CSV_OPTIONS)
         scans.append(scan.select(*columns))
     return union_all(scans)

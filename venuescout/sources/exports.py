@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,24 +58,26 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
 def write_json_arrays(rows: DataFrame, folder: str) -> None:
     """Replace a folder with UTF-8 files that each hold one JSON array of objects, nulls explicit.
 
-    Each task streams its own rows into one array. Without any rows there is one file, holding ``[]``.
+    Each task streams its own rows into one array, which is ``[]`` if it has none.
     """
 
     def as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opening = "["
         for batch in filter(len, batches):
-            leads = pa.array([opening] + [","] * (len(batch) - 1), batch["line"].type)
-            empty = pa.scalar("", leads.type)
-            yield pa.record_batch({"line": pc.binary_join_element_wise(leads, batch["line"], empty)})
+            leads = pa.array([opening] + [","] * (len(batch) - 1))
+            yield pa.record_batch({"line": pc.binary_join_element_wise(leads, batch["line"], "")})
             opening = ","
-        if opening == ",":
-            yield pa.record_batch({"line": pa.array(["]"], leads.type)})
+        yield pa.record_batch({"line": ["[]" if opening == "[" else "]"]})
 
-    if rows.isEmpty():
-        lines = rows.sparkSession.sql("SELECT '[]' AS line")
-    else:
-        lines = rows.select(_row_as_json()).mapInArrow(as_array, "line string")
+    lines = rows.select(_row_as_json()).mapInArrow(as_array, "line string")
     _replacing(lines, folder).option("maxRecordsPerFile", 0).text(folder)
+    files = Files(rows.sparkSession)
+    if not any(file.size for file in files.data_files(folder)):
+        # Spark runs no task at all for a table that it knows to be empty.
+        _replacing(rows.sparkSession.sql("SELECT '[]'"), folder).text(folder)
+    with ThreadPoolExecutor() as pool:
+        parts = [file.path for file in files.data_files(folder)]
+        list(pool.map(files.rename, parts, (f"{part.removesuffix('.txt')}.json" for part in parts)))
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: DataType | str) -> DataFrame:

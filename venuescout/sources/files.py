@@ -86,12 +86,17 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        system, location = self._resolve(path)
-        _, draft = self._resolve(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        system, location = self._resolve(draft)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is not taken."""
+        (system, location), (_, new_location) = self._resolve(path), self._resolve(new_path)
+        if system.exists(new_location) or not system.rename(location, new_location):
+            raise FileExistsError(new_path)

@@ -93,3 +93,9 @@ def boundary_features(checked: DataFrame, strict: bool = False) -> DataFrame:
         is_usable = F.when(problem == MALFORMED, failure).otherwise(is_usable)
     usable = checked.where(is_usable).withColumn("box", geometry.bounds(F.col("geometry")))
     return usable.select(*FEATURE_KEY, "geometry_type", "geometry", "box.*")
+
+
+def skipped(checked: DataFrame) -> DataFrame:
+    """Per kind of `problem`, how many features or files were skipped for it and the first file among them."""
+    unusable = checked.where(F.col("problem").isNotNull())
+    return unusable.groupBy("problem").agg(F.count("*").alias("count"), F.min("file_name").alias("file_name"))

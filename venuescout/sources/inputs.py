@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuescout.sources import csv_files, geojson, osm
 from venuescout.sources.files import Entry, Files
-from venuescout.sources.layouts import LAYOUTS
+from venuescout.sources.layouts import LAYOUTS, LICENSE_UPDATES, LICENSES
 
 MAP_EXTRACT = "osm_elements"
 BOUNDARY = "boundary"
@@ -30,6 +30,17 @@ DOWNLOAD_NAMES = {
 }
 
 _HEADERS = {layout.source: layout.headers for layout in LAYOUTS}
+_SNAPSHOTS = {source: ", ".join(f"{name} string" for name in names) for source, names in _HEADERS.items()}
+
+SCHEMAS = {
+    **_SNAPSHOTS,
+    MAP_EXTRACT: osm.ELEMENT_SCHEMA,
+    osm.RESPONSES: osm.RESPONSE_SCHEMA,
+    LICENSE_UPDATES.source: (
+        f"update_id bigint, exported_at timestamp, received_at timestamp, {_SNAPSHOTS[LICENSES.source]}"
+    ),
+    **dict.fromkeys((BOUNDARY, ALL_BOUNDARIES), "file_name string, body string"),
+}
 
 
 @dataclass(frozen=True)
@@ -48,6 +59,10 @@ class Inputs(ABC):
     def files(self, source: str) -> list[Entry]:
         """The files behind a source."""
 
+    @abstractmethod
+    def verify(self, source: str) -> None:
+        """Raise an error if the source lacks a column that `read` would fill with nulls."""
+
     def fingerprint(self, source: str) -> str:
         """A digest that changes when a file of the source is added, removed or rewritten."""
         state = (self.files(source), self.boundary if source == BOUNDARY else None)
@@ -60,7 +75,8 @@ class DeliveredFiles(Inputs):
 
     Each source is a file or a folder of files, named after the source (`raw_licenses.csv`, `osm_elements/`)
     or as downloaded. Of several downloads the last by name is the newest and is used. Map responses under a
-    `.jsonl` name are read one per line. Turn `multiline_csv` off if no CSV value holds a line break.
+    `.jsonl` name, and the two update feeds, are read one JSON object per line. Turn `multiline_csv` off if
+    no CSV value holds a line break.
     """
 
     multiline_csv: bool = True
@@ -86,7 +102,12 @@ class DeliveredFiles(Inputs):
             return geojson.read_documents(self.spark, paths)
         if source == MAP_EXTRACT:
             return osm.read_extract(self.spark, paths, multiline=f"/{source}.jsonl" not in paths[0])
-        return csv_files.read_csv(self.spark, paths, _HEADERS[source], self.multiline_csv)
+        if source in _HEADERS:
+            return csv_files.read_csv(self.spark, paths, _HEADERS[source], self.multiline_csv)
+        return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
+
+    def verify(self, source: str) -> None:
+        """Reading a CSV snapshot already checks the header of every file."""
 
 
 @dataclass(frozen=True)
@@ -99,8 +120,13 @@ class RawTables(Inputs):
     def files(self, source: str) -> list[Entry]:
         return list(Files(self.spark).data_files(self.path(source)))
 
+    def verify(self, source: str) -> None:
+        if source in _HEADERS:
+            stored = self.spark.read.parquet(self.path(source))
+            csv_files.require_columns(self.path(source), stored.columns, _HEADERS[source])
+
     def read(self, source: str) -> DataFrame:
-        table = self.spark.read.parquet(self.path(source))
+        table = self.spark.read.schema(SCHEMAS[source]).parquet(self.path(source))
         return table.where(F.col("file_name") == self.boundary) if source == BOUNDARY else table
 
 

@@ -7,7 +7,7 @@ is text under its own name unless it is listed in `renames` or `kinds`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 
@@ -24,7 +24,10 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Layout:
-    """One CSV snapshot. `key` names a row in reports; rows without the `required` column are dropped."""
+    """One CSV snapshot. `key` names a row in reports.
+
+    Rows without the `required` column are dropped, and with `needs_key` those with a blank key are rejected.
+    """
 
     source: str
     table: str
@@ -33,6 +36,7 @@ class Layout:
     renames: Mapping[str, str] = field(default_factory=dict)
     kinds: Mapping[str, Kind] = field(default_factory=dict)
     required: str | None = None
+    needs_key: bool = False
 
 
 FOOTPRINTS = Layout(
@@ -147,6 +151,9 @@ LICENSES = Layout(
     kinds={"latitude": Kind.NUMBER_OR_BLANK, "longitude": Kind.NUMBER_OR_BLANK},
 )
 
+# Later exports of single licenses. Without its number an update cannot be applied.
+LICENSE_UPDATES = replace(LICENSES, source="license_updates", needs_key=True)
+
 FOOD_STORES = Layout(
     source="raw_food_stores",
     table="retail_food_stores",

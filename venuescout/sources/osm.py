@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from venuescout.functions.arrays import once
 from venuescout.functions.documents import STRICT_JSON, parse_document
 
-_ELEMENT = (
-    "struct<id:bigint,type:{text},lat:double,lon:double,center:struct<lat:double,lon:double>,"
-    "tags:map<string,{text}>>"
-)
+_ELEMENT = """
+    id bigint, type {text}, lat double, lon double, center struct<lat double, lon double>,
+    tags map<string, {text}>
+"""
 ELEMENT_SCHEMA = _ELEMENT.format(text="string")
+
+RESPONSES = "osm_responses"
 RESPONSE_SCHEMA = "response_id bigint, fetched_at timestamp, http_status int, body string"
 
 HTTP_OK = 200
@@ -22,7 +24,7 @@ HTTP_OK = 200
 
 def read_extract(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
     """One row per element of JSON responses: one response per file, or per line without `multiline`."""
-    schema = f"elements array<{ELEMENT_SCHEMA}>"
+    schema = f"elements array<struct<{ELEMENT_SCHEMA}>>"
     responses = spark.read.options(**STRICT_JSON).json(list(paths), schema, multiLine=multiline, mode="FAILFAST")
     return responses.select(F.inline("elements"))
 
@@ -37,7 +39,8 @@ def _has_wrong_text(element: Column) -> Column:
 def check_responses(responses: DataFrame) -> DataFrame:
     """Stored replies with their parsed `elements`, and the `reason` why a reply is unusable, if it is."""
     # A string field would take any JSON value as text, so text fields are read as variants and checked.
-    reply = parse_document(F.col("body"), f"struct<elements:array<{_ELEMENT.format(text='variant')}>>")
+    element = _ELEMENT.format(text="variant")
+    reply = parse_document(F.col("body"), f"struct<elements array<struct<{element}>>>")
     elements = F.col("reply.elements")
     reason = (
         F.when(F.col("http_status") != HTTP_OK, F.format_string("HTTP status %d", "http_status"))
@@ -45,7 +48,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("reply").isNull() | F.exists(elements, _has_wrong_text), "malformed body")
     )
     return responses.withColumn("reply", once(reply)).select(
-        *responses.columns, elements.cast(f"array<{ELEMENT_SCHEMA}>").alias("elements"), reason.alias("reason")
+        *responses.columns, elements.cast(f"array<struct<{ELEMENT_SCHEMA}>>").alias("elements"), reason.alias("reason")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuescout.operators.skew import skew_join
+from venuescout.operators.skew import rows_without_keys
 from venuescout.sources.files import Files
 
 # A patch is folded into the table once it has grown to this share of the table's bytes.
@@ -59,6 +59,9 @@ class Warehouse:
         manifests = list(self.files.data_files(self.path(f"{table}/_versions")))
         return Version(**json.loads(self.files.read_text(manifests[-1].path))) if manifests else None
 
+    def has(self, table: str) -> bool:
+        return self.version(table) is not None
+
     def notes(self, table: str) -> Mapping[str, Any]:
         version = self.version(table)
         return version.notes if version else {}
@@ -83,9 +86,11 @@ class Warehouse:
         manifest = self.path(f"{table}/_versions/{numbered.number:010d}.json")
         self.files.create_text(manifest, json.dumps(asdict(numbered)))
 
-    def replace(self, table: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, notes: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Make `rows` the whole table."""
-        self.commit(table, Version(self.stage(table, rows), rows.schema.jsonValue(), notes or {}))
+        self.commit(table, Version(self.stage(table, rows, partition_by), rows.schema.jsonValue(), notes or {}))
 
     def upsert(
         self,
@@ -108,7 +113,7 @@ class Warehouse:
             current = Version(self.stage(table, self._rows(current)), current.schema, current.notes)
         patch = rows.withColumn(_IS_MARKER, F.lit(False))
         if cleared is not None:
-            markers = cleared.select(*keys, F.lit(True).alias(_IS_MARKER))
+            markers = cleared.select(*keys, F.lit(True).alias(_IS_MARKER)).distinct()
             patch = patch.unionByName(markers, allowMissingColumns=True)
         if current.patch:
             patch = _overlay(self._patch(current), patch, keys)
@@ -136,5 +141,4 @@ class Warehouse:
 
 
 def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = skew_join(older, newer.select(*keys).distinct(), keys, "left_anti")
-    return newer.unionByName(kept, allowMissingColumns=True)
+    return newer.unionByName(rows_without_keys(older, newer, keys), allowMissingColumns=True)
