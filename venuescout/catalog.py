@@ -30,12 +30,16 @@ REGISTRIES = (PLACES, LICENSES, FOOD_STORES, CERTIFIED)
 
 @dataclass(frozen=True)
 class Table:
-    """`build` takes one DataFrame for each of `inputs`, which name raw sources or other tables."""
+    """`build` takes one DataFrame for each of `inputs`, which name raw sources or other tables.
+
+    A load that can reject rows also has `check`, which takes the same and keeps those rows, marked.
+    """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     measures: Callable[[DataFrame], metrics.Measures]
+    check: Callable[..., DataFrame] | None = None
 
     @property
     def upstream(self) -> list[str]:
@@ -43,8 +47,8 @@ class Table:
 
 
 def _snapshot(layout: layouts.Layout, measures: Callable[[DataFrame], metrics.Measures]) -> Table:
-    build = loads.check if layout.kinds else loads.load
-    return Table(layout.table, (layout.source,), partial(build, layout=layout), measures)
+    check = partial(loads.check, layout=layout) if layout.kinds else None
+    return Table(layout.table, (layout.source,), partial(loads.load, layout=layout), measures, check)
 
 
 def _centroids(name: str, shapes: str, counted_as: str) -> Table:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from venuescout.jobs import merge, publish
 from venuescout.operators.skew import rows_with_keys, rows_without_keys
 from venuescout.plans import buildings, businesses, venues
 from venuescout.scratch import materialize
+from venuescout.session import side_by_side
 from venuescout.sources import exports
 from venuescout.sources.warehouse import Warehouse
 
@@ -30,10 +31,12 @@ def apply_updates(
     What is touched is found by comparing with the stored candidates, which are updated last. A run that
     stops midway is therefore completed by applying the same updates again.
     """
-    with ThreadPoolExecutor() as pool:
-        merged_licenses = pool.submit(merge.merge_licenses, warehouse, license_updates)
-        merged_places = pool.submit(merge.merge_places, warehouse, responses)
-    records = materialize(_conformed(merged_licenses.result(), merged_places.result()).select(*_RECORD_KEY).distinct())
+    updated = side_by_side(
+        warehouse.spark,
+        partial(merge.merge_licenses, warehouse, license_updates),
+        partial(merge.merge_places, warehouse, responses),
+    )
+    records = materialize(_conformed(*updated).select(*_RECORD_KEY).distinct())
     current = _conformed(warehouse.read(catalog.LICENSES), warehouse.read(catalog.PLACES))
     arriving = materialize(businesses.candidates(rows_with_keys(current, records, _RECORD_KEY), boundary))
     stored = warehouse.read(catalog.CANDIDATES)

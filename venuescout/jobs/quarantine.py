@@ -23,17 +23,15 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def _count_rejected(warehouse: Warehouse, quarantine: str, strict: bool) -> int:
-    rejected = warehouse.read(quarantine).count()
-    if strict and rejected:
+def _require_empty(warehouse: Warehouse, quarantine: str) -> None:
+    if rejected := warehouse.read(quarantine).count():
         raise BadValuesError(f"{rejected} rows have bad values; see the table {quarantine}")
-    return rejected
 
 
 def store_checked(
     warehouse: Warehouse, table: str, checked: DataFrame, notes: Mapping[str, object], strict: bool
-) -> int:
-    """Replace a table and its quarantine from one pass over the source. Returns the rows rejected.
+) -> None:
+    """Replace a table and its quarantine from one pass over the source.
 
     In strict mode a rejected row raises an error after the quarantine is stored, and the table stays as
     it was.
@@ -43,9 +41,9 @@ def store_checked(
     for part in (good, bad):
         warehouse.files.make_folder(warehouse.path(part))
     warehouse.commit(quarantine_of(table), Version(bad, loads.rejected(checked).schema.jsonValue()))
-    rejected = _count_rejected(warehouse, quarantine_of(table), strict)
+    if strict:
+        _require_empty(warehouse, quarantine_of(table))
     warehouse.commit(table, Version(good, loads.accepted(checked).schema.jsonValue(), notes))
-    return rejected
 
 
 def validate(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -55,5 +53,6 @@ def validate(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> Data
         inputs.verify(layout.source)
     checked = (loads.check(inputs.read(layout.source), layout) for layout in typed)
     warehouse.replace(SOURCE_QUARANTINE, union_all(map(loads.rejected, checked)))
-    _count_rejected(warehouse, SOURCE_QUARANTINE, strict)
+    if strict:
+        _require_empty(warehouse, SOURCE_QUARANTINE)
     return loads.bad_values(warehouse.read(SOURCE_QUARANTINE))

@@ -6,18 +6,20 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuescout import catalog
 from venuescout.catalog import Table
-from venuescout.jobs.quarantine import store_checked
+from venuescout.jobs.quarantine import quarantine_of, store_checked
 from venuescout.operators.tables import small_table
-from venuescout.plans import loads, metrics
+from venuescout.plans import metrics
+from venuescout.session import side_by_side
 from venuescout.sources.inputs import Inputs
 from venuescout.sources.warehouse import Warehouse
 
@@ -78,42 +80,51 @@ class Run:
 
 @dataclass(frozen=True)
 class _Builder:
+    """One run. `is_ready` tells for each of its tables whether it ended up stored, once that is known."""
+
     inputs: Inputs
     warehouse: Warehouse
     strict: bool
     resume: bool
     run_id: str
-
-    def settle(self, table: Table, upstream: list[Future[Outcome]]) -> Outcome:
-        """Wait for the tables that this one needs, then build it and record what happened."""
-        missing = [step.result().table for step in upstream if not step.result().is_done]
-        if missing:
-            outcome = Outcome(table.name, Status.SKIPPED, error=f"needs {', '.join(missing)}")
-        else:
-            try:
-                outcome = self._build(table)
-            except Exception as error:
-                logger.debug("building %s failed", table.name, exc_info=True)
-                outcome = Outcome(table.name, Status.FAILED, error=f"{type(error).__name__}: {error}")
+    is_ready: Mapping[str, Future[bool]]
+
+    def settle(self, table: Table) -> Outcome:
+        """Build a table as soon as those that it needs are ready, and record what happened."""
+        try:
+            outcome = self._build(table)
+        except Exception as error:
+            logger.debug("building %s failed", table.name, exc_info=True)
+            outcome = Outcome(table.name, Status.FAILED, error=f"{type(error).__name__}: {error}")
+        finally:
+            if not self.is_ready[table.name].done():
+                self.is_ready[table.name].set_result(False)
         logger.info("%s %s: %s", table.name, outcome.status, outcome.error or outcome.counts | outcome.details)
         record = self.warehouse.path(f"{_RUNS}/{self.run_id}/{table.name}.json")
         self.warehouse.files.create_text(record, json.dumps(asdict(outcome)))
         return outcome
 
     def _build(self, table: Table) -> Outcome:
-        notes = {"built_from": {name: self._state(name) for name in table.inputs}}
-        is_current = self.resume and self.warehouse.notes(table.name).get("built_from") == notes["built_from"]
-        details = {} if is_current else self._store(table, notes)
-        stored = self.warehouse.read(table.name)
-        counts, more_details = metrics.measure(stored, table.measures(stored))
-        return Outcome(table.name, Status.KEPT if is_current else Status.BUILT, counts, details | more_details)
+        if missing := [name for name in table.inputs if name in self.is_ready and not self.is_ready[name].result()]:
+            return Outcome(table.name, Status.SKIPPED, error=f"needs {', '.join(missing)}")
+        built_from = {name: self._state(name) for name in table.inputs}
+        is_current = self.resume and self.warehouse.notes(table.name).get("built_from") == built_from
+        if not is_current:
+            self._store(table, {"built_from": built_from})
+        self.is_ready[table.name].set_result(True)
 
-    def _store(self, table: Table, notes: Mapping[str, object]) -> dict[str, object]:
-        rows = table.build(*map(self._read, table.inputs))
-        if loads.IS_REJECTED in rows.columns:
-            return {"num_rejected": store_checked(self.warehouse, table.name, rows, notes, self.strict)}
-        self.warehouse.replace(table.name, rows, notes)
-        return {}
+        stored = self.warehouse.read(table.name)
+        counts, details = metrics.measure(stored, table.measures(stored))
+        if table.check:
+            details["num_rejected"] = self.warehouse.read(quarantine_of(table.name)).count()
+        return Outcome(table.name, Status.KEPT if is_current else Status.BUILT, counts, details)
+
+    def _store(self, table: Table, notes: Mapping[str, object]) -> None:
+        frames = [self._read(name) for name in table.inputs]
+        if table.check:
+            store_checked(self.warehouse, table.name, table.check(*frames), notes, self.strict)
+        else:
+            self.warehouse.replace(table.name, table.build(*frames), notes)
 
     def _read(self, name: str) -> DataFrame:
         if name in catalog.TABLES:
@@ -149,14 +160,9 @@ def refresh(
     if unknown := chosen - catalog.TABLES.keys():
         raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    builder = _Builder(inputs, warehouse, strict, resume, run_id)
-    steps: dict[str, Future[Outcome]] = {}
-    with ThreadPoolExecutor(len(catalog.TABLES)) as pool:
-        for name, table in catalog.TABLES.items():
-            if name in chosen:
-                upstream = [steps[needed] for needed in table.upstream if needed in steps]
-                steps[name] = pool.submit(builder.settle, table, upstream)
-    return Run({name: step.result() for name, step in steps.items()})
+    builder = _Builder(inputs, warehouse, strict, resume, run_id, {name: Future() for name in chosen})
+    steps = (partial(builder.settle, table) for name, table in catalog.TABLES.items() if name in chosen)
+    return Run({outcome.table: outcome for outcome in side_by_side(warehouse.spark, *steps)})
 
 
 def rebuild(inputs: Inputs, warehouse: Warehouse, table: str, strict: bool = False) -> Run:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, topology
 from venuescout.functions.arrays import once
+from venuescout.functions.reuse import applied
 from venuescout.operators.skew import skew_join
 
 # About a hundred meters: a few buildings wide.
@@ -76,13 +77,12 @@ def points_in_boxes(
 
 def with_box(shapes: DataFrame) -> DataFrame:
     """The rows that have a `geometry`, with its bounding `box`."""
-    shape = F.col("geometry")
-    return shapes.where(shape.isNotNull()).withColumn("box", once(geometry.bounds(shape)))
+    return shapes.where(F.col("geometry").isNotNull()).withColumn("box", once(applied(geometry.bounds, "geometry")))
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Pair each row of `points` with the rows of `shapes` whose `geometry` strictly contains its `point`."""
-    inside = topology.contains(F.col("geometry"), F.col("point"))
+    inside = applied(topology.contains, "geometry", "point")
     return points_in_boxes(points, with_box(shapes), inside, cell_degrees=cell_degrees).drop("box")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, topology
+from venuescout.functions.reuse import applied
 from venuescout.operators.grid_join import with_box
 from venuescout.operators.skew import skew_join
 from venuescout.settings import BROADCAST_EDGES
@@ -36,7 +37,7 @@ class RegionIndex:
         edges = (
             regions.select(*keys, F.posexplode("geometry").alias("polygon", "rings"))
             .select(*keys, "polygon", F.posexplode("rings").alias("ring", "points"))
-            .select(*keys, "polygon", "ring", F.explode(geometry.ring_edges(F.col("points"))).alias("edge"))
+            .select(*keys, "polygon", "ring", F.explode(applied(geometry.ring_edges, "points")).alias("edge"))
         )
         count, height = edges.agg(F.count("*"), F.avg(F.abs(_latitude(edge.y2) - _latitude(edge.y1)))).first()
         self._height = max(height or 0.0, _THINNEST_BAND)
@@ -66,7 +67,7 @@ class RegionIndex:
     def _locate(self, rows: DataFrame, how: str) -> DataFrame:
         point = F.col("geometry")
         banded = rows.withColumn("_band", F.when(point.isNotNull(), self._band(point.y)))
-        return self._join(banded, how, topology.encloses(F.col("_outline"), point)).drop("_band", "_outline")
+        return self._join(banded, how, applied(topology.encloses, "_outline", "geometry")).drop("_band", "_outline")
 
     def pair(self, rows: DataFrame) -> DataFrame:
         """Each row once per region that strictly contains its point `geometry`, with that region's keys."""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuescout.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from venuescout.settings import BROADCAST_INPUT_BYTES, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 _BUCKETS = 1 << 16
 _MOST_SPLITS = 2_000
@@ -29,8 +29,6 @@ def hot_buckets(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     Counting buckets, not keys, bounds both the shuffle and the result whatever the size of the data.
     """
-    if frame.isStreaming or input_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession):
-        return {}
     counts = dict(frame.groupBy(_bucket(keys)).count().collect())
     fair_share = max(ROWS_PER_TASK.get(frame.sparkSession), sum(counts.values()) / _MOST_SPLITS)
     return {bucket: math.ceil(rows / fair_share) for bucket, rows in counts.items() if rows > fair_share}
@@ -48,8 +46,11 @@ def skew_join(
     `how` is "inner", "left", "left_semi" or "left_anti". The key columns must have the same types on
     both sides, and appear once in the result.
     """
-    splits = hot_buckets(many, keys)
-    if splits:
+    spark, many_bytes = many.sparkSession, input_bytes(many)
+    if min(many_bytes, input_bytes(lookup)) > BROADCAST_INPUT_BYTES.get(spark):
+        # Spark's estimate counts an array as one item, and would have it broadcast whole tables of shapes.
+        lookup = lookup.hint("merge")
+    if many_bytes > SMALL_INPUT_BYTES.get(spark) and not many.isStreaming and (splits := hot_buckets(many, keys)):
         table = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
         ways = F.coalesce(F.try_element_at(table, _bucket(keys)), F.lit(1))
         many = many.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))

@@ -54,10 +54,10 @@ def unlisted_subcategories(businesses: DataFrame, boundary: DataFrame) -> DataFr
     return counts.withColumn("near_miss", first_where(pieces, lambda piece: is_listed(piece)))
 
 
-def snap_to_footprints(candidates: DataFrame, footprints: DataFrame, meters: float = 25.0) -> DataFrame:
+def snap_to_footprints(footprints: DataFrame, candidates: DataFrame, meters: float = 25.0) -> DataFrame:
     """Each candidate that no footprint contains, with the nearest footprint within `meters`, if any."""
     point, box, shape, distance = F.col("point"), F.col("box"), F.col("geometry"), F.col("distance_m")
-    strays = materialize(candidates.select("source", "source_id", shape.alias("point")).distinct())
+    strays = candidates.select("source", "source_id", shape.alias("point")).distinct()
 
     margin = (meters + MICROMETER) / sphere.METERS_PER_DEGREE
     poleward = F.least(F.greatest(F.abs(box.ymin), F.abs(box.ymax)) + margin, F.lit(90.0))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venuescout.functions import geometry
 from venuescout.functions.arrays import once
+from venuescout.functions.reuse import applied
 from venuescout.functions.text import NOT_DETERMINED, ZERO, if_filled, is_filled
 from venuescout.operators.grid_join import points_in_shapes
 from venuescout.operators.skew import skew_join
@@ -44,7 +45,7 @@ _NO_FACTS = {
 def with_centroid(shapes: DataFrame) -> DataFrame:
     """Add the centroid of `geometry` as `centroid_x` (longitude) and `centroid_y` (latitude)."""
     center = F.col("_center")
-    located = shapes.withColumn("_center", once(geometry.centroid(F.col("geometry"))))
+    located = shapes.withColumn("_center", once(applied(geometry.centroid, "geometry")))
     return located.withColumns({"centroid_x": center.x, "centroid_y": center.y}).drop("_center")
 
 

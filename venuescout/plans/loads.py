@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from venuescout.functions import numbers, wkt
 from venuescout.functions.arrays import once
 from venuescout.functions.geometry import point_or_null
+from venuescout.functions.reuse import reused
 from venuescout.functions.text import if_filled, is_filled
 from venuescout.sources.layouts import Kind, Layout
 
@@ -41,60 +42,90 @@ PARSERS = {
 }
 
 
+@reused
+def _unless_empty(name: str) -> Column:
+    return F.expr(f"IF(`{name}` = '', NULL, `{name}`) AS `{name}`")
+
+
 def empty_as_null(raw: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The text `columns` with '' turned into null, followed by the `carry` columns as they are."""
-    return raw.selectExpr(*(f"IF(`{name}` = '', NULL, `{name}`) AS `{name}`" for name in columns), *carry)
+    return raw.select(*map(_unless_empty, columns), *carry)
 
 
-def check(raw: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
-    """Type every row of a snapshot in one pass, for `accepted` and `rejected` to divide.
+@reused
+def _parsed_values(layout: Layout) -> Column:
+    return F.struct(*(PARSERS[kind].parse(F.col(header)).alias(header) for header, kind in layout.kinds.items()))
 
-    Besides the loaded columns and those in `carry`, the result has `is_rejected` and the quarantine
-    columns, which are null for good rows.
-    """
+
+def _parsed(raw: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
+    """The snapshot's text beside the struct `parsed`, which has the value of each typed column."""
     rows = empty_as_null(raw, layout.headers, carry)
     if layout.required:
         rows = rows.where(F.col(layout.required).isNotNull())
-    values, is_bad, problems = {}, [], []
-    if layout.kinds:
-        parsed = (PARSERS[kind].parse(F.col(header)).alias(header) for header, kind in layout.kinds.items())
-        rows = rows.withColumn("parsed", once(F.struct(*parsed)))
-    for header, kind in layout.kinds.items():
-        text, values[header] = F.col(header), F.col(f"parsed.{header}")
-        is_bad.append(text.isNotNull() & values[header].isNull() & ~PARSERS[kind].means_null(text))
-        problems.append(F.when(is_bad[-1], _problem(header, f"not {kind.value}")))
-    if layout.needs_key:
-        is_bad.append(if_filled(F.col(layout.key)).isNull())
-        problems.append(F.when(is_bad[-1], _problem(layout.key, "missing")))
-
-    loaded = [_loaded_column(header, values, layout) for header in layout.headers]
+    return rows.withColumn("parsed", once(_parsed_values(layout))) if layout.kinds else rows
+
+
+@reused
+def _loaded_columns(layout: Layout) -> list[Column]:
+    values = {header: F.col(f"parsed.{header}" if header in layout.kinds else header) for header in layout.headers}
     if "latitude" in values:
-        loaded.insert(0, point_or_null(values["longitude"], values["latitude"]).alias("geometry"))
-    is_rejected = reduce(or_, is_bad, F.lit(False))
+        values = {"geometry": point_or_null(values["longitude"], values["latitude"]), **values}
+    return [value.alias(layout.renames.get(header, header)) for header, value in values.items()]
+
+
+class _Fault(NamedTuple):
+    header: str
+    reason: str
+    is_present: Column
+
+
+@reused
+def _faults(layout: Layout) -> list[_Fault]:
+    faults = [_Fault(layout.key, "missing", if_filled(F.col(layout.key)).isNull())] if layout.needs_key else []
+    for header, kind in layout.kinds.items():
+        text, value = F.col(header), F.col(f"parsed.{header}")
+        is_bad = text.isNotNull() & value.isNull() & ~PARSERS[kind].means_null(text)
+        faults.append(_Fault(header, f"not {kind.value}", is_bad))
+    return faults
+
+
+def _is_rejected(layout: Layout) -> Column:
+    return reduce(or_, (fault.is_present for fault in _faults(layout)), F.lit(False))
+
+
+@reused
+def _verdict_columns(layout: Layout, *carry: str) -> list[Column]:
+    def problem(fault: _Fault) -> Column:
+        where, why = F.lit(fault.header).alias("column_name"), F.lit(fault.reason).alias("reason")
+        return F.when(fault.is_present, F.struct(where, F.col(fault.header).alias("value"), why))
+
+    is_rejected = _is_rejected(layout)
     evidence = (
         F.lit(layout.source),
         F.col(layout.key),
-        F.array_compact(F.array(*problems)),
+        F.array_compact(F.array(*map(problem, _faults(layout)))),
         F.to_json(F.struct(*carry, *layout.headers), {"ignoreNullFields": "false"}),
     )
     quarantine = (F.when(is_rejected, value).alias(name) for name, value in zip(QUARANTINE_COLUMNS, evidence))
-    return rows.select(*loaded, *carry, *quarantine, is_rejected.alias(IS_REJECTED))
+    return [*quarantine, is_rejected.alias(IS_REJECTED)]
 
 
-def _problem(header: str, reason: str) -> Column:
-    value = F.col(header).alias("value")
-    return F.struct(F.lit(header).alias("column_name"), value, F.lit(reason).alias("reason"))
+def load(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The loaded table: every good row, repeats included."""
+    return _parsed(raw, layout).where(~_is_rejected(layout)).select(*_loaded_columns(layout))
 
 
-def _loaded_column(header: str, values: dict[str, Column], layout: Layout) -> Column | str:
-    name = layout.renames.get(header, header)
-    if header in values:
-        return values[header].alias(name)
-    return header if name == header else F.col(header).alias(name)
+def check(raw: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
+    """Type every row of a snapshot in one pass, for `accepted` and `rejected` to divide.
+
+    Besides the loaded columns and those in `carry`, the result has `is_rejected` and the quarantine
+    columns, which are null for good rows.
+    """
+    return _parsed(raw, layout, carry).select(*_loaded_columns(layout), *carry, *_verdict_columns(layout, *carry))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The loaded table: every good row, repeats included."""
+    """What `load` gives, with the carried columns."""
     return checked.where(~F.col(IS_REJECTED)).drop(IS_REJECTED, *QUARANTINE_COLUMNS)
 
 
@@ -103,10 +134,6 @@ def rejected(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return checked.where(IS_REJECTED).select(*carry, *QUARANTINE_COLUMNS)
 
 
-def load(raw: DataFrame, layout: Layout) -> DataFrame:
-    return accepted(check(raw, layout))
-
-
 def bad_values(quarantine: DataFrame) -> DataFrame:
     """One row per bad value of the rejected rows."""
     return quarantine.select("table_name", "row_key", F.inline("problems")).drop("reason")

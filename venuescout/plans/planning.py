@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import sphere
 from venuescout.functions.geometry import point_or_null
 from venuescout.operators import graph, kmeans, proximity
+from venuescout.operators.coverage import greedy_cover
 from venuescout.operators.nearest import nearest_in_other_groups
 from venuescout.operators.skew import skew_join
 from venuescout.operators.tables import small_table
@@ -106,44 +108,16 @@ def art_walks(venues: DataFrame, meters: float = 100.0, anchors: Sequence[str] =
 
 
 def exhibition_sites(
-    venues: DataFrame, candidates: DataFrame, count: int = 10, meters: float = 250.0, shortlist: int = 2_000
+    venues: DataFrame, candidates: DataFrame, count: int = 10, meters: float = 250.0, shortlist: int = 1_000
 ) -> DataFrame:
-    """Pick venues one by one, each with the most candidates within `meters` that no earlier pick covers.
-
-    A venue's gain can only fall. Picks are therefore made among the `shortlist` best venues for as long as
-    they beat the best one left out, and all gains are only counted anew once they do not.
-    """
+    """Pick venues one by one, each with the most candidates within `meters` that no earlier pick covers."""
     located = _located(venues, "name")
-    uncovered = _counted_sites(candidates.select("source", "source_id", "geometry").distinct())
-    best_first = [F.desc("gain"), "objectid"]
-    picks: list[Row] = []
-
-    def gains(links: DataFrame) -> DataFrame:
-        return links.groupBy(*located.columns).agg(F.sum("weight").alias("gain")).orderBy(*best_first)
-
-    def not_covered(sites: DataFrame, pick: Row) -> DataFrame:
-        center = sphere.position(point_or_null(*map(F.lit, pick.center)))
-        return sites.where(sphere.gap(center, sphere.position(F.col("site"))) > sphere.chord(meters))
-
-    while len(picks) < count:
-        leaders = materialize(gains(proximity.neighborhoods(located, uncovered, meters).links).limit(shortlist))
-        listed, last = leaders.agg(F.count("*"), F.max(F.struct(-F.col("gain"), "objectid"))).first()
-        coverage = proximity.pairs_within(leaders.drop("gain"), uncovered, meters)
-        coverage = materialize(coverage.select(*located.columns, "site", "weight"))
-        while len(picks) < count and (pick := gains(coverage).first()):
-            if listed == shortlist and (-pick.gain, pick.objectid) > tuple(last):
-                break
-            picks.append(pick)
-            coverage, uncovered = not_covered(coverage, pick), not_covered(uncovered, pick)
-        if listed < shortlist:
-            break
-
-    rows = [
-        (number, pick.objectid, pick.name, pick.gain, sum(earlier.gain for earlier in picks[:number]))
-        for number, pick in enumerate(picks, start=1)
-    ]
-    schema = "pick int, objectid string, name string, n_gained bigint, n_covered bigint"
-    return small_table(venues.sparkSession, rows, schema)
+    sites = _counted_sites(candidates.select("source", "source_id", "geometry").distinct())
+    picks = greedy_cover(located.select(F.col("objectid").alias("id"), "center"), sites, meters, count, shortlist)
+    covered = accumulate(pick.gain for pick in picks)
+    rows = [(number, pick.id, pick.gain, total) for number, (pick, total) in enumerate(zip(picks, covered), start=1)]
+    chosen = small_table(venues.sparkSession, rows, "pick int, objectid string, n_gained bigint, n_covered bigint")
+    return chosen.join(located, "objectid").select("pick", "objectid", "name", "n_gained", "n_covered")
 
 
 def territories(venues: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:

@@ -45,20 +45,19 @@ def sbs_by_bin(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_bin_report(spark: SparkSession, folder: str) -> DataFrame:
     """The BINs that several footprints share, and how much each inflates the export."""
-    tables = Tables(spark, folder)
-    return audits.shared_bins(tables.footprints, tables.candidates)
+    return audits.shared_bins(*Tables(spark, folder).footprints_and_candidates())
 
 
 def landmark_footprint_match(spark: SparkSession, folder: str) -> DataFrame:
     """Landmark status by building number against landmark status by location."""
     tables = Tables(spark, folder)
-    return audits.landmark_matches(tables.footprints, tables[catalog.LANDMARK_CENTROIDS])
+    return audits.landmark_matches(tables.outlines, tables[catalog.LANDMARK_CENTROIDS])
 
 
 def historic_district_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The size, age, prevailing style and venues of each historic district."""
     tables = Tables(spark, folder)
-    return reports.district_profile(tables.landmarks, buildings.occupied_bins(tables.footprints, tables.candidates))
+    return reports.district_profile(tables.landmarks, buildings.occupied_bins(*tables.footprints_and_candidates()))
 
 
 def district_outlines(spark: SparkSession, folder: str) -> DataFrame:

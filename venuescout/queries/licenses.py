@@ -11,7 +11,7 @@ from venuescout.queries.tables import Tables
 def licenses_by_building(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses of each building, and whether the building is a venue."""
     tables = Tables(spark, folder)
-    return licenses.by_building(tables.licenses, tables.footprints, tables.candidates)
+    return licenses.by_building(tables.licenses, *tables.footprints_and_candidates())
 
 
 def licenses_in_force_by_month(spark: SparkSession, folder: str) -> DataFrame:

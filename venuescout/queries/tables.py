@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuescout import catalog
 from venuescout.jobs.refresh import refresh
-from venuescout.plans import businesses, loads, venues
-from venuescout.scratch import scratch_folder
+from venuescout.plans import businesses, venues
+from venuescout.scratch import materialize, scratch_folder
+from venuescout.session import side_by_side
 from venuescout.sources import geojson
 from venuescout.sources.inputs import ALL_BOUNDARIES, BOUNDARY, DEFAULT_BOUNDARY, open_inputs
 from venuescout.sources.warehouse import Warehouse
@@ -19,23 +20,25 @@ BOUNDARY_SETTING = "spark.venuescout.boundary"
 
 
 class Tables:
-    """The catalog's tables over the raw inputs in `folder`.
+    """The catalog's tables over the raw inputs in `folder`, for the duration of one query.
 
     A table is read from the warehouse named by `WAREHOUSE_SETTING` if it is stored there. Otherwise it is
     planned straight from the inputs, and Spark computes only the rows and columns that the query uses.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.inputs = open_inputs(spark, folder, spark.conf.get(BOUNDARY_SETTING, DEFAULT_BOUNDARY))
         root = spark.conf.get(WAREHOUSE_SETTING, None)
         self._warehouse = Warehouse(spark, root) if root else None
         self._planned: dict[str, DataFrame] = {}
+        self._computed: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table or a raw source."""
         if name not in self._planned:
             self._planned[name] = self._plan(name)
-        return self._planned[name]
+        return self._computed.get(name, self._planned[name])
 
     def _is_stored(self, name: str) -> bool:
         return self._warehouse is not None and self._warehouse.has(name)
@@ -46,13 +49,25 @@ class Tables:
         if self._is_stored(name):
             return self._warehouse.read(name)
         table = catalog.TABLES[name]
-        rows = table.build(*(self[needed] for needed in table.inputs))
-        return loads.accepted(rows) if loads.IS_REJECTED in rows.columns else rows
+        return table.build(*(self[needed] for needed in table.inputs))
+
+    def computed(self, *names: str) -> list[DataFrame]:
+        """Tables that the query reads more than once. Those not yet stored are computed now, side by side."""
+
+        def compute(name: str) -> DataFrame:
+            if name not in self._computed and not self._is_stored(name):
+                self._computed[name] = materialize(self[name])
+            return self[name]
+
+        return side_by_side(self.spark, *(partial(compute, name) for name in names))
+
+    def footprints_and_candidates(self) -> list[DataFrame]:
+        """The two sides of the central spatial join, `computed`."""
+        return self.computed(catalog.FOOTPRINTS, catalog.CANDIDATES)
 
     def new_warehouse(self, *tables: str) -> Warehouse:
         """A scratch warehouse that holds `tables` and all that they are built from."""
-        spark = self.inputs.spark
-        warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         refresh(self.inputs, warehouse, catalog.with_upstream(tables)).checked()
         return warehouse
 
@@ -93,6 +108,12 @@ class Tables:
     def all_boundaries(self) -> DataFrame:
         return geojson.boundary_features(geojson.check_features(self[ALL_BOUNDARIES]))
 
+    @cached_property
+    def outlines(self) -> DataFrame:
+        """What a spatial join needs of the footprints, decoded once although the join reads it twice."""
+        needed = self.footprints.select("objectid", "bin", "geometry")
+        return needed if self._is_stored(catalog.FOOTPRINTS) else materialize(needed)
+
     @cached_property
     def businesses(self) -> DataFrame:
         """All four registries in the shared schema."""
@@ -102,4 +123,4 @@ class Tables:
     def venues(self) -> DataFrame:
         if self._is_stored(catalog.BUILDINGS):
             return self[catalog.VENUES]
-        return venues.from_footprints(self.footprints, self.candidates, self.landmarks, self.certified)
+        return venues.from_footprints(*self.footprints_and_candidates(), self.landmarks, self.certified)

@@ -17,8 +17,7 @@ from venuescout.sources.layouts import LICENSE_UPDATES
 
 def businesses_by_bin(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates of each building in a repeatable order, with its best tier and leading name."""
-    tables = Tables(spark, folder)
-    return venues.businesses_by_bin(tables.footprints, tables.candidates)
+    return venues.businesses_by_bin(*Tables(spark, folder).footprints_and_candidates())
 
 
 def export_venues(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def venue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def top_venues_per_borough(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 most promising venues of each borough."""
     tables = Tables(spark, folder)
-    return reports.top_venues(tables.venues, tables.footprints, tables.candidates)
+    return reports.top_venues(tables.venues, *tables.footprints_and_candidates())
 
 
 def venue_review_sample(spark: SparkSession, folder: str) -> DataFrame:

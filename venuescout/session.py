@@ -1,11 +1,16 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and running several of its jobs at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site per column operation takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the web UI off, nobody reads the description that Spark renders anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -22,3 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("venuescout").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, under the caller's job group, and return their results."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

@@ -16,7 +16,10 @@ class Setting(NamedTuple):
 
 
 # An input of at most this size fits one task, so joins do not search it for hot keys.
-SMALL_INPUT_BYTES = Setting("spark.venuescout.smallInputBytes", 32 << 20)
+SMALL_INPUT_BYTES = Setting("spark.venuescout.smallInputBytes", 128 << 20)
+
+# A salted join is only left to broadcast a side if one of its sides reads at most this much.
+BROADCAST_INPUT_BYTES = Setting("spark.venuescout.broadcastInputBytes", 10 << 20)
 
 # A join key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = Setting("spark.venuescout.rowsPerTask", 500_000)

@@ -48,12 +48,25 @@ class Files:
             for item in system.listStatus(location)
         )
 
+    def has_match(self, pattern: str) -> bool:
+        system, location = self._resolve(pattern)
+        return bool(system.globStatus(location))
+
     def data_files(self, path: str) -> Iterator[Entry]:
         """All files at or below `path`, without the markers and hidden files that Spark also skips."""
         for entry in self.list(path):
             if not entry.name.startswith(("_", ".")):
                 yield from self.data_files(entry.path) if entry.is_folder else [entry]
 
+    def row_groups(self, path: str) -> int:
+        """The number of pieces into which Spark can split a Parquet file."""
+        _, location = self._resolve(path)
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(self._configuration, location)
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def make_folder(self, path: str) -> None:
         system, location = self._resolve(path)
         system.mkdirs(location)

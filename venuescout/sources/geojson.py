@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from venuescout.functions import geometry
 from venuescout.functions.arrays import let, once
 from venuescout.functions.documents import parse_document
+from venuescout.functions.reuse import applied
 from venuescout.functions.text import matches
 from venuescout.functions.wkt import is_proper_ring
 
@@ -65,18 +66,23 @@ def _feature(member: Column) -> Column:
     return let(geometry.map_rings(polygons, points), describe)
 
 
+def _features(body: Column) -> Column:
+    """The features of a file, or null if any part of it is malformed."""
+
+    def unless_malformed(features: Column) -> Column:
+        return F.when(~F.exists(features, lambda feature: feature.problem.eqNullSafe(MALFORMED)), features)
+
+    return let(F.transform(let(parse_document(body, _DOCUMENT), _geometries), _feature), unless_malformed)
+
+
 def check_features(documents: DataFrame) -> DataFrame:
     """One row per feature, with the `problem` that keeps it from being a boundary, if any.
 
     A malformed file gives a single row without `feature_index`.
     """
-    features = F.transform(let(parse_document(F.col("body"), _DOCUMENT), _geometries), _feature)
-    unless_malformed = let(
-        features, lambda all_: F.when(~F.exists(all_, lambda one: one.problem.eqNullSafe(MALFORMED)), all_)
-    )
     is_malformed = F.col("features").isNull()
     return (
-        documents.select("file_name", once(unless_malformed).alias("features"))
+        documents.select("file_name", once(applied(_features, "body")).alias("features"))
         .where(is_malformed | (F.size("features") > 0))
         .select("file_name", F.posexplode_outer("features").alias("feature_index", "feature"))
         .select(*FEATURE_KEY, "feature.*")
@@ -91,7 +97,7 @@ def boundary_features(checked: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         failure = F.raise_error(F.format_string("%s is not well-formed GeoJSON", "file_name"))
         is_usable = F.when(problem == MALFORMED, failure).otherwise(is_usable)
-    usable = checked.where(is_usable).withColumn("box", geometry.bounds(F.col("geometry")))
+    usable = checked.where(is_usable).withColumn("box", applied(geometry.bounds, "geometry"))
     return usable.select(*FEATURE_KEY, "geometry_type", "geometry", "box.*")
 
 

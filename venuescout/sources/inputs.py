@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -29,6 +30,8 @@ DOWNLOAD_NAMES = {
     "raw_corporations": "Active_Corporations*",
 }
 
+_BYTES_WORTH_A_TASK = 1 << 20
+
 _HEADERS = {layout.source: layout.headers for layout in LAYOUTS}
 _SNAPSHOTS = {source: ", ".join(f"{name} string" for name in names) for source, names in _HEADERS.items()}
 
@@ -68,6 +71,12 @@ class Inputs(ABC):
         state = (self.files(source), self.boundary if source == BOUNDARY else None)
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
+    def _spread(self, rows: DataFrame, files: list[Entry], pieces: Callable[[str], int] = lambda path: 1) -> DataFrame:
+        """Share out the rows of a few large files, which as `pieces` tasks each would leave most cores idle."""
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(file.size for file in files) // _BYTES_WORTH_A_TASK)
+        is_narrow = 2 * len(files) < tasks and 2 * sum(pieces(file.path) for file in files) < tasks
+        return rows.repartition(tasks, rows.columns[0]) if is_narrow else rows
+
 
 @dataclass(frozen=True)
 class DeliveredFiles(Inputs):
@@ -97,14 +106,19 @@ class DeliveredFiles(Inputs):
         return found
 
     def read(self, source: str) -> DataFrame:
-        paths = [file.path for file in self.files(source)]
+        files = self.files(source)
+        paths = [file.path for file in files]
         if source in (BOUNDARY, ALL_BOUNDARIES):
             return geojson.read_documents(self.spark, paths)
         if source == MAP_EXTRACT:
-            return osm.read_extract(self.spark, paths, multiline=f"/{source}.jsonl" not in paths[0])
-        if source in _HEADERS:
-            return csv_files.read_csv(self.spark, paths, _HEADERS[source], self.multiline_csv)
-        return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
+            multiline = f"/{source}.jsonl" not in paths[0]
+            rows = osm.read_extract(self.spark, paths, multiline)
+        elif source in _HEADERS:
+            multiline = self.multiline_csv
+            rows = csv_files.read_csv(self.spark, paths, _HEADERS[source], multiline)
+        else:
+            return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
+        return self._spread(rows, files) if multiline else rows
 
     def verify(self, source: str) -> None:
         """Reading a CSV snapshot already checks the header of every file."""
@@ -127,10 +141,12 @@ class RawTables(Inputs):
 
     def read(self, source: str) -> DataFrame:
         table = self.spark.read.schema(SCHEMAS[source]).parquet(self.path(source))
-        return table.where(F.col("file_name") == self.boundary) if source == BOUNDARY else table
+        if source == BOUNDARY:
+            return table.where(F.col("file_name") == self.boundary)
+        return self._spread(table, self.files(source), Files(self.spark).row_groups)
 
 
 def open_inputs(spark: SparkSession, folder: str, boundary: str = DEFAULT_BOUNDARY) -> Inputs:
     """The inputs in a folder, read as Parquet tables if it holds any and as delivered files otherwise."""
-    has_tables = any(entry.name.endswith(".parquet") for entry in Files(spark).list(folder))
+    has_tables = Files(spark).has_match(f"{folder}/*.parquet")
     return (RawTables if has_tables else DeliveredFiles)(spark, folder, boundary)

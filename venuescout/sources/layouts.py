@@ -22,7 +22,7 @@ class Kind(Enum):
     GROUPED_INTEGER_OR_BLANK = "a number that rounds to a 32-bit integer, or blank"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """One CSV snapshot. `key` names a row in reports.
 
