@@ -19,6 +19,7 @@ AS_IF_LARGE = {
     settings.ROWS_PER_TASK.name: "3",
     settings.PAIRS_PER_ROW.name: "6",
     settings.BROADCAST_EDGES.name: "0",
+    settings.SHAPES_PER_UNION.name: "3",
     settings.CHUNK_ROWS.name: "200",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 import re
+from collections import defaultdict
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def test_weekly_minutes_and_calendar_of_the_sample(spark, sample):
     assert both.where("dated IS DISTINCT FROM weekly_minutes").isEmpty()
 
 
+def test_reception_hosts_of_the_sample(spark, sample):
+    places = sample.rows("loaded_places", "osm_type", "osm_id", "opening_hours")
+    evenings = {f"{kind}/{number}": _counted(text)[2] for kind, number, text in places if text}
+    hosts = defaultdict(set)
+    for number, source, key, name in sample.rows("housed_candidates", "footprint_bin", "source", "source_id", "name"):
+        if source == "osm" and evenings.get(key):
+            hosts[number].add((key, name, evenings[key]))
+    expected = [(number, len(rows), *min(rows, key=lambda row: (-row[2], row[0]))) for number, rows in hosts.items()]
+    assert expected
+    assert_same_rows(queries.reception_hosts(spark, sample.folder), expected)
+
+
 def _local_periods(spark, text: str, start: str, days: int, point=CITY_HALL) -> list[str]:
     periods = opening_hours.calendar(_places(spark, [text], point), datetime.date.fromisoformat(start), days)
     local = [[end.astimezone(ZoneInfo("America/New_York")) for end in row] for row in rows_of(periods, "opens_at", "closes_at")]

@@ -37,18 +37,20 @@ def _made_up_venues() -> list[Venue]:
         *[(-73.0, 41.24 + at * 0.0008) for at in range(25)],
         *[(179.9999, 10.0), (-179.9998, 10.0), (0.0, 89.9999), (170.0, 89.9998), (20.0, -30.0)],
     ]
-    numbers = ["shared" if at % 3 == 0 or x == -73.0 else str(at) for at, (x, _) in enumerate(points)]
-    return [Venue(str(at), numbers[at], f"Hall {at}", point, at in (3, 60, 180)) for at, point in enumerate(points)]
+    anchors = {3, 60, 180}
+    sharing = {at for at, (x, _) in enumerate(points) if at % 3 == 0 or x == -73.0} - anchors
+    return [
+        Venue(str(at), "shared" if at in sharing else str(at), f"Hall {at}", point, at in anchors)
+        for at, point in enumerate(points)
+    ]
 
 
 VENUES = _made_up_venues()
 
 
 def _frame(spark, venues: list[Venue]):
-    rows = [(*venue[:3], *venue.point, [("museum" if venue.is_anchor else "bar",)]) for venue in venues]
-    schema = """objectid string, bin string, name string, longitude double, latitude double,
-        contained_businesses array<struct<subcategory string>>"""
-    return table(spark, schema, [*rows, ("unplaced", "9", "No Centroid", None, None, [("gallery",)])])
+    rows = [(*venue[:3], *venue.point) for venue in venues] + [("unplaced", "3", "No Centroid", None, None)]
+    return table(spark, "objectid string, bin string, name string, longitude double, latitude double", rows)
 
 
 def _within(venues: list[Venue], limit: float) -> dict[str, list[str]]:
@@ -97,7 +99,8 @@ def test_fewer_than_five_neighbors(spark):
 
 
 def test_art_walks(spark, at_any_size):
-    assert_same_rows(planning.art_walks(_frame(spark, VENUES)), _walks(VENUES))
+    anchors = table(spark, "bin string", [(venue.bin,) for venue in VENUES if venue.is_anchor])
+    assert_same_rows(planning.art_walks(_frame(spark, VENUES), anchors), _walks(VENUES))
 
 
 def test_clusters(spark, at_any_size):
@@ -176,13 +179,14 @@ def test_territories(spark, venues):
 
 def test_plans_for_no_venues_are_empty(spark):
     nowhere, businesses = _frame(spark, []), business_table(spark, [])
-    for plan in (planning.nearest_venues, planning.clusters, planning.art_walks, planning.territories):
+    for plan in (planning.nearest_venues, planning.clusters, planning.territories):
         assert plan(nowhere).isEmpty()
+    assert planning.art_walks(nowhere, anchors=nowhere).isEmpty()
     assert planning.exhibition_sites(nowhere, businesses).isEmpty()
 
 
 def test_plans_for_the_sample(spark, sample):
-    documents = rows_of(queries.export_venues(spark, sample.folder), *_frame(spark, []).columns)
+    documents = rows_of(queries.export_venues(spark, sample.folder), *_frame(spark, []).columns, "contained_businesses")
     venues = [
         Venue(*row[:3], row[3:5], any(entry[2] in ("gallery", "museum") for entry in row[5]))
         for row in documents

@@ -13,6 +13,7 @@ from tests.support import SqlResults, assert_same_rows, by_key, json_lines, rows
 from venuescout import catalog
 from venuescout.jobs import publish, quarantine, refresh
 from venuescout.queries import businesses as business_queries
+from venuescout.queries import sources as source_queries
 from venuescout.sources.inputs import DeliveredFiles
 from venuescout.sources.warehouse import Warehouse
 
@@ -60,8 +61,21 @@ def test_a_second_refresh_leaves_the_same_tables_and_metrics(spark, inputs, buil
         expected.check(run.metrics(spark), "warehouse_metrics")
     for table, name in STATED_BY.items():
         expected.check(built.read(table), name, 1e-12)
-    assert run.outcomes[catalog.BUILDINGS].details == {"matched_bins": 3, "num_columns": 32}
-    assert run.outcomes[catalog.FOOTPRINT_CENTROIDS].details == {"sample_centroid": "POINT (%r %r)" % town.on_lot(1)}
+
+
+def test_the_details_of_a_refresh(spark, tmp_path):
+    details = rows_of(source_queries.refresh_details(spark, town.write_tables(tmp_path, raw_landmarks=[])))
+    assert {row[:2]: row[2] for row in details} == {
+        (catalog.FOOTPRINT_CENTROIDS, "sample_centroid"): "POINT ({} {})".format(*town.on_lot(1)),
+        (catalog.LANDMARK_CENTROIDS, "sample_centroid"): "N/A",
+        (catalog.BUILDINGS, "matched_bins"): "3",
+        (catalog.BUILDINGS, "num_columns"): "32",
+        (catalog.FOOTPRINTS, "num_rejected"): "1",
+        (catalog.LANDMARKS, "num_rejected"): "0",
+        (catalog.CERTIFIED, "num_rejected"): "1",
+        (catalog.LICENSES, "num_rejected"): "1",
+        (catalog.FOOD_STORES, "num_rejected"): "1",
+    }
 
 
 def test_a_rejected_row_is_quarantined_whole_with_every_reason(built):

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, by_key, raw, rectangle, rows_of, tab
 from venuescout.sources import csv_files, exports, geojson, layouts, osm
 from venuescout.sources.inputs import DeliveredFiles
 
-TEXTS = [town.AWKWARD_TEXT, "00501", " ", "\ttab", "#1", '"', '""', ",", "\\", "null", "a\r\nb", "\n", "x" * 50_000]
+TEXTS = [town.AWKWARD_TEXT, "00501", " ", "\ttab", "#1", '"', '""', ",", "\\", "null", "a\r\nb", "\r", "x" * 50_000]
 
 
 def test_csv_files_bind_by_name_whatever_their_column_order(spark, tmp_path):

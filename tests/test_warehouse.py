@@ -34,6 +34,8 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, warehouse)
     earlier = warehouse.read("numbers")
     warehouse.replace("numbers", earlier.where("id > 5"))
     assert (earlier.count(), warehouse.read("numbers").count()) == (3, 0)
+    [unused] = warehouse.unused_folders()
+    assert all(unused.removeprefix("file:") in file for file in earlier.inputFiles())
 
 
 def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(spark, warehouse):

@@ -81,7 +81,7 @@ TABLES = {
         {"account_number": "S3", "certification": "museum", "longitude": str(on_lot(1)[0]), "latitude": "41.0001"},
     ],
     "raw_food_stores": [
-        {"license_number": "001", "entity_name": "INK POT", "georeference": "POINT (%r %r)" % on_lot(7)},
+        {"license_number": "001", "entity_name": "INK POT", "georeference": "POINT ({} {})".format(*on_lot(7))},
         {"license_number": "002", "georeference": " ", "square_footage": "1,200.5"},
         {"license_number": "", "georeference": "(41, -74)", "square_footage": "9,999,999,999"},
     ],

@@ -110,6 +110,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no current table uses, for a clean-up job to remove."""
+    print(*Warehouse(spark, args.warehouse).unused_folders(), sep="\n")
+
+
 def _point_queries_at(spark: SparkSession, args: Namespace) -> None:
     spark.conf.set(BOUNDARY_SETTING, args.boundary)
     spark.conf.set(WAREHOUSE_SETTING, args.warehouse or "")
@@ -162,6 +167,7 @@ _COMMANDS = {
     "query": (_query, all_queries(), "input", "warehouse boundary output"),
     "train": (_train, MODELS, "input model", "warehouse output"),
     "score": (_score, MODELS, "input model", "warehouse output"),
+    "unused": (_unused, None, "warehouse", ""),
 }
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import let
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -22,7 +20,7 @@ def parse_document(text: Column, schema: str) -> Column:
     envelope = F.from_json(
         F.concat(F.lit('{"documents":['), body, F.lit('],"is_whole":true}')),
         f"documents array<{schema}>, is_whole boolean, fault string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"},
     )
 
     def only_document(parsed: Column) -> Column:

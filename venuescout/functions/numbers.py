@@ -7,14 +7,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from venuescout.functions.arrays import let
+from venuescout.functions.arrays import first_where, let
 from venuescout.functions.text import matches
 
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 # A double needs at most 17 significant digits, and no two decimals of up to 15 give the same one.
-_MOST_DIGITS = 17
-_SHORT_PLAIN_NUMBER = r"-?[\d.]{1,16}"
+_MOST_DIGITS, _SAFE_DIGITS = 17, 15
 
 
 def is_finite(number: Column) -> Column:
@@ -39,19 +38,21 @@ def parse_grouped_integer(text: Column) -> Column:
 
 def _without_exponent(scientific: Column) -> Column:
     digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-    whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
+    whole_digits = F.substring_index(scientific, "e", -1).try_cast("int") + 1
     zero = F.lit("0")
     padded = F.concat(F.repeat(zero, 1 - whole_digits), digits, F.repeat(zero, whole_digits))
     return F.overlay(padded, F.lit("."), F.greatest(whole_digits, F.lit(1)) + 1, 0)
 
 
 def shortest_decimal(number: Column) -> Column:
-    """The shortest plain decimal that reads back as the same finite double: -74, 40.5, 0.0001."""
+    """The shortest plain decimal that reads back as the same finite double: -74, 40.5, 0.0001.
+
+    The JVM's own text serves when it is short. It may otherwise have an exponent or a needless digit.
+    """
     size = F.abs(number)
     printed = size.cast("string")
-    spellings = [F.format_string(f"%.{decimals}e", size) for decimals in range(_MOST_DIGITS)]
-    scientific = F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in spellings))
-    plain = F.when(matches(printed, _SHORT_PLAIN_NUMBER), printed).otherwise(
-        let(scientific, _without_exponent)
-    )
-    return F.concat(F.when(number < 0, "-").otherwise(""), F.regexp_replace(plain, r"\.?0*\z", ""))
+    formats = F.lit([f"%.{decimals}e" for decimals in range(_MOST_DIGITS)])
+    spellings = F.transform(formats, lambda form: F.printf(form, size))
+    searched = let(first_where(spellings, lambda text: text.try_cast("double") == size), _without_exponent)
+    plain = F.when((F.length(printed) <= _SAFE_DIGITS + 1) & ~printed.contains("E"), printed).otherwise(searched)
+    return F.concat(F.when(number < 0, "-").otherwise(""), F.rtrim(F.rtrim(plain, F.lit("0")), F.lit(".")))

@@ -77,7 +77,7 @@ def _listed(items: Column, write: Callable[[Column], Column]) -> Column:
     return F.concat(F.lit("("), F.array_join(F.transform(items, write), ", "), F.lit(")"))
 
 
-def _rings_text(rings: Column) -> Column:
+def rings_text(rings: Column) -> Column:
     return _listed(rings, lambda ring: _listed(ring, _coordinates))
 
 
@@ -87,9 +87,10 @@ def point_text(point: Column) -> Column:
 
 
 def polygon_text(rings: Column) -> Column:
-    return F.concat(F.lit("POLYGON "), _rings_text(rings))
+    return F.concat(F.lit("POLYGON "), rings_text(rings))
 
 
-def shape_text(shape: Column) -> Column:
-    body = F.when(F.size(shape) == 0, "EMPTY").otherwise(_listed(shape, _rings_text))
+def multipolygon_text(polygons: Column) -> Column:
+    """A MULTIPOLYGON from the `rings_text` of each of its polygons."""
+    body = F.when(F.size(polygons) == 0, "EMPTY").otherwise(_listed(polygons, lambda text: text))
     return F.concat(F.lit("MULTIPOLYGON "), body)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
 from enum import StrEnum
 from functools import partial
 
@@ -20,6 +18,7 @@ from venuescout.jobs.quarantine import quarantine_of, store_checked
 from venuescout.operators.tables import small_table
 from venuescout.plans import metrics
 from venuescout.session import side_by_side
+from venuescout.sources.files import unique_name
 from venuescout.sources.inputs import Inputs
 from venuescout.sources.warehouse import Warehouse
 
@@ -77,6 +76,12 @@ class Run:
         rows = ((step.table, *count) for step in self.outcomes.values() for count in step.counts.items())
         return small_table(spark, rows, "table_name string, metric string, value bigint")
 
+    def details(self, spark: SparkSession) -> DataFrame:
+        """One row per table and further fact, such as a sample centroid or the number of rejected rows."""
+        steps = self.outcomes.values()
+        rows = ((step.table, name, str(value)) for step in steps for name, value in step.details.items())
+        return small_table(spark, rows, "table_name string, detail string, value string")
+
 
 @dataclass(frozen=True)
 class _Builder:
@@ -159,8 +164,7 @@ def refresh(
     chosen = set(_maintained(warehouse) if tables is None else tables)
     if unknown := chosen - catalog.TABLES.keys():
         raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
-    run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    builder = _Builder(inputs, warehouse, strict, resume, run_id, {name: Future() for name in chosen})
+    builder = _Builder(inputs, warehouse, strict, resume, unique_name(), {name: Future() for name in chosen})
     steps = (partial(builder.settle, table) for name, table in catalog.TABLES.items() if name in chosen)
     return Run({outcome.table: outcome for outcome in side_by_side(warehouse.spark, *steps)})
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from venuescout.operators.batches import map_chunks
 from venuescout.operators.skew import skew_join
-from venuescout.scratch import materialize
+from venuescout.operators.tables import named
+from venuescout.scratch import materialize, materialize_all
 
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,11 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def group_by_links(rows: DataFrame, key: str, edges: DataFrame, *figures: Column) -> DataFrame:
-    """Each row's `key`, with aggregate `figures` over all rows that a chain of edges links it to."""
+def group_by_links(rows: DataFrame, key: str, edges: DataFrame, **figures: Column) -> DataFrame:
+    """Each row's `key`, with the named aggregate `figures` over all rows that a chain of edges links it to."""
     components = connected_components(edges).withColumnRenamed("node", key)
     grouped = materialize(rows.join(components, key, "left").withColumn("component", F.coalesce("component", key)))
-    totals = grouped.groupBy("component").agg(*figures)
+    totals = grouped.groupBy("component").agg(*named(figures))
     return skew_join(grouped.select(key, "component"), totals, ["component"]).drop("component")
 
 
@@ -93,8 +94,8 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     `origins` has the column `node`. Edges run from `source` to `target`, count for `length` hops, and carry
     an `area` that nearby edges share. A pass only works on the areas where some edge still improves a path.
     """
-    edges = materialize(edges)
-    paths = origins.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("path"))
+    at_origin = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("path")
+    edges, paths = materialize_all(edges, origins.select("node", at_origin))
     start, current = F.col("start"), F.col("current")
     offer = F.struct((start.hops + F.col("length")).alias("hops"), start.origin.alias("origin"))
     while True:

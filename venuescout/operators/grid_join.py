@@ -86,18 +86,22 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, cell_degrees: float =
     return points_in_boxes(points, with_box(shapes), inside, cell_degrees=cell_degrees).drop("box")
 
 
-def meeting_boxes(
-    boxes: DataFrame, key: str, within: Sequence[str] = (), cell_degrees: float = CELL_DEGREES
-) -> DataFrame:
+def _filed_twice(boxes: DataFrame, cell_degrees: float) -> tuple[DataFrame, DataFrame]:
+    """Each box in the cells of its `_own` and of every coarser level, and in those of its own level alone."""
+    box = F.col("box")
+    rows = boxes.withColumn("_own", _own_level(box, cell_degrees))
+    visiting = rows.withColumn("_level", F.explode(_levels_in_use(rows, "_own"))).where("_level >= _own")
+    at_home = rows.withColumnRenamed("_own", "_level")
+    return _with_covered_cells(visiting, box, cell_degrees), _with_covered_cells(at_home, box, cell_degrees)
+
+
+def meeting_boxes(boxes: DataFrame, key: str, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Each unordered pair of rows whose `box` values meet, once, as the structs `a` and `b`.
 
-    `key` identifies a row, and only rows that agree on the `within` columns are paired. Two boxes are
-    compared at the level of the larger, in the one cell that holds the lower left corner of their overlap.
+    `key` identifies a row. Two boxes are compared at the level of the larger, in the one cell that holds the
+    lower left corner of their overlap.
     """
-    box = F.col("box")
-    rows = boxes.select(*within, box, F.struct("*").alias("a"), _own_level(box, cell_degrees).alias("_own"))
-    smaller = rows.withColumn("_level", F.explode(_levels_in_use(rows, "_own"))).where("_level >= _own")
-    larger = rows.withColumnsRenamed({"a": "b", "_own": "_level"})
+    visiting, at_home = _filed_twice(boxes.select("box", F.struct("*").alias("a")), cell_degrees)
     a, b = F.col("a"), F.col("b")
     is_first_meeting = (
         geometry.boxes_meet(a.box, b.box)
@@ -105,5 +109,15 @@ def meeting_boxes(
         & (_cell_index(F.greatest(a.box.xmin, b.box.xmin), cell_degrees) == F.col("_column"))
         & (_cell_index(F.greatest(a.box.ymin, b.box.ymin), cell_degrees) == F.col("_row"))
     )
-    smaller, larger = (_with_covered_cells(side, box, cell_degrees).drop("box") for side in (smaller, larger))
-    return skew_join(smaller, larger, [*within, *_CELL], where=is_first_meeting).select("a", "b")
+    return skew_join(visiting, at_home.select(*_CELL, a.alias("b")), _CELL, where=is_first_meeting).select(a, b)
+
+
+def cell_links(boxes: DataFrame, key: str, within: Sequence[str], cell_degrees: float) -> DataFrame:
+    """Edges (`source`, `target`) between `key` values that connect all meeting boxes that agree `within`.
+
+    Each box is linked to the first box of each cell that it covers. That takes a bounded number of edges per
+    box however many lie on top of each other, and also connects boxes that only come within a cell.
+    """
+    visiting, at_home = _filed_twice(boxes.select(*within, "box", F.col(key).alias("source")), cell_degrees)
+    firsts = at_home.groupBy(*within, *_CELL).agg(F.min("source").alias("target"))
+    return skew_join(visiting, firsts, [*within, *_CELL], where=F.col("source") != F.col("target"))

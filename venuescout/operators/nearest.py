@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescout.functions import sphere
 from venuescout.operators.proximity import CubeSearch
 from venuescout.operators.skew import skew_join
-from venuescout.operators.tables import top_per_group, union_all
-from venuescout.scratch import materialize
+from venuescout.operators.tables import spread, top_per_group, union_all
+from venuescout.scratch import materialize, materialize_all
 
 _ASKER = ["center", "center_group"]
 _WHOLE_GLOBE = 2 * sphere.EARTH_RADIUS_METERS + 1
 
+# So few askers may look at every site for less than another pass would cost.
+_FEW_ASKERS = 8
+
 # Meters added to a bound so that rounding cannot exclude a neighbor that lies exactly on it.
 _SLACK = 1e-7
 
@@ -22,22 +27,27 @@ def nearest_in_other_groups(points: DataFrame, count: int, first_reach: float =
     """For each row of (`id`, `group`, `point`), the `count` nearest rows of a different group.
 
     Returns `id`, `place`, `neighbor` and `distance_m`. Equal distances go to the smaller id. Rows that
-    share a point and a group ask once. Nearly all find their neighbors within `first_reach` meters; only
-    the others search the whole globe.
+    share a point and a group ask once. Nearly all find their neighbors within `first_reach` meters. The
+    others ask again, over an area that is larger by as much as they are fewer.
     """
     askers = points.select("id", F.col("point").alias("center"), F.col("group").alias("center_group"))
-    centers = askers.select(*_ASKER).distinct()
     sites = points.select(F.col("id").alias("neighbor"), "group", F.col("point").alias("site"))
     # Of the rows at one point, only so many can be among the first `count` once a group is left out.
     sites = top_per_group(sites, ["site", "group"], ["neighbor"], count).drop("place")
-    sites = materialize(top_per_group(sites, ["site"], ["neighbor"], 2 * count).drop("place"))
-
-    found = materialize(_search(centers, sites, count, first_reach))
-    settled = found.where(F.col("place") == count).select(*_ASKER)
-    remote = materialize(centers.join(settled, _ASKER, "left_anti"))
-    if not remote.isEmpty():
-        found = found.join(settled, _ASKER, "left_semi").unionByName(_search(remote, sites, count, _WHOLE_GLOBE))
-    return skew_join(askers, found, _ASKER).drop(*_ASKER)
+    sites = top_per_group(sites, ["site"], ["neighbor"], 2 * count).drop("place")
+    centers, sites = materialize_all(spread(askers.select(*_ASKER).distinct(), *_ASKER), spread(sites, "site"))
+
+    answers, reach, site_count = [], first_reach, sites.count()
+    while reach < _WHOLE_GLOBE:
+        found = materialize(_search(centers, sites, count, reach))
+        settled = found.where(F.col("place") == count).select(*_ASKER)
+        answers.append(found.join(settled, _ASKER, "left_semi"))
+        centers = materialize(centers.join(settled, _ASKER, "left_anti"))
+        waiting = centers.count()
+        reach = reach * max(math.sqrt(site_count / waiting), 4) if waiting > _FEW_ASKERS else _WHOLE_GLOBE
+    if not centers.isEmpty():
+        answers.append(_search(centers, sites, count, _WHOLE_GLOBE))
+    return skew_join(askers, union_all(answers), _ASKER).drop(*_ASKER)
 
 
 def _search(centers: DataFrame, sites: DataFrame, count: int, reach: float) -> DataFrame:

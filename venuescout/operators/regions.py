@@ -108,7 +108,7 @@ class RegionIndex:
             F.size(F.filter(F.flatten(shape), starts_inside)).alias("rings_inside"),
         )
         is_cut, rings_inside = F.coalesce(F.bool_or("is_cut"), F.lit(False)), F.sum("rings_inside")
-        per_region = per_band.groupBy(*keys, *self._keys).agg(
+        per_region = per_band.repartition(*keys).groupBy(*keys, *self._keys).agg(
             (is_cut | (rings_inside > 0)).alias("meets"),
             (~is_cut & (rings_inside == F.max("rings"))).alias("is_inside"),
         )

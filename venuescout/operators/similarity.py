@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import once
 from venuescout.operators.skew import skew_join
+from venuescout.operators.tables import spread
 from venuescout.scratch import materialize
 
 _COMBINED = 3
@@ -27,8 +28,9 @@ _EPSILON = 1e-9
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(3), F.length(text)), lambda end: text.substr(end - 2, F.lit(3))))
+    """The distinct runs of three code points of a text that has at least one."""
+    starts = F.sequence(F.lit(1), F.length(text) - 2)
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
 
 
 def bitmap(items: Column) -> Column:
@@ -71,7 +73,7 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     Both inputs have the column `text`. Texts of fewer than three code points take no part.
     """
     sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    texts = materialize(_rarest_first(sides.where(F.length("text") >= 3).distinct()))
+    texts = materialize(_rarest_first(spread(sides.where(F.length("text") >= 3).distinct(), "text")))
     size, lefts, rights = F.size("grams"), texts.where("is_left"), texts.where("NOT is_left")
 
     # The left text decides how a pair is found; a right text serves every partner size it could have.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -21,11 +21,31 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` over all tasks, for rows that are small but costly.
+
+    Adaptive execution goes by bytes and would merge such rows into a few tasks. A grouping on these keys
+    that follows needs no further shuffle.
+    """
+    spark = rows.sparkSession
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(tasks), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns, repeats included."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of a column over the rows that meet a condition, 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def sorted_list(value: Column) -> Column:
     """Aggregate: a group's distinct values as one text in code point order, or null if there are none."""
     values = F.sort_array(F.collect_set(value))

@@ -9,6 +9,7 @@ from venuescout.functions.arrays import once
 from venuescout.functions.sphere import is_origin
 from venuescout.functions.text import is_filled, street_key, zip_key
 from venuescout.operators.skew import skew_join
+from venuescout.plans.businesses import street_address
 from venuescout.scratch import materialize
 
 
@@ -52,7 +53,7 @@ def mail_drops(corporations: DataFrame, licenses: DataFrame, least: int = 20) ->
         return addressed.select("address.*", F.col(key).alias("id"), F.lit(is_corporation).alias("is_corporation"))
 
     filers = registrants(corporations, "dos_id", F.col("dos_process_address_1"), "dos_process_zip", True)
-    street = F.concat_ws(" ", "building_number", "street1")
+    street = street_address("building_number", "street1")
     holders = registrants(licenses, "business_unique_id", street, "zip_code", False)
     return (
         filers.unionByName(holders)

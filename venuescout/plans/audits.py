@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, sphere, topology
-from venuescout.functions.arrays import first_where, once
+from venuescout.functions.arrays import once
 from venuescout.functions.identifiers import is_placeholder_bin
 from venuescout.functions.text import if_filled, is_filled
 from venuescout.operators import grid_join
-from venuescout.operators.skew import skew_join
-from venuescout.operators.tables import union_all
-from venuescout.plans import buildings
-from venuescout.plans.businesses import inside, is_listed
+from venuescout.operators.skew import rows_without_keys, skew_join
+from venuescout.operators.tables import sum_where, union_all
+from venuescout.plans import buildings, profiles
+from venuescout.plans.businesses import MAP_SOURCE, inside, is_listed, near_miss, place_id
 from venuescout.scratch import materialize
 
 # Distances closer than this many meters are the same.
@@ -41,17 +41,15 @@ def funnel(
         .distinct(),
     }
     counts = union_all(rows.select("source", "count", F.lit(name).alias("stage")) for name, rows in stages.items())
-    totals = (F.sum(F.when(F.col("stage") == name, F.col("count")).otherwise(0)).alias(name) for name in stages)
-    return counts.groupBy("source").agg(*totals)
+    return counts.groupBy("source").agg(*(sum_where(F.col("stage") == name, "count").alias(name) for name in stages))
 
 
 def unlisted_subcategories(businesses: DataFrame, boundary: DataFrame) -> DataFrame:
     """The kinds of business inside the boundary that are not listed, and the listed kind each nearly is."""
     subcategory = F.col("subcategory")
-    pieces = F.transform(F.split(subcategory, ";"), lambda piece: F.lower(F.trim(piece)))
     dropped = businesses.where(subcategory.isNull() | ~is_listed(subcategory))
     counts = inside(dropped, boundary).groupBy("source", "subcategory").agg(F.count("*").alias("n_businesses"))
-    return counts.withColumn("near_miss", first_where(pieces, lambda piece: is_listed(piece)))
+    return counts.withColumn("near_miss", near_miss(subcategory))
 
 
 def snap_to_footprints(footprints: DataFrame, candidates: DataFrame, meters: float = 25.0) -> DataFrame:
@@ -95,6 +93,27 @@ def snap_to_footprints(footprints: DataFrame, candidates: DataFrame, meters: flo
     )
 
 
+def rescuable(
+    footprints: DataFrame, candidates: DataFrame, businesses: DataFrame, places: DataFrame, boundary: DataFrame
+) -> DataFrame:
+    """The buildings that are no venues but would be for one business, with the `reason` why it does not count.
+
+    That is the `spelling` of its kind, a `masked_tag`, or a `point_outside` the nearest footprint.
+    """
+    record, subcategory = ["source", "source_id"], F.col("subcategory")
+    misspelled = businesses.where(~is_listed(subcategory) & near_miss(subcategory).isNotNull())
+    masked = profiles.masked_candidates(places, carry=["geometry"])
+    overlooked = misspelled.select(*record, "geometry", F.lit("spelling").alias("reason")).union(
+        masked.select(F.lit(MAP_SOURCE), place_id(), "geometry", F.lit("masked_tag"))
+    )
+    found = (
+        buildings.housed(inside(overlooked, boundary), footprints, [*record, "reason"]),
+        snap_to_footprints(footprints, candidates).withColumn("reason", F.lit("point_outside")),
+    )
+    leads = union_all(buildings.numbered(rows).select("bin", *record, "reason") for rows in found).distinct()
+    return rows_without_keys(leads, buildings.occupied_bins(footprints, candidates), ["bin"])
+
+
 def declared_bins(businesses: DataFrame, footprints: DataFrame) -> DataFrame:
     """Each business with a verdict on whether the BIN it declares is that of a footprint around its point.
 
@@ -137,8 +156,8 @@ def shared_bins(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
         F.count_distinct("base_bbl").alias("n_lots"),
         is_placeholder_bin(F.col("bin")).alias("is_placeholder"),
     )
-    tenants = buildings.housed(candidates, numbered, []).groupBy("bin")
-    tenancy = tenants.agg(F.count_distinct("objectid").alias("n_occupied"), F.count("*").alias("business_count"))
+    tenants = buildings.housed_counts(candidates, numbered).groupBy("bin")
+    tenancy = tenants.agg(F.count_distinct("objectid").alias("n_occupied"), F.sum("count").alias("business_count"))
     report = sharing.where(F.col("n_footprints") > 1).join(tenancy, "bin", "left").fillna(0)
     return report.withColumn("exported_entries", F.col("n_footprints") * F.col("business_count"))
 
@@ -149,8 +168,7 @@ def landmark_matches(footprints: DataFrame, landmark_centroids: DataFrame) -> Da
     entries = landmark_centroids.select(center.alias("geometry"), if_filled(F.col("bin")).alias("declared"))
     per_bin = landmark_centroids.where(is_filled(F.col("bin"))).groupBy("bin").agg(F.count("*").alias("n_by_number"))
     by_number = skew_join(footprints.select("objectid", "bin"), per_bin, ["bin"])
-    by_place = buildings.housed(entries.groupBy("geometry", "declared").count(), footprints, ["declared", "count"])
-    by_place = by_place.select(
+    by_place = buildings.housed_counts(entries, footprints, ["declared"]).select(
         "objectid",
         "bin",
         F.col("count").alias("n_by_place"),

@@ -59,6 +59,11 @@ def housed(businesses: DataFrame, footprints: DataFrame, columns: Sequence[str])
     return points_in_shapes(points, footprints.select("objectid", "bin", "geometry")).drop("geometry")
 
 
+def housed_counts(businesses: DataFrame, footprints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `housed`, but with a `count` per point and `by` values, so that a crowded point is tested once."""
+    return housed(businesses.groupBy("geometry", *by).count(), footprints, [*by, "count"])
+
+
 def numbered(footprints: DataFrame) -> DataFrame:
     """The footprints that have a BIN. Only those can become venues."""
     return footprints.where(F.col("bin").isNotNull())
@@ -66,7 +71,7 @@ def numbered(footprints: DataFrame) -> DataFrame:
 
 def occupied_bins(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each `bin` of which some footprint contains a candidate business."""
-    return housed(candidates, numbered(footprints), []).select("bin").distinct()
+    return housed(candidates.select("geometry").distinct(), numbered(footprints), []).select("bin").distinct()
 
 
 def landmarks_by_bin(landmarks: DataFrame) -> DataFrame:

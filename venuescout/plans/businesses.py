@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescout.functions.arrays import first_where
 from venuescout.functions.wkt import point_text
 from venuescout.operators.regions import RegionIndex
 from venuescout.operators.tables import union_all
@@ -45,6 +46,12 @@ def fit_category(subcategory: Column, tiers: Tiers = FIT_TIERS) -> Column:
     return F.coalesce(*(F.when(subcategory.isin(*kinds), tier) for tier, kinds in tiers.items()))
 
 
+def near_miss(subcategory: Column) -> Column:
+    """The listed kind that a subcategory like 'Cafe' or 'pub; bar' names, ignoring case and spaces, or null."""
+    pieces = F.transform(F.split(subcategory, ";"), lambda piece: F.lower(F.trim(piece)))
+    return first_where(pieces, lambda piece: is_listed(piece))
+
+
 def _conformed(registry: DataFrame, source: str, **mapped: Column) -> DataFrame:
     """A shared column is the `mapped` one, else the registry's column of that name, else null."""
     absent = dict.fromkeys(set(BUSINESS_COLUMNS) - set(registry.columns), F.lit(None).cast("string"))
@@ -56,16 +63,29 @@ def place_id() -> Column:
     return F.concat("osm_type", F.lit("/"), F.col("osm_id").cast("string"))
 
 
+def place_category() -> Column:
+    """The key of a map place's first category tag, with shops called retail."""
+    return F.coalesce(*(F.when(F.col(tag).isNotNull(), "retail" if tag == "shop" else tag) for tag in CATEGORY_TAGS))
+
+
+def place_subcategory() -> Column:
+    """The value of a map place's first category tag. Only that one counts: a bank with books is a bank."""
+    return F.coalesce(*CATEGORY_TAGS)
+
+
+def street_address(number: str, street: str) -> Column:
+    """A house number and a street as one line, which is '' if both are missing."""
+    return F.concat_ws(" ", number, street)
+
+
 def conform_places(places: DataFrame) -> DataFrame:
-    """Map places in the shared schema. Only the first category tag counts: a bank with books is a bank."""
-    labels = (F.when(F.col(tag).isNotNull(), "retail" if tag == "shop" else tag) for tag in CATEGORY_TAGS)
     return _conformed(
         places,
         MAP_SOURCE,
         source_id=place_id(),
-        category=F.coalesce(*labels),
-        subcategory=F.coalesce(*CATEGORY_TAGS),
-        address_street=F.concat_ws(" ", "addr_housenumber", "addr_street"),
+        category=place_category(),
+        subcategory=place_subcategory(),
+        address_street=street_address("addr_housenumber", "addr_street"),
         address_city=F.col("addr_city"),
         address_zip=F.col("addr_postcode"),
     )
@@ -80,7 +100,7 @@ def conform_licenses(licenses: DataFrame) -> DataFrame:
         dba_name=F.col("dba_trade_name"),
         category=F.col("business_category"),
         subcategory=F.col("license_type"),
-        address_street=F.concat_ws(" ", "building_number", "street1"),
+        address_street=street_address("building_number", "street1"),
         address_city=F.col("city"),
         address_state=F.col("state"),
         address_zip=F.col("zip_code"),
@@ -96,7 +116,7 @@ def conform_food_stores(stores: DataFrame) -> DataFrame:
         name=F.col("entity_name"),
         category=F.lit("food_retail"),
         subcategory=F.col("establishment_type"),
-        address_street=F.concat_ws(" ", "street_number", "street_name"),
+        address_street=street_address("street_number", "street_name"),
         address_city=F.col("city"),
         address_state=F.col("state"),
         address_zip=F.col("zip_code"),

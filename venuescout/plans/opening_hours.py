@@ -11,6 +11,9 @@ from venuescout.functions import hours, sun
 from venuescout.functions.arrays import flat_map, let, once, total
 from venuescout.functions.dates import SNAPSHOT_DATE, is_public_holiday
 from venuescout.functions.hours import MINUTES_PER_DAY
+from venuescout.operators.tables import spread
+from venuescout.plans import buildings
+from venuescout.plans.businesses import MAP_SOURCE, place_id
 from venuescout.plans.places import PLACE_KEY
 
 EVENING_STARTS, EVENING_ENDS = 18 * 60, 22 * 60
@@ -20,10 +23,9 @@ _MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
 
 def _tagged(places: DataFrame, *columns: str) -> DataFrame:
-    """Each place with opening hours once. The rows are small but costly, so they are spread over all tasks."""
-    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Each place with opening hours once."""
     rows = places.where(F.col("opening_hours").isNotNull()).select(*PLACE_KEY, "opening_hours", *columns)
-    return rows.repartition(tasks, *PLACE_KEY).distinct()
+    return spread(rows.distinct(), *PLACE_KEY)
 
 
 def _week(rules: Column) -> Column:
@@ -62,6 +64,19 @@ def weekly_minutes(places: DataFrame) -> DataFrame:
     )
 
 
+def reception_hosts(footprints: DataFrame, candidates: DataFrame, places: DataFrame) -> DataFrame:
+    """Per BIN with a mapped candidate that is open in the evening: how many are, and the one open longest."""
+    evenings = weekly_minutes(places).where("evening_minutes > 0").withColumn("source_id", place_id())
+    mapped = candidates.where(F.col("source") == MAP_SOURCE).select("source_id", "name", "geometry").distinct()
+    columns = ["source_id", "name", "evening_minutes"]
+    hosts = buildings.housed(mapped.join(evenings, "source_id"), buildings.numbered(footprints), columns)
+    per_bin = hosts.groupBy("bin").agg(
+        F.count_distinct("source_id").alias("n_open"),
+        F.min(F.struct(-F.col("evening_minutes"), *columns)).alias("best"),
+    )
+    return per_bin.select("bin", "n_open", *(f"best.{name}" for name in columns))
+
+
 def _almanac(places: DataFrame, start: datetime.date, days: int, time_zone: str) -> Column:
     """The facts of each date that are the same for all places, as an array that is computed once."""
     date = F.date_add(F.lit(start), F.col("id").cast("int"))

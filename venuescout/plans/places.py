@@ -64,15 +64,20 @@ def _coordinates() -> list[Column]:
     return [F.col("geometry.y").alias("latitude"), F.col("geometry.x").alias("longitude")]
 
 
+def leftover_tags_json(tags: Column) -> Column:
+    """The tags without a column of their own as a JSON object, or null if there are none."""
+    others = F.map_filter(tags, lambda key, _value: ~key.isin(*COLUMN_TAGS))
+    return F.nullif(F.to_json(others), F.lit("{}"))
+
+
 def flatten_elements(elements: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The located elements with their main tags as columns and the others as JSON in `other_tags`."""
     tags = F.col("tags")
-    others = F.map_filter(tags, lambda key, _value: ~key.isin(*COLUMN_TAGS))
     return _located(elements).select(
         "geometry",
         *PLACE_KEY,
         *(tags[key].alias(tag_column(key)) for key in COLUMN_TAGS),
-        F.nullif(F.to_json(others), F.lit("{}")).alias("other_tags"),
+        leftover_tags_json(tags).alias("other_tags"),
         *_coordinates(),
         *carry,
     )

@@ -13,8 +13,9 @@ from venuescout.functions.geometry import point_or_null
 from venuescout.operators import graph, kmeans, proximity
 from venuescout.operators.coverage import greedy_cover
 from venuescout.operators.nearest import nearest_in_other_groups
-from venuescout.operators.skew import skew_join
-from venuescout.operators.tables import small_table
+from venuescout.operators.skew import rows_with_keys, skew_join
+from venuescout.operators.tables import small_table, sum_where
+from venuescout.plans import buildings
 from venuescout.plans.businesses import is_listed
 from venuescout.scratch import materialize
 
@@ -55,14 +56,14 @@ def nearest_venues(venues: DataFrame, count: int = 5) -> DataFrame:
 
 def surroundings(venues: DataFrame, businesses: DataFrame, meters: float = 150.0) -> DataFrame:
     """How many businesses, listed ones and different kinds lie within `meters` of each venue."""
-    located, weight = _located(venues), F.col("weight")
+    located = _located(venues)
     sites = _counted_sites(businesses.where(sphere.is_on_globe(F.col("geometry"))), "subcategory")
     counts = (
         proximity.neighborhoods(located, sites, meters, by=["subcategory"])
         .links.groupBy("objectid")
         .agg(
-            F.sum(weight).alias("n_businesses"),
-            F.sum(F.when(is_listed(F.col("subcategory")), weight)).alias("n_listed"),
+            F.sum("weight").alias("n_businesses"),
+            sum_where(is_listed(F.col("subcategory")), "weight").alias("n_listed"),
             F.count_distinct("subcategory").alias("n_subcategories"),
         )
     )
@@ -83,7 +84,7 @@ def clusters(venues: DataFrame, meters: float = 50.0, least_neighbors: int = 3)
     from_cores = links.join(cores.toDF("objectid"), "objectid", "left_semi")
     chains = skew_join(from_cores, core_nodes, ["node"], "left_semi").select("objectid", "node").union(core_bundles)
     marked = core_nodes.join(cores.withColumn("venue", F.col("node")), "node", "left")
-    named = graph.group_by_links(marked, "node", chains.toDF("source", "target"), F.min("venue").alias("cluster_id"))
+    named = graph.group_by_links(marked, "node", chains.toDF("source", "target"), cluster_id=F.min("venue"))
 
     members = skew_join(links, named, ["node"]).groupBy("objectid").agg(F.min("cluster_id").alias("cluster_id"))
     roles = cores.select(F.col("node").alias("objectid"), F.lit("core").alias("role"))
@@ -93,17 +94,21 @@ def clusters(venues: DataFrame, meters: float = 50.0, least_neighbors: int = 3)
     return everyone.select("objectid", "role", "cluster_id", "cluster_size")
 
 
-def art_walks(venues: DataFrame, meters: float = 100.0, anchors: Sequence[str] = ANCHOR_SUBCATEGORIES) -> DataFrame:
-    """How many hops of at most `meters` lead to each venue from one that holds an anchor business."""
-    is_anchor = F.arrays_overlap("contained_businesses.subcategory", F.lit(list(anchors)))
-    located = _located(venues.withColumn("is_anchor", is_anchor), "is_anchor")
+def anchor_bins(footprints: DataFrame, candidates: DataFrame, kinds: Sequence[str] = ANCHOR_SUBCATEGORIES) -> DataFrame:
+    """The BINs that hold a business of one of the `kinds` from which a walk starts."""
+    return buildings.occupied_bins(footprints, candidates.where(F.col("subcategory").isin(*kinds)))
+
+
+def art_walks(venues: DataFrame, anchors: DataFrame, meters: float = 100.0) -> DataFrame:
+    """How many hops of at most `meters` lead to each venue from one whose `bin` is among the `anchors`."""
+    located = _located(venues, "bin")
     around = _around_each_other(located, meters)
     area = F.xxhash64(*(F.floor(F.col("center")[axis] / _WALK_AREA) for axis in "xy"))
     hops = around.links.select("objectid", "node", F.lit(1), area)
     # Whoever has reached a bundle has reached all its venues.
-    unbundled = around.bundles.join(located, F.col("node") == F.col("objectid")).select("bundle", "node", F.lit(0), area)
-    edges = hops.union(unbundled).toDF("source", "target", "length", "area")
-    paths = graph.fewest_hops(edges, located.where("is_anchor").select(F.col("objectid").alias("node")))
+    members = around.bundles.join(located.withColumnRenamed("objectid", "node"), "node")
+    edges = hops.union(members.select("bundle", "node", F.lit(0), area)).toDF("source", "target", "length", "area")
+    paths = graph.fewest_hops(edges, rows_with_keys(located, anchors, ["bin"]).withColumnRenamed("objectid", "node"))
     return located.select("objectid").join(paths.toDF("objectid", "hops", "anchor_objectid"), "objectid", "left")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from venuescout.functions import geometry, wkt
 from venuescout.functions.arrays import first_where, once
 from venuescout.functions.text import NOT_DETERMINED, ZERO, is_filled
-from venuescout.operators.tables import most_frequent, union_all
+from venuescout.operators.tables import most_frequent, sum_where, union_all
 from venuescout.plans import loads
-from venuescout.plans.businesses import fit_category, is_listed
+from venuescout.plans.businesses import fit_category, is_listed, place_subcategory
 from venuescout.plans.places import CATEGORY_TAGS, COLUMN_TAGS, PLACE_KEY, tag_column
 from venuescout.sources.layouts import Kind, Layout
 
@@ -73,7 +73,7 @@ def column_profile(snapshots: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             tables.alias("table_name"),
             names.alias("column_name"),
-            *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tallies.items()),
+            *(sum_where(test, "count").alias(name) for name, test in tallies.items()),
             F.count(present).alias("n_distinct"),
             F.max(F.length(present)).alias("max_length"),
         )
@@ -114,12 +114,12 @@ def frequent_tags(elements: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(F.col("count") >= least).withColumnRenamed("count", "approx_count")
 
 
-def masked_candidates(places: DataFrame) -> DataFrame:
+def masked_candidates(places: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The places that are no candidates only because an earlier category tag hides a listed later one."""
     tags = F.array(*(F.struct(F.lit(key).alias("key"), F.col(key).alias("value")) for key in CATEGORY_TAGS))
     first, masked = F.col("first"), F.col("masked")
     return (
-        places.where(~is_listed(F.coalesce(*CATEGORY_TAGS)))
+        places.where(~is_listed(place_subcategory()))
         .withColumn("masked", once(first_where(tags, lambda tag: is_listed(tag.value))))
         .where(masked.isNotNull())
         .withColumn("first", first_where(tags, lambda tag: tag.value.isNotNull()))
@@ -131,6 +131,7 @@ def masked_candidates(places: DataFrame) -> DataFrame:
             masked.key.alias("masked_key"),
             masked.value.alias("masked_value"),
             fit_category(masked.value).alias("fit_category"),
+            *carry,
         )
         .distinct()
     )

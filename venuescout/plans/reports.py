@@ -14,7 +14,7 @@ from venuescout.functions.identifiers import borough_of
 from venuescout.functions.text import NOT_DETERMINED, ZERO, if_filled, is_filled, lookup
 from venuescout.operators.regions import RegionIndex
 from venuescout.operators.skew import skew_join
-from venuescout.operators.tables import most_frequent, top_per_group
+from venuescout.operators.tables import most_frequent, named, sum_where, top_per_group
 from venuescout.plans import buildings
 from venuescout.plans.businesses import FIT_TIERS, is_listed
 from venuescout.scratch import materialize
@@ -35,19 +35,20 @@ def venue_rollup(venues: DataFrame) -> DataFrame:
         "n_with_sbs": F.count_if("has_sbs_business"),
         "mean_height_roof": F.avg(F.when(height > 0, height)),
     }
-    totals = venues.cube(*group).agg(
-        F.grouping_id().cast("int").alias("level"), *(figure.alias(name) for name, figure in figures.items())
-    )
+    totals = venues.cube(*group).agg(F.grouping_id().cast("int").alias("level"), *named(figures))
     return totals.select("level", *group, *figures)
 
 
 def top_venues(venues: DataFrame, footprints: DataFrame, candidates: DataFrame, limit: int = 25) -> DataFrame:
     """Each borough's best venues, by the distinct businesses of each tier in their own footprint."""
-    tiers = {f"n_tier_{rank}": tier for rank, tier in enumerate(FIT_TIERS, start=1)}
+    tiers = {
+        f"n_tier_{rank}": sum_where(F.col("fit_category") == tier, "count")
+        for rank, tier in enumerate(FIT_TIERS, start=1)
+    }
     counts = (
-        buildings.housed(candidates.distinct(), buildings.numbered(footprints), ["fit_category"])
+        buildings.housed_counts(candidates.distinct(), buildings.numbered(footprints), ["fit_category"])
         .groupBy("objectid")
-        .agg(*(F.count_if(F.col("fit_category") == tier).alias(name) for name, tier in tiers.items()))
+        .agg(*named(tiers))
     )
     ranked = top_per_group(venues.join(counts, "objectid"), ["borough"], [*map(F.desc, tiers), "objectid"], limit)
     return ranked.select("borough", "place", "objectid", "name", "bin", *tiers)

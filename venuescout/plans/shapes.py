@@ -10,8 +10,10 @@ from venuescout.functions.arrays import once
 from venuescout.functions.identifiers import is_placeholder_bin
 from venuescout.functions.text import ZERO, is_filled
 from venuescout.operators import graph, grid_join, outlines, overlay
+from venuescout.operators.dissolve import disjoint_pieces
 from venuescout.operators.regions import RegionIndex
 from venuescout.operators.skew import skew_join
+from venuescout.operators.tables import named
 from venuescout.scratch import materialize
 from venuescout.sources.geojson import FEATURE_KEY
 
@@ -108,30 +110,23 @@ def overlaps(footprints: DataFrame, least_share: float = 0.01) -> DataFrame:
 def dissolve_by_bin(footprints: DataFrame) -> DataFrame:
     """One merged shape per real BIN from its sound footprints, with overlapping ground counted once.
 
-    Copies are dropped first, and only shapes linked by meeting boxes are overlaid together, so a BIN with
-    very many footprints is still merged by many tasks.
+    The pieces of a BIN are measured and written as text where they lie. Only their sums and texts meet.
     """
-    number, shape, pieces = F.col("bin"), F.col("geometry"), F.col("pieces")
-    drawings = _sound(footprints.where(is_filled(number) & ~is_placeholder_bin(number)))
-    drawings = drawings.groupBy(number, shape).agg(F.min("objectid").alias("node"), F.count("*").alias("count"))
-    drawings = materialize(grid_join.with_box(drawings))
-    meetings = grid_join.meeting_boxes(drawings.select("node", "bin", "box"), "node", within=["bin"])
-    clumps = graph.connected_components(meetings.selectExpr("a.node AS source", "b.node AS target"))
-    groups = materialize(
-        drawings.join(clumps, "node", "left")
-        .groupBy(number, F.coalesce("component", "node").alias("clump"))
-        .agg(F.collect_list(shape).alias("pieces"), F.sum("count").alias("count"))
+    number, shape, box = F.col("bin"), F.col("geometry"), F.col("box")
+    sound = _sound(footprints.where(is_filled(number) & ~is_placeholder_bin(number)))
+    drawings = materialize(sound.withColumnRenamed("objectid", "node"))
+    pieces = disjoint_pieces(drawings, "bin").select(
+        number,
+        geometry.area(shape).alias("area"),
+        geometry.bounds(shape).alias("box"),
+        F.transform(shape, wkt.rings_text).alias("texts"),
     )
-    ring = pieces[0][0][0]
-    is_one_ring = (F.size(F.flatten(F.flatten(pieces))) == 1) & (F.size(F.array_distinct(ring)) == F.size(ring) - 1)
-    merged = groups.where(is_one_ring).withColumn("geometry", pieces[0])
-    merged = merged.union(groups.where(~is_one_ring).withColumn("geometry", overlay.union(F.sort_array(pieces))))
-    per_bin = merged.groupBy(number).agg(
-        F.sum("count").alias("n_footprints"), F.flatten(F.sort_array(F.collect_list(shape))).alias("geometry")
-    )
-    return per_bin.withColumn("box", geometry.bounds(shape)).select(
-        number, "n_footprints", geometry.area(shape).alias("area"), "box.*", wkt.shape_text(shape).alias("merged_wkt")
+    merged = pieces.groupBy(number).agg(
+        F.sum("area").alias("area"),
+        *named({"xmin": F.min(box.xmin), "ymin": F.min(box.ymin), "xmax": F.max(box.xmax), "ymax": F.max(box.ymax)}),
+        wkt.multipolygon_text(F.sort_array(F.flatten(F.collect_list("texts")))).alias("merged_wkt"),
     )
+    return drawings.groupBy(number).agg(F.count("*").alias("n_footprints")).join(merged, "bin")
 
 
 def district_outlines(landmarks: DataFrame) -> DataFrame:
@@ -176,7 +171,7 @@ def attached_groups(footprints: DataFrame) -> DataFrame:
         shapes.drop("corners"),
         "objectid",
         links,
-        F.min("objectid").alias("group_id"),
-        F.count("*").alias("n_footprints"),
-        F.count_distinct("bin").alias("n_bins"),
+        group_id=F.min("objectid"),
+        n_footprints=F.count("*"),
+        n_bins=F.count_distinct("bin"),
     )

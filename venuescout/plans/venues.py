@@ -79,11 +79,16 @@ def businesses_by_bin(footprints: DataFrame, candidates: DataFrame) -> DataFrame
     return nest_businesses(buildings.housed(candidates, buildings.numbered(footprints), ENTRY_FIELDS))
 
 
+def display_name() -> Column:
+    """The building's own name, else that of its leading business, else its number."""
+    by_number = F.when(F.col("bin") != "", F.concat(F.lit("BIN "), "bin"))
+    return F.coalesce(cleaned(F.col("name")), "lead_name", by_number, F.lit(UNNAMED))
+
+
 def documents(rows: DataFrame) -> DataFrame:
     """The document of each described footprint that also has the columns of `nest_businesses`."""
-    by_number = F.when(F.col("bin") != "", F.concat(F.lit("BIN "), "bin"))
     fields = {
-        "name": F.coalesce(cleaned(F.col("name")), "lead_name", by_number, F.lit(UNNAMED)),
+        "name": display_name(),
         "bbl": F.col("base_bbl"),
         "borough": borough_of(F.col("base_bbl")),
         "city": F.lit(CITY),
@@ -98,13 +103,15 @@ def documents(rows: DataFrame) -> DataFrame:
         "original_use": cleaned(F.col("landmark_original_uses")),
         "sbs_business_names": cleaned(F.col("sbs_business_names")),
         "sbs_certification_types": cleaned(F.col("sbs_certification_types")),
+        "business_count": F.coalesce("business_count", F.lit(0)),
+        "contained_businesses": F.coalesce("contained_businesses", F.array()),
     }
     return rows.withColumns(fields).select("objectid", *StructType.fromDDL(DOCUMENT_SCHEMA).names)
 
 
 def from_buildings(occupied: DataFrame, candidates: DataFrame) -> DataFrame:
     """The documents for a stored table of occupied buildings, each with its footprint's `objectid`."""
-    return documents(skew_join(occupied, businesses_by_bin(occupied, candidates), ["bin"]))
+    return documents(skew_join(occupied, businesses_by_bin(occupied, candidates), ["bin"], "left"))
 
 
 def from_footprints(

@@ -66,6 +66,12 @@ def snap_to_nearest_footprint(spark: SparkSession, folder: str) -> DataFrame:
     return audits.snap_to_footprints(*Tables(spark, folder).footprints_and_candidates())
 
 
+def rescuable_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """The buildings that a corrected category or point would turn into venues: a list to check by hand."""
+    tables = Tables(spark, folder)
+    return audits.rescuable(*tables.footprints_and_candidates(), tables.businesses, tables.places, tables.boundary)
+
+
 def declared_bin_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the BIN on each license and certification is that of the building around its point."""
     tables = Tables(spark, folder)

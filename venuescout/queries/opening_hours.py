@@ -13,6 +13,12 @@ def weekly_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
     return opening_hours.weekly_minutes(Tables(spark, folder).places)
 
 
+def reception_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each venue building, the business to ask about an evening reception."""
+    tables = Tables(spark, folder)
+    return opening_hours.reception_hosts(*tables.footprints_and_candidates(), tables.places)
+
+
 def opening_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Dated open periods for the year after the snapshot, with seasons, holidays and sunsets."""
     return opening_hours.calendar(Tables(spark, folder).places)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuescout.jobs import merge, quarantine
+from venuescout.jobs import merge, quarantine, refresh
 from venuescout.operators.tables import union_all
 from venuescout.plans import places, profiles
 from venuescout.queries.tables import Tables
@@ -22,6 +22,12 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.validate(tables.inputs, tables.new_warehouse())
 
 
+def refresh_details(spark: SparkSession, folder: str) -> DataFrame:
+    """A trial refresh's spot checks: rejected rows per load, a centroid per layer, and the BINs matched."""
+    tables = Tables(spark, folder)
+    return refresh.refresh(tables.inputs, tables.new_warehouse()).checked().details(spark)
+
+
 def decode_wkt(spark: SparkSession, folder: str) -> DataFrame:
     """The status, size and extent of every WKT value in the snapshots."""
     tables = Tables(spark, folder)

@@ -105,7 +105,8 @@ def venue_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def art_walk_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The venues that short walks from a gallery or museum lead to."""
-    return planning.art_walks(Tables(spark, folder).venues)
+    tables = Tables(spark, folder)
+    return planning.art_walks(tables.venues, planning.anchor_bins(*tables.footprints_and_candidates()))
 
 
 def pick_exhibition_sites(spark: SparkSession, folder: str) -> DataFrame:

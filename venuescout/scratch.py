@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuescout.sources.files import Files
+from venuescout.session import side_by_side
+from venuescout.sources.files import Files, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,13 +24,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+@cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    folder = f"{root.rstrip('/')}/venuescout-{unique_name()}"
     Files(spark).make_temporary_folder(folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path for a new folder on shared storage, which lasts until the application ends."""
+    return f"{_application_folder(spark, _shared_root(spark))}/{label}-{unique_name()}"
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
@@ -38,5 +44,10 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "table")
-    frame.write.mode("append").parquet(folder)
+    frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` for several independent results at the same time."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

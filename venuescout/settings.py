@@ -32,3 +32,6 @@ BROADCAST_EDGES = Setting("spark.venuescout.broadcastEdges", 250_000)
 
 # A Python task works on at most about this many rows of a partition at a time.
 CHUNK_ROWS = Setting("spark.venuescout.chunkRows", 1_000_000)
+
+# A union of more shapes than this is built up in stages.
+SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)

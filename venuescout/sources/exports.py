@@ -4,28 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from venuescout.functions.documents import STRICT_JSON
 from venuescout.sources.csv_files import CSV_OPTIONS
-from venuescout.sources.files import Files
+from venuescout.sources.files import Files, unique_name
 
 
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export. A folder that holds anything else is refused."""
-    for entry in Files(rows.sparkSession).list(folder):
-        if not entry.name.startswith(("part-", "_SUCCESS", "_temporary")) or entry.name.endswith(".parquet"):
-            raise FileExistsError(f"{folder} is not an export folder: it holds {entry.name}")
-    return rows.write.mode("overwrite")
-
+@contextmanager
+def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new folder to write to, and put it in the place of `folder` once it is complete.
 
-def _row_as_json() -> Column:
-    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")
+    A failed write leaves the earlier export as it was. A replaced one is kept in the sibling folder
+    ``_<name>_history``. A folder that holds anything other than an export is refused.
+    """
+    files, folder = Files(spark), folder.rstrip("/")
+    for entry in files.list(folder):
+        if not entry.name.startswith(("part-", "_SUCCESS")) or entry.name.endswith(".parquet"):
+            raise FileExistsError(f"{folder} is not an export folder: it holds {entry.name}")
+    parent, slash, name = folder.rpartition("/")
+    aside = f"{parent}{slash}_{name}_history/{unique_name()}"
+    yield f"{aside}-draft"
+    if files.exists(folder):
+        files.rename(folder, aside)
+    files.rename(f"{aside}-draft", folder)
 
 
 def camel_case_type(data_type: DataType) -> DataType:
@@ -47,12 +54,15 @@ def with_field_names(rows: DataFrame, schema: DataType) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    _replacing(rows, folder).csv(folder, **CSV_OPTIONS)
+    """Replace a folder with headed CSV files that keep commas, quotes, spaces and line breaks."""
+    with _replacing(rows.sparkSession, folder) as draft:
+        rows.write.csv(draft, **CSV_OPTIONS)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder with UTF-8 files of one JSON object per line, nulls explicit."""
-    _replacing(rows, folder).json(folder, ignoreNullFields=False)
+    with _replacing(rows.sparkSession, folder) as draft:
+        rows.write.json(draft, ignoreNullFields=False)
 
 
 def write_json_arrays(rows: DataFrame, folder: str) -> None:
@@ -69,17 +79,17 @@ def write_json_arrays(rows: DataFrame, folder: str) -> None:
             opening = ","
         yield pa.record_batch({"line": ["[]" if opening == "[" else "]"]})
 
-    lines = rows.select(_row_as_json()).mapInArrow(as_array, "line string")
-    _replacing(lines, folder).option("maxRecordsPerFile", 0).text(folder)
+    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
     files = Files(rows.sparkSession)
-    if not any(file.size for file in files.data_files(folder)):
-        # Spark runs no task at all for a table that it knows to be empty.
-        _replacing(rows.sparkSession.sql("SELECT '[]'"), folder).text(folder)
-    with ThreadPoolExecutor() as pool:
-        parts = [file.path for file in files.data_files(folder)]
+    with _replacing(rows.sparkSession, folder) as draft, ThreadPoolExecutor() as pool:
+        objects.mapInArrow(as_array, "line string").write.option("maxRecordsPerFile", 0).text(draft)
+        if not any(file.size for file in files.data_files(draft)):
+            # Spark runs no task at all for a table that it knows to be empty.
+            rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(draft)
+        parts = [file.path for file in files.data_files(draft)]
         list(pool.map(files.rename, parts, (f"{part.removesuffix('.txt')}.json" for part in parts)))
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: DataType | str) -> DataFrame:
     """One row per object in files that each hold a JSON array. A malformed file fails the read."""
-    return spark.read.options(**STRICT_JSON).json(folder, schema, multiLine=True, mode="FAILFAST")
+    return spark.read.json(folder, schema, multiLine=True, mode="FAILFAST", allowSingleQuotes=False)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A name for a new folder. Such names sort by the time at which they were made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def is_unique_name(name: str) -> bool:
+    return re.fullmatch(r"\d{8}T\d{12}-[0-9a-f]{12}", name) is not None
+
+
 class Entry(NamedTuple):
     """One file or folder of a listing."""
 
@@ -48,9 +59,21 @@ class Files:
             for item in system.listStatus(location)
         )
 
-    def has_match(self, pattern: str) -> bool:
+    def exists(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.exists(location)
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last path by name that matches a glob. The others are not brought over from the JVM."""
         system, location = self._resolve(pattern)
-        return bool(system.globStatus(location))
+        matches = system.globStatus(location)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def totals(self, path: str) -> tuple[int, int]:
+        """The number of files at or below `path`, and their bytes."""
+        system, location = self._resolve(path)
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
 
     def data_files(self, path: str) -> Iterator[Entry]:
         """All files at or below `path`, without the markers and hidden files that Spark also skips."""
@@ -99,7 +122,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        draft = f"{path.rpartition('/')[0]}/.{unique_name()}"
         system, location = self._resolve(draft)
         stream = system.create(location, False)
         try:

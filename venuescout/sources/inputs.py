@@ -30,7 +30,7 @@ DOWNLOAD_NAMES = {
     "raw_corporations": "Active_Corporations*",
 }
 
-_BYTES_WORTH_A_TASK = 1 << 20
+_BYTES_WORTH_A_TASK = 1 << 19
 
 _HEADERS = {layout.source: layout.headers for layout in LAYOUTS}
 _SNAPSHOTS = {source: ", ".join(f"{name} string" for name in names) for source, names in _HEADERS.items()}
@@ -143,10 +143,13 @@ class RawTables(Inputs):
         table = self.spark.read.schema(SCHEMAS[source]).parquet(self.path(source))
         if source == BOUNDARY:
             return table.where(F.col("file_name") == self.boundary)
-        return self._spread(table, self.files(source), Files(self.spark).row_groups)
+        files = Files(self.spark)
+        file_count, _ = files.totals(self.path(source))
+        is_wide = file_count > self.spark.sparkContext.defaultParallelism
+        return table if is_wide else self._spread(table, self.files(source), files.row_groups)
 
 
 def open_inputs(spark: SparkSession, folder: str, boundary: str = DEFAULT_BOUNDARY) -> Inputs:
     """The inputs in a folder, read as Parquet tables if it holds any and as delivered files otherwise."""
-    has_tables = Files(spark).has_match(f"{folder}/*.parquet")
+    has_tables = Files(spark).last_match(f"{folder}/*.parquet") is not None
     return (RawTables if has_tables else DeliveredFiles)(spark, folder, boundary)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import once
-from venuescout.functions.documents import STRICT_JSON, parse_document
+from venuescout.functions.documents import parse_document
 
 _ELEMENT = """
     id bigint, type {text}, lat double, lon double, center struct<lat double, lon double>,
@@ -25,7 +25,7 @@ HTTP_OK = 200
 def read_extract(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
     """One row per element of JSON responses: one response per file, or per line without `multiline`."""
     schema = f"elements array<struct<{ELEMENT_SCHEMA}>>"
-    responses = spark.read.options(**STRICT_JSON).json(list(paths), schema, multiLine=multiline, mode="FAILFAST")
+    responses = spark.read.json(list(paths), schema, multiLine=multiline, mode="FAILFAST", allowSingleQuotes=False)
     return responses.select(F.inline("elements"))
 
 

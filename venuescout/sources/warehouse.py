@@ -9,7 +9,6 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout.operators.skew import rows_without_keys
-from venuescout.sources.files import Files
+from venuescout.sources.files import Files, is_unique_name, unique_name
 
 # A patch is folded into the table once it has grown to this share of the table's bytes.
 FOLD_SHARE = 0.25
@@ -56,8 +55,8 @@ class Warehouse:
 
     def version(self, table: str) -> Version | None:
         """The manifest of the table's current version, or None if it was never stored."""
-        manifests = list(self.files.data_files(self.path(f"{table}/_versions")))
-        return Version(**json.loads(self.files.read_text(manifests[-1].path))) if manifests else None
+        manifest = self.files.last_match(self.path(f"{table}/_versions/*.json"))
+        return Version(**json.loads(self.files.read_text(manifest))) if manifest else None
 
     def has(self, table: str) -> bool:
         return self.version(table) is not None
@@ -75,7 +74,7 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of the table, unseen until a version that names it is committed."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = f"{table}/{unique_name()}"
         rows.write.partitionBy(*partition_by).parquet(self.path(folder))
         return folder
 
@@ -120,6 +119,18 @@ class Warehouse:
         notes = {**current.notes, **(notes or {})}
         self.commit(table, Version(current.folder, rows.schema.jsonValue(), notes, self.stage(table, patch), keys))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and stopped jobs. They may be removed while no job runs."""
+        tables = [entry.name for entry in self.files.list(self.root) if not entry.name.startswith("_")]
+        versions = filter(None, map(self.version, tables))
+        used = {tuple(part.split("/")[:2]) for version in versions for part in (version.folder, version.patch) if part}
+        return [
+            entry.path
+            for table in tables
+            for entry in self.files.list(self.path(table))
+            if is_unique_name(entry.name) and (table, entry.name) not in used
+        ]
+
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(folder))
 
@@ -134,10 +145,9 @@ class Warehouse:
         return patched.where(~F.col(_IS_MARKER)).drop(_IS_MARKER)
 
     def _has_outgrown(self, version: Version) -> bool:
-        def size(folder: str) -> int:
-            return sum(file.size for file in self.files.data_files(self.path(folder)))
-
-        return size(version.patch) > FOLD_SHARE * size(version.folder)
+        _, patch_bytes = self.files.totals(self.path(version.patch))
+        _, table_bytes = self.files.totals(self.path(version.folder))
+        return patch_bytes > FOLD_SHARE * table_bytes
 
 
 def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:

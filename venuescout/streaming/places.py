@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from venuescout.jobs import merge
 from venuescout.operators.skew import rows_with_keys
 from venuescout.plans import buildings, businesses, places
-from venuescout.plans.places import CATEGORY_TAGS, PLACE_KEY
+from venuescout.plans.places import PLACE_KEY
 from venuescout.scratch import materialize
 from venuescout.sources.warehouse import Warehouse
 from venuescout.streaming.runner import Batch, maintain
@@ -40,7 +40,7 @@ def track_places(responses: DataFrame, warehouse: Warehouse, every: str | None =
     def apply(batch: Batch) -> None:
         sightings = merge.usable_sightings(warehouse, batch.rows).withColumns(
             {
-                "subcategory": F.coalesce(*CATEGORY_TAGS),
+                "subcategory": businesses.place_subcategory(),
                 "first_seen": F.col("fetched_at"),
                 "sighting": F.struct(*merge.SIGHTING_ORDER),
             }
