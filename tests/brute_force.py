@@ -51,7 +51,8 @@ def signed_area(ring: Ring) -> Fraction:
 
 
 def ring_sum_area(shape: Shape) -> float:
-    return float(sum(abs(signed_area(shell)) - sum(abs(signed_area(hole)) for hole in holes) for shell, *holes in shape))
+    areas = ([abs(signed_area(ring)) for ring in polygon] for polygon in shape)
+    return float(sum(shell - sum(holes) for shell, *holes in areas))
 
 
 def faults(shape: Shape) -> tuple[bool, bool, bool]:

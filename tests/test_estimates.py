@@ -41,7 +41,8 @@ def test_holder_estimates_are_close_and_ignore_repeats_and_order(spark):
 
 def test_holder_estimates_of_the_sample_are_exact(spark, sample):
     groups = defaultdict(list)
-    for borough, category, holder in sample.rows("loaded_licenses", "borough", "business_category", "business_unique_id"):
+    columns = ("borough", "business_category", "business_unique_id")
+    for borough, category, holder in sample.rows("loaded_licenses", *columns):
         for key in ((0, borough, category), (1, borough, None), (2, None, None)):
             groups[key].append(holder)
     expected = [(*key, len(ids), len({one for one in ids if one and one.strip(" ")})) for key, ids in groups.items()]
@@ -119,9 +120,13 @@ def test_held_out_rows_teach_nothing(spark, tmp_path):
     taught = {"account_number": None, "business_description": "Pipes", "naics_sector": "Trades"}
     for name, rows, expected in (("none", [held_out], (None, None)), ("one", [held_out, taught], ("Trades", 1.0))):
         examples = classify.sector_examples(loaded(spark, layouts.CERTIFIED_BUSINESSES, [*rows, {}]))
-        assert rows_of(classify.learn(examples, str(tmp_path / name)).rows, "predicted", "confidence") == [expected] * len(rows)
+        learned = classify.learn(examples, str(tmp_path / name))
+        assert rows_of(learned.rows, "predicted", "confidence") == [expected] * len(rows)
 
-    unknown = [{"objectid": "5", "the_geom": town.outline(1), "height_roof": "9"}, {"objectid": "1", "the_geom": "POLYGON EMPTY"}]
+    unknown = [
+        {"objectid": "5", "the_geom": town.outline(1), "height_roof": "9"},
+        {"objectid": "1", "the_geom": "POLYGON EMPTY"},
+    ]
     examples = heights.height_examples(loaded(spark, layouts.FOOTPRINTS, unknown))
     learned = heights.learn(examples, str(tmp_path / "heights"))
     assert rows_of(learned.rows) == [("1", "score", None, None, None), ("5", "test", 9.0, None, 9.0)]
@@ -136,7 +141,7 @@ def test_linkage_finds_made_up_businesses_among_neighbors_chains_and_a_mail_drop
     records = []
     for number in range(500):
         lot = 0 if number % 3 == 0 else 4 * draw.randrange(1, 200)
-        name = "Big Chain Coffee" if number % 12 == 1 else f"{word()} {word()}"
+        name = "Big Chain Coffee" if number % 12 == 1 else f"{word()} {draw.choice(['tea rooms', word()])}"
         for source in draw.sample(["osm", "dca_license", "retail_food", "sbs_certified"], draw.randint(1, 3)):
             fields = {
                 "phone": f"555-010-{number:04}",
@@ -159,3 +164,4 @@ def test_linkage_agrees_with_the_duplicates_that_the_rules_find(spark, sample):
     certain = sample.rows("duplicate_business_pairs", "record_a", "record_b")
     assert fmean(odds.get(pair, 0) > 0.5 for pair in certain) > 0.97
     assert any(a.startswith("corporation:") and chance > 0.9 for (a, _), chance in odds.items())
+    assert links.where("is_match AND name_agreement = 'different' AND phone_agreement = 'different'").isEmpty()

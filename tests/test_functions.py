@@ -27,7 +27,7 @@ CASES = {
         "12,000": 12000, "12.5": 13, "-12.5": -13, "0": 0, "2147483647.4": 2147483647,
         "2147483647.5": None, "-2,147,483,648": -2147483648, "1e300": None,
     },
-    text.cleaned: {" 0 ": None, "00": "00", "\tx": "x", " a b \n": "a b", " ": None, None: None},
+    text.cleaned: {" 0 ": None, "00": "00", "\tx": "x", "\u00a0a b\u2003\n": "a b", " ": None, None: None},
     text.name_key: {
         "ZED'S CAFÉ, Inc.": "zed s café", "Zinc": "zinc", "a llc inc": "a llc", "LLC": None, " 0 ": None, "--": None,
     },

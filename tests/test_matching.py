@@ -47,7 +47,8 @@ def test_a_corporation_with_both_names_of_a_business_counts_once(spark, at_any_s
     filings += [("3", "Quill LLC", None), ("4", "ink pot", None), (None, "Nib", None), ("5", "0", None)]
     rows = [dict(zip(("dos_id", "current_entity_name", "dos_process_name"), filing)) for filing in filings]
     names = {"both": ("Ink Pot", "Quill"), "same": ("Quill", "quill"), "trading": (None, "Quill"), "none": ("Nib", "0")}
-    candidates = business_table(spark, [{"source_id": key, "name": a, "dba_name": b} for key, (a, b) in names.items()] * 2)
+    named = [{"source_id": key, "name": name, "dba_name": trading} for key, (name, trading) in names.items()]
+    candidates = business_table(spark, named * 2)
     result = matching.corporations_by_name(candidates, loaded(spark, layouts.CORPORATIONS, rows))
     assert by_key(result, "source_id", "n_corporations", "dos_id", "entity_name", "dos_process_name") == {
         "both": (4, "1", "Ink Pot Inc", "Agent"),
@@ -59,7 +60,7 @@ def test_a_corporation_with_both_names_of_a_business_counts_once(spark, at_any_s
 
 def test_the_closest_spelling_within_reach_wins(spark):
     names = {1: "Bluebird", 2: "Oaks", 3: "Green Door", 4: None}
-    candidates = [{"source": "osm", "source_id": str(n), "name": name, "geometry": town.on_lot(n)} for n, name in names.items()]
+    candidates = [_record("osm", str(lot), None, name, geometry=town.on_lot(lot)) for lot, name in names.items()]
     licenses = [
         town.license_row("A", 1, business_name="Blubird"),
         town.license_row("B", 1, dba_trade_name="BLUEBIRD INC"),
@@ -94,7 +95,9 @@ def test_nearby_licenses_of_the_sample(spark, sample):
 
 def test_geocoding_prefers_the_place_of_business_and_the_most_frequent_point(spark, at_any_size):
     points = {"1 Elm Street": [(5, 5), (5, 5), (1, 1), (0, 0), (0, 0), (0, 0)], "2 Oak Rd": [(3, 1), (2, 9), None]}
-    businesses = [{"address_street": line, "address_zip": "00501", "geometry": at} for line in points for at in points[line]]
+    businesses = [
+        {"address_street": line, "address_zip": "00501", "geometry": point} for line in points for point in points[line]
+    ]
     papers = {"dos_process_address_1": "2 OAK ROAD.", "dos_process_zip": " 00501-1234"}
     filings = [
         {"dos_id": "1", "location_address_1": "1  elm st", "location_zip": "00501", **papers},

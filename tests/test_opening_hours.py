@@ -21,7 +21,8 @@ CITY_HALL = (-74.006, 40.713)
 
 def _places(spark, texts, point=CITY_HALL):
     rows = [("node", number, text, text, point) for number, text in enumerate(texts)]
-    return table(spark, f"osm_type string, osm_id bigint, opening_hours string, name string, geometry {POINT_TYPE}", rows * 2)
+    schema = f"osm_type string, osm_id bigint, opening_hours string, name string, geometry {POINT_TYPE}"
+    return table(spark, schema, rows * 2)
 
 
 def _minute(clock: str, latest: int) -> int:
@@ -71,7 +72,8 @@ def test_weekly_minutes_and_calendar_of_the_sample(spark, sample):
     calendar = queries.opening_calendar(spark, sample.folder)
     assert_same_rows(calendar.select("osm_type", "osm_id").distinct(), [row[:2] for row in tagged])
     one_week = calendar.where(F.col("open_date").between("2026-05-04", "2026-05-10")).groupBy("osm_type", "osm_id")
-    both = weekly.where("is_plain").join(one_week.agg(F.sum("open_minutes").alias("dated")), ["osm_type", "osm_id"], "left")
+    dated = one_week.agg(F.sum("open_minutes").alias("dated"))
+    both = weekly.where("is_plain").join(dated, ["osm_type", "osm_id"], "left")
     assert both.where("dated IS DISTINCT FROM weekly_minutes").isEmpty()
 
 
@@ -89,14 +91,15 @@ def test_reception_hosts_of_the_sample(spark, sample):
 
 def _local_periods(spark, text: str, start: str, days: int, point=CITY_HALL) -> list[str]:
     periods = opening_hours.calendar(_places(spark, [text], point), datetime.date.fromisoformat(start), days)
-    local = [[end.astimezone(ZoneInfo("America/New_York")) for end in row] for row in rows_of(periods, "opens_at", "closes_at")]
-    return [f"{opens:%m-%d %H:%M}-{closes:%H:%M}" for opens, closes in local]
+    zone, ends = ZoneInfo("America/New_York"), rows_of(periods, "opens_at", "closes_at")
+    return [f"{opens.astimezone(zone):%m-%d %H:%M}-{closes.astimezone(zone):%H:%M}" for opens, closes in ends]
 
 
 def test_holidays_and_seasons(spark):
-    assert _local_periods(spark, "We-Fr 09:00-17:00; PH off", "2026-11-24", 5) == ["11-25 09:00-17:00", "11-27 09:00-17:00"]
-    winter = "Nov-Jan 01: 10:00-12:00, 11:00-13:00; Dec 31 22:00-02:00"
-    assert _local_periods(spark, winter, "2026-12-30", 4) == ["12-30 10:00-13:00", "12-31 22:00-02:00", "01-01 10:00-13:00"]
+    around_thanksgiving = _local_periods(spark, "We-Fr 09:00-17:00; PH off", "2026-11-24", 5)
+    assert around_thanksgiving == ["11-25 09:00-17:00", "11-27 09:00-17:00"]
+    winter = _local_periods(spark, "Nov-Jan 01: 10:00-12:00, 11:00-13:00; Dec 31 22:00-02:00", "2026-12-30", 4)
+    assert winter == ["12-30 10:00-13:00", "12-31 22:00-02:00", "01-01 10:00-13:00"]
 
 
 def test_sun_times_are_close_to_the_almanac(spark):

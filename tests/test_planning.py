@@ -121,7 +121,9 @@ def _made_up_businesses() -> list[dict]:
     draw = random.Random(12)
     points = [*_scatter(draw, 150, -74.0, 40.7, 0.006), *[(-74.001, 40.7005)] * 80, (-73.0, 41.25), (180.0, 10.0)]
     kinds = ["cafe", "Cafe", "bank", None]
-    return [{"source_id": str(at), "geometry": point, "subcategory": draw.choice(kinds)} for at, point in enumerate(points)]
+    return [
+        {"source_id": str(at), "geometry": point, "subcategory": draw.choice(kinds)} for at, point in enumerate(points)
+    ]
 
 
 def test_surroundings(spark, at_any_size):
@@ -137,7 +139,8 @@ def test_surroundings(spark, at_any_size):
 @pytest.mark.parametrize("shortlist", [20, 2_000])
 def test_exhibition_sites_do_not_depend_on_the_shortlist(spark, shortlist):
     rows = _made_up_businesses()
-    picked = planning.exhibition_sites(_frame(spark, VENUES), business_table(spark, rows + rows[:9]), shortlist=shortlist)
+    candidates = business_table(spark, rows + rows[:9])
+    picked = planning.exhibition_sites(_frame(spark, VENUES), candidates, shortlist=shortlist)
     assert_same_rows(picked, _picks(VENUES, [row["geometry"] for row in rows]))
 
 

@@ -106,7 +106,8 @@ def test_a_restart_builds_only_what_is_unfinished_or_changed(spark, tmp_path, ex
     town.write_boundaries(tmp_path / "inputs")
     refresh.refresh(inputs, warehouse, resume=True).checked()
     unfinished = {catalog.CANDIDATES: ("failed", "built"), catalog.BUILDINGS: ("skipped", "built")}
-    report = [(table, *unfinished.get(table, ("built", "kept")), expected[name].num_rows) for table, name in STATED_BY.items()]
+    statuses = dict.fromkeys(STATED_BY, ("built", "kept")) | unfinished
+    report = [(table, *statuses[table], expected[name].num_rows) for table, name in STATED_BY.items()]
     assert_same_rows(refresh.restart_report(warehouse), report)
     assert {warehouse.version(table).number for table in STATED_BY} == {1}
 

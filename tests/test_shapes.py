@@ -11,8 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import Shape, assert_same_rows, by_key, evaluate, footprints, polygon_wkt, raw, rectangle, rows_of, table
-from tests.test_spatial_joins import random_shape
+from tests.support import (
+    Shape,
+    assert_same_rows,
+    by_key,
+    evaluate,
+    footprints,
+    polygon_wkt,
+    random_shape,
+    raw,
+    rectangle,
+    rows_of,
+    table,
+)
 from venuescout.functions.geometry import SHAPE_TYPE
 from venuescout.operators import overlay
 from venuescout.plans import repair, shapes
@@ -212,8 +223,8 @@ def test_each_kind_of_broken_shape_is_repaired(spark):
         "cut off": (text(square)[:60], "unrepairable", ["unreadable"], None),
     }
     texts = {key: case[0] for key, case in cases.items()} | {"empty": "POLYGON EMPTY", "blank": "", "null": None}
-    result = repair.repair_shapes(raw(spark, "raw_footprints", [{"objectid": k, "the_geom": v} for k, v in texts.items()]))
-    rows = by_key(result, "objectid", "status", "defects", "geometry")
+    delivered = raw(spark, "raw_footprints", [{"objectid": key, "the_geom": value} for key, value in texts.items()])
+    rows = by_key(repair.repair_shapes(delivered), "objectid", "status", "defects", "geometry")
     assert rows.keys() == cases.keys()
     for key, (status, defects, shape) in rows.items():
         area = shape and pytest.approx(brute_force.ring_sum_area(shape) / 4e-10, rel=1e-4)

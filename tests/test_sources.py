@@ -4,39 +4,68 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import town
-from tests.support import assert_same_rows, by_key, raw, rectangle, rows_of, table, write_csv
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    json_lines,
+    raw,
+    rectangle,
+    rows_of,
+    session_settings,
+    table,
+    write_csv,
+)
+from venuescout.settings import WHOLE_CSV_BYTES
 from venuescout.sources import csv_files, exports, geojson, layouts, osm
+from venuescout.sources.files import Files
 from venuescout.sources.inputs import DeliveredFiles
 
 TEXTS = [town.AWKWARD_TEXT, "00501", " ", "\ttab", "#1", '"', '""', ",", "\\", "null", "a\r\nb", "\r", "x" * 50_000]
+IN_SMALL_BLOCKS = {WHOLE_CSV_BYTES.name: "0", "spark.sql.files.maxPartitionBytes": "500"}
+
+
+def _read_csv(spark, folder, *columns: str):
+    return csv_files.read_csv(spark, list(Files(spark).data_files(str(folder))), columns)
 
 
 def test_csv_files_bind_by_name_whatever_their_column_order(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["DBA/Trade Name", "ZIP"], [{"DBA/Trade Name": text, "ZIP": "1"} for text in TEXTS])
     write_csv(tmp_path / "b.csv", ["extra", "zip", "dba_trade_name"], [{"zip": "2"}, {}], lineterminator="\r\n")
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress('﻿Zip,Dba Trade Name\n3,""\n'.encode()))
-    rows = csv_files.read_csv(spark, [str(path) for path in tmp_path.iterdir()], ["dba_trade_name", "zip"])
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress('Zip,Dba Trade Name\n3,""\n'.encode("utf-8-sig")))
+    rows = _read_csv(spark, tmp_path, "dba_trade_name", "zip")
     assert_same_rows(rows, [*((text, "1") for text in TEXTS), (None, "2"), (None, None), (None, "3")])
 
 
-def test_a_csv_file_without_a_needed_header_or_with_a_short_record_fails(spark, tmp_path):
-    path = tmp_path / "a.csv"
-    path.write_text("name,zip\nonly one\n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_is_read_in_blocks_even_where_they_cut_a_value(spark, tmp_path, line_end):
+    draw = random.Random(17)
+    texts = [*TEXTS[:-1], None, "\n", 'many,\n\n"lines"\n' * 60]
+    rows = [(draw.choice(texts), str(number), draw.choice(texts)) for number in range(300)]
+    write_csv(tmp_path / "a.csv", ["a", "b", "c"], [dict(zip("abc", row)) for row in rows], lineterminator=line_end)
+    with session_settings(spark, IN_SMALL_BLOCKS):
+        assert_same_rows(_read_csv(spark, tmp_path, "a", "b", "c"), rows)
+
+
+@pytest.mark.parametrize("lines", ["only one", 'a,b\n"never closed,b\na,b'])
+@pytest.mark.parametrize("blocks", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
+def test_a_csv_file_without_a_needed_header_or_with_a_malformed_record_fails(spark, tmp_path, lines, blocks):
+    (tmp_path / "a.csv").write_text(f"name,zip\n{lines}\n")
     with pytest.raises(csv_files.MissingHeaderError, match="city"):
-        csv_files.read_csv(spark, [str(path)], ["name", "city"])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_files.read_csv(spark, [str(path)], ["name", "zip"]).collect()
+        _read_csv(spark, tmp_path, "name", "city")
+    with session_settings(spark, blocks), pytest.raises(Exception, match="MALFORMED_RECORD|stray quote"):
+        _read_csv(spark, tmp_path, "name", "zip").collect()
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     rows = [(text, None) for text in [*TEXTS, None]]
     exports.write_csv(table(spark, "a string, b string", rows), str(tmp_path))
-    assert_same_rows(csv_files.read_csv(spark, [str(path) for path in tmp_path.glob("part-*")], ["a", "b"]), rows)
+    assert_same_rows(_read_csv(spark, tmp_path, "a", "b"), rows)
 
 
 def test_the_newest_download_of_a_snapshot_is_used(spark, tmp_path):
@@ -115,3 +144,10 @@ def test_an_export_refuses_a_folder_that_holds_something_else(spark, tmp_path):
     with pytest.raises(FileExistsError):
         exports.write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    exports.write_json_lines(spark.range(1), str(tmp_path / "export"))
+    with pytest.raises(Exception, match="stopped"):
+        exports.write_json_lines(spark.range(9).where("id < 8 OR raise_error('stopped')"), str(tmp_path / "export"))
+    assert json_lines(tmp_path / "export") == [{"id": 0}]

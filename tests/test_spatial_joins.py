@@ -9,24 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import Shape, assert_same_rows, boundary, footprints, rectangle, table
+from tests.support import Shape, assert_same_rows, boundary, footprints, random_shape, rectangle, table
 from venuescout.functions.geometry import POINT_TYPE
 from venuescout.operators import grid_join
 from venuescout.operators.regions import RegionIndex
 from venuescout.plans import shapes
 
-
-def random_shape(draw: random.Random, size: int, span: int = 24) -> Shape:
-    """Rings through random lattice points: they may cross, overlap, be flat or leave their shell."""
-    x, y = draw.randint(-span // 2, span // 2 - size), draw.randint(-span // 2, span // 2 - size)
-
-    def ring() -> list[tuple[float, float]]:
-        corners = [(x + draw.randint(0, size), y + draw.randint(0, size)) for _ in range(draw.randint(3, 6))]
-        return [(float(x), float(y)) for x, y in corners + corners[:1]]
-
-    return [[ring() for _ in range(draw.choice([1, 1, 2]))] for _ in range(draw.choice([1, 1, 2]))]
-
-
 LATTICE = [(float(x), float(y)) for x in range(-12, 13) for y in range(-12, 13)]
 POINTS = [*LATTICE, *[(1.0, 1.0)] * 300, (1e300, -1e300), None]
 
@@ -111,7 +99,7 @@ def test_footprints_against_a_boundary(spark, at_any_size):
     for key, shape in drawn.items():
         relations = [_relation(shape, region) for region in regions]
         meeting = len(relations) - relations.count("outside")
-        expected.append((key, None, meeting, "inside" if "inside" in relations else "crossing" if meeting else "outside"))
+        expected.append((key, None, meeting, min(relations, key=["inside", "crossing", "outside"].index)))
     assert [row[3] for row in expected[-6:]] == ["outside", "crossing", "inside", "crossing", "crossing", "outside"]
     outlines = footprints(spark, [(key, None, shape) for key, shape in {**drawn, "none": None}.items()])
     assert_same_rows(shapes.against_boundary(outlines, boundary(spark, *regions)), expected)

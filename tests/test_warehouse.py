@@ -47,7 +47,8 @@ def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(
     for size in (3, 3, 1_500, 3, 0):
         arriving = [(draw.randrange(1, size + 3), draw.random()) for _ in range(size)]
         cleared = [(draw.randrange(1, 9),)]
-        warehouse.upsert("values", table(spark, schema, arriving).coalesce(1), ["key"], table(spark, "key int", cleared))
+        batch = table(spark, schema, arriving).coalesce(1)
+        warehouse.upsert("values", batch, ["key"], table(spark, "key int", cleared))
         replaced = {row[0] for row in arriving + cleared}
         rows = [row for row in rows if row[0] not in replaced] + arriving
         assert_same_rows(warehouse.read("values"), rows)

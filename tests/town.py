@@ -64,10 +64,13 @@ TABLES = {
         {"objectid": "20", "bin": "2000", "the_geom": outline(20)},
     ],
     "raw_landmarks": [
-        {"bin": "100", "the_geom": outline(1), "style_prim": style, "hist_dist": "Not determined", "lm_orig": "0"}
-        for style in ("B", "A ", "A", "A", "0", "Not determined", " ", None)
-    ]
-    + [{"bin": "600", "the_geom": outline(7), "lm_orig": " ", "date_low": "1890"}, {"bin": " ", "the_geom": outline(5)}],
+        *(
+            {"bin": "100", "the_geom": outline(1), "style_prim": style, "hist_dist": "Not determined", "lm_orig": "0"}
+            for style in ("B", "A ", "A", "A", "0", "Not determined", " ", None)
+        ),
+        {"bin": "600", "the_geom": outline(7), "lm_orig": " ", "date_low": "1890"},
+        {"bin": " ", "the_geom": outline(5)},
+    ],
     "raw_licenses": [
         license_row("L1", 1, license_type="bar", license_status="Expired", business_name=AWKWARD_TEXT, bin="700"),
         license_row("L2", 7, license_type="Premises", license_status="Active", business_name="Ink Pot LLC", bin="700"),

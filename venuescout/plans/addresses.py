@@ -15,7 +15,8 @@ from venuescout.scratch import materialize
 
 def with_address(rows: DataFrame, street: Column, zip_code: Column) -> DataFrame:
     """Add `address`, the struct (street, zip) under which spellings of one address are equal."""
-    return rows.withColumn("address", once(F.struct(street_key(street).alias("street"), zip_key(zip_code).alias("zip"))))
+    address = F.struct(street_key(street).alias("street"), zip_key(zip_code).alias("zip"))
+    return rows.withColumn("address", once(address))
 
 
 def _addressed(rows: DataFrame, street: Column, zip_code: Column) -> DataFrame:

@@ -142,4 +142,5 @@ def calendar(
             instant(F.col("period.closes")).alias("closes_at"),
         )
     )
-    return dated.withColumn("open_minutes", ((F.unix_seconds("closes_at") - F.unix_seconds("opens_at")) / 60).cast("int"))
+    seconds = F.unix_seconds("closes_at") - F.unix_seconds("opens_at")
+    return dated.withColumn("open_minutes", (seconds / 60).cast("int"))

@@ -55,12 +55,13 @@ def _diagnosed(raw: DataFrame) -> DataFrame:
         "stray_hole": topology.has_stray_hole(shape),
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    defects = F.when(shape.isNull(), F.lit(["unreadable"])).otherwise(found)
     return (
         loads.empty_as_null(raw, ["objectid", "bin", "the_geom"])
         .where(~wkt.is_empty_shape(text))
         .withColumn("written", once(readable))
         .withColumn("geometry", once(geometry.map_rings(written, _closed)))
-        .select("objectid", "bin", shape, F.when(shape.isNull(), F.lit(["unreadable"])).otherwise(found).alias("defects"))
+        .select("objectid", "bin", shape, defects.alias("defects"))
     )
 
 

@@ -60,7 +60,7 @@ def measures(footprints: DataFrame) -> DataFrame:
     shape, area, perimeter = F.col("geometry"), F.col("area_m2"), F.col("perimeter_m")
 
     def ratio(measured: Column, declared: str, unit: float) -> Column:
-        return F.when(F.col(declared) > 0, F.try_divide(measured, F.col(declared) * unit))
+        return F.when(F.col(declared) > 0, measured / unit / F.col(declared))
 
     return (
         _drawn(footprints)

@@ -1,7 +1,9 @@
 WITH entries AS MATERIALIZED (
     SELECT row_number() OVER () AS entry, bin, centroid_x AS longitude, centroid_y AS latitude FROM landmark_centroids
 ), by_number AS (
-    SELECT objectid, entry, true AS has_number FROM entries JOIN loaded_footprints USING (bin) WHERE trim(bin, ' ') <> ''
+    SELECT objectid, entry, true AS has_number
+    FROM entries JOIN loaded_footprints USING (bin)
+    WHERE trim(bin, ' ') <> ''
 ), by_place AS (
     SELECT objectid, entry, true AS has_place FROM entries JOIN points_in_footprints USING (longitude, latitude)
 )

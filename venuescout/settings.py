@@ -35,3 +35,6 @@ CHUNK_ROWS = Setting("spark.venuescout.chunkRows", 1_000_000)
 
 # A union of more shapes than this is built up in stages.
 SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)
+
+# A CSV file of at most this size is always read by a single task.
+WHOLE_CSV_BYTES = Setting("spark.venuescout.wholeCsvBytes", 64 << 20)

@@ -9,24 +9,24 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from venuescout.functions.text import matches
 from venuescout.operators.tables import union_all
-from venuescout.sources.files import Files
+from venuescout.settings import WHOLE_CSV_BYTES
+from venuescout.sources.files import Entry, Files
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim spaces on writing.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_FIELD = '(?:(?:"[^"]*+")++|[^",\\n]*+)'
+_ONE_RECORD = f"{_FIELD}(?:,{_FIELD})*+\\r?"
 _HEADER_READERS = 32
 
 
 class MissingHeaderError(ValueError):
-    """A CSV file lacks a column that its load needs."""
+    """A file lacks a column that its load needs."""
 
 
 def require_columns(path: str, present: Sequence[str], needed: Sequence[str]) -> None:
@@ -39,9 +39,9 @@ def column_name(header: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", header.lower()))
 
 
-def _header_of(files: Files, path: str) -> tuple[str, ...]:
-    with files.lines(path) as lines:
-        return tuple(map(column_name, next(filter(None, csv.reader(lines)), [])))
+def _header_of(system: Files, file: Entry) -> tuple[str, ...]:
+    with system.lines(file.path) as lines:
+        return tuple(map(column_name, next(csv.reader(lines), [])))
 
 
 def _text_schema(header: Sequence[str]) -> str:
@@ -50,21 +50,54 @@ def _text_schema(header: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def read_csv(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool = True
-) -> DataFrame:
+def _scan_whole_files(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.csv(paths, schema, header=True, multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
+
+
+def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Read files with many tasks each, which Spark's own reader cannot do if values may hold line breaks.
+
+    A line with an odd number of quotes opens or closes such a value. Counting those lines, within each block
+    and across blocks, tells which lines are whole records and which belong together.
+    """
+    line, odd, before = F.col("value"), F.col("odd"), F.col("odd_before")
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(paths, lineSep="\n").select(
+        *(f"_metadata.{name}" for name in block),
+        F.monotonically_increasing_id().alias("position"),
+        line,
+        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("odd"),
+    )
+    in_file, in_block = Window.partitionBy(block[0]).orderBy(block[1]), Window.partitionBy(*block).orderBy("position")
+    blocks = lines.groupBy(*block).agg(F.sum(odd).alias("odd"))
+    counted = (
+        lines.join(blocks.select(*block, (F.sum(odd).over(in_file) - odd).alias("odd_before")), block)
+        .withColumns({"odd_before": before + F.sum(odd).over(in_block) - odd, "number": F.row_number().over(in_block)})
+        .where((F.col("file_block_start") > 0) | (F.col("number") > 1))
+    )
+
+    is_whole = (odd == 0) & (before % 2 == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "number", line))).value, "\n")
+    failure = F.raise_error(F.format_string("%s has a stray quote", "file_path"))
+    record = F.when(matches(joined, _ONE_RECORD), joined).otherwise(failure)
+    rejoined = counted.where(~is_whole).groupBy("file_path", F.floor(before / 2)).agg(record.alias("value"))
+    records = counted.where(is_whole & ~line.isin("", "\r")).select(line).union(rejoined.select(line))
+    fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema, {"mode": "FAILFAST", **CSV_OPTIONS})
+    return records.select(F.inline(F.array(fields)))
+
+
+def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:
     """The named columns of CSV files as text. Empty fields are null, and a malformed record fails the read.
 
     Spark binds columns by position, so files are grouped by their header line and each group gets its own
-    scan. Turn `multiline` off if no value holds a line break; Spark can then split a large file.
+    scan. A file that is far more than one core's share of the work is read in blocks.
     """
+    share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    limit = max(WHOLE_CSV_BYTES.get(spark), 2 * share)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, header in zip(paths, pool.map(partial(_header_of, Files(spark)), paths)):
-            groups[header].append(path)
-    scans = []
-    for header, group in groups.items():
-        require_columns(group[0], header, columns)
-        scan = spark.read.csv(group, _text_schema(header), multiLine=multiline, mode="FAILFAST", **CSV_OPTIONS)
-        scans.append(scan.select(*columns))
-    return union_all(scans)
+        for file, header in zip(files, pool.map(partial(_header_of, Files(spark)), files)):
+            require_columns(file.path, header, columns)
+            groups[header, _scan_in_blocks if file.size > limit else _scan_whole_files].append(file.path)
+    scans = (scan(spark, paths, _text_schema(header)) for (header, scan), paths in groups.items())
+    return union_all(rows.select(*columns) for rows in scans)

@@ -56,7 +56,7 @@ def with_field_names(rows: DataFrame, schema: DataType) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder with headed CSV files that keep commas, quotes, spaces and line breaks."""
     with _replacing(rows.sparkSession, folder) as draft:
-        rows.write.csv(draft, **CSV_OPTIONS)
+        rows.write.csv(draft, header=True, **CSV_OPTIONS)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:

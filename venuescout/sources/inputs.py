@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -71,12 +70,6 @@ class Inputs(ABC):
         state = (self.files(source), self.boundary if source == BOUNDARY else None)
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
-    def _spread(self, rows: DataFrame, files: list[Entry], pieces: Callable[[str], int] = lambda path: 1) -> DataFrame:
-        """Share out the rows of a few large files, which as `pieces` tasks each would leave most cores idle."""
-        tasks = min(self.spark.sparkContext.defaultParallelism, sum(file.size for file in files) // _BYTES_WORTH_A_TASK)
-        is_narrow = 2 * len(files) < tasks and 2 * sum(pieces(file.path) for file in files) < tasks
-        return rows.repartition(tasks, rows.columns[0]) if is_narrow else rows
-
 
 @dataclass(frozen=True)
 class DeliveredFiles(Inputs):
@@ -84,12 +77,9 @@ class DeliveredFiles(Inputs):
 
     Each source is a file or a folder of files, named after the source (`raw_licenses.csv`, `osm_elements/`)
     or as downloaded. Of several downloads the last by name is the newest and is used. Map responses under a
-    `.jsonl` name, and the two update feeds, are read one JSON object per line. Turn `multiline_csv` off if
-    no CSV value holds a line break.
+    `.jsonl` name, and the two update feeds, are read one JSON object per line.
     """
 
-    multiline_csv: bool = True
-
     def _entries(self, source: str) -> list[Entry]:
         entries = Files(self.spark).list(self.folder)
         if source == BOUNDARY:
@@ -111,14 +101,10 @@ class DeliveredFiles(Inputs):
         if source in (BOUNDARY, ALL_BOUNDARIES):
             return geojson.read_documents(self.spark, paths)
         if source == MAP_EXTRACT:
-            multiline = f"/{source}.jsonl" not in paths[0]
-            rows = osm.read_extract(self.spark, paths, multiline)
-        elif source in _HEADERS:
-            multiline = self.multiline_csv
-            rows = csv_files.read_csv(self.spark, paths, _HEADERS[source], multiline)
-        else:
-            return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
-        return self._spread(rows, files) if multiline else rows
+            return osm.read_extract(self.spark, paths, multiline=f"/{source}.jsonl" not in paths[0])
+        if source in _HEADERS:
+            return csv_files.read_csv(self.spark, files, _HEADERS[source])
+        return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
 
     def verify(self, source: str) -> None:
         """Reading a CSV snapshot already checks the header of every file."""
@@ -141,12 +127,16 @@ class RawTables(Inputs):
 
     def read(self, source: str) -> DataFrame:
         table = self.spark.read.schema(SCHEMAS[source]).parquet(self.path(source))
-        if source == BOUNDARY:
-            return table.where(F.col("file_name") == self.boundary)
-        files = Files(self.spark)
-        file_count, _ = files.totals(self.path(source))
-        is_wide = file_count > self.spark.sparkContext.defaultParallelism
-        return table if is_wide else self._spread(table, self.files(source), files.row_groups)
+        return table.where(F.col("file_name") == self.boundary) if source == BOUNDARY else self._spread(table, source)
+
+    def _spread(self, table: DataFrame, source: str) -> DataFrame:
+        """Share out a table of so few row groups that decoding it would leave most cores idle."""
+        system = Files(self.spark)
+        file_count, size = system.totals(self.path(source))
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        if 2 * file_count < tasks and 2 * sum(system.row_groups(file.path) for file in self.files(source)) < tasks:
+            return table.repartition(tasks, "_metadata.row_index")
+        return table
 
 
 def open_inputs(spark: SparkSession, folder: str, boundary: str = DEFAULT_BOUNDARY) -> Inputs:
