@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from venuescout.functions.geometry import POINT_TYPE, SHAPE_TYPE
 from venuescout.plans import loads
-from venuescout.plans.businesses import BUSINESS_COLUMNS
+from venuescout.plans.businesses import CANDIDATE_COLUMNS
 from venuescout.queries import statements
 from venuescout.sources.inputs import SCHEMAS
 from venuescout.sources.layouts import Layout
@@ -75,7 +75,7 @@ def boundary(spark: SparkSession, *shapes: Shape) -> DataFrame:
 
 def business_table(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     types = {"geometry": POINT_TYPE, "latitude": "double", "longitude": "double"}
-    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in [*BUSINESS_COLUMNS, "fit_category"])
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in CANDIDATE_COLUMNS)
     return table(spark, schema, rows)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.support import assert_same_rows, footprints, rectangle, rows_of, tabl
 from venuescout.jobs import map_windows
 from venuescout.plans.places import Extent
 from venuescout.queries.buildings import DEFAULT_WINDOW, footprint_window_search
-from venuescout.scratch import materialize
+from venuescout.scratch import materialize, scratch_scope
 from venuescout.sources.warehouse import Warehouse
 
 
@@ -61,6 +62,14 @@ def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(2)).inputFiles()
+    assert inside and not any(Path(file.removeprefix("file://")).exists() for file in inside)
+    assert (before.count(), materialize(spark.range(3)).count()) == (1, 3)
+
+
 def test_a_window_finds_each_footprint_once_and_reads_few_files(spark, warehouse):
     grid = {f"{x} {y}": rectangle(x / 2, y / 2, x / 2 + 0.25, y / 2 + 0.25) for x in range(-8, 8) for y in range(-8, 8)}
     boxes = grid | {"vast": rectangle(-50, -50, 50, 50), "from next door": rectangle(-0.1, -0.1, 0.3, 0.3)}

@@ -29,20 +29,28 @@ STATUS_EXPORTS = "license_status_exports"
 STATUS_HISTORY = "license_status_history"
 
 
+def _was_merged_into(warehouse: Warehouse, table: str, order: Sequence[str]) -> bool:
+    """Whether the table has the `order` columns, which the first merge adds to it."""
+    return warehouse.has(table) and set(order) <= set(warehouse.read(table).columns)
+
+
 def newer_than_stored(
     warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Per key, the latest of `updates`, unless the table already holds that one or a later one."""
     winners = latest(updates, keys, order)
-    if warehouse.has(table) and set(order) <= set((stored := warehouse.read(table)).columns):
-        applied = stored.where(F.col(order[0]).isNotNull()).select(*keys, F.struct(*order).alias("applied"))
+    if _was_merged_into(warehouse, table, order):
+        updated = warehouse.read(table).where(F.col(order[0]).isNotNull())
+        applied = updated.select(*keys, F.struct(*order).alias("applied"))
         is_newer = F.col("applied").isNull() | (F.struct(*order) > F.col("applied"))
         winners = winners.join(applied, list(keys), "left").where(is_newer)
     return materialize(winners.select(*updates.columns))
 
 
 def _merge(warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    warehouse.upsert(table, newer_than_stored(warehouse, table, updates, keys, order), keys)
+    newer = newer_than_stored(warehouse, table, updates, keys, order)
+    if not (_was_merged_into(warehouse, table, order) and newer.isEmpty()):
+        warehouse.upsert(table, newer, keys)
 
 
 def usable_license_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

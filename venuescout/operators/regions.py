@@ -6,6 +6,7 @@ own band, not against the thousands of the whole outline.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from venuescout.operators.grid_join import with_box
 from venuescout.operators.skew import skew_join
 from venuescout.settings import BROADCAST_EDGES
 
+logger = logging.getLogger(__name__)
+
 _THINNEST_BAND = 1e-5
 
 
@@ -40,6 +43,8 @@ class RegionIndex:
             .select(*keys, "polygon", "ring", F.explode(applied(geometry.ring_edges, "points")).alias("edge"))
         )
         count, height = edges.agg(F.count("*"), F.avg(F.abs(_latitude(edge.y2) - _latitude(edge.y1)))).first()
+        if not count:
+            logger.warning("there are no usable regions, so nothing will lie inside one")
         self._height = max(height or 0.0, _THINNEST_BAND)
         self._is_small = count <= BROADCAST_EDGES.get(regions.sparkSession)
         ring = topology.outline_ring(F.col("ring") == 0, F.collect_list(edge))

@@ -34,6 +34,7 @@ BUSINESS_COLUMNS = """
     geometry source source_id name dba_name category subcategory address_street address_city address_state
     address_zip borough phone website latitude longitude bin bbl
 """.split()
+CANDIDATE_COLUMNS = [*BUSINESS_COLUMNS, "fit_category"]
 
 
 def is_listed(subcategory: Column, tiers: Tiers = FIT_TIERS) -> Column:

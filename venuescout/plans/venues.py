@@ -31,6 +31,9 @@ DOCUMENT_SCHEMA = f"""
     contained_businesses array<struct<{", ".join(f"{name} string" for name in ENTRY_FIELDS)}>>
 """
 
+# What a document needs of a footprint besides its id, BIN and shape.
+FOOTPRINT_FACTS = ("name", "base_bbl", "construction_year", "height_roof", "ground_elevation", "shape_area")
+
 FEATURE_PROPERTIES = ("name", "bin", "borough", "best_fit_category", "business_count")
 
 # Entries sort by these fields and then by the others, which makes every list and every choice repeatable.

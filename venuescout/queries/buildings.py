@@ -45,13 +45,13 @@ def sbs_by_bin(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_bin_report(spark: SparkSession, folder: str) -> DataFrame:
     """The BINs that several footprints share, and how much each inflates the export."""
-    return audits.shared_bins(*Tables(spark, folder).footprints_and_candidates())
+    return audits.shared_bins(*Tables(spark, folder).footprints_and_candidates("base_bbl"))
 
 
 def landmark_footprint_match(spark: SparkSession, folder: str) -> DataFrame:
     """Landmark status by building number against landmark status by location."""
     tables = Tables(spark, folder)
-    return audits.landmark_matches(tables.outlines, tables[catalog.LANDMARK_CENTROIDS])
+    return audits.landmark_matches(tables.outlines(), tables[catalog.LANDMARK_CENTROIDS])
 
 
 def historic_district_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,12 +41,12 @@ def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.column_profile({layout.source: tables[layout.source] for layout in layouts.LAYOUTS})
 
 
-def boundary_feature_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One shape per feature of every boundary file. What is skipped is logged."""
+def boundary_feature_scan(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """One shape per feature of every boundary file. What is skipped is logged; `strict` fails on a bad file."""
     checked = geojson.check_features(Tables(spark, folder)[ALL_BOUNDARIES])
     for problem, count, example in geojson.skipped(checked).collect():
         logger.warning("skipped for '%s': %d, as in %s", problem, count, example)
-    return geojson.boundary_features(checked)
+    return geojson.boundary_features(checked, strict)
 
 
 def osm_response_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- The rows of buildings that share corners.
 WITH RECURSIVE corners AS (
     SELECT DISTINCT objectid, unnest(flatten(flatten(geometry))) AS corner FROM loaded_footprints
 ), links AS (

@@ -1,3 +1,4 @@
+-- One shape per feature of every boundary file.
 WITH documents AS (
     SELECT file_name, (CASE WHEN json_valid(body) THEN body END)::JSON AS document FROM boundary_files
 ), listed AS (

@@ -1,3 +1,4 @@
+-- How many rows of each registry survive each stage from raw file to building.
 WITH delivered AS (
     SELECT 'osm' AS source, count(*) AS n_raw FROM osm_elements
     UNION ALL SELECT 'dca_license', count(*) FROM raw_licenses

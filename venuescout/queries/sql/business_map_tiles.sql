@@ -1,3 +1,4 @@
+-- Business and candidate counts per web map tile, from zoom 8 to 16.
 WITH zoomed AS (
     SELECT longitude, latitude, fit_category, unnest(range(8, 17))::INTEGER AS zoom
     FROM conform_businesses LEFT JOIN fit_tiers USING (subcategory)

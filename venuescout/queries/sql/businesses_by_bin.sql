@@ -1,3 +1,4 @@
+-- The candidates of each building in a repeatable order, with its best tier and leading name.
 WITH entries AS (
     SELECT *, count(*) OVER (PARTITION BY footprint_bin, subcategory) AS of_this_kind,
         regexp_replace(name, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS stripped,

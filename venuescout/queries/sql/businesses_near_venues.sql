@@ -1,3 +1,4 @@
+-- How lively the 150 meters around each venue are.
 WITH located AS (
     SELECT subcategory, fit_category, radians(longitude) AS x, radians(latitude) AS y
     FROM conform_businesses LEFT JOIN fit_tiers USING (subcategory)

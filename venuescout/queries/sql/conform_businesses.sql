@@ -1,3 +1,4 @@
+-- All four registries in one schema: which column of each fills which shared column.
 FROM conform_osm_businesses
 UNION ALL BY NAME
 SELECT geometry, 'dca_license' AS source, license_number AS source_id, business_name AS name,

@@ -1,3 +1,4 @@
+-- Every located map element in the shared business schema.
 SELECT geometry, 'osm' AS source, osm_type || '/' || osm_id AS source_id, name, NULL::VARCHAR AS dba_name,
     ['amenity', 'retail', 'tourism', 'craft', 'office', 'leisure'][chosen] AS category,
     kinds[chosen] AS subcategory, concat_ws(' ', addr_housenumber, addr_street) AS address_street,

@@ -1,3 +1,4 @@
+-- Whether the BIN on each license and certification is that of the building around its point.
 WITH around AS (
     SELECT longitude, latitude, list(footprint_bin) AS bins FROM points_in_footprints GROUP BY ALL
 ), judged AS (

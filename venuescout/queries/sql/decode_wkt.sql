@@ -1,3 +1,4 @@
+-- The status, size and extent of every WKT value in the snapshots.
 WITH drawn AS (
     SELECT 'raw_footprints' AS table_name, objectid AS row_key, the_geom FROM raw_footprints
     UNION ALL SELECT 'raw_landmarks', bin, the_geom FROM raw_landmarks

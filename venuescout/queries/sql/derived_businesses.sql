@@ -1,3 +1,4 @@
+-- Each business of a listed kind with its tier, once per boundary feature that contains it.
 SELECT b.*, fit_category
 FROM conform_businesses b
 JOIN fit_tiers USING (subcategory)

@@ -1,3 +1,4 @@
+-- Records in different registries with the same name within 50 meters.
 WITH named AS (
     SELECT source, source || ':' || source_id AS record, unnest([name, dba_name]) AS text, longitude, latitude
     FROM conform_businesses

@@ -1,3 +1,4 @@
+-- One venue document per occupied footprint.
 WITH cleaned AS (
     SELECT objectid, nullif(nullif(regexp_replace(COLUMNS([
         'name', 'construction_year', 'historic_districts', 'landmark_styles', 'landmark_architects',

@@ -1,3 +1,4 @@
+-- Each venue with its outline, shells counterclockwise and holes clockwise.
 WITH rings AS (
     SELECT shape, polygon, ring,
         list_append(list([x1, y1] ORDER BY position), last([x2, y2] ORDER BY position)) AS points,

@@ -1,3 +1,4 @@
+-- Each building's ground area and wall length, against the declared figures.
 WITH measured AS (
     SELECT shape, cos(radians((ymin + ymax) / 2)) AS x_scale, area * x_scale * 111195 * 111195 AS ground,
         111195 * sum(sqrt(((x2 - x1) * cos(radians((ymin + ymax) / 2))) ^ 2 + (y2 - y1) ^ 2)) AS perimeter_m

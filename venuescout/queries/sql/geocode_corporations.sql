@@ -1,3 +1,4 @@
+-- Coordinates for corporations, from geocoded businesses at the same address.
 WITH votes AS (
     SELECT street, zip, longitude, latitude, count(*) AS n
     FROM conform_businesses JOIN address_keys ON line = address_street AND code = address_zip

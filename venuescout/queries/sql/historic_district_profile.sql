@@ -1,3 +1,4 @@
+-- The size, age, prevailing style and venues of each historic district.
 WITH entries AS (
     SELECT *, count(*) OVER (PARTITION BY historic_district, style_primary) AS of_this_style,
         bin IN (SELECT footprint_bin FROM housed_candidates) AS is_venue

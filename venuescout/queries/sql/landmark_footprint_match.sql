@@ -1,3 +1,4 @@
+-- Landmark status by building number against landmark status by location.
 WITH entries AS MATERIALIZED (
     SELECT row_number() OVER () AS entry, bin, centroid_x AS longitude, centroid_y AS latitude FROM landmark_centroids
 ), by_number AS (

@@ -1,3 +1,4 @@
+-- The landmark entries of each building, as sorted lists.
 WITH entries AS (
     FROM loaded_landmarks WHERE trim(bin, ' ') <> ''
 ), traits AS (

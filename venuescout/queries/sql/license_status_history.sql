@@ -1,3 +1,4 @@
+-- The periods during which each updated license had each status.
 WITH exports AS (
     SELECT license_number, exported_at, first(license_status ORDER BY update_id DESC) AS license_status
     FROM license_versions

@@ -1,3 +1,4 @@
+-- The licenses of each building, and whether the building is a venue.
 WITH categories AS (
     SELECT bin, business_category, count(*) AS n
     FROM loaded_licenses

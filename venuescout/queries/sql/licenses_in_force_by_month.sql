@@ -1,3 +1,4 @@
+-- The licenses in force at the start of each month, by borough and category.
 WITH dated AS (
     SELECT borough, business_category, try_strptime(initial_issuance_date, '%m/%d/%Y') AS issued,
         try_strptime(expiration_date, '%m/%d/%Y') AS expires

@@ -1,3 +1,4 @@
+-- The certified businesses whose coordinates can be read, under their loaded column names.
 SELECT CASE WHEN x.number IS NOT NULL AND y.number IS NOT NULL THEN {'x': x.number, 'y': y.number} END
         AS geometry,
     r.* REPLACE (y.number AS latitude, x.number AS longitude) RENAME (

@@ -1,3 +1,4 @@
+-- The food stores whose point and square footage can be read.
 SELECT p.geometry, county, license_number, operation_type, establishment_type, entity_name, dba_name,
     street_number, street_name, address_line_2, address_line_3, city, state, zip_code,
     TRY_CAST(round(n.number) AS INTEGER) AS square_footage

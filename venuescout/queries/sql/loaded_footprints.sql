@@ -1,3 +1,4 @@
+-- The footprints whose shape and measures can be read.
 SELECT s.geometry, name, bin, doitt_id, a.number AS shape_area, base_bbl, objectid, construction_year,
     feature_code, geometry_source, g.number AS ground_elevation, h.number AS height_roof, last_edited_date,
     last_status_type, map_pluto_bbl, l.number AS length

@@ -1,3 +1,4 @@
+-- The landmark entries whose shape and measures can be read, under their loaded column names.
 SELECT s.geometry, r.* EXCLUDE (the_geom, shape_leng, shape_area) RENAME (
     des_addres AS designated_address, arch_build AS architect_builder, own_devel AS owner_developer,
     alt_arch_1 AS alt_architect_1, alt_arch_2 AS alt_architect_2, style_prim AS style_primary,

@@ -1,3 +1,4 @@
+-- The addresses with so many registrations that they are unlikely to be premises.
 WITH registered AS (
     SELECT dos_process_address_1 AS line, dos_process_zip AS code, dos_id FROM loaded_corporations
     UNION ALL BY NAME

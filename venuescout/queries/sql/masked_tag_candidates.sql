@@ -1,3 +1,4 @@
+-- The places whose suitable category tag is hidden by an earlier one.
 WITH tags AS (
     SELECT osm_type, osm_id, name, unnest(range(6)) AS position,
         unnest(['amenity', 'shop', 'tourism', 'craft', 'office', 'leisure']) AS key,

@@ -1,3 +1,4 @@
+-- The corporations that bear each candidate's name, and whom to contact.
 WITH filings AS (
     SELECT key, dos_id, entity_name, dos_process_name
     FROM loaded_corporations JOIN name_keys ON text = entity_name

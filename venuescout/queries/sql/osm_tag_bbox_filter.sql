@@ -1,3 +1,4 @@
+-- The businesses and amenities of the map extract that lie in the state, each once.
 SELECT DISTINCT osm_type, osm_id, latitude, longitude,
     [k FOR k IN ['amenity', 'shop', 'tourism', 'craft', 'office', 'leisure'] IF tags[k] IS NOT NULL] AS matched_keys
 FROM place_versions

@@ -1,3 +1,4 @@
+-- How often each map tag is filled, and its most frequent value.
 WITH pairs AS (
     SELECT unnest(map_keys(tags)) AS tag_key, unnest(map_values(tags)) AS value, other_tags
     FROM place_versions

@@ -1,3 +1,4 @@
+-- Each footprint's business count under the 90-minute and the 60-minute boundary.
 WITH counts AS (
     SELECT footprint_bin AS bin, count(*) FILTER (file_name = '90_minute.geojson') AS businesses_before,
         count(*) FILTER (file_name = '60_minute.geojson') AS businesses_after

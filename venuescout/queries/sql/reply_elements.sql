@@ -1,3 +1,4 @@
+-- The elements of every successful and well-formed reply of the map service.
 WITH good AS (
     SELECT DISTINCT response_id, fetched_at, body FROM osm_responses WHERE http_status = 200
 ), listed AS (

@@ -1,3 +1,4 @@
+-- The buildings that a corrected category or point would turn into venues: a list to check by hand.
 WITH overlooked AS (
     SELECT source, source_id, longitude, latitude, 'spelling' AS reason
     FROM businesses_in_boundary JOIN unlisted_subcategories USING (source, subcategory)

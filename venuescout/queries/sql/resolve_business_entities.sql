@@ -1,3 +1,4 @@
+-- One entity per real business across the four registries.
 WITH RECURSIVE links AS (
     SELECT record_a AS record_id, record_b AS other FROM duplicate_business_pairs
     UNION ALL SELECT record_b, record_a FROM duplicate_business_pairs

@@ -1,3 +1,4 @@
+-- The certified small businesses of each building, as sorted lists.
 WITH traits AS (
     SELECT DISTINCT bin, trait, value
     FROM loaded_certified UNPIVOT (value FOR trait IN (certification, vendor_formal_name, ethnicity, naics_sector))

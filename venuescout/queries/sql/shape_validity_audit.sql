@@ -1,3 +1,4 @@
+-- Which footprints decode but are flat, cross themselves or have a stray hole.
 WITH drawn AS (
     SELECT objectid, md5(geometry::VARCHAR) AS shape FROM loaded_footprints WHERE geometry IS NOT NULL
 ), edges AS (

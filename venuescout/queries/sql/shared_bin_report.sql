@@ -1,3 +1,4 @@
+-- The BINs that several footprints share, and how much each inflates the export.
 SELECT bin, count(*) AS n_footprints, count(DISTINCT base_bbl) AS n_lots,
     regexp_full_match(bin, '[0-9]000000') AS is_placeholder,
     count(*) FILTER (objectid IN (SELECT objectid FROM housed_candidates)) AS n_occupied,

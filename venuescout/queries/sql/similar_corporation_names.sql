@@ -1,3 +1,4 @@
+-- The corporation names that nearly equal a candidate's.
 WITH grams AS (
     SELECT DISTINCT key, unnest([substring(key, start, 3) FOR start IN range(1, length(key) - 1)]) AS gram
     FROM name_keys

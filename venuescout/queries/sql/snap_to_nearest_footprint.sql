@@ -1,3 +1,4 @@
+-- The nearest building for each candidate whose point lies in the street or on a wall.
 WITH strays AS (
     SELECT DISTINCT source, source_id, longitude, latitude
     FROM derived_businesses ANTI JOIN points_in_footprints USING (longitude, latitude)

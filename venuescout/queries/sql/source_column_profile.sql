@@ -1,3 +1,4 @@
+-- Missing values, placeholders, variety and length of every snapshot column.
 WITH cells AS (
     SELECT 'raw_footprints' AS table_name, *
     FROM raw_footprints UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))

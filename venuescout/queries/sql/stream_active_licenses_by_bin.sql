@@ -1,3 +1,4 @@
+-- Active licenses per building before and after streaming the license updates.
 WITH both_times AS (
     SELECT bin, license_status, true AS is_start FROM loaded_licenses
     UNION ALL SELECT bin, license_status, false FROM upsert_licenses

@@ -1,3 +1,4 @@
+-- The 25 most promising venues of each borough.
 WITH counts AS (
     SELECT objectid, count(*) FILTER (fit_category LIKE 'tier_1%') AS n_tier_1,
         count(*) FILTER (fit_category LIKE 'tier_2%') AS n_tier_2,

@@ -1,3 +1,4 @@
+-- The kinds of business inside the boundary that the tiers leave out, and the near misses among them.
 WITH dropped AS (
     SELECT source, subcategory, count(*) AS n_businesses, (SELECT list(subcategory) FROM fit_tiers) AS listed
     FROM businesses_in_boundary ANTI JOIN fit_tiers USING (subcategory)

@@ -1,3 +1,4 @@
+-- The stored licenses after merging the later exports into them.
 SELECT * EXCLUDE (exported_at)
 FROM license_versions
 WHERE update_id IS NULL OR trim(license_number, ' ') <> ''

@@ -1,3 +1,4 @@
+-- The stored map places after merging the later replies into them.
 SELECT * EXCLUDE (response_id, element_index, tags)
 FROM place_versions
 WHERE osm_id IS NOT NULL

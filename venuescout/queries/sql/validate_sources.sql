@@ -1,3 +1,4 @@
+-- Every number and geometry in the snapshots that would stop a strict load.
 WITH cells AS (
     SELECT 'raw_footprints' AS table_name, objectid AS row_key, column_name, value
     FROM (FROM raw_footprints WHERE the_geom <> '')

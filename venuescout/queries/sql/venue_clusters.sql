@@ -1,3 +1,4 @@
+-- Dense, walkable clusters of venues that could host one joint event.
 WITH RECURSIVE neighbors AS (
     FROM venue_neighbors WHERE meters <= 50
 ), cores AS (

@@ -1,3 +1,4 @@
+-- One row per venue document and entry of its business list.
 SELECT * EXCLUDE (entry), entry.*
 FROM (
     SELECT name AS venue_name, bin, borough, latitude, longitude, is_landmark, business_count,

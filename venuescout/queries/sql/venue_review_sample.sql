@@ -1,3 +1,4 @@
+-- Twenty venues per borough and tier to check by hand, the same on every run.
 SELECT objectid, name, bin, borough, best_fit_category,
     (row_number() OVER (stratum ORDER BY sha256('review:' || objectid)))::INTEGER AS draw,
     count(*) OVER stratum AS stratum_size, stratum_size / least(stratum_size, 20) AS weight

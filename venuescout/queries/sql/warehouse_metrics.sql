@@ -1,3 +1,4 @@
+-- The counts that a full refresh reports, by table.
 WITH counts AS (
     SELECT unnest(['building_footprints', 'building_footprints_centroids']) AS table_name,
         count(*) AS num_buildings

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,13 @@ class Tables:
         root = spark.conf.get(WAREHOUSE_SETTING, None)
         self._warehouse = Warehouse(spark, root) if root else None
         self._planned: dict[str, DataFrame] = {}
-        self._computed: dict[str, DataFrame] = {}
+        self._scratch: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table or a raw source."""
         if name not in self._planned:
             self._planned[name] = self._plan(name)
-        return self._computed.get(name, self._planned[name])
+        return self._planned[name]
 
     def _is_stored(self, name: str) -> bool:
         return self._warehouse is not None and self._warehouse.has(name)
@@ -51,19 +52,22 @@ class Tables:
         table = catalog.TABLES[name]
         return table.build(*(self[needed] for needed in table.inputs))
 
-    def computed(self, *names: str) -> list[DataFrame]:
-        """Tables that the query reads more than once. Those not yet stored are computed now, side by side."""
-
-        def compute(name: str) -> DataFrame:
-            if name not in self._computed and not self._is_stored(name):
-                self._computed[name] = materialize(self[name])
-            return self[name]
+    def _computed(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Columns of a table that the query reads more than once, computed now unless they are stored."""
+        if self._is_stored(name):
+            return self[name].select(*columns)
+        if name not in self._scratch or not set(columns) <= set(self._scratch[name].columns):
+            self._scratch[name] = materialize(self[name].select(*columns))
+        return self._scratch[name].select(*columns)
 
-        return side_by_side(self.spark, *(partial(compute, name) for name in names))
+    def outlines(self, *columns: str) -> DataFrame:
+        """The footprints' `objectid`, `bin`, `geometry` and `columns`, decoded once for a spatial join."""
+        return self._computed(catalog.FOOTPRINTS, ["objectid", "bin", "geometry", *columns])
 
-    def footprints_and_candidates(self) -> list[DataFrame]:
-        """The two sides of the central spatial join, `computed`."""
-        return self.computed(catalog.FOOTPRINTS, catalog.CANDIDATES)
+    def footprints_and_candidates(self, *columns: str) -> list[DataFrame]:
+        """The `outlines` and the candidates, computed side by side."""
+        candidates = partial(self._computed, catalog.CANDIDATES, businesses.CANDIDATE_COLUMNS)
+        return side_by_side(self.spark, partial(self.outlines, *columns), candidates)
 
     def new_warehouse(self, *tables: str) -> Warehouse:
         """A scratch warehouse that holds `tables` and all that they are built from."""
@@ -108,12 +112,6 @@ class Tables:
     def all_boundaries(self) -> DataFrame:
         return geojson.boundary_features(geojson.check_features(self[ALL_BOUNDARIES]))
 
-    @cached_property
-    def outlines(self) -> DataFrame:
-        """What a spatial join needs of the footprints, decoded once although the join reads it twice."""
-        needed = self.footprints.select("objectid", "bin", "geometry")
-        return needed if self._is_stored(catalog.FOOTPRINTS) else materialize(needed)
-
     @cached_property
     def businesses(self) -> DataFrame:
         """All four registries in the shared schema."""
@@ -123,4 +121,5 @@ class Tables:
     def venues(self) -> DataFrame:
         if self._is_stored(catalog.BUILDINGS):
             return self[catalog.VENUES]
-        return venues.from_footprints(*self.footprints_and_candidates(), self.landmarks, self.certified)
+        footprints, candidates = self.footprints_and_candidates(*venues.FOOTPRINT_FACTS)
+        return venues.from_footprints(footprints, candidates, self.landmarks, self.certified)

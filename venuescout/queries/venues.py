@@ -36,7 +36,7 @@ def venue_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 def export_venues_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the venues with their outlines as GeoJSON features."""
     tables = Tables(spark, folder)
-    return publish.write_features(tables.venues, tables.footprints, scratch_folder(spark, "features"))
+    return publish.write_features(tables.venues, tables.outlines(), scratch_folder(spark, "features"))
 
 
 def rebuild_for_new_boundary(spark: SparkSession, folder: str, boundary: str = "60_minute.geojson") -> DataFrame:
@@ -112,7 +112,9 @@ def art_walk_reach(spark: SparkSession, folder: str) -> DataFrame:
 def pick_exhibition_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Ten venues that together have as many candidates as possible within a short walk."""
     tables = Tables(spark, folder)
-    return planning.exhibition_sites(tables.venues, tables.candidates)
+    sites = tables.venues
+    _, candidates = tables.footprints_and_candidates()
+    return planning.exhibition_sites(sites, candidates)
 
 
 def venue_hubs(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from venuescout.sources.files import Files, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,14 +31,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = f"{root.rstrip('/')}/venuescout-{unique_name()}"
-    Files(spark).make_temporary_folder(folder)
-    return folder
+    return Files(spark).folder_until_exit(root)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path for a new folder on shared storage, which lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{label}-{unique_name()}"
+    """The path for a new folder on shared storage. It lasts until the application or the scope ends."""
+    return f"{_scope.get() or _application_folder(spark, _shared_root(spark))}/{label}-{unique_name()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, as a job that never ends must."""
+    with Files(spark).temporary_folder(_shared_root(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -94,13 +94,27 @@ class Files:
         system, location = self._resolve(path)
         system.mkdirs(location)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a folder that did not exist, to be removed when the application ends."""
-        system, location = self._resolve(path)
-        if system.exists(location):
-            raise FileExistsError(path)
-        system.mkdirs(location)
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/venuescout-{unique_name()}"
+        self.make_folder(folder)
+        return folder
+
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a new folder in `parent`, to be removed when the application ends."""
+        folder = self._new_folder(parent)
+        system, location = self._resolve(folder)
         system.deleteOnExit(location)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in `parent`, and remove it after the block."""
+        folder = self._new_folder(parent)
+        system, location = self._resolve(folder)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
 
     @contextmanager
     def lines(self, path: str) -> Iterator[Iterator[str]]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from venuescout.scratch import materialize
+from venuescout.scratch import materialize, scratch_scope
 from venuescout.sources.inputs import SCHEMAS
 from venuescout.sources.warehouse import Warehouse
 
@@ -45,7 +45,8 @@ def maintain(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(Batch(materialize(rows, warehouse.spark), number, warehouse, table))
+        with scratch_scope(warehouse.spark):
+            apply(Batch(materialize(rows, warehouse.spark), number, warehouse, table))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
