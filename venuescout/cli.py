@@ -15,6 +15,7 @@ from venuescout.queries.models import MODELS
 from venuescout.queries.tables import BOUNDARY_SETTING, WAREHOUSE_SETTING, Tables
 from venuescout.session import build_session
 from venuescout.sources import osm
+from venuescout.sources.files import Files
 from venuescout.sources.inputs import BOUNDARY, DEFAULT_BOUNDARY, MAP_EXTRACT, Inputs, open_inputs
 from venuescout.sources.layouts import LICENSE_UPDATES
 from venuescout.sources.warehouse import Warehouse
@@ -23,11 +24,7 @@ from venuescout.streaming.runner import read_feed
 
 logger = logging.getLogger(__name__)
 
-_EXPORTS = {
-    "venues": publish.export_venues,
-    "geojson": publish.export_features,
-    "business-points": publish.export_business_points,
-}
+_EXPORTS = ("venues", "geojson", "business-points")
 _MERGES = {
     "licenses": (LICENSE_UPDATES.source, merge.merge_licenses),
     "status-history": (LICENSE_UPDATES.source, merge.merge_status_history),
@@ -46,10 +43,12 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
+    if output is None:
         result.show(50, truncate=40)
+    elif Files(result.sparkSession).exists(output):
+        raise FileExistsError(f"{output} already exists; results go to a new folder")
+    else:
+        result.write.parquet(output)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +75,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Replace an export folder from the stored tables."""
-    _EXPORTS[args.name](Warehouse(spark, args.warehouse), args.output)
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.name == "venues":
+        publish.export_venues(warehouse, args.output, args.files)
+    elif args.name == "geojson":
+        publish.export_features(warehouse, args.output)
+    else:
+        publish.export_business_points(warehouse, args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +155,7 @@ _OPTIONS = {
     "tables": {"nargs": "+", "choices": list(catalog.TABLES), "metavar": "TABLE", "help": "only these tables"},
     "strict": {"action": "store_true", "help": "fail on a bad value instead of only quarantining its row"},
     "resume": {"action": "store_true", "help": "keep finished tables whose inputs have not changed"},
+    "files": {"type": int, "help": "number of files for the venue documents; 1 gives a single JSON array"},
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the feed's files"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, such as '1 minute'"},
 }
@@ -160,7 +166,7 @@ _COMMANDS = {
     "rebuild": (_rebuild, catalog.TABLES, "input warehouse", "boundary strict"),
     "validate": (_validate, None, "input warehouse", "strict"),
     "publish": (_publish, None, "input warehouse output", "boundary strict"),
-    "export": (_export, _EXPORTS, "warehouse output", ""),
+    "export": (_export, _EXPORTS, "warehouse output", "files"),
     "merge": (_merge, _MERGES, "input warehouse", ""),
     "update-venues": (_update_venues, None, "input warehouse output", "boundary"),
     "stream": (_stream, _STREAM_SOURCES, "input warehouse feed", "boundary format every"),

@@ -16,7 +16,7 @@ def parse_document(text: Column, schema: str) -> Column:
     On its own `from_json` returns what it could read of a broken object and ignores whatever follows a
     whole one. Parsing the text inside an envelope exposes both.
     """
-    body = F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
+    body = F.btrim(text, F.lit(_BYTE_ORDER_MARK))
     envelope = F.from_json(
         F.concat(F.lit('{"documents":['), body, F.lit('],"is_whole":true}')),
         f"documents array<{schema}>, is_whole boolean, fault string",

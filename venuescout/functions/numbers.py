@@ -55,4 +55,6 @@ def shortest_decimal(number: Column) -> Column:
     spellings = F.transform(formats, lambda form: F.printf(form, size))
     searched = let(first_where(spellings, lambda text: text.try_cast("double") == size), _without_exponent)
     plain = F.when((F.length(printed) <= _SAFE_DIGITS + 1) & ~printed.contains("E"), printed).otherwise(searched)
-    return F.concat(F.when(number < 0, "-").otherwise(""), F.rtrim(F.rtrim(plain, F.lit("0")), F.lit(".")))
+    # The sign shields the leading zero while the trailing ones are trimmed.
+    signed = F.concat(F.when(number < 0, "-").otherwise("+"), plain)
+    return F.btrim(F.btrim(signed, F.lit("0")), F.lit("+."))

@@ -11,7 +11,7 @@ from venuescout import catalog
 from venuescout.jobs import merge, publish
 from venuescout.operators.skew import rows_with_keys, rows_without_keys
 from venuescout.plans import buildings, businesses, venues
-from venuescout.scratch import materialize
+from venuescout.scratch import materialize, materialize_all
 from venuescout.session import side_by_side
 from venuescout.sources import exports
 from venuescout.sources.warehouse import Warehouse
@@ -28,22 +28,42 @@ def apply_updates(
     ``<folder>/<n>/documents`` and the removed ids to ``<folder>/<n>/removed``, where n is the version of the
     venues that they follow. Nothing is written there if no document changes.
 
-    What is touched is found by comparing with the stored candidates, which are updated last. A run that
-    stops midway is therefore completed by applying the same updates again.
+    What is touched is found by comparing all merged records with the stored candidates, which are updated
+    last. Updates that were merged separately, or by a run that stopped midway, are therefore carried too.
     """
-    updated = side_by_side(
+    side_by_side(
         warehouse.spark,
         partial(merge.merge_licenses, warehouse, license_updates),
         partial(merge.merge_places, warehouse, responses),
     )
-    records = materialize(_conformed(*updated).select(*_RECORD_KEY).distinct())
-    current = _conformed(warehouse.read(catalog.LICENSES), warehouse.read(catalog.PLACES))
-    arriving = materialize(businesses.candidates(rows_with_keys(current, records, _RECORD_KEY), boundary))
-    stored = warehouse.read(catalog.CANDIDATES)
-    differing = materialize(_differences(rows_with_keys(stored, records, _RECORD_KEY), arriving))
-    candidates = rows_without_keys(stored, records, _RECORD_KEY).unionByName(arriving)
+    merged, stored = _merged_businesses(warehouse), warehouse.read(catalog.CANDIDATES)
+    records, graded = materialize_all(merged.select(*_RECORD_KEY), businesses.candidates(merged, boundary))
+    differing = materialize(_differences(rows_with_keys(stored, records, _RECORD_KEY), graded))
+    arriving = rows_with_keys(graded, differing, _RECORD_KEY)
+    candidates = rows_without_keys(stored, differing, _RECORD_KEY).unionByName(arriving)
 
     bins = materialize(buildings.occupied_bins(warehouse.read(catalog.FOOTPRINTS), differing))
+    changes = _rebuild_bins(warehouse, bins, candidates, folder)
+    if not differing.isEmpty():
+        warehouse.upsert(catalog.CANDIDATES, arriving, _RECORD_KEY, cleared=differing)
+    return changes
+
+
+def _merged_businesses(warehouse: Warehouse) -> DataFrame:
+    """The stored licenses and places that came from an update and not from a snapshot."""
+    licenses = warehouse.read(catalog.LICENSES).where(F.col("update_id").isNotNull())
+    places = warehouse.read(catalog.PLACES).where(F.col("response_id").isNotNull())
+    return businesses.conform_licenses(licenses).unionByName(businesses.conform_places(places))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that are not equally often in both tables."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0").drop("sign")
+
+
+def _rebuild_bins(warehouse: Warehouse, bins: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
+    """Derive the buildings and venues of some BINs anew. Changes are published before they are stored."""
     footprints, landmarks, certified, old = (
         rows_with_keys(warehouse.read(table), bins, ["bin"])
         for table in (catalog.FOOTPRINTS, catalog.LANDMARKS, catalog.CERTIFIED, catalog.VENUES)
@@ -53,27 +73,14 @@ def apply_updates(
     rebuilt = materialize(buildings.describe(footprints, tenants, landmarks, certified))
     new = venues.documents(rebuilt)
     changes = materialize(venues.changes(old, new))
-
     if not changes.isEmpty():
         _publish(changes, f"{folder}/{warehouse.version(catalog.VENUES).number}")
         occupied = rebuilt.select(*warehouse.read(catalog.BUILDINGS).columns)
         warehouse.upsert(catalog.BUILDINGS, occupied, ["bin"], cleared=bins)
         warehouse.upsert(catalog.VENUES, new, ["bin"], cleared=bins)
-    if not differing.isEmpty():
-        warehouse.upsert(catalog.CANDIDATES, arriving, _RECORD_KEY, cleared=records)
     return changes
 
 
-def _conformed(licenses: DataFrame, places: DataFrame) -> DataFrame:
-    return businesses.conform_licenses(licenses).unionByName(businesses.conform_places(places))
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows that are not equally often in both tables."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    return signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0").drop("sign")
-
-
 def _publish(changes: DataFrame, folder: str) -> None:
     is_removed = F.col("new").isNull()
     documents = publish.as_published(changes.where(~is_removed).select("objectid", "new.*"))

@@ -40,14 +40,14 @@ def read_venues(spark: SparkSession, folder: str) -> DataFrame:
     return exports.with_field_names(published, schema)
 
 
-def export_venues(warehouse: Warehouse, folder: str) -> DataFrame:
+def export_venues(warehouse: Warehouse, folder: str, files: int | None = None) -> DataFrame:
     """Publish one document per stored occupied building, and return the documents.
 
-    The warehouse is only read. The documents are complete before the earlier export is replaced.
+    The warehouse is only read. There is one file per task unless a reader needs a certain number of `files`.
     """
     occupied, candidates = warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES)
     documents = materialize(venues.from_buildings(occupied, candidates))
-    write_venues(documents, folder)
+    write_venues(documents.repartition(files, "objectid") if files else documents, folder)
     counts, _ = metrics.measure(documents, metrics.documents(documents))
     logger.info("published to %s: %s", folder, counts)
     return documents

@@ -18,6 +18,11 @@ from venuescout.operators.tables import named
 from venuescout.scratch import materialize, materialize_all
 
 
+def edges_between(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Two columns of a table as the edges of a graph."""
+    return rows.select(F.col(source).alias("source"), F.col(target).alias("target"))
+
+
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes in the order of their hashes, and each edge's ends as indexes into them."""
     ends, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
@@ -105,8 +110,7 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
         if active.isEmpty():
             return paths.select("node", "path.*")
         work = skew_join(started, active, ["area"], "left_semi").hint("rebalance", "area")
-        found = map_chunks(
-            work.select("source", "target", "length", "start.*"), _local_paths, "node string, hops int, origin string"
-        )
+        by_area = work.sortWithinPartitions("area").select("source", "target", "length", "start.*")
+        found = map_chunks(by_area, _local_paths, "node string, hops int, origin string")
         both = paths.unionByName(found.select("node", F.struct("hops", "origin").alias("path")))
         paths = materialize(both.groupBy("node").agg(F.min("path").alias("path")))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CELLS_PER_STRIP = 8
+_GRID_CELLS = 96
 _RANDOM_STARTS = 16
 _SEED_PASSES = 200
 
@@ -25,23 +25,25 @@ def nearest_center(centers: Centers) -> Column:
     return F.array_min(F.array(*map(option, range(len(centers)))))
 
 
-def _summary(points: DataFrame, count: int) -> np.ndarray:
-    """The points as a grid of quantile cells: (column, x, y, weight). Its size depends on `count` alone."""
-    steps = count * _CELLS_PER_STRIP
-    cuts = points.approxQuantile(["x", "y"], [step / steps for step in range(1, steps)], 1e-4)
-    if not cuts[0]:
-        return np.empty((0, 4))
+def _mean() -> Column:
+    """Aggregate: the mean point, rounded so that the order in which tasks add up does not show."""
+    return F.struct(*(F.round(F.avg(axis), 3).alias(axis) for axis in "xy"))
 
-    def index(axis: str, limits: list[float]) -> Column:
-        return F.size(F.filter(F.lit(np.array(limits)), lambda limit: limit < F.col(axis)))
 
-    cells = points.groupBy(index("x", cuts[0]).alias("column"), index("y", cuts[1]).alias("row"))
-    return np.array(sorted(cells.agg(F.avg("x"), F.avg("y"), F.count("*")).collect()))[:, [0, 2, 3, 4]].round(3)
+def _summary(points: DataFrame) -> np.ndarray:
+    """The mean x, mean y and count of the points in each cell of a fixed grid over them, by ascending x."""
+    xmin, xmax, ymin, ymax = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if xmin is None:
+        return np.empty((0, 3))
+    column = F.width_bucket("x", F.lit(xmin), F.lit(xmax), _GRID_CELLS)
+    row = F.width_bucket("y", F.lit(ymin), F.lit(ymax), _GRID_CELLS)
+    cells = points.groupBy(column, row).agg(_mean().alias("mean"), F.count("*").alias("count"))
+    return np.array(sorted(cells.select("mean.*", "count").collect()))
 
 
 def _seeds(summary: np.ndarray, count: int, seed: int) -> Centers:
-    """The best centers for the summary, starting from equal strips of x and from k-means++ draws."""
-    cells, weights = summary[:, 1:3], summary[:, 3]
+    """The best centers for the summary, starting from equally full strips of x and from k-means++ draws."""
+    cells, weights = summary[:, :2], summary[:, 2]
     random = np.random.default_rng(seed)
 
     def distances(centers: np.ndarray) -> np.ndarray:
@@ -63,7 +65,8 @@ def _seeds(summary: np.ndarray, count: int, seed: int) -> Centers:
                 break
         return centers
 
-    starts = [summary[:, 0] // _CELLS_PER_STRIP, *(drawn() for _ in range(_RANDOM_STARTS))]
+    strips = (np.cumsum(weights) - weights / 2) * count // weights.sum()
+    starts = [strips, *(drawn() for _ in range(_RANDOM_STARTS))]
     best = min(map(settled, starts), key=lambda centers: weights @ distances(centers).min(axis=1))
     return sorted(map(tuple, best.tolist()))
 
@@ -74,7 +77,7 @@ def fit_centers(points: DataFrame, count: int, tolerance: float, seed: int = 0)
     There are `count` of them, or one per distinct point if that is fewer. Good seeds from a small summary
     leave only a few full passes, each of which sends one row per center to the application.
     """
-    summary = _summary(points, count)
+    summary = _summary(points)
     centers = _seeds(summary, count, seed) if len(summary) else []
     point, nearest = F.struct("x", "y"), F.col("nearest")
     while centers:
@@ -82,7 +85,7 @@ def fit_centers(points: DataFrame, count: int, tolerance: float, seed: int = 0)
             points.withColumn("nearest", nearest_center(centers))
             .groupBy(nearest.number.alias("number"))
             .agg(
-                F.struct(F.round(F.avg("x"), 3), F.round(F.avg("y"), 3)).alias("mean"),
+                _mean().alias("mean"),
                 F.when(F.min(point) != F.max(point), F.max(F.struct(nearest.distance, point))).alias("outlier"),
             )
             .collect()

@@ -24,14 +24,14 @@ _SLACK = 1e-7
 
 
 def nearest_in_other_groups(points: DataFrame, count: int, first_reach: float = 250.0) -> DataFrame:
-    """For each row of (`id`, `group`, `point`), the `count` nearest rows of a different group.
+    """For each row of (`id`, `group`, `center`), the `count` nearest rows of a different group.
 
     Returns `id`, `place`, `neighbor` and `distance_m`. Equal distances go to the smaller id. Rows that
     share a point and a group ask once. Nearly all find their neighbors within `first_reach` meters. The
-    others ask again, over an area that is larger by as much as they are fewer.
+    others ask again, over an area that is larger by at least as much as they are fewer.
     """
-    askers = points.select("id", F.col("point").alias("center"), F.col("group").alias("center_group"))
-    sites = points.select(F.col("id").alias("neighbor"), "group", F.col("point").alias("site"))
+    askers = points.selectExpr("id", "center", "group AS center_group")
+    sites = points.selectExpr("id AS neighbor", "group", "center AS site")
     # Of the rows at one point, only so many can be among the first `count` once a group is left out.
     sites = top_per_group(sites, ["site", "group"], ["neighbor"], count).drop("place")
     sites = top_per_group(sites, ["site"], ["neighbor"], 2 * count).drop("place")
@@ -44,7 +44,9 @@ def nearest_in_other_groups(points: DataFrame, count: int, first_reach: float =
         answers.append(found.join(settled, _ASKER, "left_semi"))
         centers = materialize(centers.join(settled, _ASKER, "left_anti"))
         waiting = centers.count()
-        reach = reach * max(math.sqrt(site_count / waiting), 4) if waiting > _FEW_ASKERS else _WHOLE_GLOBE
+        if waiting <= _FEW_ASKERS:
+            break
+        reach *= max(math.sqrt(site_count / waiting), 4 ** len(answers))
     if not centers.isEmpty():
         answers.append(_search(centers, sites, count, _WHOLE_GLOBE))
     return skew_join(askers, union_all(answers), _ASKER).drop(*_ASKER)

@@ -12,86 +12,59 @@ from venuescout.functions import sphere
 from venuescout.functions.geometry import point_or_null
 from venuescout.operators import graph, kmeans, proximity
 from venuescout.operators.coverage import greedy_cover
+from venuescout.operators.density import density_clusters
 from venuescout.operators.nearest import nearest_in_other_groups
 from venuescout.operators.skew import rows_with_keys, skew_join
 from venuescout.operators.tables import small_table, sum_where
 from venuescout.plans import buildings
 from venuescout.plans.businesses import is_listed
-from venuescout.scratch import materialize
+from venuescout.scratch import materialize, materialize_all
 
 ANCHOR_SUBCATEGORIES = ("gallery", "museum")
 
 # Meters per degree of longitude and of latitude around the city, for drawing territories on a plane.
 TERRITORY_SCALE = (83_600.0, 111_200.0)
 
-# Degrees of the squares whose venues are walked through together.
-_WALK_AREA = 0.25
+# Degrees of the squares whose venues one task walks through together: about five kilometers.
+_WALK_AREA = 0.05
 
 
 def _located(venues: DataFrame, *columns: str) -> DataFrame:
-    """The venues that have a centroid, as `objectid`, `center` and `columns`, computed once."""
+    """The venues that have a centroid, as `id`, `center` and `columns`."""
     center = point_or_null(F.col("longitude"), F.col("latitude"))
-    return materialize(venues.where(center.isNotNull()).select("objectid", center.alias("center"), *columns))
-
-
-def _around_each_other(located: DataFrame, meters: float) -> proximity.Neighborhoods:
-    sites = located.select(F.col("objectid").alias("node"), F.col("center").alias("site"), F.lit(1).alias("weight"))
-    return proximity.neighborhoods(located.select("objectid", "center"), sites, meters)
+    return venues.where(center.isNotNull()).select(F.col("objectid").alias("id"), center.alias("center"), *columns)
 
 
 def _counted_sites(businesses: DataFrame, *by: str) -> DataFrame:
+    """One site per point and `by` values, weighted by the businesses there."""
     counts = businesses.groupBy(F.col("geometry").alias("site"), *by).agg(F.count("*").alias("weight"))
-    return materialize(counts).withColumn("node", F.col("site").cast("string"))
+    return counts.withColumn("node", F.col("site").cast("string"))
 
 
 def nearest_venues(venues: DataFrame, count: int = 5) -> DataFrame:
     """Each venue's nearest venues in other buildings, at any distance."""
-    located = _located(venues, "bin", "name")
-    nearest = nearest_in_other_groups(located.select("objectid", "bin", "center").toDF("id", "group", "point"), count)
-    named = skew_join(nearest, located.select(F.col("objectid").alias("neighbor"), "name"), ["neighbor"])
-    return named.selectExpr(
-        "id AS objectid", "place", "neighbor AS neighbor_objectid", "name AS neighbor_name", "distance_m"
-    )
+    located = materialize(_located(venues, "bin", "name"))
+    nearest = nearest_in_other_groups(located.withColumnRenamed("bin", "group"), count)
+    named = skew_join(nearest, located.selectExpr("id AS neighbor", "name AS neighbor_name"), ["neighbor"])
+    return named.selectExpr("id AS objectid", "place", "neighbor AS neighbor_objectid", "neighbor_name", "distance_m")
 
 
 def surroundings(venues: DataFrame, businesses: DataFrame, meters: float = 150.0) -> DataFrame:
     """How many businesses, listed ones and different kinds lie within `meters` of each venue."""
-    located = _located(venues)
-    sites = _counted_sites(businesses.where(sphere.is_on_globe(F.col("geometry"))), "subcategory")
-    counts = (
-        proximity.neighborhoods(located, sites, meters, by=["subcategory"])
-        .links.groupBy("objectid")
-        .agg(
-            F.sum("weight").alias("n_businesses"),
-            sum_where(is_listed(F.col("subcategory")), "weight").alias("n_listed"),
-            F.count_distinct("subcategory").alias("n_subcategories"),
-        )
+    placed = businesses.where(sphere.is_on_globe(F.col("geometry")))
+    located, sites = materialize_all(_located(venues), _counted_sites(placed, "subcategory"))
+    links = proximity.neighborhoods(located, sites, meters, by=["subcategory"]).links
+    counts = links.groupBy("id").agg(
+        F.sum("weight").alias("n_businesses"),
+        sum_where(is_listed(F.col("subcategory")), "weight").alias("n_listed"),
+        F.count_distinct("subcategory").alias("n_subcategories"),
     )
-    return located.select("objectid").join(counts, "objectid", "left").fillna(0)
+    return located.select("id").join(counts, "id", "left").fillna(0).withColumnRenamed("id", "objectid")
 
 
 def clusters(venues: DataFrame, meters: float = 50.0, least_neighbors: int = 3) -> DataFrame:
-    """Density clusters (DBSCAN): each venue's `role` as core, border or noise, and its cluster."""
-    located = _located(venues)
-    around = _around_each_other(located, meters)
-    links = materialize(around.links.select("objectid", "node", "weight"))
-    crowds = links.groupBy("objectid").agg(F.sum("weight").alias("with_itself"))
-    cores = materialize(crowds.where(F.col("with_itself") > least_neighbors).select(F.col("objectid").alias("node")))
-
-    # The venues of a bundle are all neighbors, so a bundle can stand in for its core members.
-    core_bundles = around.bundles.join(cores, "node", "left_semi").select("bundle", "node")
-    core_nodes = cores.union(core_bundles.select("bundle").distinct())
-    from_cores = links.join(cores.toDF("objectid"), "objectid", "left_semi")
-    chains = skew_join(from_cores, core_nodes, ["node"], "left_semi").select("objectid", "node").union(core_bundles)
-    marked = core_nodes.join(cores.withColumn("venue", F.col("node")), "node", "left")
-    named = graph.group_by_links(marked, "node", chains.toDF("source", "target"), cluster_id=F.min("venue"))
-
-    members = skew_join(links, named, ["node"]).groupBy("objectid").agg(F.min("cluster_id").alias("cluster_id"))
-    roles = cores.select(F.col("node").alias("objectid"), F.lit("core").alias("role"))
-    members = materialize(members.join(roles, "objectid", "left").fillna({"role": "border"}))
-    sized = skew_join(members, members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), ["cluster_id"])
-    everyone = located.join(sized, "objectid", "left").fillna({"role": "noise"})
-    return everyone.select("objectid", "role", "cluster_id", "cluster_size")
+    """Each venue's `role` as core, border or noise of a dense, walkable cluster, and that cluster."""
+    return density_clusters(materialize(_located(venues)), meters, least_neighbors).withColumnRenamed("id", "objectid")
 
 
 def anchor_bins(footprints: DataFrame, candidates: DataFrame, kinds: Sequence[str] = ANCHOR_SUBCATEGORIES) -> DataFrame:
@@ -101,38 +74,40 @@ def anchor_bins(footprints: DataFrame, candidates: DataFrame, kinds: Sequence[st
 
 def art_walks(venues: DataFrame, anchors: DataFrame, meters: float = 100.0) -> DataFrame:
     """How many hops of at most `meters` lead to each venue from one whose `bin` is among the `anchors`."""
-    located = _located(venues, "bin")
-    around = _around_each_other(located, meters)
     area = F.xxhash64(*(F.floor(F.col("center")[axis] / _WALK_AREA) for axis in "xy"))
-    hops = around.links.select("objectid", "node", F.lit(1), area)
-    # Whoever has reached a bundle has reached all its venues.
-    members = around.bundles.join(located.withColumnRenamed("objectid", "node"), "node")
-    edges = hops.union(members.select("bundle", "node", F.lit(0), area)).toDF("source", "target", "length", "area")
-    paths = graph.fewest_hops(edges, rows_with_keys(located, anchors, ["bin"]).withColumnRenamed("objectid", "node"))
-    return located.select("objectid").join(paths.toDF("objectid", "hops", "anchor_objectid"), "objectid", "left")
+    located = materialize(_located(venues, "bin").withColumn("area", area))
+    around = proximity.around_each_other(located, meters)
+    hops = around.links.selectExpr("id AS source", "node AS target", "1 AS length", "area")
+    # Whoever has reached a bundle has reached all its venues, with no further hop.
+    bundled = around.bundles.join(located, F.col("node") == F.col("id"))
+    edges = hops.unionByName(bundled.selectExpr("bundle AS source", "node AS target", "0 AS length", "area"))
+    paths = graph.fewest_hops(edges, rows_with_keys(located, anchors, ["bin"]).withColumnRenamed("id", "node"))
+    reached = located.join(paths, F.col("node") == F.col("id"), "left")
+    return reached.selectExpr("id AS objectid", "hops", "origin AS anchor_objectid")
 
 
 def exhibition_sites(
     venues: DataFrame, candidates: DataFrame, count: int = 10, meters: float = 250.0, shortlist: int = 1_000
 ) -> DataFrame:
     """Pick venues one by one, each with the most candidates within `meters` that no earlier pick covers."""
-    located = _located(venues, "name")
-    sites = _counted_sites(candidates.select("source", "source_id", "geometry").distinct())
-    picks = greedy_cover(located.select(F.col("objectid").alias("id"), "center"), sites, meters, count, shortlist)
+    distinct = candidates.select("source", "source_id", "geometry").distinct()
+    located, sites = materialize_all(_located(venues, "name"), _counted_sites(distinct))
+    picks = greedy_cover(located, sites, meters, count, shortlist)
     covered = accumulate(pick.gain for pick in picks)
     rows = [(number, pick.id, pick.gain, total) for number, (pick, total) in enumerate(zip(picks, covered), start=1)]
-    chosen = small_table(venues.sparkSession, rows, "pick int, objectid string, n_gained bigint, n_covered bigint")
-    return chosen.join(located, "objectid").select("pick", "objectid", "name", "n_gained", "n_covered")
+    chosen = small_table(venues.sparkSession, rows, "pick int, id string, n_gained bigint, n_covered bigint")
+    return chosen.join(located, "id").selectExpr("pick", "id AS objectid", "name", "n_gained", "n_covered")
 
 
 def territories(venues: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     """Divide the venues into `count` compact groups by k-means, each with a hub at its center."""
     x_scale, y_scale = TERRITORY_SCALE
     center, hub = F.col("center"), F.col("hub")
-    points = _located(venues).withColumns({"x": center.x * x_scale, "y": center.y * y_scale})
+    points = materialize(_located(venues)).withColumns({"x": center.x * x_scale, "y": center.y * y_scale})
+    # Without venues there are no hubs either, and a stand-in only gives the empty result its columns.
     hubs = kmeans.fit_centers(points, count, tolerance=10.0, seed=seed) or [(0.0, 0.0)]
     return points.withColumn("hub", kmeans.nearest_center(hubs).number).select(
-        "objectid",
+        F.col("id").alias("objectid"),
         center.x.alias("longitude"),
         center.y.alias("latitude"),
         hub,

@@ -82,7 +82,8 @@ def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: str) -> DataF
     record = F.when(matches(joined, _ONE_RECORD), joined).otherwise(failure)
     rejoined = counted.where(~is_whole).groupBy("file_path", F.floor(before / 2)).agg(record.alias("value"))
     records = counted.where(is_whole & ~line.isin("", "\r")).select(line).union(rejoined.select(line))
-    fields = F.from_csv(F.rtrim(line, F.lit("\r")), schema, {"mode": "FAILFAST", **CSV_OPTIONS})
+    unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    fields = F.from_csv(unended, schema, {"mode": "FAILFAST", **CSV_OPTIONS})
     return records.select(F.inline(F.array(fields)))
 
 
