@@ -16,6 +16,7 @@ from venuescout.session import build_session
 # With these, a few rows are already salted, split into finer cubes and spread over several Python chunks.
 AS_IF_LARGE = {
     settings.SMALL_INPUT_BYTES.name: "0",
+    settings.BROADCAST_INPUT_BYTES.name: "0",
     settings.ROWS_PER_TASK.name: "3",
     settings.PAIRS_PER_ROW.name: "6",
     settings.BROADCAST_EDGES.name: "0",

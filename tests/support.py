@@ -175,7 +175,7 @@ class SqlResults:
         self.folder = str(folder)
         self.database = duckdb.connect()
         for path in folder.glob("*.parquet"):
-            self.database.read_parquet(str(path)).create_view(path.stem)
+            self.database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
 
     def __getitem__(self, name: str) -> pa.Table:
         for part in statements.needed_for(name):

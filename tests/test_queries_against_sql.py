@@ -1,9 +1,11 @@
-"""Every query that plain SQL can state gives exactly that result on the sample tables."""
+"""Every query that plain SQL can state gives exactly that result on the sample and on the made-up town."""
 
 from __future__ import annotations
 
 import pytest
 
+from tests import town
+from tests.support import SqlResults
 from venuescout.queries import all_queries, statements
 
 # Computed doubles may differ in their last digits, since the two sides add them up in different orders.
@@ -20,8 +22,22 @@ TOLERANCES = {
     "venue_rollup": METERS,
 }
 
+STATED = sorted(all_queries().keys() & statements.selects().keys())
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() & statements.selects().keys()))
-def test_query_equals_its_sql(spark, sample, name):
+
+@pytest.fixture(scope="module")
+def odd_rows(spark, tmp_path_factory) -> SqlResults:
+    folder = tmp_path_factory.mktemp("town")
+    town.write_tables(folder)
+    return SqlResults(folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_odd_rows(spark, odd_rows, name):
+    odd_rows.check(all_queries()[name](spark, odd_rows.folder), name, TOLERANCES.get(name, 0.0))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_the_sample(spark, sample, name):
     assert sample[name].num_rows > 0
     sample.check(all_queries()[name](spark, sample.folder), name, TOLERANCES.get(name, 0.0))

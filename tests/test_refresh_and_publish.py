@@ -63,13 +63,13 @@ def test_a_second_refresh_leaves_the_same_tables_and_metrics(spark, inputs, buil
         expected.check(built.read(table), name, 1e-12)
 
 
-def test_the_details_of_a_refresh(spark, tmp_path):
+def test_the_details_of_a_refresh(spark, expected, tmp_path):
     details = rows_of(source_queries.refresh_details(spark, town.write_tables(tmp_path, raw_landmarks=[])))
-    assert {row[:2]: row[2] for row in details} == {
+    widths = {(table, "num_columns"): str(expected[name].num_columns) for table, name in STATED_BY.items()}
+    assert {row[:2]: row[2] for row in details} == widths | {
         (catalog.FOOTPRINT_CENTROIDS, "sample_centroid"): "POINT ({} {})".format(*town.on_lot(1)),
         (catalog.LANDMARK_CENTROIDS, "sample_centroid"): "N/A",
         (catalog.BUILDINGS, "matched_bins"): "3",
-        (catalog.BUILDINGS, "num_columns"): "32",
         (catalog.FOOTPRINTS, "num_rejected"): "1",
         (catalog.LANDMARKS, "num_rejected"): "0",
         (catalog.CERTIFIED, "num_rejected"): "1",

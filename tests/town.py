@@ -121,9 +121,9 @@ TABLES = {
 
 
 def write_tables(folder: Path, **replaced: list[dict]) -> str:
-    """The town as one Parquet table per source."""
+    """The town as one Parquet table per source, each a folder as Spark would write it."""
     for source, rows in (TABLES | replaced).items():
-        write_parquet(folder / f"{source}.parquet", source, rows)
+        write_parquet(folder / f"{source}.parquet" / "part-0.parquet", source, rows)
     return str(folder)
 
 

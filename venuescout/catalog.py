@@ -38,15 +38,16 @@ class Table:
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
-    measures: Callable[[DataFrame], metrics.Measures]
+    measures: Callable[[], metrics.Measures]
     check: Callable[..., DataFrame] | None = None
 
     @property
     def upstream(self) -> list[str]:
+        """The inputs that are tables themselves."""
         return [name for name in self.inputs if name in TABLES]
 
 
-def _snapshot(layout: layouts.Layout, measures: Callable[[DataFrame], metrics.Measures]) -> Table:
+def _snapshot(layout: layouts.Layout, measures: Callable[[], metrics.Measures]) -> Table:
     check = partial(loads.check, layout=layout) if layout.kinds else None
     return Table(layout.table, (layout.source,), partial(loads.load, layout=layout), measures, check)
 

@@ -47,6 +47,7 @@ def bounds(shape: Column) -> Column:
 
 
 def box_holds(area: Column, point: Column) -> Column:
+    """Whether a point lies in a box or on its edge."""
     return point.x.between(area.xmin, area.xmax) & point.y.between(area.ymin, area.ymax)
 
 
@@ -56,6 +57,8 @@ def boxes_meet(a: Column, b: Column) -> Column:
 
 
 def ring_edges(ring: Column) -> Column:
+    """The edge from each vertex of a ring to the next."""
+
     def edge(end: Column, before: Column) -> Column:
         start = ring[before]
         return F.struct(start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2"))
@@ -64,6 +67,7 @@ def ring_edges(ring: Column) -> Column:
 
 
 def shape_edges(shape: Column) -> Column:
+    """The edges of all rings of a shape, holes included."""
     return flat_map(F.flatten(shape), ring_edges)
 
 

@@ -49,6 +49,7 @@ _RULE = (
 
 
 def is_plain(text: Column) -> Column:
+    """Whether the whole text consists of plain rules, with single spaces and exact case."""
     return matches(text, f"{ALWAYS}|{_several(_PLAIN_RULE, ';')}")
 
 

@@ -12,6 +12,7 @@ BOROUGHS = {"1": "MANHATTAN", "2": "BRONX", "3": "BROOKLYN", "4": "QUEENS", "5":
 
 
 def borough_of(bbl: Column) -> Column:
+    """The borough of a tax lot by its first character, untrimmed, or null."""
     return lookup(F.substring(bbl, 1, 1), BOROUGHS)
 
 

@@ -20,6 +20,7 @@ AXES = ("x", "y", "z")
 
 
 def is_on_globe(point: Column) -> Column:
+    """Whether longitude and latitude are within their valid ranges."""
     return (F.abs(point.x) <= 180) & (F.abs(point.y) <= 90)
 
 
@@ -49,10 +50,12 @@ def chord(meters: float) -> float:
 
 
 def per_axis(value: Callable[[str], Column]) -> Column:
+    """The struct of `value` for x, y and z."""
     return F.struct(*(value(axis).alias(axis) for axis in AXES))
 
 
 def position(point: Column) -> Column:
+    """Where in space a point on the surface lies."""
     longitude, latitude = F.radians(point.x), F.radians(point.y)
     unit = {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
     return per_axis(lambda axis: unit[axis] * EARTH_RADIUS_METERS)

@@ -44,6 +44,7 @@ def outline_ring(is_shell: Column, edges: Column) -> Column:
 
 
 def outline(shape: Column) -> Column:
+    """The outline of a whole shape."""
     return geometry.map_rings(shape, lambda ring, is_shell: outline_ring(is_shell, geometry.ring_edges(ring)))
 
 
@@ -112,6 +113,7 @@ def has_crossing(shape: Column) -> Column:
 
 
 def has_flat_ring(shape: Column) -> Column:
+    """Whether some ring encloses next to no area."""
     return F.exists(F.flatten(shape), lambda ring: F.abs(geometry.signed_area(ring)) < geometry.FLAT_AREA)
 
 

@@ -24,6 +24,7 @@ _POINT = rf"\A\s*(?i:POINT)\s*\(\s*({NUMBER})\s+({NUMBER})\s*\)\s*\z"
 
 
 def is_empty_shape(text: Column) -> Column:
+    """Whether the text is POLYGON EMPTY or MULTIPOLYGON EMPTY, in any case."""
     return matches(text, r"(?i)\s*(?:MULTI)?POLYGON\s+EMPTY\s*")
 
 
@@ -78,6 +79,7 @@ def _listed(items: Column, write: Callable[[Column], Column]) -> Column:
 
 
 def rings_text(rings: Column) -> Column:
+    """The bracketed rings of one polygon, without a keyword."""
     return _listed(rings, lambda ring: _listed(ring, _coordinates))
 
 

@@ -41,7 +41,7 @@ def newer_than_stored(
     winners = latest(updates, keys, order)
     if _was_merged_into(warehouse, table, order):
         updated = warehouse.read(table).where(F.col(order[0]).isNotNull())
-        applied = updated.select(*keys, F.struct(*order).alias("applied"))
+        applied = rows_with_keys(updated, updates, keys).select(*keys, F.struct(*order).alias("applied"))
         is_newer = F.col("applied").isNull() | (F.struct(*order) > F.col("applied"))
         winners = winners.join(applied, list(keys), "left").where(is_newer)
     return materialize(winners.select(*updates.columns))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout import catalog
 from venuescout.jobs.refresh import refresh
 from venuescout.operators.tables import small_table
-from venuescout.plans import buildings, businesses, metrics, venues
+from venuescout.plans import businesses, metrics, venues
 from venuescout.scratch import materialize
 from venuescout.sources import exports
 from venuescout.sources.inputs import Inputs
@@ -48,7 +49,7 @@ def export_venues(warehouse: Warehouse, folder: str, files: int | None = None) -
     occupied, candidates = warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES)
     documents = materialize(venues.from_buildings(occupied, candidates))
     write_venues(documents.repartition(files, "objectid") if files else documents, folder)
-    counts, _ = metrics.measure(documents, metrics.documents(documents))
+    counts, _ = metrics.documents().over(documents)
     logger.info("published to %s: %s", folder, counts)
     return documents
 
@@ -81,12 +82,13 @@ def export_business_points(warehouse: Warehouse, folder: str) -> DataFrame:
 def publish(inputs: Inputs, warehouse: Warehouse, folder: str, strict: bool = False) -> DataFrame:
     """Go from the raw inputs to the published JSON, read it back, and reconcile it in one row of counts."""
     run = refresh(inputs, warehouse, catalog.with_upstream([catalog.BUILDINGS]), strict).checked()
-    export_venues(warehouse, folder)
+    documents = export_venues(warehouse, folder)
     written = read_venues(warehouse.spark, folder)
-    counts, _ = metrics.measure(written, metrics.documents(written))
+    counts, _ = metrics.documents().over(written)
     expected = run.outcomes[catalog.BUILDINGS].counts["num_buildings"]
     if counts["num_venues"] != expected:
         raise ReconciliationError(f"{folder} holds {counts['num_venues']} venues for {expected} buildings")
-    matches = buildings.housed(warehouse.read(catalog.CANDIDATES), warehouse.read(catalog.BUILDINGS), [])
-    report = {"num_buildings": expected, "num_matches": matches.count(), **counts}
+    # Every match of a business and a footprint is one entry in the list of that footprint's BIN.
+    matches = documents.select("bin", "business_count").distinct().agg(F.sum("business_count")).first()[0]
+    report = {"num_buildings": expected, "num_matches": matches or 0, **counts}
     return small_table(warehouse.spark, [list(report.values())], ", ".join(f"{name} bigint" for name in report))

@@ -20,6 +20,7 @@ class BadValuesError(ValueError):
 
 
 def quarantine_of(table: str) -> str:
+    """The name of the table that holds the rejected rows of a table or feed."""
     return f"{table}_quarantine"
 
 

@@ -16,7 +16,6 @@ from venuescout import catalog
 from venuescout.catalog import Table
 from venuescout.jobs.quarantine import quarantine_of, store_checked
 from venuescout.operators.tables import small_table
-from venuescout.plans import metrics
 from venuescout.session import side_by_side
 from venuescout.sources.files import unique_name
 from venuescout.sources.inputs import Inputs
@@ -28,6 +27,8 @@ _RUNS = "_runs"
 
 
 class Status(StrEnum):
+    """A table is kept if it was already current, and skipped if one that it needs is not there."""
+
     BUILT = "built"
     KEPT = "kept"
     FAILED = "failed"
@@ -119,7 +120,8 @@ class _Builder:
         self.is_ready[table.name].set_result(True)
 
         stored = self.warehouse.read(table.name)
-        counts, details = metrics.measure(stored, table.measures(stored))
+        counts, details = table.measures().over(stored)
+        details["num_columns"] = len(stored.columns)
         if table.check:
             details["num_rejected"] = self.warehouse.read(quarantine_of(table.name)).count()
         return Outcome(table.name, Status.KEPT if is_current else Status.BUILT, counts, details)

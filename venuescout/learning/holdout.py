@@ -26,6 +26,7 @@ class Predictions(NamedTuple):
 
 
 def subset(label: Column, key: Column) -> Column:
+    """SCORE for a row without a label; otherwise TEST or TRAIN by the ending of its id."""
     return F.when(label.isNull(), SCORE).when(F.substring(key, -1, 1).isin(*_TEST_ENDINGS), TEST).otherwise(TRAIN)
 
 

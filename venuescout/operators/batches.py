@@ -43,6 +43,7 @@ class Unnested(NamedTuple):
 
 
 def unnest(nested: pa.Array) -> Unnested:
+    """Flatten a column of lists of points, nested to any depth. A null list counts as empty."""
     parents = []
     while not pa.types.is_struct(nested.type):
         parents.append(np.repeat(np.arange(len(nested)), nested.value_lengths().fill_null(0).to_numpy()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,28 +34,39 @@ def hot_buckets(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(rows / fair_share) for bucket, rows in counts.items() if rows > fair_share}
 
 
+def _salted(
+    many: DataFrame, lookup: DataFrame, keys: Sequence[str], splits: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot bucket one `_salt`, and copy the bucket's `lookup` rows to all of them.
+
+    The salt is the row's input partition, so identical rows spread too, and a task that is run again sends its
+    rows to the same place.
+    """
+    table = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
+    ways = F.coalesce(F.try_element_at(table, _bucket(keys)), F.lit(1))
+    one, each = F.pmod(F.spark_partition_id(), ways), F.explode(F.sequence(F.lit(0), ways - 1))
+    return many.withColumn("_salt", one), lookup.withColumn("_salt", each)
+
+
 def skew_join(
     many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """Join on equal `keys` and an optional further condition, salting the hot keys of `many`.
+    """Join on equal `keys` and an optional further condition, however many rows of `many` share one key.
 
-    Rows of a hot key are spread over several tasks, and the matching rows of `lookup` are copied to each.
-    Other keys are not copied. The salt is the row's input partition, so identical rows spread too and a
-    retried task sends its rows to the same place.
+    A `lookup` that reads little data is left for Spark to broadcast. Two large sides are shuffled, and if
+    `many` is more than one task can take, its hot keys are found and salted first.
 
     `how` is "inner", "left", "left_semi" or "left_anti". The key columns must have the same types on
     both sides, and appear once in the result.
     """
     spark, many_bytes = many.sparkSession, input_bytes(many)
     if min(many_bytes, input_bytes(lookup)) > BROADCAST_INPUT_BYTES.get(spark):
-        # Spark's estimate counts an array as one item, and would have it broadcast whole tables of shapes.
+        # Spark's own estimate counts an array as one item, and would have it broadcast whole tables of shapes.
         lookup = lookup.hint("merge")
-    if many_bytes > SMALL_INPUT_BYTES.get(spark) and not many.isStreaming and (splits := hot_buckets(many, keys)):
-        table = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
-        ways = F.coalesce(F.try_element_at(table, _bucket(keys)), F.lit(1))
-        many = many.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        keys = [*keys, "_salt"]
+        can_overflow = many_bytes > SMALL_INPUT_BYTES.get(spark) and not many.isStreaming
+        if can_overflow and (splits := hot_buckets(many, keys)):
+            many, lookup = _salted(many, lookup, keys, splits)
+            keys = [*keys, "_salt"]
     theirs = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
     if where is not None:

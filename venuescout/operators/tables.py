@@ -22,6 +22,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as name."""
     return [column.alias(name) for name, column in columns.items()]
 
 

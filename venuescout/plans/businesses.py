@@ -53,10 +53,15 @@ def near_miss(subcategory: Column) -> Column:
     return first_where(pieces, lambda piece: is_listed(piece))
 
 
-def _conformed(registry: DataFrame, source: str, **mapped: Column) -> DataFrame:
+def _conformed(registry: DataFrame, source: str, **mapped: Column | str) -> DataFrame:
     """A shared column is the `mapped` one, else the registry's column of that name, else null."""
-    absent = dict.fromkeys(set(BUSINESS_COLUMNS) - set(registry.columns), F.lit(None).cast("string"))
-    return registry.withColumns({**absent, **mapped, "source": F.lit(source)}).select(*BUSINESS_COLUMNS)
+    origins = {**{name: name for name in registry.columns}, **mapped, "source": F.lit(source)}
+
+    def shared(name: str) -> Column:
+        origin = origins.get(name, "string(NULL)")
+        return F.expr(f"{origin} AS {name}") if isinstance(origin, str) else origin.alias(name)
+
+    return registry.select(*map(shared, BUSINESS_COLUMNS))
 
 
 def place_id() -> Column:
@@ -80,6 +85,7 @@ def street_address(number: str, street: str) -> Column:
 
 
 def conform_places(places: DataFrame) -> DataFrame:
+    """Map places in the shared schema."""
     return _conformed(
         places,
         MAP_SOURCE,
@@ -87,59 +93,62 @@ def conform_places(places: DataFrame) -> DataFrame:
         category=place_category(),
         subcategory=place_subcategory(),
         address_street=street_address("addr_housenumber", "addr_street"),
-        address_city=F.col("addr_city"),
-        address_zip=F.col("addr_postcode"),
+        address_city="addr_city",
+        address_zip="addr_postcode",
     )
 
 
 def conform_licenses(licenses: DataFrame) -> DataFrame:
+    """Licenses in the shared schema, with the license type as subcategory."""
     return _conformed(
         licenses,
         LICENSE_SOURCE,
-        source_id=F.col("license_number"),
-        name=F.col("business_name"),
-        dba_name=F.col("dba_trade_name"),
-        category=F.col("business_category"),
-        subcategory=F.col("license_type"),
+        source_id="license_number",
+        name="business_name",
+        dba_name="dba_trade_name",
+        category="business_category",
+        subcategory="license_type",
         address_street=street_address("building_number", "street1"),
-        address_city=F.col("city"),
-        address_state=F.col("state"),
-        address_zip=F.col("zip_code"),
-        phone=F.col("contact_phone"),
+        address_city="city",
+        address_state="state",
+        address_zip="zip_code",
+        phone="contact_phone",
     )
 
 
 def conform_food_stores(stores: DataFrame) -> DataFrame:
+    """Food stores in the shared schema, with the establishment type as subcategory."""
     return _conformed(
         stores,
         FOOD_SOURCE,
-        source_id=F.col("license_number"),
-        name=F.col("entity_name"),
+        source_id="license_number",
+        name="entity_name",
         category=F.lit("food_retail"),
-        subcategory=F.col("establishment_type"),
+        subcategory="establishment_type",
         address_street=street_address("street_number", "street_name"),
-        address_city=F.col("city"),
-        address_state=F.col("state"),
-        address_zip=F.col("zip_code"),
-        latitude=F.col("geometry.y"),
-        longitude=F.col("geometry.x"),
+        address_city="city",
+        address_state="state",
+        address_zip="zip_code",
+        latitude="geometry.y",
+        longitude="geometry.x",
     )
 
 
 def conform_certified(certified: DataFrame) -> DataFrame:
+    """Certified businesses in the shared schema, with their trade, or else their certification, as subcategory."""
     return _conformed(
         certified,
         CERTIFIED_SOURCE,
-        source_id=F.col("account_number"),
-        name=F.col("vendor_formal_name"),
-        dba_name=F.col("vendor_dba"),
-        category=F.col("naics_sector"),
+        source_id="account_number",
+        name="vendor_formal_name",
+        dba_name="vendor_dba",
+        category="naics_sector",
         subcategory=F.coalesce("naics_title", "certification"),
-        address_street=F.col("address_line_1"),
-        address_city=F.col("city"),
-        address_state=F.col("state"),
-        address_zip=F.col("postcode"),
-        phone=F.col("telephone"),
+        address_street="address_line_1",
+        address_city="city",
+        address_state="state",
+        address_zip="postcode",
+        phone="telephone",
     )
 
 

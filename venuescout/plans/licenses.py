@@ -21,6 +21,7 @@ _SKETCH_BITS = 14
 
 
 def is_active() -> Column:
+    """Whether the status is exactly 'Active'; other spellings do not count."""
     return F.col("license_status") == ACTIVE
 
 

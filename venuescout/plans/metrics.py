@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions.geometry import point_or_null
 from venuescout.functions.wkt import point_text
+from venuescout.operators.tables import named
 from venuescout.plans.businesses import FIT_TIERS, SOURCES
 from venuescout.plans.licenses import is_active
 from venuescout.plans.places import CATEGORY_TAGS
@@ -18,45 +19,46 @@ from venuescout.plans.places import CATEGORY_TAGS
 _BREAKDOWNS = ("tag_", "source_", "fit_")
 
 
-class Measures(NamedTuple):
-    """Aggregates by name. `counts` are counts of rows; `details` are further facts for the run log."""
+@dataclass(frozen=True)
+class Measures:
+    """Aggregates by name. `counts` count rows, the first of them all rows; `details` are further facts."""
 
     counts: Mapping[str, Column]
-    details: Mapping[str, Column] = {}
+    details: Mapping[str, Column] = field(default_factory=dict)
 
+    def over(self, rows: DataFrame) -> tuple[dict[str, int], dict[str, object]]:
+        """The values of the counts and of the details for a table."""
+        values = rows.agg(*named({**self.counts, **self.details})).first()
+        counts = {name: values[name] for name in self.counts if values[name] or not name.startswith(_BREAKDOWNS)}
+        return counts, {name: values[name] for name in self.details}
 
-def measure(rows: DataFrame, measures: Measures) -> tuple[dict[str, int], dict[str, object]]:
-    """The values of the counts and of the details over a table."""
-    aggregates = {**measures.counts, **measures.details}
-    values = rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first()
-    counts = {name: values[name] for name in measures.counts if values[name] or not name.startswith(_BREAKDOWNS)}
-    return counts, {name: values[name] for name in measures.details}
 
-
-def row_count(name: str, _rows: DataFrame) -> Measures:
+def row_count(name: str) -> Measures:
+    """Only the number of rows, under `name`."""
     return Measures({name: F.count("*")})
 
 
-def centroids(name: str, _rows: DataFrame) -> Measures:
+def centroids(name: str) -> Measures:
+    """The number of rows, and the westernmost centroid as a spot check."""
     sample = point_text(F.min(point_or_null(F.col("centroid_x"), F.col("centroid_y"))))
     return Measures({name: F.count("*")}, {"sample_centroid": F.coalesce(sample, F.lit("N/A"))})
 
 
-def licenses(_rows: DataFrame) -> Measures:
+def licenses() -> Measures:
     active = F.count_if(is_active())
     return Measures({"num_licenses": F.count("*"), "num_active": active, "num_geocoded": F.count("geometry")})
 
 
-def food_stores(_rows: DataFrame) -> Measures:
+def food_stores() -> Measures:
     return Measures({"num_stores": F.count("*"), "num_geocoded": F.count("geometry")})
 
 
-def places(_rows: DataFrame) -> Measures:
+def places() -> Measures:
     tags = {f"tag_{tag}": F.count(tag) for tag in CATEGORY_TAGS}
     return Measures({"num_elements": F.count("*"), "num_named": F.count("name"), **tags})
 
 
-def candidates(_rows: DataFrame) -> Measures:
+def candidates() -> Measures:
     return Measures(
         {
             "num_businesses": F.count("*"),
@@ -69,23 +71,23 @@ def candidates(_rows: DataFrame) -> Measures:
     )
 
 
-def occupied_buildings(rows: DataFrame) -> Measures:
+def occupied_buildings() -> Measures:
     return Measures(
         {
             "num_buildings": F.count("*"),
             "buildings_with_landmark": F.count_if("is_landmark"),
             "buildings_with_sbs": F.count_if("has_sbs_business"),
         },
-        {"matched_bins": F.count_distinct("bin"), "num_columns": F.lit(len(rows.columns))},
+        {"matched_bins": F.count_distinct("bin")},
     )
 
 
-def documents(_rows: DataFrame) -> Measures:
+def documents() -> Measures:
     return Measures(
         {
             "num_venues": F.count("*"),
             "num_with_businesses": F.count_if(F.col("business_count") > 0),
             "num_landmarks": F.count_if("is_landmark"),
-            "num_listed_businesses": F.coalesce(F.sum(F.size("contained_businesses")), F.lit(0)),
+            "num_listed_businesses": F.coalesce(F.sum(F.size("contained_businesses.fit_category")), F.lit(0)),
         }
     )

@@ -110,6 +110,7 @@ class Tables:
 
     @cached_property
     def all_boundaries(self) -> DataFrame:
+        """The features of every boundary file."""
         return geojson.boundary_features(geojson.check_features(self[ALL_BOUNDARIES]))
 
     @cached_property
@@ -119,6 +120,7 @@ class Tables:
 
     @cached_property
     def venues(self) -> DataFrame:
+        """The venue documents. Fields that the query does not use are never computed."""
         if self._is_stored(catalog.BUILDINGS):
             return self[catalog.VENUES]
         footprints, candidates = self.footprints_and_candidates(*venues.FOOTPRINT_FACTS)

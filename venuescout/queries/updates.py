@@ -54,7 +54,7 @@ def stream_venue_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The buildings that hold a candidate after streaming the map's elements."""
     tables = Tables(spark, folder)
     warehouse, elements = tables.new_warehouse(), _feed(spark, folder, MAP_EXTRACT)
-    places.match_buildings(elements, tables.footprints, tables.boundary, warehouse).awaitTermination()
+    places.match_buildings(elements, tables.outlines(), tables.boundary, warehouse).awaitTermination()
     return warehouse.read(places.MATCHED_BUILDINGS)
 
 

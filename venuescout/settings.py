@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class Setting(NamedTuple):
+    """A whole number in the Spark configuration."""
+
     name: str
     default: int
 
@@ -18,7 +20,7 @@ class Setting(NamedTuple):
 # An input of at most this size fits one task, so joins do not search it for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.venuescout.smallInputBytes", 128 << 20)
 
-# A salted join is only left to broadcast a side if one of its sides reads at most this much.
+# A join whose sides both read more than this is shuffled, whatever size Spark estimates for them.
 BROADCAST_INPUT_BYTES = Setting("spark.venuescout.broadcastInputBytes", 10 << 20)
 
 # A join key with more rows than this is spread over several tasks.

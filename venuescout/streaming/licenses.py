@@ -48,8 +48,7 @@ def count_active(
         arriving = merge.newer_than_stored(warehouse, COUNTED_LICENSES, usable, LICENSE_KEY, LICENSE_ORDER)
         leaving = rows_with_keys(warehouse.read(COUNTED_LICENSES), arriving, LICENSE_KEY)
         moves = materialize(active_rows(arriving, 0, 1).unionByName(active_rows(leaving, 0, -1)))
-        counts = rows_with_keys(warehouse.read(ACTIVE_BY_BIN), moves, ["bin"]).select(*moves.columns)
-        batch.store(active_by_bin(counts.unionByName(moves)), ["bin"], cleared=moves)
+        batch.store(active_by_bin(batch.with_stored(moves, ["bin"])), ["bin"], cleared=moves)
         warehouse.upsert(COUNTED_LICENSES, arriving, LICENSE_KEY)
 
     return maintain(updates, warehouse, ACTIVE_BY_BIN, apply, every)

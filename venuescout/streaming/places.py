@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuescout.jobs import merge
-from venuescout.operators.skew import rows_with_keys
 from venuescout.plans import buildings, businesses, places
 from venuescout.plans.places import PLACE_KEY
 from venuescout.scratch import materialize
@@ -20,7 +19,8 @@ MATCHED_BUILDINGS = "matched_buildings"
 _STATE = ("name", "subcategory", "latitude", "longitude")
 
 
-def _summarized(sightings: DataFrame, responses: Column) -> DataFrame:
+def _per_place(sightings: DataFrame, responses: Column) -> DataFrame:
+    """Combine single sightings, or earlier combinations of them. `responses` is the aggregate that counts."""
     summary = sightings.groupBy(*PLACE_KEY).agg(
         responses.alias("n_responses"),
         F.min("first_seen").alias("first_seen"),
@@ -45,30 +45,42 @@ def track_places(responses: DataFrame, warehouse: Warehouse, every: str | None =
                 "sighting": F.struct(*merge.SIGHTING_ORDER),
             }
         )
-        seen = _summarized(sightings, F.count_distinct("response_id"))
-        if warehouse.has(CURRENT_PLACES):
-            known = rows_with_keys(warehouse.read(CURRENT_PLACES), sightings, PLACE_KEY)
-            seen = _summarized(seen.unionByName(known), F.sum("n_responses"))
-        batch.store(seen, PLACE_KEY)
+        seen = _per_place(sightings, F.count_distinct("response_id"))
+        batch.store(_per_place(batch.with_stored(seen, PLACE_KEY), F.sum("n_responses")), PLACE_KEY)
 
     return maintain(responses.dropDuplicates(["response_id"]), warehouse, CURRENT_PLACES, apply, every)
 
 
+def _per_building(matches: DataFrame) -> DataFrame:
+    """Combine rows of matched buildings, which may each stand for one business or for many."""
+    kinds = F.array_distinct(F.flatten(F.collect_set("subcategories")))
+    return matches.groupBy("bin").agg(
+        F.sum("n_businesses").alias("n_businesses"),
+        F.min("best_fit_category").alias("best_fit_category"),
+        F.sort_array(kinds).alias("subcategories"),
+    )
+
+
 def match_buildings(
     elements: DataFrame, footprints: DataFrame, boundary: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `matched_buildings` at the distinct candidates per BIN while map elements arrive."""
+    """Keep `matched_buildings` at the distinct candidates per BIN while map elements arrive.
+
+    The stream passes each candidate on once. It meets the `footprints`, which should be a stored table, only
+    within its batch: there its size is known, so a small batch is broadcast and the footprints stay in place.
+    """
     subcategory = F.col("subcategory")
-    listed = businesses.conform_places(places.flatten_elements(elements)).where(businesses.is_listed(subcategory))
-    outlines = materialize(buildings.numbered(footprints).select("objectid", "bin", "geometry"))
-    matches = (
-        buildings.housed(businesses.inside(listed, boundary), outlines, ["source_id", "subcategory"])
-        .dropDuplicates(["bin", "source_id"])
-        .groupBy("bin")
-        .agg(
-            F.count("*").alias("n_businesses"),
-            F.min(businesses.fit_category(subcategory)).alias("best_fit_category"),
-            F.sort_array(F.collect_set(subcategory)).alias("subcategories"),
+
+    def apply(batch: Batch) -> None:
+        housed = buildings.housed(batch.rows, buildings.numbered(footprints), ["source_id", "subcategory"])
+        matches = materialize(housed.select("bin", "source_id", subcategory).distinct()).select(
+            "bin",
+            F.lit(1).alias("n_businesses"),
+            businesses.fit_category(subcategory).alias("best_fit_category"),
+            F.array(subcategory).alias("subcategories"),
         )
-    )
-    return maintain(matches, warehouse, MATCHED_BUILDINGS, lambda batch: batch.store(batch.rows, ["bin"]), every)
+        batch.store(_per_building(batch.with_stored(matches, ["bin"])), ["bin"])
+
+    listed = businesses.conform_places(places.flatten_elements(elements)).where(businesses.is_listed(subcategory))
+    candidates = businesses.inside(listed, boundary).select("source_id", subcategory, "geometry")
+    return maintain(candidates.dropDuplicates(["source_id"]), warehouse, MATCHED_BUILDINGS, apply, every)

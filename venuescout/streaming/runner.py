@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from venuescout.operators.skew import rows_with_keys
 from venuescout.scratch import materialize, scratch_scope
 from venuescout.sources.inputs import SCHEMAS
 from venuescout.sources.warehouse import Warehouse
@@ -30,6 +31,12 @@ class Batch(NamedTuple):
     warehouse: Warehouse
     table: str
 
+    def with_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows together with those that the table already holds for their keys."""
+        if not self.warehouse.has(self.table):
+            return rows
+        return rows.union(rows_with_keys(self.warehouse.read(self.table), rows, keys).select(*rows.columns))
+
     def store(self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Upsert into the table, unless this batch already did before the stream was restarted."""
         if self.warehouse.notes(self.table).get("batch", -1) < self.number:
