@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tests import brute_force, town
 from tests.support import assert_same_rows, business_table, by_key, loaded, rows_of
 from venuescout.plans import addresses, matching
@@ -75,6 +77,31 @@ def test_the_closest_spelling_within_reach_wins(spark):
     assert rows_of(result) == [(str(n), name, *match) for (n, name), match in zip(names.items(), matches)]
 
 
+def test_no_close_name_is_missed_in_a_crowded_tower(spark, at_any_size):
+    draw = random.Random(18)
+
+    def misspelled(name: str) -> str:
+        for _ in range(draw.randint(len(name) // 6, len(name) // 4 + 1)):
+            at = draw.randrange(len(name) + 1)
+            name = name[:at] + draw.choice(["", "x", "x"]) + name[at + draw.randint(0, 1) :]
+        return name or "x"
+
+    names = ["".join(draw.choices("abcdé", k=size)) for size in [*range(1, 26)] * 8 + [*range(50, 72, 2)]]
+    licensed = {f"{number:03}": misspelled(name) for number, name in enumerate(names)}
+    expected = []
+    for number, name in enumerate(names):
+        similar = ((key, other) for key, other in licensed.items() if 4 * abs(len(name) - len(other)) <= len(name))
+        scored = ((brute_force.edit_distance(name, other), key, other) for key, other in similar)
+        close = [(edits, key) for edits, key, other in scored if 5 * edits <= max(len(name), len(other))]
+        edits, key = min(close, default=(None, None))
+        expected.append((str(number), name, key, None, edits))
+    candidates = [_record("osm", str(number), None, name, geometry=town.on_lot(1)) for number, name in enumerate(names)]
+    licenses = [town.license_row(key, 1, business_name=name) for key, name in licensed.items()]
+    result = matching.nearby_licenses(business_table(spark, candidates), loaded(spark, layouts.LICENSES, licenses))
+    assert 100 < sum(row[2] is not None for row in expected) < len(names)
+    assert_same_rows(result, expected)
+
+
 def test_nearby_licenses_of_the_sample(spark, sample):
     keys = dict(sample.rows("name_keys"))
     columns = ("geometry", "license_number", "license_status", "business_name", "dba_trade_name")

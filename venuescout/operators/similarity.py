@@ -7,10 +7,11 @@ combinations of three such trigrams, which stay selective long after single trig
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import once
+from venuescout.functions.spelling import bitmap, differing_bits, ngrams
 from venuescout.operators.skew import skew_join
 from venuescout.operators.tables import spread
 from venuescout.scratch import materialize
@@ -27,27 +28,8 @@ _FREQUENCY_BUCKETS = 1 << 18
 _EPSILON = 1e-9
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points of a text that has at least one."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
-
-
-def bitmap(items: Column) -> Column:
-    """A set hashed into 64 bits. Two bitmaps differ in no more bits than their sets differ in items."""
-
-    def add(bits: Column, item: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(item)))
-
-    return F.aggregate(items, F.lit(0).cast("bigint"), add)
-
-
-def differing_bits(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b))
-
-
 def _rarest_first(texts: DataFrame) -> DataFrame:
-    grams = texts.withColumn("gram", F.explode(trigrams(F.col("text"))))
+    grams = texts.withColumn("gram", F.explode(ngrams(F.col("text"), 3)))
     grams = grams.withColumn("bucket", F.pmod(F.hash("gram"), F.lit(_FREQUENCY_BUCKETS)))
     counted = grams.join(F.broadcast(grams.groupBy("bucket").count()), "bucket")
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram"))).gram
@@ -89,6 +71,6 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     could_match = differing_bits(F.col("a.bits"), F.col("b.bits")) <= most_differing
     pairs = skew_join(b, a, ["signature"], where=could_match & (F.col("a.text") != F.col("b.text")))
     pairs = pairs.select(F.col("a.text").alias("left"), F.col("b.text").alias("right")).distinct()
-    mine, theirs = trigrams(F.col("left")), trigrams(F.col("right"))
+    mine, theirs = ngrams(F.col("left"), 3), ngrams(F.col("right"), 3)
     similarity = F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs))
     return pairs.withColumn("similarity", once(similarity)).where(F.col("similarity") >= threshold)
