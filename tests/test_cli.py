@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shlex
 
 import pyarrow.parquet as pq
@@ -26,7 +27,7 @@ def test_a_day_of_work(spark, run, tmp_path):
     write_parquet(tmp_path / "feed" / "first.parquet", "osm_elements", town.TABLES["osm_elements"])
     commands = [
         "refresh",
-        f"export venues --output {tmp_path}/venues",
+        f"export venues --single-file --output {tmp_path}/venues",
         f"update-venues --output {tmp_path}/changes",
         "merge status-history",
         f"stream matched_buildings --feed {tmp_path}/feed",
@@ -35,6 +36,7 @@ def test_a_day_of_work(spark, run, tmp_path):
         f"score heights --model {tmp_path}/model --output {tmp_path}/heights",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
+    assert [len(json.loads(file.read_bytes())) for file in (tmp_path / "venues").glob("part-*")] == [5]
     assert json_lines(tmp_path / "changes/1/removed") == [{"objectid": "6"}]
     assert Warehouse(spark, str(tmp_path / "warehouse")).read("matched_buildings").count() == 3
     bands = {row["objectid"]: row["minutes"] for row in pq.read_table(tmp_path / "bands").to_pylist()}

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import evaluate, polygon_wkt, rectangle, session_settings
-from venuescout.functions import dates, geometry, identifiers, numbers, text, wkt
+from venuescout.functions import dates, geometry, identifiers, numbers, spelling, text, wkt
 
 TRIANGLE = [(0.0, 0.0), (1.0, 0.0), (0.5, 1.0), (0.0, 0.0)]
 
@@ -85,6 +86,22 @@ def test_numbers_are_written_as_their_shortest_plain_decimal(spark):
     assert written == [*(np.format_float_positional(value, trim="-") for value in values), "0"]
 
 
+def test_segments_and_bitmaps_never_hide_a_close_spelling(spark):
+    draw = random.Random(19)
+    pairs = []
+    for _ in range(1_500):
+        name = other = "".join(draw.choices("abcdefg", k=draw.randint(1, 75)))
+        for _ in range(len(name) // 5 + draw.randint(0, 2)):
+            at = draw.randrange(len(other) + 1)
+            other = other[:at] + draw.choice(["", "x", "x"]) + other[at + draw.randint(0, 1) :]
+        pairs.append(tuple(draw.sample([name, other or "x"], 2)))
+    a, b = F.col("value.a"), F.col("value.b")
+    is_found = F.arrays_overlap(spelling.segment_probes(a), spelling.segments(b))
+    is_close = spelling.is_close(spelling.spelling(a), spelling.spelling(b))
+    expected = [5 * brute_force.edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert evaluate(spark, "struct<a string, b string>", pairs, is_found & is_close) == expected
+
+
 finite = st.floats(allow_nan=False, allow_infinity=False)
 
 

@@ -25,10 +25,11 @@ def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     assert_same_rows(skew_join(many, lookup, ["key"], how), rows_of(many.join(lookup, "key", how)))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
+@pytest.mark.parametrize(("rows_per_task", "weight"), [("100", None), ("5000", "IF(key = -1, 50, 1)")])
+def test_identical_rows_of_a_hot_or_heavy_key_are_spread_over_tasks(spark, as_if_large, rows_per_task, weight):
     many = spark.range(9_000, numPartitions=16).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    with session_settings(spark, {**MANY_TASKS, settings.ROWS_PER_TASK.name: "100"}):
-        joined = skew_join(many, spark.range(-1, 9_000).toDF("key"), ["key"])
+    with session_settings(spark, {**MANY_TASKS, settings.ROWS_PER_TASK.name: rows_per_task}):
+        joined = skew_join(many, spark.range(-1, 9_000).toDF("key"), ["key"], weight=weight and F.expr(weight))
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1).alias("hot"))
         loads = [hot for (hot,) in rows_of(tasks, "hot")]
     assert sum(loads) == 3_000 and max(loads) < 1_200

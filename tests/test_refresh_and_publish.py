@@ -155,7 +155,7 @@ def test_publishing_reconciles_the_files_with_the_tables(spark, inputs, expected
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     expected.check(publish.publish(inputs, warehouse, str(tmp_path / "export")), "publication_counts")
     write = publish.write_venues
-    monkeypatch.setattr(publish, "write_venues", lambda documents, folder: write(documents.limit(1), folder))
+    monkeypatch.setattr(publish, "write_venues", lambda documents, *where: write(documents.limit(1), *where))
     with pytest.raises(publish.ReconciliationError):
         publish.publish(inputs, warehouse, str(tmp_path / "export"))
 

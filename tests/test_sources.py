@@ -127,7 +127,8 @@ def test_geojson_features_keep_their_position_and_bad_files_give_none(spark):
 def test_every_file_of_a_json_export_is_one_array(spark, tmp_path, count):
     rows = spark.range(count, numPartitions=2).withColumn("text", F.when(F.col("id") > 0, town.AWKWARD_TEXT))
     for _ in range(2):
-        exports.write_json_arrays(rows, str(tmp_path))
+        exports.write_json_arrays(rows, str(tmp_path), file_bytes=200_000)
+    assert all(path.stat().st_size < 220_000 for path in tmp_path.iterdir())
     arrays = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("part-*.json"))]
     assert arrays and sum(arrays, []) == [{"id": n, "text": town.AWKWARD_TEXT if n else None} for n in range(count)]
     assert exports.read_json_arrays(spark, str(tmp_path), rows.schema).count() == count

@@ -77,7 +77,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     """Replace an export folder from the stored tables."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.name == "venues":
-        publish.export_venues(warehouse, args.output, args.files)
+        publish.export_venues(warehouse, args.output, args.single_file)
     elif args.name == "geojson":
         publish.export_features(warehouse, args.output)
     else:
@@ -155,7 +155,7 @@ _OPTIONS = {
     "tables": {"nargs": "+", "choices": list(catalog.TABLES), "metavar": "TABLE", "help": "only these tables"},
     "strict": {"action": "store_true", "help": "fail on a bad value instead of only quarantining its row"},
     "resume": {"action": "store_true", "help": "keep finished tables whose inputs have not changed"},
-    "files": {"type": int, "help": "number of files for the venue documents; 1 gives a single JSON array"},
+    "single-file": {"action": "store_true", "help": "put all venue documents, up to a gigabyte, in one JSON array"},
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the feed's files"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, such as '1 minute'"},
 }
@@ -166,7 +166,7 @@ _COMMANDS = {
     "rebuild": (_rebuild, catalog.TABLES, "input warehouse", "boundary strict"),
     "validate": (_validate, None, "input warehouse", "strict"),
     "publish": (_publish, None, "input warehouse output", "boundary strict"),
-    "export": (_export, _EXPORTS, "warehouse output", "files"),
+    "export": (_export, _EXPORTS, "warehouse output", "single-file"),
     "merge": (_merge, _MERGES, "input warehouse", ""),
     "update-venues": (_update_venues, None, "input warehouse output", "boundary"),
     "stream": (_stream, _STREAM_SOURCES, "input warehouse feed", "boundary format every"),

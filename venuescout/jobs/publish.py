@@ -29,9 +29,16 @@ def as_published(documents: DataFrame) -> DataFrame:
     return exports.with_field_names(documents, exports.camel_case_type(documents.schema))
 
 
-def write_venues(documents: DataFrame, folder: str) -> None:
-    """Replace the export folder with JSON arrays of venue documents."""
-    exports.write_json_arrays(as_published(documents.drop("objectid")), folder)
+def write_venues(documents: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Replace the export folder with JSON arrays of venue documents.
+
+    `single_file` is for a reader that takes only one array. One task then writes up to a gigabyte into it.
+    """
+    published = as_published(documents.drop("objectid"))
+    if single_file:
+        exports.write_json_arrays(published.coalesce(1), folder, file_bytes=1 << 30)
+    else:
+        exports.write_json_arrays(published, folder)
 
 
 def read_venues(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +48,11 @@ def read_venues(spark: SparkSession, folder: str) -> DataFrame:
     return exports.with_field_names(published, schema)
 
 
-def export_venues(warehouse: Warehouse, folder: str, files: int | None = None) -> DataFrame:
-    """Publish one document per stored occupied building, and return the documents.
-
-    The warehouse is only read. There is one file per task unless a reader needs a certain number of `files`.
-    """
+def export_venues(warehouse: Warehouse, folder: str, single_file: bool = False) -> DataFrame:
+    """Publish one document per stored occupied building, and return the documents. The warehouse is only read."""
     occupied, candidates = warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES)
     documents = materialize(venues.from_buildings(occupied, candidates))
-    write_venues(documents.repartition(files, "objectid") if files else documents, folder)
+    write_venues(documents, folder, single_file)
     counts, _ = metrics.documents().over(documents)
     logger.info("published to %s: %s", folder, counts)
     return documents

@@ -24,14 +24,18 @@ def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
 
 
-def hot_buckets(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_buckets(many: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: Column | None) -> dict[int, int]:
     """The hash buckets of `keys` that are too full for one task, each with the number of tasks it needs.
 
-    Counting buckets, not keys, bounds both the shuffle and the result whatever the size of the data.
+    Counting buckets, not keys, bounds the result whatever the size of the data.
     """
-    counts = dict(frame.groupBy(_bucket(keys)).count().collect())
-    fair_share = max(ROWS_PER_TASK.get(frame.sparkSession), sum(counts.values()) / _MOST_SPLITS)
-    return {bucket: math.ceil(rows / fair_share) for bucket, rows in counts.items() if rows > fair_share}
+    loads = many.select(*keys, F.lit(1).alias("load"))
+    if weight is not None:
+        weighed = many.groupBy(*keys).count().join(lookup.select(*keys, weight.alias("weight")), list(keys))
+        loads = weighed.withColumn("load", F.col("count") * F.col("weight"))
+    totals = dict(loads.groupBy(_bucket(keys)).sum("load").collect())
+    fair_share = max(ROWS_PER_TASK.get(many.sparkSession), sum(totals.values()) / _MOST_SPLITS)
+    return {bucket: math.ceil(load / fair_share) for bucket, load in totals.items() if load > fair_share}
 
 
 def _salted(
@@ -49,12 +53,18 @@ def _salted(
 
 
 def skew_join(
-    many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    many: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join on equal `keys` and an optional further condition, however many rows of `many` share one key.
 
     A `lookup` that reads little data is left for Spark to broadcast. Two large sides are shuffled, and if
-    `many` is more than one task can take, its hot keys are found and salted first.
+    `many` is more than one task can take, its hot keys are found and salted first. If a `lookup` row holds a
+    list, `weight` says how many ordinary rows each copy of it is worth.
 
     `how` is "inner", "left", "left_semi" or "left_anti". The key columns must have the same types on
     both sides, and appear once in the result.
@@ -63,8 +73,8 @@ def skew_join(
     if min(many_bytes, input_bytes(lookup)) > BROADCAST_INPUT_BYTES.get(spark):
         # Spark's own estimate counts an array as one item, and would have it broadcast whole tables of shapes.
         lookup = lookup.hint("merge")
-        can_overflow = many_bytes > SMALL_INPUT_BYTES.get(spark) and not many.isStreaming
-        if can_overflow and (splits := hot_buckets(many, keys)):
+        can_overflow = many_bytes > SMALL_INPUT_BYTES.get(spark) or weight is not None
+        if can_overflow and not many.isStreaming and (splits := _hot_buckets(many, lookup, keys, weight)):
             many, lookup = _salted(many, lookup, keys, splits)
             keys = [*keys, "_salt"]
     theirs = {key: f"_lookup_{key}" for key in keys}

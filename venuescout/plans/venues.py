@@ -114,7 +114,8 @@ def documents(rows: DataFrame) -> DataFrame:
 
 def from_buildings(occupied: DataFrame, candidates: DataFrame) -> DataFrame:
     """The documents for a stored table of occupied buildings, each with its footprint's `objectid`."""
-    return documents(skew_join(occupied, businesses_by_bin(occupied, candidates), ["bin"], "left"))
+    tenants = businesses_by_bin(occupied, candidates)
+    return documents(skew_join(occupied, tenants, ["bin"], "left", weight=F.col("business_count")))
 
 
 def from_footprints(

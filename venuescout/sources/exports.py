@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -15,6 +14,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from venuescout.sources.csv_files import CSV_OPTIONS
 from venuescout.sources.files import Files, unique_name
 
+FILE_BYTES = 32 << 20
+
 
 @contextmanager
 def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -65,24 +66,30 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
         rows.write.json(draft, ignoreNullFields=False)
 
 
-def write_json_arrays(rows: DataFrame, folder: str) -> None:
+def write_json_arrays(rows: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Replace a folder with UTF-8 files that each hold one JSON array of objects, nulls explicit.
 
-    Each task streams its own rows into one array, which is ``[]`` if it has none.
+    A reader must hold an array whole, so each task starts a new file once it has filled one with `file_bytes`.
+    A task without rows writes ``[]``.
     """
 
-    def as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opening = "["
-        for batch in filter(len, batches):
-            leads = pa.array([opening] + [","] * (len(batch) - 1))
-            yield pa.record_batch({"line": pc.binary_join_element_wise(leads, batch["line"], "")})
-            opening = ","
-        yield pa.record_batch({"line": ["[]" if opening == "[" else "]"]})
+    def as_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def file_of(texts: list[bytes]) -> pa.RecordBatch:
+            return pa.record_batch({"text": pa.array([b"[%b]" % b",\n".join(texts)], pa.string())})
+
+        held, size = [], 0
+        for text in (text for batch in batches for text in batch["text"].to_pylist()):
+            if size >= file_bytes:
+                yield file_of(held)
+                held, size = [], 0
+            held.append(text)
+            size += len(text)
+        yield file_of(held)
 
-    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary").alias("text"))
     files = Files(rows.sparkSession)
     with _replacing(rows.sparkSession, folder) as draft, ThreadPoolExecutor() as pool:
-        objects.mapInArrow(as_array, "line string").write.option("maxRecordsPerFile", 0).text(draft)
+        objects.mapInArrow(as_files, "text string").write.option("maxRecordsPerFile", 1).text(draft)
         if not any(file.size for file in files.data_files(draft)):
             # Spark runs no task at all for a table that it knows to be empty.
             rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(draft)
