@@ -21,6 +21,7 @@ AS_IF_LARGE = {
     settings.PAIRS_PER_ROW.name: "6",
     settings.BROADCAST_EDGES.name: "0",
     settings.SHAPES_PER_UNION.name: "3",
+    settings.PATCH_ROWS.name: "30",
     settings.CHUNK_ROWS.name: "200",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests import town
 from tests.support import SqlResults
 from venuescout.queries import all_queries, statements
+from venuescout.session import side_by_side
 
 # Computed doubles may differ in their last digits, since the two sides add them up in different orders.
 DEGREES, METERS = 1e-11, 1e-6
@@ -33,11 +36,9 @@ def odd_rows(spark, tmp_path_factory) -> SqlResults:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_odd_rows(spark, odd_rows, name):
-    odd_rows.check(all_queries()[name](spark, odd_rows.folder), name, TOLERANCES.get(name, 0.0))
-
+def test_query_equals_its_sql(spark, sample, odd_rows, name):
+    def check(expected: SqlResults) -> None:
+        expected.check(all_queries()[name](spark, expected.folder), name, TOLERANCES.get(name, 0.0))
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_on_the_sample(spark, sample, name):
     assert sample[name].num_rows > 0
-    sample.check(all_queries()[name](spark, sample.folder), name, TOLERANCES.get(name, 0.0))
+    side_by_side(spark, partial(check, sample), partial(check, odd_rows))

@@ -7,11 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, footprints, rectangle, rows_of, table
+from tests.support import assert_same_rows, footprints, rectangle, rows_of, session_settings, table
 from venuescout.jobs import map_windows
 from venuescout.plans.places import Extent
 from venuescout.queries.buildings import DEFAULT_WINDOW, footprint_window_search
 from venuescout.scratch import materialize, scratch_scope
+from venuescout.settings import PATCH_ROWS
 from venuescout.sources.warehouse import Warehouse
 
 
@@ -49,12 +50,13 @@ def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(
         arriving = [(draw.randrange(1, size + 3), draw.random()) for _ in range(size)]
         cleared = [(draw.randrange(1, 9),)]
         batch = table(spark, schema, arriving).coalesce(1)
-        warehouse.upsert("values", batch, ["key"], table(spark, "key int", cleared))
+        with session_settings(spark, {PATCH_ROWS.name: "100"}):
+            warehouse.upsert("values", batch, ["key"], table(spark, "key int", cleared))
         replaced = {row[0] for row in arriving + cleared}
         rows = [row for row in rows if row[0] not in replaced] + arriving
         assert_same_rows(warehouse.read("values"), rows)
         folders.append(warehouse.version("values").folder)
-    assert len(set(folders[:4])) == 1 and len(set(folders)) == 2
+    assert [folders.index(folder) for folder in folders] == [0, 0, 0, 3, 3, 3]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark):

@@ -40,3 +40,6 @@ SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)
 
 # A CSV file of at most this size is always read by a single task.
 WHOLE_CSV_BYTES = Setting("spark.venuescout.wholeCsvBytes", 64 << 20)
+
+# Updates of at most this many rows are kept beside their table, and their keys are broadcast on reading.
+PATCH_ROWS = Setting("spark.venuescout.patchRows", 2_000_000)

@@ -39,11 +39,11 @@ class Files:
     """File operations through the session's Hadoop configuration. Meant for metadata, not for data."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._gateway = spark.sparkContext._gateway._gateway_client
+        self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _java(self, name: str) -> JavaClass:
-        return JavaClass(name, self._gateway)
+        return getattr(self._jvm, name)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._java("org.apache.hadoop.fs.Path")(path)

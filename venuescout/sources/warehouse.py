@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout.operators.skew import rows_without_keys
+from venuescout.settings import PATCH_ROWS
 from venuescout.sources.files import Files, is_unique_name, unique_name
 
-# A patch is folded into the table once it has grown to this share of the table's bytes.
-FOLD_SHARE = 0.25
-
+# A marker is a row of a patch that only takes the rows of its key away.
 _IS_MARKER = "_is_marker"
 
 
@@ -30,8 +29,8 @@ _IS_MARKER = "_is_marker"
 class Version:
     """A table's manifest. Folders are relative to the warehouse; `notes` belong to the job that wrote it.
 
-    The optional `patch` holds newer rows for some values of the `keys` columns. It is what lets a small
-    update skip rewriting a large table.
+    The optional `patch` holds newer rows for some values of the `keys` columns. It lets small
+    updates skip rewriting a large table, and never grows beyond `PATCH_ROWS`, so reading needs no shuffle.
     """
 
     folder: str
@@ -70,7 +69,10 @@ class Warehouse:
         version = self.version(table)
         if version is None:
             raise FileNotFoundError(f"{self.root} has no table {table}")
-        return self._rows(version)
+        if version.patch is None:
+            return self._base(version)
+        patch, keys = self._patch(version), list(version.keys)
+        return _with_rows_of(patch, self._base(version).join(F.broadcast(patch.select(*keys)), keys, "left_anti"))
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of the table, unseen until a version that names it is committed."""
@@ -108,16 +110,21 @@ class Warehouse:
         if current is None:
             self.replace(table, rows, notes)
             return
-        if current.patch and (list(current.keys) != list(keys) or self._has_outgrown(current)):
-            current = Version(self.stage(table, self._rows(current)), current.schema, current.notes)
+        if current.patch and list(current.keys) != list(keys):
+            raise ValueError(f"{table} is updated by {', '.join(current.keys)}, not by {', '.join(keys)}")
         patch = rows.withColumn(_IS_MARKER, F.lit(False))
         if cleared is not None:
             markers = cleared.select(*keys, F.lit(True).alias(_IS_MARKER)).distinct()
             patch = patch.unionByName(markers, allowMissingColumns=True)
         if current.patch:
-            patch = _overlay(self._patch(current), patch, keys)
+            patch = patch.unionByName(rows_without_keys(self._patch(current), patch, keys), allowMissingColumns=True)
         notes = {**current.notes, **(notes or {})}
-        self.commit(table, Version(current.folder, rows.schema.jsonValue(), notes, self.stage(table, patch), keys))
+        patched = Version(current.folder, rows.schema.jsonValue(), notes, self.stage(table, patch), keys)
+        if self._patch(patched).count() <= PATCH_ROWS.get(self.spark):
+            self.commit(table, patched)
+        else:
+            kept = rows_without_keys(self._base(patched), self._patch(patched), keys)
+            self.replace(table, _with_rows_of(self._patch(patched), kept), notes)
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and stopped jobs. They may be removed while no job runs."""
@@ -131,24 +138,13 @@ class Warehouse:
             if is_unique_name(entry.name) and (table, entry.name) not in used
         ]
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(folder))
+    def _base(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(self.path(version.folder))
 
     def _patch(self, version: Version) -> DataFrame:
-        return self._scan(version.patch, StructType.fromJson(version.schema).add(_IS_MARKER, "boolean"))
-
-    def _rows(self, version: Version) -> DataFrame:
-        rows = self._scan(version.folder, StructType.fromJson(version.schema))
-        if version.patch is None:
-            return rows
-        patched = _overlay(rows.withColumn(_IS_MARKER, F.lit(False)), self._patch(version), version.keys)
-        return patched.where(~F.col(_IS_MARKER)).drop(_IS_MARKER)
-
-    def _has_outgrown(self, version: Version) -> bool:
-        _, patch_bytes = self.files.totals(self.path(version.patch))
-        _, table_bytes = self.files.totals(self.path(version.folder))
-        return patch_bytes > FOLD_SHARE * table_bytes
+        schema = StructType.fromJson(version.schema).add(_IS_MARKER, "boolean")
+        return self.spark.read.schema(schema).parquet(self.path(version.patch))
 
 
-def _overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return newer.unionByName(rows_without_keys(older, newer, keys), allowMissingColumns=True)
+def _with_rows_of(patch: DataFrame, kept: DataFrame) -> DataFrame:
+    return patch.where(~F.col(_IS_MARKER)).drop(_IS_MARKER).unionByName(kept)
