@@ -22,7 +22,8 @@ CELL_DEGREES = 0.001
 # Cells grow by this factor per level, and a box is at most this many cells wide at its own level.
 _LEVEL_FACTOR = 16
 
-_CELL = ("_level", "_column", "_row")
+# A sort-merge join sorts fastest when its first key has many values, so the level comes last.
+_CELL = ("_column", "_row", "_level")
 
 
 def _clamped(degrees: Column) -> Column:

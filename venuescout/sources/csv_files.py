@@ -91,7 +91,7 @@ def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]
     """The named columns of CSV files as text. Empty fields are null, and a malformed record fails the read.
 
     Spark binds columns by position, so files are grouped by their header line and each group gets its own
-    scan. A file that is far more than one core's share of the work is read in blocks.
+    scan. An uncompressed file that is far more than one core's share of the work is read in blocks.
     """
     share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
     limit = max(WHOLE_CSV_BYTES.get(spark), 2 * share)
@@ -99,6 +99,7 @@ def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header_of, Files(spark)), files)):
             require_columns(file.path, header, columns)
-            groups[header, _scan_in_blocks if file.size > limit else _scan_whole_files].append(file.path)
+            is_large = file.size > limit and file.name.lower().endswith(".csv")
+            groups[header, _scan_in_blocks if is_large else _scan_whole_files].append(file.path)
     scans = (scan(spark, paths, _text_schema(header)) for (header, scan), paths in groups.items())
     return union_all(rows.select(*columns) for rows in scans)
