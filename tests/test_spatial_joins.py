@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import Shape, assert_same_rows, boundary, footprints, random_shape, rectangle, table
+from tests.support import Shape, assert_same_rows, boundary, business_table, footprints, random_shape, rectangle, table
 from venuescout.functions.geometry import POINT_TYPE
 from venuescout.operators import grid_join
 from venuescout.operators.regions import RegionIndex
-from venuescout.plans import shapes
+from venuescout.plans import audits, shapes
 
 LATTICE = [(float(x), float(y)) for x in range(-12, 13) for y in range(-12, 13)]
 POINTS = [*LATTICE, *[(1.0, 1.0)] * 300, (1e300, -1e300), None]
@@ -103,3 +103,23 @@ def test_footprints_against_a_boundary(spark, at_any_size):
     assert [row[3] for row in expected[-6:]] == ["outside", "crossing", "inside", "crossing", "crossing", "outside"]
     outlines = footprints(spark, [(key, None, shape) for key, shape in {**drawn, "none": None}.items()])
     assert_same_rows(shapes.against_boundary(outlines, boundary(spark, *regions)), expected)
+
+
+def test_snapping_to_walls_courtyards_and_tied_copies(spark, at_any_size):
+    meter = 1 / 111_195
+    house = [[rectangle(0, 0, 40 * meter, 40 * meter), rectangle(10 * meter, 10 * meter, 30 * meter, 30 * meter)]]
+    redrawn = [[ring[::-1] for ring in house[0]]]
+    outlines = footprints(spark, [("9", "a", house), ("10", None, redrawn), ("1", "b", None)])
+    places = {
+        "indoors": (5, 5),
+        "on a wall": (0, 5),
+        "in the courtyard": (20, 13),
+        "by a corner": (-3, -4),
+        "at the limit": (20, -24.9),
+        "too far": (-18, -18),
+    }
+    rows = [{"source_id": key, "geometry": (x * meter, y * meter)} for key, (x, y) in places.items()]
+    snapped = audits.snap_to_footprints(outlines, business_table(spark, rows * 9))
+    distances = {"on a wall": 0.0, "in the courtyard": 3.0, "by a corner": 5.0, "at the limit": 24.9}
+    expected = [*((key, "10", meters) for key, meters in distances.items()), ("too far", None, None)]
+    assert_same_rows(snapped.select("source_id", "objectid", "distance_m"), expected, 1e-6)

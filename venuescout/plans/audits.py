@@ -4,41 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescout.functions import geometry, sphere, topology
-from venuescout.functions.arrays import once
+from venuescout.functions.geometry import point_or_null
 from venuescout.functions.identifiers import is_placeholder_bin
 from venuescout.functions.text import if_filled, is_filled
-from venuescout.operators import grid_join
 from venuescout.operators.skew import rows_without_keys, skew_join
+from venuescout.operators.snapping import nearest_shapes
 from venuescout.operators.tables import sum_where, union_all
 from venuescout.plans import buildings, profiles
 from venuescout.plans.businesses import MAP_SOURCE, inside, is_listed, near_miss, place_id
 from venuescout.scratch import materialize
 
-# Distances closer than this many meters are the same.
-MICROMETER = 1e-6
-
 
 def funnel(
     raw: Mapping[str, DataFrame], businesses: DataFrame, boundary: DataFrame, footprints: DataFrame
 ) -> DataFrame:
-    """Per source, how many rows are left after each stage. `raw` has each source's rows as delivered."""
+    """Per source, how many rows are left after each stage. `raw` has each source's rows as delivered.
+
+    Rows are counted per point first, so both spatial tests see a crowded point only once.
+    """
     listed = is_listed(F.col("subcategory")).alias("is_listed")
     loaded = materialize(businesses.groupBy("source", "geometry", listed).count())
     in_boundary = materialize(inside(loaded, boundary))
     candidates = in_boundary.where("is_listed")
+    housed = buildings.housed(candidates, buildings.numbered(footprints), ["source", "count"])
     stages = {
         "n_raw": union_all(rows.groupBy().count().withColumn("source", F.lit(name)) for name, rows in raw.items()),
         "n_loaded": loaded,
         "n_geocoded": loaded.where(F.col("geometry").isNotNull()),
         "n_in_boundary": in_boundary,
         "n_listed": candidates,
-        "n_housed": buildings.housed(candidates, buildings.numbered(footprints), ["source", "count"])
-        .select("source", "point", "count")
-        .distinct(),
+        "n_housed": housed.select("source", "point", "count").distinct(),
     }
     counts = union_all(rows.select("source", "count", F.lit(name).alias("stage")) for name, rows in stages.items())
     return counts.groupBy("source").agg(*(sum_where(F.col("stage") == name, "count").alias(name) for name in stages))
@@ -54,42 +52,11 @@ def unlisted_subcategories(businesses: DataFrame, boundary: DataFrame) -> DataFr
 
 def snap_to_footprints(footprints: DataFrame, candidates: DataFrame, meters: float = 25.0) -> DataFrame:
     """Each candidate that no footprint contains, with the nearest footprint within `meters`, if any."""
-    point, box, shape, distance = F.col("point"), F.col("box"), F.col("geometry"), F.col("distance_m")
-    strays = candidates.select("source", "source_id", shape.alias("point")).distinct()
-
-    margin = (meters + MICROMETER) / sphere.METERS_PER_DEGREE
-    poleward = F.least(F.greatest(F.abs(box.ymin), F.abs(box.ymax)) + margin, F.lit(90.0))
-    x_margin = margin / sphere.longitude_scale(poleward)
-    widened = geometry.box(box.xmin - x_margin, box.ymin - margin, box.xmax + x_margin, box.ymax + margin)
-    surroundings = grid_join.with_box(footprints.select("objectid", "bin", shape)).withColumn("box", once(widened))
-    to_wall = geometry.distance_to_edges(shape, point, sphere.longitude_scale(point.y)) * sphere.METERS_PER_DEGREE
-    # A footprint that contains the point is given a negative distance, so that it beats all others.
-    near = (
-        grid_join.points_in_boxes(strays.select(point).distinct(), surroundings)
-        .withColumn("distance_m", once(F.when(topology.contains(shape, point), -1.0).otherwise(to_wall)))
-        .where(distance <= meters)
-        .groupBy(point, distance)
-        .agg(F.min(F.struct("objectid", "bin", distance)).alias("footprint"))
-    )
-    nearest = (
-        near.withColumn("least", F.min(distance).over(Window.partitionBy(point)))
-        .where(distance <= F.col("least") + MICROMETER)
-        .groupBy(point)
-        .agg(F.min("footprint").alias("footprint"))
-        .select(point, "footprint.*")
-    )
-    return (
-        skew_join(strays, nearest, ["point"], "left")
-        .where(distance.isNull() | (distance >= 0))
-        .select(
-            "source",
-            "source_id",
-            point.x.alias("longitude"),
-            point.y.alias("latitude"),
-            "objectid",
-            "bin",
-            F.when(distance < MICROMETER, 0.0).otherwise(distance).alias("distance_m"),
-        )
+    records = candidates.select("source", "source_id", F.col("geometry").alias("point")).distinct()
+    labeled = footprints.select("geometry", F.struct("objectid", "bin").alias("label"))
+    snapped = skew_join(records, nearest_shapes(records, labeled, meters), ["point"], "left")
+    return snapped.where("is_inside IS NOT TRUE").selectExpr(
+        "source", "source_id", "point.x AS longitude", "point.y AS latitude", "label.*", "distance_m"
     )
 
 
@@ -164,7 +131,7 @@ def shared_bins(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def landmark_matches(footprints: DataFrame, landmark_centroids: DataFrame) -> DataFrame:
     """Per footprint, how many landmark entries belong to it by number, by place, and by both."""
-    center = geometry.point_or_null(F.col("centroid_x"), F.col("centroid_y"))
+    center = point_or_null(F.col("centroid_x"), F.col("centroid_y"))
     entries = landmark_centroids.select(center.alias("geometry"), if_filled(F.col("bin")).alias("declared"))
     per_bin = landmark_centroids.where(is_filled(F.col("bin"))).groupBy("bin").agg(F.count("*").alias("n_by_number"))
     by_number = skew_join(footprints.select("objectid", "bin"), per_bin, ["bin"])

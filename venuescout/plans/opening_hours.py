@@ -11,7 +11,7 @@ from venuescout.functions import hours, sun
 from venuescout.functions.arrays import flat_map, let, once, total
 from venuescout.functions.dates import SNAPSHOT_DATE, is_public_holiday
 from venuescout.functions.hours import MINUTES_PER_DAY
-from venuescout.operators.tables import spread
+from venuescout.operators.tables import named, spread
 from venuescout.plans import buildings
 from venuescout.plans.businesses import MAP_SOURCE, place_id
 from venuescout.plans.places import PLACE_KEY
@@ -51,7 +51,7 @@ def _evening_minutes_before(minute: Column) -> Column:
 
 
 def weekly_minutes(places: DataFrame) -> DataFrame:
-    """Per place with plain opening hours: the minutes it is open in a week, in all and in the evening."""
+    """Per place with opening hours: whether they are plain, and if so its open and evening minutes per week."""
     text, week = F.col("opening_hours"), F.col("week")
     rules = _tagged(places).withColumn("rules", once(F.when(hours.is_plain(text), hours.parse_rules(text))))
     is_plain = F.col("rules").isNotNull()
@@ -125,6 +125,7 @@ def calendar(
         utc = F.convert_timezone(F.lit(time_zone), F.lit("UTC"), local)
         return F.timestamp_seconds(F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), utc))
 
+    instants = {f"{end}_at": instant(F.col("period")[end]) for end in ("opens", "closes")}
     dated = (
         _tagged(places, "name", "geometry")
         .withColumn("rules", once(F.when(hours.is_readable(text), hours.parse_rules(text))))
@@ -138,9 +139,10 @@ def calendar(
             F.when(rules.isNull(), "unreadable").otherwise("open").alias("status"),
             day.date.alias("open_date"),
             day.is_holiday.alias("is_holiday"),
-            instant(F.col("period.opens")).alias("opens_at"),
-            instant(F.col("period.closes")).alias("closes_at"),
+            F.inline(F.array(F.struct(*named(instants)))),
         )
     )
     seconds = F.unix_seconds("closes_at") - F.unix_seconds("opens_at")
-    return dated.withColumn("open_minutes", (seconds / 60).cast("int"))
+    # A period inside the hour that the clocks skip in spring never happens.
+    is_real = seconds.isNull() | (seconds > 0)
+    return dated.withColumn("open_minutes", (seconds / 60).cast("int")).where(is_real)

@@ -20,6 +20,8 @@ from venuescout.sources.geojson import FEATURE_KEY
 METERS_PER_FOOT = 0.3048
 SMALLEST_AREA_M2 = 1e-6
 
+_SHARE_DECIMALS = 12
+
 
 def _drawn(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("geometry").isNotNull())
@@ -39,9 +41,7 @@ def validity(footprints: DataFrame) -> DataFrame:
         "has_stray_hole": topology.has_stray_hole(shape),
     }
     repeats = F.filter(geometry.shape_edges(shape), lambda edge: (edge.x1 == edge.x2) & (edge.y1 == edge.y2))
-    audit = _drawn(footprints).select(
-        "objectid", *(test.alias(name) for name, test in faults.items()), F.size(repeats).alias("n_repeated_vertices")
-    )
+    audit = _drawn(footprints).select("objectid", *named(faults), F.size(repeats).alias("n_repeated_vertices"))
     return audit.withColumn("is_sound", ~F.greatest(*faults))
 
 
@@ -86,17 +86,23 @@ def against_boundary(footprints: DataFrame, boundary: DataFrame) -> DataFrame:
 
 
 def overlaps(footprints: DataFrame, least_share: float = 0.01) -> DataFrame:
-    """The pairs of sound footprints that both cover at least `least_share` of the smaller one."""
+    """The pairs of sound footprints that both cover at least `least_share` of the smaller one.
+
+    Only pairs whose boxes overlap by enough are overlaid. Shares are rounded, so that equal shapes give exactly 1.
+    """
     a, b, share = F.col("a"), F.col("b"), F.col("overlap_share")
     shapes = grid_join.with_box(_sound(footprints)).withColumn("area", overlay.covered_area(F.array("geometry")))
-    smaller = F.least(a.area, b.area)
     width = F.least(a.box.xmax, b.box.xmax) - F.greatest(a.box.xmin, b.box.xmin)
     height = F.least(a.box.ymax, b.box.ymax) - F.greatest(a.box.ymin, b.box.ymin)
     common = overlay.covered_area(F.array(a.geometry, b.geometry), depth=2)
+
+    def share_of_smaller(area: Column) -> Column:
+        return F.round(F.try_divide(area, F.least(a.area, b.area)), _SHARE_DECIMALS)
+
     return (
         grid_join.meeting_boxes(materialize(shapes), "objectid")
-        .where(width * height >= smaller * least_share * 0.999)
-        .withColumn("overlap_share", once(F.round(F.try_divide(common, smaller), 12)))
+        .where(share_of_smaller(width * height) >= least_share)
+        .withColumn("overlap_share", once(share_of_smaller(common)))
         .where(share >= least_share)
         .select(
             F.least(a.objectid, b.objectid).alias("objectid_a"),
