@@ -43,12 +43,13 @@ def test_csv_files_bind_by_name_whatever_their_column_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_file_is_read_in_blocks_even_where_they_cut_a_value(spark, tmp_path, line_end):
+@pytest.mark.parametrize("blocks", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
+def test_line_breaks_in_values_survive_even_where_a_block_cuts_them(spark, tmp_path, line_end, blocks):
     draw = random.Random(17)
     texts = [*TEXTS[:-1], None, "\n", 'many,\n\n"lines"\n' * 60]
     rows = [(draw.choice(texts), str(number), draw.choice(texts)) for number in range(300)]
     write_csv(tmp_path / "a.csv", ["a", "b", "c"], [dict(zip("abc", row)) for row in rows], lineterminator=line_end)
-    with session_settings(spark, IN_SMALL_BLOCKS):
+    with session_settings(spark, blocks):
         assert_same_rows(_read_csv(spark, tmp_path, "a", "b", "c"), rows)
 
 

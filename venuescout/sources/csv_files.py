@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,22 +40,32 @@ def column_name(header: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", header.lower()))
 
 
-def _header_of(system: Files, file: Entry) -> tuple[str, ...]:
-    with system.lines(file.path) as lines:
-        return tuple(map(column_name, next(csv.reader(lines), [])))
+class _Header(NamedTuple):
+    """The column names of a file, and what its lines end with."""
+
+    names: tuple[str, ...]
+    line_end: str
 
+    @property
+    def schema(self) -> str:
+        """All columns as text. A repeated or empty name gives way to the column's position."""
+        unique = (name if name and self.names.index(name) == at else f"_{at}" for at, name in enumerate(self.names))
+        return ", ".join(f"`{name}` string" for name in unique)
 
-def _text_schema(header: Sequence[str]) -> str:
-    """All columns as text. A repeated or empty name gives way to the column's position."""
-    names = (name if name and header.index(name) == at else f"_{at}" for at, name in enumerate(header))
-    return ", ".join(f"`{name}` string" for name in names)
+
+def _header_of(system: Files, file: Entry) -> _Header:
+    with system.lines(file.path) as lines:
+        line = next(lines, "")
+    return _Header(tuple(map(column_name, next(csv.reader([line])))), "\r\n" if line.endswith("\r\n") else "\n")
 
 
-def _scan_whole_files(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return spark.read.csv(paths, schema, header=True, multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
+def _scan_whole_files(spark: SparkSession, paths: list[str], header: _Header) -> DataFrame:
+    # Left to detect the line end itself, Spark would also rewrite it inside values.
+    reader = spark.read.options(header=True, multiLine=True, lineSep=header.line_end, mode="FAILFAST", **CSV_OPTIONS)
+    return reader.csv(paths, header.schema)
 
 
-def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+def _scan_in_blocks(spark: SparkSession, paths: list[str], header: _Header) -> DataFrame:
     """Read files with many tasks each, which Spark's own reader cannot do if values may hold line breaks.
 
     A line with an odd number of quotes opens or closes such a value. Counting those lines, within each block
@@ -83,7 +94,7 @@ def _scan_in_blocks(spark: SparkSession, paths: list[str], schema: str) -> DataF
     rejoined = counted.where(~is_whole).groupBy("file_path", F.floor(before / 2)).agg(record.alias("value"))
     records = counted.where(is_whole & ~line.isin("", "\r")).select(line).union(rejoined.select(line))
     unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.from_csv(unended, schema, {"mode": "FAILFAST", **CSV_OPTIONS})
+    fields = F.from_csv(unended, header.schema, {"mode": "FAILFAST", **CSV_OPTIONS})
     return records.select(F.inline(F.array(fields)))
 
 
@@ -98,8 +109,8 @@ def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header_of, Files(spark)), files)):
-            require_columns(file.path, header, columns)
+            require_columns(file.path, header.names, columns)
             is_large = file.size > limit and file.name.lower().endswith(".csv")
             groups[header, _scan_in_blocks if is_large else _scan_whole_files].append(file.path)
-    scans = (scan(spark, paths, _text_schema(header)) for (header, scan), paths in groups.items())
+    scans = (scan(spark, paths, header) for (header, scan), paths in groups.items())
     return union_all(rows.select(*columns) for rows in scans)

@@ -118,21 +118,20 @@ class Files:
 
     @contextmanager
     def lines(self, path: str) -> Iterator[Iterator[str]]:
-        """Open a UTF-8 file, compressed or not, and read its lines on demand."""
+        """Open a UTF-8 file, compressed or not, and read its lines on demand, each with its ending."""
         system, location = self._resolve(path)
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
         codec = codecs.getCodec(location)
         stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-        decoded = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-        reader = self._java("java.io.BufferedReader")(decoded)
+        reader = self._java("java.util.Scanner")(stream, "UTF-8")
         try:
-            yield iter(reader.readLine, None)
+            yield iter(lambda: reader.findWithinHorizon(r"[^\n]*\n|[^\n]+", 0), None)
         finally:
             reader.close()
 
     def read_text(self, path: str) -> str:
         with self.lines(path) as lines:
-            return "\n".join(lines)
+            return "".join(lines)
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
