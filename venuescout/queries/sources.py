@@ -10,6 +10,7 @@ from venuescout.jobs import merge, quarantine, refresh
 from venuescout.operators.tables import union_all
 from venuescout.plans import places, profiles
 from venuescout.queries.tables import Tables
+from venuescout.scratch import scratch_scope
 from venuescout.sources import geojson, layouts, osm
 from venuescout.sources.inputs import ALL_BOUNDARIES, MAP_EXTRACT
 
@@ -25,7 +26,8 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_details(spark: SparkSession, folder: str) -> DataFrame:
     """A trial refresh's spot checks: rejected rows per load, a centroid per layer, and the BINs matched."""
     tables = Tables(spark, folder)
-    return refresh.refresh(tables.inputs, tables.new_warehouse()).checked().details(spark)
+    with scratch_scope(spark):
+        return refresh.refresh(tables.inputs, tables.new_warehouse()).checked().details(spark)
 
 
 def decode_wkt(spark: SparkSession, folder: str) -> DataFrame:
