@@ -56,14 +56,24 @@ def boxes_meet(a: Column, b: Column) -> Column:
     return (a.xmin <= b.xmax) & (b.xmin <= a.xmax) & (a.ymin <= b.ymax) & (b.ymin <= a.ymax)
 
 
+def _edge(start: Column, end: Column) -> Column:
+    return F.struct(start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2"))
+
+
 def ring_edges(ring: Column) -> Column:
     """The edge from each vertex of a ring to the next."""
+    return F.transform(F.slice(ring, 2, F.size(ring) - 1), lambda end, before: _edge(ring[before], end))
+
+
+def edges_at_latitude(ring: Column, y: Column) -> Column:
+    """The `ring_edges` that reach a latitude, found without building the others."""
 
-    def edge(end: Column, before: Column) -> Column:
-        start = ring[before]
-        return F.struct(start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2"))
+    def reaching(heights: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.size(heights) - 1)
+        return F.filter(positions, lambda end, start: heights[start] * heights[end] <= 0)
 
-    return F.transform(F.slice(ring, 2, F.size(ring) - 1), edge)
+    ends = let(F.transform(ring.y, lambda latitude: latitude - y), reaching)
+    return F.transform(ends, lambda end: _edge(ring[end - 1], ring[end]))
 
 
 def shape_edges(shape: Column) -> Column:

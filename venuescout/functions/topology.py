@@ -43,11 +43,6 @@ def outline_ring(is_shell: Column, edges: Column) -> Column:
     return F.struct(is_shell.alias("is_shell"), edges.alias("edges"))
 
 
-def outline(shape: Column) -> Column:
-    """The outline of a whole shape."""
-    return geometry.map_rings(shape, lambda ring, is_shell: outline_ring(is_shell, geometry.ring_edges(ring)))
-
-
 def encloses(polygons: Column, point: Column) -> Column:
     """Whether a point is in one shell of an outline, in none of that shell's holes, and on no edge."""
 
@@ -62,7 +57,11 @@ def encloses(polygons: Column, point: Column) -> Column:
 
 def contains(shape: Column, point: Column) -> Column:
     """Whether a shape strictly contains a point."""
-    return encloses(outline(shape), point)
+
+    def cut_down(ring: Column, is_shell: Column) -> Column:
+        return outline_ring(is_shell, geometry.edges_at_latitude(ring, point.y))
+
+    return encloses(geometry.map_rings(shape, cut_down), point)
 
 
 def edge_box(edge: Column) -> Column:
@@ -92,7 +91,10 @@ def has_crossing(shape: Column) -> Column:
     """
 
     def among(edges: Column) -> Column:
-        return F.exists(edges, lambda a: F.exists(edges, lambda b: edges_cross(a, b)))
+        def crosses_a_later_one(edge: Column, index: Column) -> Column:
+            return F.exists(F.slice(edges, index + 2, F.size(edges)), lambda later: edges_cross(edge, later))
+
+        return F.size(F.filter(edges, crosses_a_later_one)) > 0
 
     def band_by_band(edges: Column) -> Column:
         count = F.size(edges)
