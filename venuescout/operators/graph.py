@@ -1,4 +1,4 @@
-"""Connected components and shortest hops over a table of edges between text ids.
+"""Connected components and shortest hops over a table of edges between ids, which are texts or whole numbers.
 
 Both run until nothing changes, so chains may be of any length. Each task first solves the part of the graph
 that it holds; the number of Spark passes then depends on how often a chain crosses between tasks, not on
@@ -31,15 +31,21 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes[order], source, target
 
 
-def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
-    """Each node with the node of least hash that these edges alone connect it to."""
-    nodes, source, target = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
+def join_roots(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which every node points straight at the least node of its component."""
+    while (apart := root[source] != root[target]).any():
+        source, target = source[apart], target[apart]
         a, b = root[source], root[target]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
+    """Each node with the node of least hash that these edges alone connect it to."""
+    nodes, source, target = _numbered(edges)
+    root = join_roots(np.arange(len(nodes)), source, target)
     rank = pd.util.hash_array(nodes, categorize=False) >> np.uint64(1)
     return pd.DataFrame({"node": nodes, "root": nodes[root], "rank": rank[root].astype(np.int64)})
 
@@ -51,10 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     them, which gives the smaller graph of the next pass. Ordering nodes by hash makes it shrink by a
     constant share even along a chain of consecutive ids, and a hub leaves each task as a single row.
     """
-    layers = []
+    layers, id_type = [], dict(edges.dtypes)["source"]
     while True:
         together = edges.select("source", "target").hint("rebalance", "source")
-        stars = materialize(map_chunks(together, _local_roots, "node string, root string, rank bigint"))
+        stars = materialize(map_chunks(together, _local_roots, f"node {id_type}, root {id_type}, rank bigint"))
         parents = stars.groupBy("node").agg(F.min(F.struct("rank", "root")).root.alias("component"))
         layers.append(parents)
         loose = stars.join(parents, "node").where(F.col("root") != F.col("component"))

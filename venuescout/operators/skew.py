@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescout.scratch import materialize
 from venuescout.settings import BROADCAST_INPUT_BYTES, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 _BUCKETS = 1 << 16
@@ -20,6 +21,18 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
+def _are_large(*sides: DataFrame) -> bool:
+    """Whether every side reads more than both the library's and Spark's own limit for a broadcast."""
+    spark = sides[0].sparkSession
+    sparks_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return min(map(input_bytes, sides)) > min(BROADCAST_INPUT_BYTES.get(spark), max(sparks_limit, 0))
+
+
+def measured(lookup: DataFrame, many: DataFrame) -> DataFrame:
+    """A `lookup` that may be far smaller than what it reads, stored so that its join goes by its true size."""
+    return materialize(lookup) if _are_large(lookup, many) and not many.isStreaming else lookup
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
 
@@ -31,8 +44,8 @@ def _hot_buckets(many: DataFrame, lookup: DataFrame, keys: Sequence[str], weight
     """
     loads = many.select(*keys, F.lit(1).alias("load"))
     if weight is not None:
-        weighed = many.groupBy(*keys).count().join(lookup.select(*keys, weight.alias("weight")), list(keys))
-        loads = weighed.withColumn("load", F.col("count") * F.col("weight"))
+        weights = lookup.groupBy(*keys).agg(F.greatest(F.sum(weight), F.lit(1.0)).alias("weight"))
+        loads = many.groupBy(*keys).count().join(weights, list(keys)).withColumn("load", F.expr("count * weight"))
     totals = dict(loads.groupBy(_bucket(keys)).sum("load").collect())
     fair_share = max(ROWS_PER_TASK.get(many.sparkSession), sum(totals.values()) / _MOST_SPLITS)
     return {bucket: math.ceil(load / fair_share) for bucket, load in totals.items() if load > fair_share}
@@ -43,13 +56,15 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot bucket one `_salt`, and copy the bucket's `lookup` rows to all of them.
 
-    The salt is the row's input partition, so identical rows spread too, and a task that is run again sends its
-    rows to the same place.
+    The salt is a hash of the row and its input partition. Rows of one partition spread by their values and identical
+    rows by their partitions, and a task that is run again sends each row to the same place, in whatever order it
+    reads them.
     """
     table = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
     ways = F.coalesce(F.try_element_at(table, _bucket(keys)), F.lit(1))
-    one, each = F.pmod(F.spark_partition_id(), ways), F.explode(F.sequence(F.lit(0), ways - 1))
-    return many.withColumn("_salt", one), lookup.withColumn("_salt", each)
+    hashable = [many[index] for index, (_, kind) in enumerate(many.dtypes) if "map<" not in kind]
+    one = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways)).otherwise(0).cast("int")
+    return many.withColumn("_salt", one), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def skew_join(
@@ -62,18 +77,18 @@ def skew_join(
 ) -> DataFrame:
     """Join on equal `keys` and an optional further condition, however many rows of `many` share one key.
 
-    A `lookup` that reads little data is left for Spark to broadcast. Two large sides are shuffled, and if
-    `many` is more than one task can take, its hot keys are found and salted first. If a `lookup` row holds a
-    list, `weight` says how many ordinary rows each copy of it is worth.
+    A `lookup` that reads little data is left for Spark to broadcast; see `measured`. Two large sides are shuffled,
+    and if `many` is more than one task can take, its hot keys are found and salted first. Where `lookup` rows hold
+    lists or share keys, `weight` says how many ordinary rows one pairing with each is worth, and keys are judged by
+    their pairs.
 
     `how` is "inner", "left", "left_semi" or "left_anti". The key columns must have the same types on
     both sides, and appear once in the result.
     """
-    spark, many_bytes = many.sparkSession, input_bytes(many)
-    if min(many_bytes, input_bytes(lookup)) > BROADCAST_INPUT_BYTES.get(spark):
+    if _are_large(many, lookup):
         # Spark's own estimate counts an array as one item, and would have it broadcast whole tables of shapes.
         lookup = lookup.hint("merge")
-        can_overflow = many_bytes > SMALL_INPUT_BYTES.get(spark) or weight is not None
+        can_overflow = input_bytes(many) > SMALL_INPUT_BYTES.get(many.sparkSession) or weight is not None
         if can_overflow and not many.isStreaming and (splits := _hot_buckets(many, lookup, keys, weight)):
             many, lookup = _salted(many, lookup, keys, splits)
             keys = [*keys, "_salt"]
@@ -85,10 +100,10 @@ def skew_join(
 
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` occur in `others`. Either side may have hot keys."""
-    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose `keys` occur in `others`. Either side may have hot keys, and few keys cause no shuffle."""
+    return skew_join(rows, measured(others.select(*keys).distinct(), rows), keys, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that `rows_with_keys` leaves out, those with a null key included."""
-    return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return skew_join(rows, measured(others.select(*keys).distinct(), rows), keys, "left_anti")
