@@ -21,13 +21,12 @@ from tests.support import (
     table,
     write_csv,
 )
-from venuescout.settings import WHOLE_CSV_BYTES
 from venuescout.sources import csv_files, exports, geojson, layouts, osm
 from venuescout.sources.files import Files
 from venuescout.sources.inputs import DeliveredFiles
 
 TEXTS = [town.AWKWARD_TEXT, "00501", " ", "\ttab", "#1", '"', '""', ",", "\\", "null", "a\r\nb", "\r", "x" * 50_000]
-IN_SMALL_BLOCKS = {WHOLE_CSV_BYTES.name: "0", "spark.sql.files.maxPartitionBytes": "500"}
+IN_SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "4"}
 
 
 def _read_csv(spark, folder, *columns: str):
@@ -53,16 +52,74 @@ def test_line_breaks_in_values_survive_even_where_a_block_cuts_them(spark, tmp_p
         assert_same_rows(_read_csv(spark, tmp_path, "a", "b", "c"), rows)
 
 
-@pytest.mark.parametrize("lines", ["only one", 'a,b\n"never closed,b\na,b'])
+@pytest.mark.parametrize("lines", ["only one", "a,b,c", 'a,b\n"never closed,b\na,b', 'a,b,"never closed\na,b'])
 @pytest.mark.parametrize("blocks", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
 def test_a_csv_file_without_a_needed_header_or_with_a_malformed_record_fails(spark, tmp_path, lines, blocks):
     (tmp_path / "a.csv").write_text(f"name,zip\n{lines}\n")
     with pytest.raises(csv_files.MissingHeaderError, match="city"):
         _read_csv(spark, tmp_path, "name", "city")
-    with session_settings(spark, blocks), pytest.raises(Exception, match="MALFORMED_RECORD|stray quote"):
+    with session_settings(spark, blocks), pytest.raises(Exception, match="MALFORMED_RECORD"):
         _read_csv(spark, tmp_path, "name", "zip").collect()
 
 
+@pytest.mark.parametrize("blocks", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
+def test_stray_quotes_and_nuls_give_the_same_rows_at_any_size(spark, tmp_path, blocks):
+    written = {'12" Pizza': '12" Pizza', '"Big" 12"': '"Big" 12"', '"q\0""r"': 'q\0"r', '"\0"': "\0"}
+    written |= {'"a,""\n,"': 'a,"\n,'}
+    rows = [random.Random(number).choices(list(written), k=2) for number in range(300)]
+    (tmp_path / "a.csv").write_text("a,b\n" + "\n".join(map(",".join, rows)))
+    with session_settings(spark, blocks | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(_read_csv(spark, tmp_path, "a", "b"), [(written[a], written[b]) for a, b in rows])
+
+
+def test_lines_that_are_whole_records_are_never_shuffled(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["a"], [{"a": f'"{number}"'} for number in range(500)])
+    with session_settings(spark, IN_SMALL_BLOCKS):
+        rows = _read_csv(spark, tmp_path, "a")
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert len(set(rows_of(rows, F.spark_partition_id()))) > 1 and rows.count() == 500
+
+
+def test_all_numbered_parts_of_a_source_are_loaded(spark, tmp_path):
+    for part in (1, 2, 3):
+        (tmp_path / f"osm_elements.{part}.json").write_text(json.dumps({"elements": [town.node(part, 1)]}))
+        download = tmp_path / f"Issued_Licenses_2026040{part // 2}.{part}.csv"
+        write_csv(download, layouts.LICENSES.headers, [{"bin": part}])
+    inputs = DeliveredFiles(spark, str(tmp_path))
+    assert rows_of(inputs.read("osm_elements"), "id") == [(1,), (2,), (3,)]
+    assert rows_of(inputs.read("raw_licenses"), "bin") == [("2",), ("3",)]
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+@pytest.mark.parametrize("blocks", [{}, IN_SMALL_BLOCKS], ids=["whole", "in blocks"])
+def test_one_large_response_is_shared_by_tasks_and_gives_the_same_rows(spark, tmp_path, indent, blocks):
+    names = [town.AWKWARD_TEXT, "{", "}},{", '"elements": [{', "\\", '\\"{', "{{" * 400, None]
+    rows = [(number, random.Random(number).choice(names)) for number in range(150)]
+    elements = [{"id": number, "members": [{"id": -1}], "tags": {"name": name}} for number, name in rows]
+    others = [{"id": -2, "elements": [{"id": -3}]}] * 40
+    responses = [{"before": others, "elements": elements, "after": others}, {}, {"elements": [{}, {}]}]
+    (tmp_path / "osm_elements.json").write_text("\n".join(json.dumps(one, indent=indent) for one in responses))
+    with session_settings(spark, blocks | {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = DeliveredFiles(spark, str(tmp_path)).read("osm_elements")
+        assert_same_rows(found.select("id", "tags.name"), rows + [(None, None)] * 2)
+        assert (len(set(rows_of(found, F.spark_partition_id()))) > 2) == bool(blocks)
+
+
+@pytest.mark.parametrize("text", ['{"elements": [{"id": 1},', '{"elements": [{"id": 1} {"id": 2}]}', "<html>"])
+def test_a_broken_response_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "osm_elements.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        DeliveredFiles(spark, str(tmp_path)).read("osm_elements").collect()
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_a_single_file_export_is_one_array_at_any_size(spark, tmp_path, count):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        exports.write_json_arrays(spark.range(count, numPartitions=3), str(tmp_path), file_bytes=None)
+    [file] = tmp_path.glob("part-*")
+    assert sorted(row["id"] for row in json.loads(file.read_bytes())) == list(range(count))
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     rows = [(text, None) for text in [*TEXTS, None]]
     exports.write_csv(table(spark, "a string, b string", rows), str(tmp_path))
@@ -130,7 +187,7 @@ def test_every_file_of_a_json_export_is_one_array(spark, tmp_path, count):
     for _ in range(2):
         exports.write_json_arrays(rows, str(tmp_path), file_bytes=200_000)
     assert all(path.stat().st_size < 220_000 for path in tmp_path.iterdir())
-    arrays = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("part-*.json"))]
+    arrays = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("part-*"))]
     assert arrays and sum(arrays, []) == [{"id": n, "text": town.AWKWARD_TEXT if n else None} for n in range(count)]
     assert exports.read_json_arrays(spark, str(tmp_path), rows.schema).count() == count
 

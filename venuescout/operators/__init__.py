@@ -1,8 +1 @@
 """General DataFrame operators: spatial joins, graph steps, similarity search and skew handling."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few functions that run in Python workers travel with their task, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,19 +10,32 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescout.functions.text import matches
+from venuescout.functions.arrays import once
+from venuescout.functions.reuse import reused
 from venuescout.operators.tables import union_all
-from venuescout.settings import WHOLE_CSV_BYTES
 from venuescout.sources.files import Entry, Files
+from venuescout.sources.records import EDGE_OF_FILE, last_where, read_records
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim spaces on writing.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_FIELD = '(?:(?:"[^"]*+")++|[^",\\n]*+)'
-_ONE_RECORD = f"{_FIELD}(?:,{_FIELD})*+\\r?"
+# A quote opens a value only at the start of a field. Anywhere else, as in 12" Pizza, it is an ordinary character.
+_IN_QUOTES = '(?:[^"]|"")*'
+_PLAIN = '(?:[^",][^,]*)?'
+_UP_TO_OPEN_VALUE = f'(?:(?:"{_IN_QUOTES}")?{_PLAIN},)*"{_IN_QUOTES}'
+_LINE_OPENS_VALUE = f"^{_UP_TO_OPEN_VALUE}$"
+_LINE_STAYS_IN_VALUE = f'^{_IN_QUOTES}(?:"{_PLAIN},{_UP_TO_OPEN_VALUE})?$'
+
+# The same grammar for Java, which needs possessive forms to get through long values.
+_QUOTED = '(?:"[^"]*+")++'
+_NEXT_FIELD = f'\\G((?:{_QUOTED})?+(?!")[^,]*+),'
+
 _HEADER_READERS = 32
 
 
@@ -40,77 +53,61 @@ def column_name(header: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", header.lower()))
 
 
-class _Header(NamedTuple):
-    """The column names of a file, and what its lines end with."""
+class _Quoting(NamedTuple):
+    """Whether the line before ended inside a quoted value. If not, a record starts here."""
 
-    names: tuple[str, ...]
-    line_end: str
+    quoted: bool = False
 
     @property
-    def schema(self) -> str:
-        """All columns as text. A repeated or empty name gives way to the column's position."""
-        unique = (name if name and self.names.index(name) == at else f"_{at}" for at, name in enumerate(self.names))
-        return ", ".join(f"`{name}` string" for name in unique)
+    def border(self) -> int:
+        return int(not self.quoted)
 
+    def scan(self, lines: pa.Array) -> tuple[np.ndarray, _Quoting]:
+        opens = np.array(pc.match_substring_regex(lines, _LINE_OPENS_VALUE))
+        stays = np.array(pc.match_substring_regex(lines, _LINE_STAYS_IN_VALUE))
+        # A line either ends the same way from both states, or swaps them, or leaves them as they are.
+        swapped = np.logical_xor.accumulate(opens & ~stays)
+        quoted = last_where(opens == stays, opens ^ swapped, self.quoted) ^ swapped
+        return (~quoted).astype(int), _Quoting(bool(quoted[-1]))
 
-def _header_of(system: Files, file: Entry) -> _Header:
-    with system.lines(file.path) as lines:
-        line = next(lines, "")
-    return _Header(tuple(map(column_name, next(csv.reader([line])))), "\r\n" if line.endswith("\r\n") else "\n")
+    def then(self, change: _Quoting) -> _Quoting:
+        return change
 
 
-def _scan_whole_files(spark: SparkSession, paths: list[str], header: _Header) -> DataFrame:
-    # Left to detect the line end itself, Spark would also rewrite it inside values.
-    reader = spark.read.options(header=True, multiLine=True, lineSep=header.line_end, mode="FAILFAST", **CSV_OPTIONS)
-    return reader.csv(paths, header.schema)
+def _header_of(system: Files, file: Entry) -> tuple[str, ...]:
+    with system.lines(file.path) as lines:
+        return tuple(map(column_name, next(csv.reader(line.removeprefix("\ufeff") for line in lines), [])))
 
 
-def _scan_in_blocks(spark: SparkSession, paths: list[str], header: _Header) -> DataFrame:
-    """Read files with many tasks each, which Spark's own reader cannot do if values may hold line breaks.
+@reused
+def _value(position: int) -> Column:
+    field = F.col("fields")[position]
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z")
+    return F.when(~field.isin("", '""'), F.when(is_quoted, unquoted).otherwise(field))
 
-    A line with an odd number of quotes opens or closes such a value. Counting those lines, within each block
-    and across blocks, tells which lines are whole records and which belong together.
-    """
-    line, odd, before = F.col("value"), F.col("odd"), F.col("odd_before")
-    block = ["file_path", "file_block_start"]
-    lines = spark.read.text(paths, lineSep="\n").select(
-        *(f"_metadata.{name}" for name in block),
-        F.monotonically_increasing_id().alias("position"),
-        line,
-        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("odd"),
-    )
-    in_file, in_block = Window.partitionBy(block[0]).orderBy(block[1]), Window.partitionBy(*block).orderBy("position")
-    blocks = lines.groupBy(*block).agg(F.sum(odd).alias("odd"))
-    counted = (
-        lines.join(blocks.select(*block, (F.sum(odd).over(in_file) - odd).alias("odd_before")), block)
-        .withColumns({"odd_before": before + F.sum(odd).over(in_block) - odd, "number": F.row_number().over(in_block)})
-        .where((F.col("file_block_start") > 0) | (F.col("number") > 1))
-    )
-
-    is_whole = (odd == 0) & (before % 2 == 0)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "number", line))).value, "\n")
-    failure = F.raise_error(F.format_string("%s has a stray quote", "file_path"))
-    record = F.when(matches(joined, _ONE_RECORD), joined).otherwise(failure)
-    rejoined = counted.where(~is_whole).groupBy("file_path", F.floor(before / 2)).agg(record.alias("value"))
-    records = counted.where(is_whole & ~line.isin("", "\r")).select(line).union(rejoined.select(line))
-    unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.from_csv(unended, header.schema, {"mode": "FAILFAST", **CSV_OPTIONS})
-    return records.select(F.inline(F.array(fields)))
+
+def _scan(spark: SparkSession, files: Sequence[Entry], header: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    text, fields = F.col("text"), F.col("fields")
+    records = read_records(spark, files, "\n", _Quoting).where((F.col("opens") != EDGE_OF_FILE) & ~text.isin("", "\r"))
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.select("path", once(F.make_valid_utf8(text)).alias("text")).withColumn("text", unended)
+    split = records.withColumn("fields", once(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))))
+    is_whole = (F.size(fields) == len(header)) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length(text))
+    complaint = f"MALFORMED_RECORD: %s has a record without exactly {len(header)} whole fields: %s"
+    checked = split.where(is_whole | F.raise_error(F.format_string(complaint, "path", F.left(text, F.lit(200)))))
+    return checked.select(*(_value(header.index(name)).alias(name) for name in columns))
 
 
 def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:
-    """The named columns of CSV files as text. Empty fields are null, and a malformed record fails the read.
+    """The named columns of CSV files as text, read in parallel and by one parser whatever their size.
 
-    Spark binds columns by position, so files are grouped by their header line and each group gets its own
-    scan. An uncompressed file that is far more than one core's share of the work is read in blocks.
+    Empty fields are null and blank lines are skipped. A field that is not quoted as a whole is kept as written. A
+    record with too few or too many fields, or a value that is never closed, fails the read.
     """
-    share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    limit = max(WHOLE_CSV_BYTES.get(spark), 2 * share)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header_of, Files(spark)), files)):
-            require_columns(file.path, header.names, columns)
-            is_large = file.size > limit and file.name.lower().endswith(".csv")
-            groups[header, _scan_in_blocks if is_large else _scan_whole_files].append(file.path)
-    scans = (scan(spark, paths, header) for (header, scan), paths in groups.items())
-    return union_all(rows.select(*columns) for rows in scans)
+            require_columns(file.path, header, columns)
+            groups[header].append(file)
+    return union_all(_scan(spark, own, header, columns) for header, own in groups.items())

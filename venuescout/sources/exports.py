@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -66,35 +68,50 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
         rows.write.json(draft, ignoreNullFields=False)
 
 
-def write_json_arrays(rows: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
-    """Replace a folder with UTF-8 files that each hold one JSON array of objects, nulls explicit.
+def _line(form: bytes, objects: Sequence[pa.Array] = ()) -> pa.RecordBatch:
+    """One line of a text file, with the objects in place of ``%b``."""
+    texts = pa.chunked_array([part.cast(pa.binary()) for part in objects], pa.binary()).combine_chunks()
+    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b",\n").to_pylist()
+    return pa.record_batch({"text": pa.array([form % joined], pa.string())})
+
+
+def _arrays_of_size(file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, room = [], file_bytes
+    for texts in (batch["text"] for batch in batches):
+        while len(texts):
+            if room <= 0:
+                yield _line(b"[%b]", held)
+                held, room = [], file_bytes
+            ends = np.cumsum(pc.binary_length(texts))
+            taken = min(np.searchsorted(ends, room) + 1, len(texts))
+            held, room, texts = [*held, texts[:taken]], room - ends[taken - 1], texts[taken:]
+    yield _line(b"[%b]", held)
 
-    A reader must hold an array whole, so each task starts a new file once it has filled one with `file_bytes`.
-    A task without rows writes ``[]``.
-    """
 
-    def as_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def file_of(texts: list[bytes]) -> pa.RecordBatch:
-            return pa.record_batch({"text": pa.array([b"[%b]" % b",\n".join(texts)], pa.string())})
+def _one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _line(b"[%b")
+    for number, batch in enumerate(filter(len, batches)):
+        yield _line(b",%b" if number else b"%b", [batch["text"]])
+    yield _line(b"%b]")
 
-        held, size = [], 0
-        for text in (text for batch in batches for text in batch["text"].to_pylist()):
-            if size >= file_bytes:
-                yield file_of(held)
-                held, size = [], 0
-            held.append(text)
-            size += len(text)
-        yield file_of(held)
 
+def write_json_arrays(rows: DataFrame, folder: str, file_bytes: int | None = FILE_BYTES) -> None:
+    """Replace a folder with UTF-8 text files that each hold one JSON array of objects, nulls explicit.
+
+    A reader must hold an array whole, so each task starts a new file once it has filled one with `file_bytes`. With
+    None, one task streams all rows into a single file, however large. A task without rows writes an empty array.
+    """
     objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary").alias("text"))
     files = Files(rows.sparkSession)
-    with _replacing(rows.sparkSession, folder) as draft, ThreadPoolExecutor() as pool:
-        objects.mapInArrow(as_files, "text string").write.option("maxRecordsPerFile", 1).text(draft)
-        if not any(file.size for file in files.data_files(draft)):
+    with _replacing(rows.sparkSession, folder) as draft:
+        if file_bytes is None:
+            lines, lines_per_file = objects.repartition(1).mapInArrow(_one_array, "text string"), 0
+        else:
+            lines, lines_per_file = objects.mapInArrow(partial(_arrays_of_size, file_bytes), "text string"), 1
+        lines.write.option("maxRecordsPerFile", lines_per_file).text(draft)
+        if not files.totals(files.last_match(f"{draft}/part-*"))[1]:
             # Spark runs no task at all for a table that it knows to be empty.
             rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(draft)
-        parts = [file.path for file in files.data_files(draft)]
-        list(pool.map(files.rename, parts, (f"{part.removesuffix('.txt')}.json" for part in parts)))
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: DataType | str) -> DataFrame:

@@ -75,9 +75,9 @@ class Inputs(ABC):
 class DeliveredFiles(Inputs):
     """CSV snapshots, JSON map responses and GeoJSON boundaries.
 
-    Each source is a file or a folder of files, named after the source (`raw_licenses.csv`, `osm_elements/`)
-    or as downloaded. Of several downloads the last by name is the newest and is used. Map responses under a
-    `.jsonl` name, and the two update feeds, are read one JSON object per line.
+    A source is all files and folders that are named after it (`osm_elements/`, `raw_licenses.1.csv`,
+    `raw_licenses.2.csv`). Without any, it is the newest download, which is the last by name, in all its numbered
+    parts. The two update feeds are read one JSON object per line.
     """
 
     def _entries(self, source: str) -> list[Entry]:
@@ -86,8 +86,10 @@ class DeliveredFiles(Inputs):
             return [entry for entry in entries if entry.name == self.boundary]
         if source == ALL_BOUNDARIES:
             return [entry for entry in entries if entry.name.endswith(".geojson")]
-        patterns = (source, f"{source}.*", DOWNLOAD_NAMES.get(source, source))
-        return [entry for entry in entries if any(fnmatchcase(entry.name, form) for form in patterns)][-1:]
+        stems = [entry.name.partition(".")[0] for entry in entries]
+        downloads = [stem for stem in stems if fnmatchcase(stem, DOWNLOAD_NAMES.get(source, source))]
+        chosen = source if source in stems else max(downloads, default=None)
+        return [entry for entry, stem in zip(entries, stems) if stem == chosen]
 
     def files(self, source: str) -> list[Entry]:
         found = [file for entry in self._entries(source) for file in Files(self.spark).data_files(entry.path)]
@@ -101,7 +103,7 @@ class DeliveredFiles(Inputs):
         if source in (BOUNDARY, ALL_BOUNDARIES):
             return geojson.read_documents(self.spark, paths)
         if source == MAP_EXTRACT:
-            return osm.read_extract(self.spark, paths, multiline=f"/{source}.jsonl" not in paths[0])
+            return osm.read_extract(self.spark, files)
         if source in _HEADERS:
             return csv_files.read_csv(self.spark, files, _HEADERS[source])
         return self.spark.read.json(paths, SCHEMAS[source], mode="FAILFAST")
