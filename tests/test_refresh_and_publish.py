@@ -160,6 +160,24 @@ def test_publishing_reconciles_the_files_with_the_tables(spark, inputs, expected
         publish.publish(inputs, warehouse, str(tmp_path / "export"))
 
 
+def test_a_cut_off_boundary_is_reported_and_the_earlier_export_survives(spark, built, tmp_path):
+    publish.export_venues(built, str(tmp_path / "export"))
+    inputs = DeliveredFiles(spark, town.write_files(tmp_path / "inputs"))
+    # The file is cut off on purpose.
+    boundary = tmp_path / "inputs" / inputs.boundary
+    boundary.write_text(boundary.read_text()[:-20])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(quarantine.BadValuesError, match=inputs.boundary):
+        publish.publish(inputs, warehouse, str(tmp_path / "export"))
+    outcome = refresh.recorded_runs(warehouse)[-1].outcomes[catalog.CANDIDATES]
+    assert (outcome.row_count, outcome.details["malformed_boundary"]) == (0, inputs.boundary)
+    assert publish.read_venues(spark, str(tmp_path / "export")).count() == 5
+
+    boundary.write_text(json.dumps({"type": "FeatureCollection", "features": [{"geometry": None}]}))
+    assert rows_of(publish.publish(inputs, warehouse, str(tmp_path / "export"))) == [(0,) * 6]
+    assert refresh.recorded_runs(warehouse)[-1].outcomes[catalog.CANDIDATES].details["skipped_boundary_features"] == 1
+
+
 def test_the_geojson_export(built, tmp_path):
     publish.export_features(built, str(tmp_path))
     features = {feature["id"]: feature for feature in json_lines(tmp_path)}

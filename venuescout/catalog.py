@@ -32,7 +32,8 @@ REGISTRIES = (PLACES, LICENSES, FOOD_STORES, CERTIFIED)
 class Table:
     """`build` takes one DataFrame for each of `inputs`, which name raw sources or other tables.
 
-    A load that can reject rows also has `check`, which takes the same and keeps those rows, marked.
+    A load that can reject rows also has `check`, which takes the same and keeps those rows, marked. Its
+    `measures` are then those of the marked rows.
     """
 
     name: str
@@ -64,9 +65,9 @@ def _candidates(boundary: DataFrame, *registries: DataFrame) -> DataFrame:
 TABLES = {
     table.name: table
     for table in (
-        _snapshot(layouts.FOOTPRINTS, partial(metrics.row_count, "num_buildings")),
-        _snapshot(layouts.LANDMARKS, partial(metrics.row_count, "num_landmarks")),
-        _snapshot(layouts.CERTIFIED_BUSINESSES, partial(metrics.row_count, "num_businesses")),
+        _snapshot(layouts.FOOTPRINTS, partial(metrics.loaded, "num_buildings")),
+        _snapshot(layouts.LANDMARKS, partial(metrics.loaded, "num_landmarks")),
+        _snapshot(layouts.CERTIFIED_BUSINESSES, partial(metrics.loaded, "num_businesses")),
         _snapshot(layouts.LICENSES, metrics.licenses),
         _snapshot(layouts.FOOD_STORES, metrics.food_stores),
         _snapshot(layouts.CORPORATIONS, partial(metrics.row_count, "num_corporations")),

@@ -95,7 +95,9 @@ def _update_venues(spark: SparkSession, args: Namespace) -> None:
     inputs, warehouse = _inputs(spark, args), Warehouse(spark, args.warehouse)
     if not warehouse.has(catalog.VENUES):
         refresh.refresh(inputs, warehouse, [catalog.VENUES]).checked()
-    feeds = (catalog.read_source(inputs, name) for name in (BOUNDARY, LICENSE_UPDATES.source, osm.RESPONSES))
+    # A boundary that cannot be read would remove every updated business, so it fails the job.
+    sources = (BOUNDARY, LICENSE_UPDATES.source, osm.RESPONSES)
+    feeds = (catalog.read_source(inputs, name, strict=True) for name in sources)
     _deliver(incremental.apply_updates(warehouse, *feeds, args.output).groupBy("change").count())
 
 
@@ -155,7 +157,7 @@ _OPTIONS = {
     "tables": {"nargs": "+", "choices": list(catalog.TABLES), "metavar": "TABLE", "help": "only these tables"},
     "strict": {"action": "store_true", "help": "fail on a bad value instead of only quarantining its row"},
     "resume": {"action": "store_true", "help": "keep finished tables whose inputs have not changed"},
-    "single-file": {"action": "store_true", "help": "put all venue documents, up to a gigabyte, in one JSON array"},
+    "single-file": {"action": "store_true", "help": "put all venue documents in one JSON array"},
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the feed's files"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, such as '1 minute'"},
 }

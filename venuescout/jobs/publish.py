@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout import catalog
+from venuescout.jobs.quarantine import BadValuesError
 from venuescout.jobs.refresh import refresh
 from venuescout.operators.tables import small_table
 from venuescout.plans import businesses, metrics, venues
 from venuescout.scratch import materialize
-from venuescout.sources import exports
-from venuescout.sources.inputs import Inputs
+from venuescout.sources import exports, geojson
+from venuescout.sources.inputs import BOUNDARY, Inputs
 from venuescout.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,13 +33,10 @@ def as_published(documents: DataFrame) -> DataFrame:
 def write_venues(documents: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace the export folder with JSON arrays of venue documents.
 
-    `single_file` is for a reader that takes only one array. One task then writes up to a gigabyte into it.
+    `single_file` is for a reader that takes only one array. One task then writes it, whatever its size.
     """
     published = as_published(documents.drop("objectid"))
-    if single_file:
-        exports.write_json_arrays(published.coalesce(1), folder, file_bytes=1 << 30)
-    else:
-        exports.write_json_arrays(published, folder)
+    exports.write_json_arrays(published, folder, None if single_file else exports.FILE_BYTES)
 
 
 def read_venues(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +46,19 @@ def read_venues(spark: SparkSession, folder: str) -> DataFrame:
     return exports.with_field_names(published, schema)
 
 
+def _stored_venues(warehouse: Warehouse) -> DataFrame:
+    """The documents of the stored buildings, unless there are none only because the boundary could not be read."""
+    if name := warehouse.notes(catalog.CANDIDATES).get(BOUNDARY, {}).get(geojson.MALFORMED_BOUNDARY):
+        raise BadValuesError(f"{name} is not well-formed GeoJSON, so the earlier export stays")
+    return venues.from_buildings(warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES))
+
+
 def export_venues(warehouse: Warehouse, folder: str, single_file: bool = False) -> DataFrame:
     """Publish one document per stored occupied building, and return the documents. The warehouse is only read."""
-    occupied, candidates = warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES)
-    documents = materialize(venues.from_buildings(occupied, candidates))
+    documents, figures = metrics.documents().watching(_stored_venues(warehouse))
+    documents = materialize(documents)
     write_venues(documents, folder, single_file)
-    counts, _ = metrics.documents().over(documents)
+    counts, _ = figures()
     logger.info("published to %s: %s", folder, counts)
     return documents
 
@@ -67,8 +72,7 @@ def write_features(documents: DataFrame, footprints: DataFrame, folder: str) ->
 
 def export_features(warehouse: Warehouse, folder: str) -> DataFrame:
     """`write_features` for the stored occupied buildings."""
-    occupied = warehouse.read(catalog.BUILDINGS)
-    return write_features(venues.from_buildings(occupied, warehouse.read(catalog.CANDIDATES)), occupied, folder)
+    return write_features(_stored_venues(warehouse), warehouse.read(catalog.BUILDINGS), folder)
 
 
 def write_business_points(conformed: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuescout.operators.tables import union_all
 from venuescout.plans import loads
@@ -47,6 +48,13 @@ def store_checked(
     warehouse.commit(table, Version(good, loads.accepted(checked).schema.jsonValue(), notes))
 
 
+def read_checked(warehouse: Warehouse, table: str) -> DataFrame:
+    """A stored table together with its quarantine, marked as `store_checked` got them."""
+    good = warehouse.read(table).withColumn(loads.IS_REJECTED, F.lit(False))
+    bad = warehouse.read(quarantine_of(table)).withColumn(loads.IS_REJECTED, F.lit(True))
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
 def validate(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Check the snapshots without loading them. Stores the rejected rows and returns their bad values."""
     typed = [layout for layout in LAYOUTS if layout.kinds]

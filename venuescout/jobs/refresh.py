@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuescout import catalog
 from venuescout.catalog import Table
-from venuescout.jobs.quarantine import quarantine_of, store_checked
+from venuescout.jobs.quarantine import read_checked, store_checked
 from venuescout.operators.tables import small_table
+from venuescout.plans.metrics import Figures, Measures
 from venuescout.session import side_by_side
+from venuescout.sources import geojson
 from venuescout.sources.files import unique_name
-from venuescout.sources.inputs import Inputs
+from venuescout.sources.inputs import BOUNDARY, Inputs
 from venuescout.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -115,29 +117,37 @@ class _Builder:
             return Outcome(table.name, Status.SKIPPED, error=f"needs {', '.join(missing)}")
         built_from = {name: self._state(name) for name in table.inputs}
         is_current = self.resume and self.warehouse.notes(table.name).get("built_from") == built_from
+        measures, figures = table.measures(), None
         if not is_current:
-            self._store(table, {"built_from": built_from})
+            figures = self._store(table, measures, {"built_from": built_from})
         self.is_ready[table.name].set_result(True)
 
         stored = self.warehouse.read(table.name)
-        counts, details = table.measures().over(stored)
-        details["num_columns"] = len(stored.columns)
-        if table.check:
-            details["num_rejected"] = self.warehouse.read(quarantine_of(table.name)).count()
+        counts, details = figures() if figures else measures.over(self._read_back(table))
+        details |= {"num_columns": len(stored.columns), **self.warehouse.notes(table.name).get(BOUNDARY, {})}
         return Outcome(table.name, Status.KEPT if is_current else Status.BUILT, counts, details)
 
-    def _store(self, table: Table, notes: Mapping[str, object]) -> None:
-        frames = [self._read(name) for name in table.inputs]
+    def _read_back(self, table: Table) -> DataFrame:
+        return read_checked(self.warehouse, table.name) if table.check else self.warehouse.read(table.name)
+
+    def _store(self, table: Table, measures: Measures, notes: dict[str, object]) -> Callable[[], Figures] | None:
+        """Write a table. Returns a function for its figures, if they could be taken on the way."""
+        frames = {name: self._read(name) for name in table.inputs}
+        if BOUNDARY in frames:
+            frames[BOUNDARY], notes[BOUNDARY] = geojson.load_boundary(frames[BOUNDARY], self.strict)
+        rows = (table.check or table.build)(*frames.values())
+        rows, figures = measures.watching(rows) if measures.observable else (rows, None)
         if table.check:
-            store_checked(self.warehouse, table.name, table.check(*frames), notes, self.strict)
+            store_checked(self.warehouse, table.name, rows, notes, self.strict)
         else:
-            self.warehouse.replace(table.name, table.build(*frames), notes)
+            self.warehouse.replace(table.name, rows, notes)
+        return figures
 
     def _read(self, name: str) -> DataFrame:
         if name in catalog.TABLES:
             return self.warehouse.read(name)
         self.inputs.verify(name)
-        return catalog.read_source(self.inputs, name, self.strict)
+        return self.inputs.read(name)
 
     def _state(self, name: str) -> int | str | None:
         if name not in catalog.TABLES:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from venuescout.functions.geometry import point_or_null
@@ -13,26 +13,48 @@ from venuescout.functions.wkt import point_text
 from venuescout.operators.tables import named
 from venuescout.plans.businesses import FIT_TIERS, SOURCES
 from venuescout.plans.licenses import is_active
+from venuescout.plans.loads import IS_REJECTED
 from venuescout.plans.places import CATEGORY_TAGS
 
 # Counts per tag, source and tier are only reported where they are not zero.
 _BREAKDOWNS = ("tag_", "source_", "fit_")
 
+Figures = tuple[dict[str, int], dict[str, object]]
+
 
 @dataclass(frozen=True)
 class Measures:
-    """Aggregates by name. `counts` count rows, the first of them all rows; `details` are further facts."""
+    """Aggregates by name. `counts` count rows, the first of them all rows; `details` are further facts.
+
+    Measures are `observable` if Spark can take them while it writes, which rules out distinct counts.
+    """
 
     counts: Mapping[str, Column]
     details: Mapping[str, Column] = field(default_factory=dict)
+    observable: bool = True
 
-    def over(self, rows: DataFrame) -> tuple[dict[str, int], dict[str, object]]:
+    def over(self, rows: DataFrame) -> Figures:
         """The values of the counts and of the details for a table."""
-        values = rows.agg(*named({**self.counts, **self.details})).first()
+        return self._divided(rows.agg(*named({**self.counts, **self.details})).first().asDict())
+
+    def watching(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], Figures]]:
+        """The rows, and a function that gives what `over` would once they have been written, without a second scan."""
+        observation = Observation()
+        watched = rows.observe(observation, *named({**self.counts, **self.details}))
+        return watched, lambda: self._divided(observation.get)
+
+    def _divided(self, values: Mapping[str, object]) -> Figures:
         counts = {name: values[name] for name in self.counts if values[name] or not name.startswith(_BREAKDOWNS)}
         return counts, {name: values[name] for name in self.details}
 
 
+def loaded(name: str, **conditions: Column) -> Measures:
+    """For the checked rows of a snapshot: the accepted ones under `name` and by condition, and the rejected ones."""
+    accepted = ~F.col(IS_REJECTED)
+    counts = {label: F.count_if(accepted & condition) for label, condition in {name: accepted, **conditions}.items()}
+    return Measures(counts, {"num_rejected": F.count_if(IS_REJECTED)})
+
+
 def row_count(name: str) -> Measures:
     """Only the number of rows, under `name`."""
     return Measures({name: F.count("*")})
@@ -45,12 +67,11 @@ def centroids(name: str) -> Measures:
 
 
 def licenses() -> Measures:
-    active = F.count_if(is_active())
-    return Measures({"num_licenses": F.count("*"), "num_active": active, "num_geocoded": F.count("geometry")})
+    return loaded("num_licenses", num_active=is_active(), num_geocoded=F.col("geometry").isNotNull())
 
 
 def food_stores() -> Measures:
-    return Measures({"num_stores": F.count("*"), "num_geocoded": F.count("geometry")})
+    return loaded("num_stores", num_geocoded=F.col("geometry").isNotNull())
 
 
 def places() -> Measures:
@@ -79,6 +100,7 @@ def occupied_buildings() -> Measures:
             "buildings_with_sbs": F.count_if("has_sbs_business"),
         },
         {"matched_bins": F.count_distinct("bin")},
+        observable=False,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry
@@ -13,9 +13,11 @@ from venuescout.functions.documents import parse_document
 from venuescout.functions.reuse import applied
 from venuescout.functions.text import matches
 from venuescout.functions.wkt import is_proper_ring
+from venuescout.scratch import materialize
 
 FEATURE_KEY = ("file_name", "feature_index")
 MALFORMED = "malformed file"
+MALFORMED_BOUNDARY = "malformed_boundary"
 
 _AREA_TYPES = ("Polygon", "MultiPolygon")
 _OTHER_TYPES = ("Point", "MultiPoint", "LineString", "MultiLineString", "GeometryCollection")
@@ -105,3 +107,15 @@ def skipped(checked: DataFrame) -> DataFrame:
     """Per kind of `problem`, how many features or files were skipped for it and the first file among them."""
     unusable = checked.where(F.col("problem").isNotNull())
     return unusable.groupBy("problem").agg(F.count("*").alias("count"), F.min("file_name").alias("file_name"))
+
+
+def load_boundary(documents: DataFrame, strict: bool = False) -> tuple[DataFrame, dict[str, object]]:
+    """The `boundary_features` of a file, parsed once, and a report that is empty if nothing was skipped."""
+    problem, observation = F.col("problem"), Observation()
+    checked = check_features(documents).observe(
+        observation,
+        F.count_if(problem != MALFORMED).alias("skipped_boundary_features"),
+        F.min(F.when(problem == MALFORMED, F.col("file_name"))).alias(MALFORMED_BOUNDARY),
+    )
+    features = materialize(boundary_features(checked, strict))
+    return features, {name: value for name, value in observation.get.items() if value}
