@@ -126,6 +126,18 @@ def test_centroids_weigh_by_area_and_fall_back_without_one(spark):
     assert found == [*(pytest.approx(center, abs=1e-12) for _, center in cases), None]
 
 
+def test_a_ring_that_retraces_its_path_has_one_centroid_from_every_start_and_direction(spark):
+    draw, shapes, expected = random.Random(21), [], []
+    for _ in range(60):
+        path = [(round(draw.uniform(-73.95, -73.9497), 7), round(draw.uniform(40.7, 40.7002), 7)) for _ in range(5)]
+        lengths, middles = np.hypot(*np.diff(path, axis=0).T), (np.array(path[1:]) + path[:-1]) / 2
+        loop = path + path[-2:0:-1]
+        rings = [(loop[start:] + loop[: start + 1])[::step] for start in range(len(loop)) for step in (1, -1)]
+        shapes += [[[ring]] for ring in rings]
+        expected += [pytest.approx(tuple(lengths @ middles / lengths.sum()), abs=1e-11)] * len(rings)
+    assert evaluate(spark, geometry.SHAPE_TYPE, shapes, geometry.centroid(F.col("value"))) == expected
+
+
 def test_shells_are_turned_counterclockwise_and_holes_clockwise(spark):
     shell, hole, flat = rectangle(0, 0, 9, 9), rectangle(1, 1, 2, 2), [(0, 0), (1, 1), (2, 2), (0, 0)]
     shapes = [[[shell[::-1], hole]], [[shell, hole[::-1]], [flat]], None]

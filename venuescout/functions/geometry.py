@@ -20,6 +20,9 @@ SHAPE_TYPE = f"array<array<array<{POINT_TYPE}>>>"
 # Square degrees below which a ring counts as flat and has no direction.
 FLAT_AREA = 1e-16
 
+# A sum that is at most this share of the size of its terms is what rounding leaves of zero.
+_ROUNDING = 1e-13
+
 
 def xy(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
@@ -87,7 +90,7 @@ def map_rings(shape: Column, change: Callable[[Column, Column], Column]) -> Colu
 
 
 def _fan(ring: Column) -> Column:
-    """The triangles from a ring's first vertex to each edge, as signed area and center.
+    """The triangles from a ring's first vertex to each edge: signed area, center, and the size of the area's terms.
 
     Centers are relative to that vertex. Products of raw degrees would lose the digits that tell one
     corner of a building from the next.
@@ -98,7 +101,10 @@ def _fan(ring: Column) -> Column:
     def triangle(edge: Column) -> Column:
         x1, y1, x2, y2 = edge.x1, edge.y1, edge.x2, edge.y2
         return F.struct(
-            ((x1 * y2 - x2 * y1) / 2).alias("area"), ((x1 + x2) / 3).alias("x"), ((y1 + y2) / 3).alias("y")
+            ((x1 * y2 - x2 * y1) / 2).alias("area"),
+            ((x1 + x2) / 3).alias("x"),
+            ((y1 + y2) / 3).alias("y"),
+            (F.abs(x1 * y2) + F.abs(x2 * y1)).alias("magnitude"),
         )
 
     shifted = F.transform(ring, lambda vertex: xy(vertex.x - x0, vertex.y - y0))
@@ -134,8 +140,8 @@ def centroid(shape: Column) -> Column:
     origin = shape[0][0][0]
     x0, y0 = origin.x, origin.y
 
-    def moment(weight: Column, x: Column, y: Column) -> Column:
-        return F.struct(weight.alias("weight"), x.alias("x"), y.alias("y"))
+    def moment(weight: Column, x: Column, y: Column, magnitude: Column) -> Column:
+        return F.struct(weight.alias("weight"), x.alias("x"), y.alias("y"), magnitude.alias("magnitude"))
 
     def ring_moment(ring: Column, is_shell: Column) -> Column:
         def of_fan(fan: Column) -> Column:
@@ -143,19 +149,19 @@ def centroid(shape: Column) -> Column:
             sign = F.signum(signed) * _ring_sign(is_shell)
             x = total(fan, lambda part: part.area * part.x) + signed * (ring[0].x - x0)
             y = total(fan, lambda part: part.area * part.y) + signed * (ring[0].y - y0)
-            return moment(sign * signed, sign * x, sign * y)
+            return moment(sign * signed, sign * x, sign * y, total(fan.magnitude))
 
         return let(_fan(ring), of_fan)
 
     def edge_moment(edge: Column) -> Column:
         length = edge_length(edge)
         x, y = (edge.x1 + edge.x2) / 2 - x0, (edge.y1 + edge.y2) / 2 - y0
-        return moment(length, length * x, length * y)
+        return moment(length, length * x, length * y, length)
 
     def center(moments: Column) -> Column:
         weight = total(moments.weight)
         x, y = F.try_divide(total(moments.x), weight), F.try_divide(total(moments.y), weight)
-        return F.when(weight != 0, xy(x0 + x, y0 + y))
+        return F.when(F.abs(weight) > _ROUNDING * total(moments.magnitude), xy(x0 + x, y0 + y))
 
     by_area = let(F.flatten(map_rings(shape, ring_moment)), center)
     by_length = let(F.transform(shape_edges(shape), edge_moment), center)
