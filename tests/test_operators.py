@@ -35,6 +35,16 @@ def test_identical_rows_of_a_hot_or_heavy_key_are_spread_over_tasks(spark, as_if
     assert sum(loads) == 3_000 and max(loads) < 1_200
 
 
+@pytest.mark.parametrize(("rows_per_task", "partners", "weight"), [("100", 1, None), ("5000", 40, 1)])
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, as_if_large, rows_per_task, partners, weight):
+    many = spark.range(3_000).selectExpr("id DIV 3000 AS key", "id").repartition(4, "key")
+    lookup = spark.range(partners).selectExpr("id DIV 3000 AS key").repartition(4, "key")
+    with session_settings(spark, {**MANY_TASKS, settings.ROWS_PER_TASK.name: rows_per_task}):
+        joined = skew_join(many, lookup, ["key"], weight=weight and F.lit(weight))
+        loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 3_000 * partners and max(loads) < 0.4 * sum(loads)
+
+
 def test_components_of_long_chains_hubs_and_random_edges(spark, at_any_size):
     draw = random.Random(9)
     edges = list(pairwise(f"chain{at:04}" for at in range(600))) + [("hub", f"spoke{at}") for at in range(400)]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tests.support import session_settings
 from venuescout import catalog, settings
-from venuescout.plans import businesses, reports, venues
+from venuescout.operators.skew import input_bytes
+from venuescout.plans import buildings, businesses, reports, venues
 from venuescout.queries.tables import Tables
 from venuescout.sources.warehouse import Warehouse
 
@@ -47,6 +48,14 @@ def test_a_report_without_the_lists_builds_none_and_skips_the_landmarks(stored):
     assert "collect_list" not in plan and "historic_district" not in plan
 
 
+def test_few_occupied_bins_cause_no_shuffle_of_footprints(spark, stored):
+    footprints, candidates, *facts = map(stored.read, catalog.TABLES[catalog.BUILDINGS].inputs)
+    few = candidates.where("subcategory = 'museum'")
+    with session_settings(spark, {settings.BROADCAST_INPUT_BYTES.name: str(input_bytes(footprints) // 4)}):
+        occupied = buildings.occupied(footprints, few, *facts)
+    assert "Exchange" not in _operators(occupied) and not occupied.isEmpty()
+
+
 def test_clipping_filters_in_the_scan_and_shuffles_only_the_boundary(spark, sample, stored):
     conformed = businesses.conform_all(*map(stored.read, catalog.REGISTRIES))
     candidates = businesses.candidates(conformed, Tables(spark, sample.folder).boundary)

@@ -38,6 +38,30 @@ def test_points_in_shapes_at_any_cell_size(spark, at_any_size, cell):
     assert_same_rows(pairs.select("point", "objectid"), _containing(drawn, POINTS))
 
 
+def test_an_outsized_shape_costs_only_the_points_near_it_a_second_probe(spark, monkeypatch):
+    probes, join = [], grid_join.skew_join
+
+    def recording(many, *rest, **options):
+        probes.append(many)
+        return join(many, *rest, **options)
+
+    monkeypatch.setattr(grid_join, "skew_join", recording)
+    rings = {"vast": rectangle(10, 10, 10.1, 10.1), "small": rectangle(0, 0, 1e-3, 1e-3)}
+    drawn = footprints(spark, [(key, None, [[ring]]) for key, ring in rings.items()])
+    points = table(spark, f"point {POINT_TYPE}", [((at / 7 + 5e-4, 5e-4),) for at in range(500)] + [((10.05, 10.05),)])
+    assert_same_rows(grid_join.points_in_shapes(points, drawn).select("objectid"), [("small",), ("vast",)])
+    assert probes[0].count() < 510
+
+
+def test_a_far_stray_vertex_visits_only_the_bands_of_the_boundary(spark, monkeypatch):
+    index, banded = RegionIndex(boundary(spark, [[rectangle(0, 40, 1e-3, 40.001)]]), ["feature_index"]), []
+    join = index._join
+    monkeypatch.setattr(index, "_join", lambda rows, how: banded.append(rows) or join(rows, how))
+    stray = footprints(spark, [("1", None, [[[(2e-4, 40.0005), (8e-4, 40.0005), (5e-4, 0), (2e-4, 40.0005)]]])])
+    assert_same_rows(index.relate(stray, ["objectid"]), [("1", 1, False)])
+    assert banded[0].count() < 5
+
+
 def test_points_in_regions(spark, at_any_size):
     draw = random.Random(3)
     regions = [random_shape(draw, 24) for _ in range(6)] + [[[rectangle(-9, 0, 0, 5)]], [[rectangle(0, 0, 9, 5)]]]

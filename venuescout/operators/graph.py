@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.operators.batches import map_chunks
-from venuescout.operators.skew import skew_join
-from venuescout.operators.tables import named
+from venuescout.operators.skew import rows_with_keys, skew_join
+from venuescout.operators.tables import named, union_all
 from venuescout.scratch import materialize, materialize_all
 
 
@@ -103,20 +103,26 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that some origin reaches, with the least `hops` and the smallest `origin` that takes them.
 
     `origins` has the column `node`. Edges run from `source` to `target`, count for `length` hops, and carry
-    an `area` that nearby edges share. A pass only works on the areas where some edge still improves a path.
+    an `area` that nearby edges share. A pass starts from the nodes whose paths the pass before it improved, works
+    only on their areas, and stores only what it improves itself.
     """
+    path = F.col("path")
     at_origin = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("path")
-    edges, paths = materialize_all(edges, origins.select("node", at_origin))
-    start, current = F.col("start"), F.col("current")
-    offer = F.struct((start.hops + F.col("length")).alias("hops"), start.origin.alias("origin"))
-    while True:
-        started = skew_join(edges, paths.toDF("source", "start"), ["source"], "left")
-        offers = skew_join(started.where(start.isNotNull()), paths.toDF("target", "current"), ["target"], "left")
-        active = materialize(offers.where(current.isNull() | (offer < current)).select("area").distinct())
-        if active.isEmpty():
-            return paths.select("node", "path.*")
-        work = skew_join(started, active, ["area"], "left_semi").hint("rebalance", "area")
+    edges, frontier = materialize_all(edges, origins.select("node", at_origin))
+    improvements = [frontier]
+
+    def best(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("node").agg(F.min(path).alias("path"))
+
+    while not frontier.isEmpty():
+        starts = frontier.toDF("source", "start")
+        nearby = rows_with_keys(edges, skew_join(edges, starts, ["source"], "left_semi"), ["area"])
+        work = skew_join(nearby, starts, ["source"], "left").hint("rebalance", "area")
         by_area = work.sortWithinPartitions("area").select("source", "target", "length", "start.*")
         found = map_chunks(by_area, _local_paths, "node string, hops int, origin string")
-        both = paths.unionByName(found.select("node", F.struct("hops", "origin").alias("path")))
-        paths = materialize(both.groupBy("node").agg(F.min("path").alias("path")))
+        offers = materialize(best(found.select("node", F.struct("hops", "origin").alias("path"))))
+        known = best(skew_join(union_all(improvements), offers.select("node"), ["node"], "left_semi"))
+        compared = offers.join(known.toDF("node", "known"), "node", "left")
+        frontier = materialize(compared.where(F.col("known").isNull() | (path < F.col("known"))).drop("known"))
+        improvements.append(frontier)
+    return best(union_all(improvements)).select("node", "path.*")

@@ -15,12 +15,14 @@ from venuescout.functions import geometry, topology
 from venuescout.functions.arrays import once
 from venuescout.functions.reuse import applied
 from venuescout.operators.skew import skew_join
+from venuescout.settings import PAIRS_PER_ROW
 
 # About a hundred meters: a few buildings wide.
 CELL_DEGREES = 0.001
 
 # Cells grow by this factor per level, and a box is at most this many cells wide at its own level.
 _LEVEL_FACTOR = 16
+_COARSE_BUCKETS = 1 << 14
 
 # A sort-merge join sorts fastest when its first key has many values, so the level comes last.
 _CELL = ("_column", "_row", "_level")
@@ -54,6 +56,22 @@ def _with_covered_cells(frame: DataFrame, box: Column, cell_degrees: float) -> D
     return frame.withColumn("_column", span(box.xmin, box.xmax)).withColumn("_row", span(box.ymin, box.ymax))
 
 
+def _probes(points: DataFrame, cells: DataFrame, cell_degrees: float) -> DataFrame:
+    """Each point in its cell of the finest level, and in that of a coarser level only if a box may be filed there.
+
+    The coarse cells in use are known by their hash buckets, which bounds them whatever the size of the data.
+    """
+    point, bucket = F.col("point"), f"pmod(xxhash64({', '.join(_CELL)}), {_COARSE_BUCKETS})"
+    coarse = cells.where("_level > 0").selectExpr("_level", bucket).distinct().collect()
+    levels, buckets = sorted({0, *(row[0] for row in coarse)}), sorted({-1, *(row[1] for row in coarse)})
+    return (
+        points.where(point.isNotNull())
+        .withColumn("_level", F.explode(F.lit(levels)))
+        .withColumns({"_column": _cell_index(point.x, cell_degrees), "_row": _cell_index(point.y, cell_degrees)})
+        .where(f"_level = 0 OR {bucket} IN ({', '.join(map(str, buckets))})")
+    )
+
+
 def points_in_boxes(
     points: DataFrame, boxes: DataFrame, where: Column | None = None, cell_degrees: float = CELL_DEGREES
 ) -> DataFrame:
@@ -64,16 +82,10 @@ def points_in_boxes(
     """
     point, box = F.col("point"), F.col("box")
     boxes = boxes.withColumn("_level", _own_level(box, cell_degrees))
-    probes = (
-        points.where(point.isNotNull())
-        .withColumn("_level", F.explode(_levels_in_use(boxes, "_level")))
-        .withColumn("_column", _cell_index(point.x, cell_degrees))
-        .withColumn("_row", _cell_index(point.y, cell_degrees))
-    )
     holds = geometry.box_holds(box, point)
     condition = holds if where is None else F.when(holds, where)
     cells = _with_covered_cells(boxes, box, cell_degrees)
-    return skew_join(probes, cells, _CELL, where=condition).drop(*_CELL)
+    return skew_join(_probes(points, cells, cell_degrees), cells, _CELL, where=condition).drop(*_CELL)
 
 
 def with_box(shapes: DataFrame) -> DataFrame:
@@ -110,7 +122,9 @@ def meeting_boxes(boxes: DataFrame, key: str, cell_degrees: float = CELL_DEGREES
         & (_cell_index(F.greatest(a.box.xmin, b.box.xmin), cell_degrees) == F.col("_column"))
         & (_cell_index(F.greatest(a.box.ymin, b.box.ymin), cell_degrees) == F.col("_row"))
     )
-    return skew_join(visiting, at_home.select(*_CELL, a.alias("b")), _CELL, where=is_first_meeting).select(a, b)
+    one_comparison = F.lit(1 / PAIRS_PER_ROW.get(boxes.sparkSession))
+    hosts = at_home.select(*_CELL, a.alias("b"))
+    return skew_join(visiting, hosts, _CELL, where=is_first_meeting, weight=one_comparison).select(a, b)
 
 
 def cell_links(boxes: DataFrame, key: str, within: Sequence[str], cell_degrees: float) -> DataFrame:

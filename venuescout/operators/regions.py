@@ -42,7 +42,9 @@ class RegionIndex:
             .select(*keys, "polygon", F.posexplode("rings").alias("ring", "points"))
             .select(*keys, "polygon", "ring", F.explode(applied(geometry.ring_edges, "points")).alias("edge"))
         )
-        count, height = edges.agg(F.count("*"), F.avg(F.abs(_latitude(edge.y2) - _latitude(edge.y1)))).first()
+        rise = F.abs(_latitude(edge.y2) - _latitude(edge.y1))
+        count, height, south, north = edges.agg(F.count("*"), F.avg(rise), F.min(edge.y1), F.max(edge.y1)).first()
+        self._south, self._north = F.lit(south or 0.0), F.lit(north or 0.0)
         if not count:
             logger.warning("there are no usable regions, so nothing will lie inside one")
         self._height = max(height or 0.0, _THINNEST_BAND)
@@ -102,9 +104,9 @@ class RegionIndex:
         def starts_inside(ring: Column) -> Column:
             return (self._band(ring[0].y) == F.col("_band")) & topology.encloses(band_outline, ring[0])
 
-        banded = with_box(shapes).withColumn(
-            "_band", F.explode(F.sequence(self._band(box.ymin), self._band(box.ymax)))
-        )
+        # Bands beyond the regions are empty, so a shape with a stray vertex far away need not visit them.
+        ends = (self._band(F.least(F.greatest(y, self._south), self._north)) for y in (box.ymin, box.ymax))
+        banded = with_box(shapes).withColumn("_band", F.explode(F.sequence(*ends)))
         per_band = self._join(banded, "left").select(
             *keys,
             *self._keys,

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry
@@ -15,8 +15,9 @@ from venuescout.functions.arrays import once
 from venuescout.functions.reuse import applied
 from venuescout.functions.text import NOT_DETERMINED, ZERO, if_filled, is_filled
 from venuescout.operators.grid_join import points_in_shapes
-from venuescout.operators.skew import skew_join
+from venuescout.operators.skew import measured, skew_join
 from venuescout.operators.tables import sorted_list
+from venuescout.scratch import materialize
 
 # Each list of a building, and the column whose distinct values it holds.
 _LANDMARK_LISTS = {
@@ -103,23 +104,25 @@ def certified_by_bin(certified: DataFrame) -> DataFrame:
     )
 
 
-def describe(footprints: DataFrame, bins: DataFrame, landmarks: DataFrame, certified: DataFrame) -> DataFrame:
-    """Every footprint of the given BINs, with its centroid and the facts of its BIN.
+def facts_by_bin(bins: DataFrame, landmarks: DataFrame, certified: DataFrame) -> DataFrame:
+    """The facts of each BIN in `bins`, a table in which `bin` is unique. No list is built for any other."""
+    landmarks, certified = (skew_join(rows, bins, ["bin"], "left_semi") for rows in (landmarks, certified))
+    facts = bins.join(landmarks_by_bin(landmarks), "bin", "left").join(certified_by_bin(certified), "bin", "left")
+    return facts.fillna(_NO_FACTS)
 
-    `bins` has one row per `bin`, and its other columns are kept. The per-BIN tables are joined to each
-    other first: they are already partitioned alike, so the wide footprint rows move only once.
-    """
-    facts = (
-        bins.join(landmarks_by_bin(landmarks), "bin", "left")
-        .join(certified_by_bin(certified), "bin", "left")
-        .fillna(_NO_FACTS)
-    )
-    described = with_centroid(skew_join(footprints, facts, ["bin"]))
+
+def describe(footprints: DataFrame, facts: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Every footprint of the BINs in `facts`, with its centroid and those facts. `weight` is that of `skew_join`."""
+    described = with_centroid(skew_join(footprints, facts, ["bin"], weight=weight))
     return described.select(*footprints.columns, "centroid_x", "centroid_y", *facts.drop("bin").columns)
 
 
 def occupied(
     footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame
 ) -> DataFrame:
-    """The described footprints of the occupied BINs, including those that hold no business themselves."""
-    return describe(footprints, occupied_bins(footprints, candidates), landmarks, certified)
+    """The described footprints of the occupied BINs, including those that hold no business themselves.
+
+    While the occupied BINs are few, no footprint is shuffled by its number.
+    """
+    bins = materialize(occupied_bins(footprints, candidates))
+    return describe(footprints, measured(facts_by_bin(bins, landmarks, certified), footprints))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout.functions import geometry
+from venuescout.functions.arrays import flat_map
 from venuescout.functions.identifiers import borough_of
 from venuescout.functions.text import cleaned
-from venuescout.operators.skew import skew_join
+from venuescout.operators.skew import measured, skew_join
 from venuescout.plans import buildings
+from venuescout.scratch import materialize
 
 CITY = "New York"
 STATE = "NY"
@@ -40,40 +42,29 @@ FEATURE_PROPERTIES = ("name", "bin", "borough", "best_fit_category", "business_c
 _ENTRY_ORDER = list(dict.fromkeys(["fit_category", "subcategory", "source_id", *ENTRY_FIELDS]))
 
 
-def _primary_subcategory(entries: Column) -> Column:
-    """The most frequent subcategory within the best tier of a list."""
-
-    def rank(kind: Column) -> Column:
-        others = F.size(F.array_remove(entries.subcategory, kind.subcategory))
-        return F.struct(kind.fit_category, others, kind.subcategory.alias("subcategory"))
-
-    kinds = F.array_distinct(F.transform(entries, lambda entry: _fields(entry, _ENTRY_ORDER[:2])))
-    return F.array_min(F.transform(kinds, rank)).subcategory
-
-
-def _fields(entry: Column, names: list[str]) -> Column:
-    return F.struct(*(entry[name].alias(name) for name in names))
-
-
 def nest_businesses(pairs: DataFrame) -> DataFrame:
     """Per `bin`: the list of its businesses, their count, best tier, main subcategory and leading name.
 
-    The count, tier and name are plain aggregates, so a query that skips the list never builds it.
+    Equal entries travel as one row with a count and are only repeated in the finished list. All other columns come
+    from counts, so a query that skips the list never builds it.
     """
-    entry = F.struct(*_ENTRY_ORDER)
-    grouped = pairs.groupBy("bin").agg(
-        F.count("*").alias("business_count"),
-        F.min("fit_category").alias("best_fit_category"),
-        F.min(F.when(cleaned(F.col("name")).isNotNull(), entry)).alias("lead"),
-        F.sort_array(F.collect_list(entry)).alias("entries"),
+
+    def repeated(counted: Column) -> Column:
+        published = F.struct(*(counted.entry[name].alias(name) for name in ENTRY_FIELDS))
+        return F.array_repeat(published, counted["count"].cast("int"))
+
+    entries = pairs.groupBy("bin", F.struct(*_ENTRY_ORDER).alias("entry")).count()
+    kinds = entries.groupBy("bin", "entry.fit_category", "entry.subcategory").agg(
+        F.sum("count").alias("count"),
+        F.min(F.when(cleaned(F.col("entry.name")).isNotNull(), F.col("entry"))).alias("lead"),
+        F.collect_list(F.struct("entry", "count")).alias("entries"),
     )
-    return grouped.select(
-        "bin",
-        "business_count",
-        "best_fit_category",
-        _primary_subcategory(F.col("entries")).alias("primary_subcategory"),
-        cleaned(F.col("lead.name")).alias("lead_name"),
-        F.transform("entries", lambda item: _fields(item, ENTRY_FIELDS)).alias("contained_businesses"),
+    return kinds.groupBy("bin").agg(
+        F.sum("count").alias("business_count"),
+        F.min("fit_category").alias("best_fit_category"),
+        F.min(F.struct("fit_category", -F.col("count"), "subcategory")).subcategory.alias("primary_subcategory"),
+        cleaned(F.min("lead")["name"]).alias("lead_name"),
+        flat_map(F.sort_array(F.flatten(F.collect_list("entries"))), repeated).alias("contained_businesses"),
     )
 
 
@@ -118,12 +109,19 @@ def from_buildings(occupied: DataFrame, candidates: DataFrame) -> DataFrame:
     return documents(skew_join(occupied, tenants, ["bin"], "left", weight=F.col("business_count")))
 
 
+def tenanted(footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame) -> DataFrame:
+    """The occupied buildings together with the columns of `nest_businesses`, from one spatial join in place of two."""
+    pairs = materialize(buildings.housed(candidates, buildings.numbered(footprints), ENTRY_FIELDS).drop("point"))
+    bins = measured(pairs.select("bin").distinct(), footprints)
+    facts = buildings.facts_by_bin(bins, landmarks, certified).join(nest_businesses(pairs).hint("merge"), "bin")
+    return buildings.describe(skew_join(footprints, bins, ["bin"], "left_semi"), facts, F.col("business_count"))
+
+
 def from_footprints(
     footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame
 ) -> DataFrame:
-    """The same documents straight from the loaded tables, with one spatial join in place of two."""
-    tenants = businesses_by_bin(footprints, candidates)
-    return documents(buildings.describe(footprints, tenants, landmarks, certified))
+    """The documents straight from the loaded tables."""
+    return documents(tenanted(footprints, candidates, landmarks, certified))
 
 
 def business_listing(venues: DataFrame) -> DataFrame:
