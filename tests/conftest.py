@@ -21,7 +21,7 @@ AS_IF_LARGE = {
     settings.PAIRS_PER_ROW.name: "6",
     settings.BROADCAST_EDGES.name: "0",
     settings.SHAPES_PER_UNION.name: "3",
-    settings.PATCH_ROWS.name: "30",
+    settings.BROADCAST_PATCH_BYTES.name: "0",
     settings.CHUNK_ROWS.name: "200",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

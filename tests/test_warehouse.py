@@ -7,12 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, footprints, rectangle, rows_of, session_settings, table
+from tests.support import assert_same_rows, footprints, rectangle, rows_of, table
 from venuescout.jobs import map_windows
 from venuescout.plans.places import Extent
 from venuescout.queries.buildings import DEFAULT_WINDOW, footprint_window_search
 from venuescout.scratch import materialize, scratch_scope
-from venuescout.settings import PATCH_ROWS
 from venuescout.sources.warehouse import Warehouse
 
 
@@ -40,7 +39,7 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, warehouse)
     assert all(unused.removeprefix("file:") in file for file in earlier.inputFiles())
 
 
-def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(spark, warehouse):
+def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(spark, at_any_size, warehouse):
     draw = random.Random(13)
     schema = "key int, value double"
     rows = [(at % 2_000 or None, draw.random()) for at in range(4_000)]
@@ -50,8 +49,7 @@ def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(
         arriving = [(draw.randrange(1, size + 3), draw.random()) for _ in range(size)]
         cleared = [(draw.randrange(1, 9),)]
         batch = table(spark, schema, arriving).coalesce(1)
-        with session_settings(spark, {PATCH_ROWS.name: "100"}):
-            warehouse.upsert("values", batch, ["key"], table(spark, "key int", cleared))
+        warehouse.upsert("values", batch, ["key"], table(spark, "key int", cleared))
         replaced = {row[0] for row in arriving + cleared}
         rows = [row for row in rows if row[0] not in replaced] + arriving
         assert_same_rows(warehouse.read("values"), rows)
@@ -59,6 +57,20 @@ def test_upserts_equal_a_dictionary_and_rewrite_the_table_only_once_they_add_up(
     assert [folders.index(folder) for folder in folders] == [0, 0, 0, 3, 3, 3]
 
 
+def test_a_small_batch_rewrites_neither_the_table_nor_a_larger_batch_before_it(spark, warehouse):
+    def batch(rows: int):
+        return spark.range(rows, numPartitions=1).selectExpr("id AS key", "xxhash64(id) AS noise", f"{rows} AS batch")
+
+    versions = []
+    for rows in (200_000, 10_000, 10, 5):
+        warehouse.upsert("values", batch(rows), ["key"])
+        versions.append(warehouse.version("values"))
+    assert len({version.folder for version in versions}) == len({version.patches[0] for version in versions[1:]}) == 1
+    assert [len(version.patches) for version in versions] == [0, 1, 2, 2]
+    by_batch = rows_of(warehouse.read("values").groupBy("batch").count())
+    assert by_batch == [(5, 5), (10, 5), (10_000, 9_990), (200_000, 190_000)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_of_the_session(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

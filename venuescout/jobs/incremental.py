@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from venuescout.sources import exports
 from venuescout.sources.warehouse import Warehouse
 
 _RECORD_KEY = ("source", "source_id")
+_UPDATED_REGISTRIES = (catalog.LICENSES, catalog.PLACES)
+_CARRIED = "carried"
 
 
 def apply_updates(
@@ -28,15 +31,15 @@ def apply_updates(
     ``<folder>/<n>/documents`` and the removed ids to ``<folder>/<n>/removed``, where n is the version of the
     venues that they follow. Nothing is written there if no document changes.
 
-    What is touched is found by comparing all merged records with the stored candidates, which are updated
-    last. Updates that were merged separately, or by a run that stopped midway, are therefore carried too.
+    The stored candidates are updated last, and note which versions of the two registries they reflect. Only records
+    merged since then are looked at, whether by this run, separately, or by a run that stopped midway.
     """
     side_by_side(
         warehouse.spark,
         partial(merge.merge_licenses, warehouse, license_updates),
         partial(merge.merge_places, warehouse, responses),
     )
-    merged, stored = _merged_businesses(warehouse), warehouse.read(catalog.CANDIDATES)
+    merged, stored = pending_businesses(warehouse), warehouse.read(catalog.CANDIDATES)
     records, graded = materialize_all(merged.select(*_RECORD_KEY), businesses.candidates(merged, boundary))
     differing = materialize(_differences(rows_with_keys(stored, records, _RECORD_KEY), graded))
     arriving = rows_with_keys(graded, differing, _RECORD_KEY)
@@ -44,15 +47,22 @@ def apply_updates(
 
     bins = materialize(buildings.occupied_bins(warehouse.read(catalog.FOOTPRINTS), differing))
     changes = _rebuild_bins(warehouse, bins, candidates, folder)
+    version = warehouse.version(catalog.CANDIDATES)
+    notes = {**version.notes, _CARRIED: {table: warehouse.version(table).number for table in _UPDATED_REGISTRIES}}
     if not differing.isEmpty():
-        warehouse.upsert(catalog.CANDIDATES, arriving, _RECORD_KEY, cleared=differing)
+        warehouse.upsert(catalog.CANDIDATES, arriving, _RECORD_KEY, differing, notes)
+    elif notes != version.notes:
+        warehouse.commit(catalog.CANDIDATES, replace(version, notes=notes))
     return changes
 
 
-def _merged_businesses(warehouse: Warehouse) -> DataFrame:
-    """The stored licenses and places that came from an update and not from a snapshot."""
-    licenses = warehouse.read(catalog.LICENSES).where(F.col("update_id").isNotNull())
-    places = warehouse.read(catalog.PLACES).where(F.col("response_id").isNotNull())
+def pending_businesses(warehouse: Warehouse) -> DataFrame:
+    """The licenses and places that were merged after the stored candidates were last built or updated."""
+    notes = warehouse.notes(catalog.CANDIDATES)
+    reflected = notes.get(_CARRIED) or notes["built_from"]
+    licenses, places = (
+        warehouse.read(table).where(F.col(merge.MERGED_AFTER) >= reflected[table]) for table in _UPDATED_REGISTRIES
+    )
     return businesses.conform_licenses(licenses).unionByName(businesses.conform_places(places))
 
 
@@ -64,13 +74,11 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _rebuild_bins(warehouse: Warehouse, bins: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
     """Derive the buildings and venues of some BINs anew. Changes are published before they are stored."""
-    footprints, landmarks, certified, old = (
-        rows_with_keys(warehouse.read(table), bins, ["bin"])
-        for table in (catalog.FOOTPRINTS, catalog.LANDMARKS, catalog.CERTIFIED, catalog.VENUES)
+    footprints, old = (
+        rows_with_keys(warehouse.read(table), bins, ["bin"]) for table in (catalog.FOOTPRINTS, catalog.VENUES)
     )
-    footprints = materialize(footprints)
-    tenants = venues.businesses_by_bin(footprints, candidates)
-    rebuilt = materialize(buildings.describe(footprints, tenants, landmarks, certified))
+    landmarks, certified = warehouse.read(catalog.LANDMARKS), warehouse.read(catalog.CERTIFIED)
+    rebuilt = materialize(venues.tenanted(materialize(footprints), candidates, landmarks, certified))
     new = venues.documents(rebuilt)
     changes = materialize(venues.changes(old, new))
     if not changes.isEmpty():

@@ -25,6 +25,9 @@ LICENSE_KEY = ("license_number",)
 LICENSE_ORDER = ("exported_at", "update_id")
 SIGHTING_ORDER = ("fetched_at", "response_id", "element_index")
 
+# Of a merged row, the number of the table's version that it was merged into. Rows from a snapshot have none.
+MERGED_AFTER = "merged_after_version"
+
 STATUS_EXPORTS = "license_status_exports"
 STATUS_HISTORY = "license_status_history"
 
@@ -50,7 +53,8 @@ def newer_than_stored(
 def _merge(warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     newer = newer_than_stored(warehouse, table, updates, keys, order)
     if not (_was_merged_into(warehouse, table, order) and newer.isEmpty()):
-        warehouse.upsert(table, newer, keys)
+        version = warehouse.version(table)
+        warehouse.upsert(table, newer.withColumn(MERGED_AFTER, F.lit(version.number if version else 0)), keys)
 
 
 def usable_license_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

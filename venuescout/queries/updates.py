@@ -19,7 +19,7 @@ def upsert_licenses(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = tables.new_warehouse(catalog.LICENSES)
     merge.merge_licenses(warehouse, tables[LICENSE_UPDATES.source])
-    return warehouse.read(catalog.LICENSES).drop("exported_at")
+    return warehouse.read(catalog.LICENSES).drop("exported_at", merge.MERGED_AFTER)
 
 
 def license_status_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def upsert_osm_businesses(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = tables.new_warehouse(catalog.PLACES)
     merge.merge_places(warehouse, tables[osm.RESPONSES])
-    return warehouse.read(catalog.PLACES).drop("response_id", "element_index")
+    return warehouse.read(catalog.PLACES).drop("response_id", "element_index", merge.MERGED_AFTER)
 
 
 def _feed(spark: SparkSession, folder: str, source: str) -> DataFrame:

@@ -22,10 +22,6 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A load writes its good and its rejected rows side by side, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember every delivery id, which can be more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -38,8 +38,5 @@ CHUNK_ROWS = Setting("spark.venuescout.chunkRows", 1_000_000)
 # A union of more shapes than this is built up in stages.
 SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)
 
-# A CSV file of at most this size is always read by a single task.
-WHOLE_CSV_BYTES = Setting("spark.venuescout.wholeCsvBytes", 64 << 20)
-
-# Updates of at most this many rows are kept beside their table, and their keys are broadcast on reading.
-PATCH_ROWS = Setting("spark.venuescout.patchRows", 2_000_000)
+# The keys of updates that lie beside their table are broadcast on reading while those take at most this much room.
+BROADCAST_PATCH_BYTES = Setting("spark.venuescout.broadcastPatchBytes", 32 << 20)

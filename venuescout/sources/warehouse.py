@@ -17,26 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuescout.operators.skew import rows_without_keys
-from venuescout.settings import PATCH_ROWS
+from venuescout.operators.skew import skew_join
+from venuescout.operators.tables import union_all
+from venuescout.settings import BROADCAST_PATCH_BYTES
 from venuescout.sources.files import Files, is_unique_name, unique_name
 
 # A marker is a row of a patch that only takes the rows of its key away.
 _IS_MARKER = "_is_marker"
 
+# Patches are folded into what lies beneath them once they reach this share of its size. A row is thus rewritten a
+# logarithmic number of times, and a table has as few patches.
+_FOLDED_AT_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class Version:
     """A table's manifest. Folders are relative to the warehouse; `notes` belong to the job that wrote it.
 
-    The optional `patch` holds newer rows for some values of the `keys` columns. It lets small
-    updates skip rewriting a large table, and never grows beyond `PATCH_ROWS`, so reading needs no shuffle.
+    Each of the `patches`, oldest first, holds newer rows for some values of the `keys` columns. They let
+    small updates skip rewriting a large table.
     """
 
     folder: str
     schema: Mapping[str, Any]
     notes: Mapping[str, Any] = field(default_factory=dict)
-    patch: str | None = None
+    patches: Sequence[str] = ()
     keys: Sequence[str] = ()
     number: int = 0
 
@@ -55,7 +60,13 @@ class Warehouse:
     def version(self, table: str) -> Version | None:
         """The manifest of the table's current version, or None if it was never stored."""
         manifest = self.files.last_match(self.path(f"{table}/_versions/*.json"))
-        return Version(**json.loads(self.files.read_text(manifest))) if manifest else None
+        if not manifest:
+            return None
+        fields = json.loads(self.files.read_text(manifest))
+        # An older manifest names a single patch, or null.
+        if patch := fields.pop("patch", None):
+            fields["patches"] = [patch]
+        return Version(**fields)
 
     def has(self, table: str) -> bool:
         return self.version(table) is not None
@@ -69,10 +80,9 @@ class Warehouse:
         version = self.version(table)
         if version is None:
             raise FileNotFoundError(f"{self.root} has no table {table}")
-        if version.patch is None:
-            return self._base(version)
-        patch, keys = self._patch(version), list(version.keys)
-        return _with_rows_of(patch, self._base(version).join(F.broadcast(patch.select(*keys)), keys, "left_anti"))
+        if not version.patches:
+            return self._scan(version.folder, StructType.fromJson(version.schema))
+        return _without_markers(self._overlaid(version, [version.folder, *version.patches]))
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of the table, unseen until a version that names it is committed."""
@@ -110,27 +120,30 @@ class Warehouse:
         if current is None:
             self.replace(table, rows, notes)
             return
-        if current.patch and list(current.keys) != list(keys):
+        if current.patches and list(current.keys) != list(keys):
             raise ValueError(f"{table} is updated by {', '.join(current.keys)}, not by {', '.join(keys)}")
         patch = rows.withColumn(_IS_MARKER, F.lit(False))
         if cleared is not None:
             markers = cleared.select(*keys, F.lit(True).alias(_IS_MARKER)).distinct()
             patch = patch.unionByName(markers, allowMissingColumns=True)
-        if current.patch:
-            patch = patch.unionByName(rows_without_keys(self._patch(current), patch, keys), allowMissingColumns=True)
-        notes = {**current.notes, **(notes or {})}
-        patched = Version(current.folder, rows.schema.jsonValue(), notes, self.stage(table, patch), keys)
-        if self._patch(patched).count() <= PATCH_ROWS.get(self.spark):
-            self.commit(table, patched)
-        else:
-            kept = rows_without_keys(self._base(patched), self._patch(patched), keys)
-            self.replace(table, _with_rows_of(self._patch(patched), kept), notes)
+        patched = Version(current.folder, rows.schema.jsonValue(), {**current.notes, **(notes or {})}, keys=keys)
+        layers = [current.folder, *current.patches, self.stage(table, patch)]
+        sizes = [self._bytes(layer) for layer in layers]
+        kept = len(layers) - 1
+        while kept and sum(sizes[kept:]) >= _FOLDED_AT_SHARE * sizes[kept - 1]:
+            kept -= 1
+        if not kept:
+            self.replace(table, _without_markers(self._overlaid(patched, layers)), patched.notes)
+            return
+        if len(layers[kept:]) > 1:
+            layers[kept:] = [self.stage(table, self._overlaid(patched, layers[kept:]))]
+        self.commit(table, replace(patched, patches=layers[1:]))
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and stopped jobs. They may be removed while no job runs."""
         tables = [entry.name for entry in self.files.list(self.root) if not entry.name.startswith("_")]
         versions = filter(None, map(self.version, tables))
-        used = {tuple(part.split("/")[:2]) for version in versions for part in (version.folder, version.patch) if part}
+        used = {tuple(part.split("/")[:2]) for version in versions for part in (version.folder, *version.patches)}
         return [
             entry.path
             for table in tables
@@ -138,13 +151,24 @@ class Warehouse:
             if is_unique_name(entry.name) and (table, entry.name) not in used
         ]
 
-    def _base(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(self.path(version.folder))
+    def _bytes(self, folder: str) -> int:
+        return self.files.totals(self.path(folder))[1]
+
+    def _scan(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(folder))
 
-    def _patch(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_IS_MARKER, "boolean")
-        return self.spark.read.schema(schema).parquet(self.path(version.patch))
+    def _overlaid(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows and markers of each folder whose keys no later one of the folders has."""
+        schema, keys = StructType.fromJson(version.schema).add(_IS_MARKER, "boolean"), list(version.keys)
+        layers = [self._scan(folder, schema) for folder in folders]
+        for at, rows in enumerate(layers[:-1]):
+            newer = union_all(later.select(*keys) for later in layers[at + 1 :])
+            if sum(map(self._bytes, folders[at + 1 :])) <= BROADCAST_PATCH_BYTES.get(self.spark):
+                layers[at] = rows.join(F.broadcast(newer), keys, "left_anti")
+            else:
+                layers[at] = skew_join(rows, newer, keys, "left_anti")
+        return union_all(reversed(layers))
 
 
-def _with_rows_of(patch: DataFrame, kept: DataFrame) -> DataFrame:
-    return patch.where(~F.col(_IS_MARKER)).drop(_IS_MARKER).unionByName(kept)
+def _without_markers(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_IS_MARKER).eqNullSafe(True)).drop(_IS_MARKER)

@@ -13,6 +13,9 @@ from venuescout.scratch import materialize, scratch_scope
 from venuescout.sources.inputs import SCHEMAS
 from venuescout.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(
     spark: SparkSession, source: str, path: str, file_format: str = "parquet", files_per_batch: int = 1_000
@@ -57,4 +60,13 @@ def maintain(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=warehouse.path(f"{table}/_checkpoint"))
+    # Streams remember every delivery id, which can be more than a heap holds. A stream copies the session's
+    # settings when it starts, so the session itself is left as it was.
+    settings = stream.sparkSession.conf
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ON_DISK)
+    try:
+        return writer.start(checkpointLocation=warehouse.path(f"{table}/_checkpoint"))
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)
