@@ -165,3 +165,28 @@ def test_linkage_agrees_with_the_duplicates_that_the_rules_find(spark, sample):
     assert fmean(odds.get(pair, 0) > 0.5 for pair in certain) > 0.97
     assert any(a.startswith("corporation:") and chance > 0.9 for (a, _), chance in odds.items())
     assert links.where("is_match AND name_agreement = 'different' AND phone_agreement = 'different'").isEmpty()
+
+
+def test_any_number_of_equal_records_and_a_misspelled_neighbor_are_all_linked(spark):
+    same = {"name": "Ink Pot", "phone": "555-010-0001", "address_street": "1 Elm St", "geometry": town.on_lot(1)}
+    records = [{"source": source, "source_id": str(n), **same} for source in ("osm", "dca_license") for n in range(26)]
+    # Five meters apart, on either side of a round coordinate, and misspelled at both ends.
+    records += [
+        {"source": "osm", "source_id": "x", "name": "Marigold Tea Rooms", "geometry": (-73.90003, 40.7)},
+        {"source": "retail_food", "source_id": "x", "name": "Merigold Tea Roomz", "geometry": (-73.89997, 40.7)},
+    ]
+    links = linkage.link_records(business_table(spark, records), loaded(spark, layouts.CORPORATIONS, [{}]))
+    found = rows_of(links.where("is_match"), "record_a", "record_b")
+    assert len(found) == 26 * 26 + 1 and ("osm:x", "retail_food:x") in found
+
+
+def test_the_model_is_a_table_of_every_word_and_scores_as_by_hand(spark, at_any_size, tmp_path):
+    texts = [("1", "paint paint clay", "Arts"), ("2", "pipes", "Trades"), ("3", "paint pipes", "Trades")]
+    texts += [("4", "Clay paint new", None)]
+    rows = [dict(zip(["account_number", "business_description", "naics_sector"], row)) for row in texts]
+    learned = classify.learn(classify.sector_examples(loaded(spark, layouts.CERTIFIED_BUSINESSES, rows)), str(tmp_path))
+    counts = rows_of(classify.load(spark, str(tmp_path)).counts.dropna())
+    assert counts == [("clay", "Arts", 1), ("paint", "Arts", 2), ("paint", "Trades", 1), ("pipes", "Trades", 2)]
+    arts, trades = 1 / 3 * 2 / 6 * 3 / 6, 2 / 3 * 1 / 6 * 2 / 6
+    found = by_key(learned.rows, "account_number", "predicted", "confidence")
+    assert found["4"] == ("Arts", pytest.approx(arts / (arts + trades)))

@@ -5,23 +5,34 @@ Each `*_examples` function gives rows with `tokens`, a `label` where it is known
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuescout.functions.arrays import once, total
 from venuescout.functions.dates import parse_year
 from venuescout.functions.text import NOT_DETERMINED, ZERO, has_words, if_filled, is_filled, words
 from venuescout.learning import holdout
+from venuescout.operators.skew import skew_join
 from venuescout.plans.businesses import MAP_SOURCE, fit_category
 from venuescout.scratch import materialize
 
 NO_FIT = "none"
 
-# The model knows this many of the most frequent tokens, which bounds what is sent to every executor.
-VOCABULARY_SIZE = 1 << 20
+# Logarithms are added up as whole billionths, which gives the same sum in any order.
+_UNIT = 1e9
+
+
+class NaiveBayes(NamedTuple):
+    """A model as two tables, so that it holds every training token however many there are.
+
+    `counts` has the `count` of each `token` per `label`, and over all labels where that is null. `labels` has each
+    label's number of `examples`, and its `mass`: its tokens plus one for every token of the vocabulary.
+    """
+
+    counts: DataFrame
+    labels: DataFrame
 
 
 def _example(label: Column, key: str, tokens: Column) -> list[Column]:
@@ -58,44 +69,62 @@ def style_examples(landmarks: DataFrame) -> DataFrame:
     return landmarks.select("bin", "date_low", *traits, *_example(label, "bin", tokens))
 
 
-def fit(training: DataFrame) -> PipelineModel | None:
-    """A model of `label` given `tokens`, or None without any rows to learn from."""
-    if training.isEmpty():
-        return None
-    stages = [
-        StringIndexer(inputCol="label", outputCol="label_index"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(labelCol="label_index", smoothing=1.0),
-    ]
-    return Pipeline(stages=stages).fit(training.select("label", "tokens"))
-
-
-def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Replace `tokens` by the `predicted` label and the model's `confidence` in it."""
-    kept = [name for name in examples.columns if name != "tokens"]
-    if model is None:
-        return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
-    indexer, *scoring = model.stages
-    return (
-        PipelineModel(scoring)
-        .transform(examples)
-        .select(
-            *kept,
-            F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+def load(spark: SparkSession, model_folder: str) -> NaiveBayes:
+    return NaiveBayes(*(spark.read.parquet(f"{model_folder}/{name}") for name in NaiveBayes._fields))
+
+
+def fit(training: DataFrame, model_folder: str) -> NaiveBayes:
+    """Count a model of `label` given `tokens`, with add-one smoothing, into a new folder."""
+    spark = training.sparkSession
+    occurrences = training.select(F.explode("tokens").alias("token"), "label")
+    counted = occurrences.groupingSets([["token", "label"], ["token"]], "token", "label").count()
+    counted.write.parquet(f"{model_folder}/counts")
+    counts = spark.read.schema(counted.schema).parquet(f"{model_folder}/counts")
+    vocabulary = counts.where(F.col("label").isNull()).count()
+    tokens = counts.groupBy("label").agg(F.sum("count").alias("tokens"))
+    labels = training.groupBy("label").agg(F.count("*").alias("examples")).join(tokens, "label", "left")
+    mass = F.coalesce("tokens", F.lit(0)) + max(vocabulary, 1)
+    labels.select("label", "examples", mass.alias("mass")).write.parquet(f"{model_folder}/labels")
+    return load(spark, model_folder)
+
+
+def predict(model: NaiveBayes, examples: DataFrame) -> DataFrame:
+    """Replace `tokens` by the `predicted` label and the model's `confidence` in it, both null if it has no labels.
+
+    Tokens that the model has never seen are ignored, and a tie goes to the first label. Each distinct list of tokens
+    is joined to the counts once; only the list of labels is sent to every task.
+    """
+    label, scores = F.col("label"), F.col("scores")
+    keyed = examples.withColumn("bag", F.unhex(F.sha1(F.to_json("tokens"))))
+    occurrences = keyed.select("bag", "tokens").distinct().select("bag", F.explode("tokens").alias("token"))
+    amount = F.when(label.isNull(), 1).otherwise(F.round(F.log1p("count") * _UNIT).cast("long"))
+    sums = skew_join(occurrences, model.counts, ["token"]).groupBy("bag", label).agg(F.sum(amount).alias("amount"))
+    evidence = sums.groupBy("bag").agg(
+        F.max(F.when(label.isNull(), F.col("amount"))).alias("known_tokens"),
+        F.map_from_entries(F.collect_list(F.when(label.isNotNull(), F.struct(label, "amount")))).alias("support"),
     )
 
+    def cost(of: Column) -> Column:
+        support = F.coalesce(F.try_element_at("support", of.label), F.lit(0)) / _UNIT
+        surprise = F.coalesce("known_tokens", F.lit(0)) * F.log(of.mass) - support - F.log(of.examples)
+        return F.struct(surprise.alias("surprise"), of.label.alias("label"))
+
+    labels = model.labels.agg(F.collect_list(F.struct("*"))).scalar()
+    scored = skew_join(keyed, evidence, ["bag"], "left").withColumn("labels", labels)
+    scored = scored.withColumn("scores", once(F.sort_array(F.transform("labels", cost))))
+    best = F.get(scores, 0)
+    confidence = F.try_divide(F.lit(1.0), total(scores, lambda other: F.exp(best.surprise - other.surprise)))
+    kept = examples.drop("tokens").columns
+    return scored.select(*kept, best.label.alias("predicted"), confidence.alias("confidence"))
+
 
 def learn(examples: DataFrame, model_folder: str) -> holdout.Predictions:
     """Fit on the training rows, save the model to a new folder, predict for all rows and report accuracy."""
     examples = materialize(examples)
-    model = fit(holdout.training_rows(examples))
-    if model is not None:
-        model.save(model_folder)
+    model = fit(holdout.training_rows(examples), model_folder)
     return holdout.evaluate(predict(model, examples), "accuracy", F.col("predicted") == F.col("label"))
 
 
 def score(examples: DataFrame, model_folder: str) -> DataFrame:
     """Predict with a model that `learn` saved, as for a later snapshot."""
-    return predict(PipelineModel.load(model_folder), examples)
+    return predict(load(examples.sparkSession, model_folder), materialize(examples))
