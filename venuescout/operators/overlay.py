@@ -7,10 +7,7 @@ they overlap. Each row is one problem, and a whole Arrow batch is solved with ar
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +25,6 @@ _SAME = 1e-12
 _STRAIGHT = 3e-14
 
 _BYTES_AT_A_TIME = 1 << 19
-_SHAPE = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
-
-Point = tuple[float, float]
 
 
 class _Sides(NamedTuple):
@@ -92,79 +86,140 @@ def _sides(problems: pa.Array, depth: int) -> _Sides:
     return _Sides(row[a][kept], change[kept], xs[0, kept], heights[0, kept], xs[1, kept], heights[1, kept], origin)
 
 
-def _border(sides: _Sides) -> dict[Point, list[Point]]:
-    """One row's border as directed segments with the covered ground on their left."""
-    x, y = np.concatenate([sides.x_low, sides.x_high]), np.concatenate([sides.y_low, sides.y_high])
-    order = np.lexsort((x, y))
-    is_new = (np.diff(y[order], prepend=-np.inf) != 0) | (np.diff(x[order], prepend=-np.inf) > _SAME)
-    points = list(zip(x[order][is_new].tolist(), y[order][is_new].tolist()))
-    low, high = np.split((np.cumsum(is_new) - 1)[np.argsort(order)], 2)
-
-    # Walls that two pieces share cancel out, and what flows into a cut line runs along it to the next side.
-    flow = Counter()
-    for top, bottom, change in zip(high.tolist(), low.tolist(), sides.change.tolist()):
-        flow[top, bottom] += change
-    surplus = np.bincount(low, sides.change, len(points)) - np.bincount(high, sides.change, len(points))
-    flow.update({(at, at + 1): int(amount) for at, amount in enumerate(np.cumsum(surplus)) if amount})
-    successors = defaultdict(list)
-    for ends, amount in flow.items():
-        start, end = ends if amount > 0 else reversed(ends)
-        successors[points[start]] += [points[end]] * abs(amount)
-    return successors
-
-
-def _turn(a: Point, b: Point, c: Point) -> float:
-    ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
-    return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
-
+class _Border(NamedTuple):
+    """Directed segments with the covered ground on their left, in the order of their `start` by row, x and y.
 
-def _loops(successors: dict[Point, list[Point]]) -> Iterator[list[Point]]:
-    """Simple closed loops that use up all segments. Turning left keeps touching pieces apart."""
-    for first in list(successors):
-        path, visited = [first], {first: 0}
-        while ways := successors[path[-1]]:
-            step = max(ways, key=lambda way: _turn(*path[-2:], way)) if len(path) > 1 else ways[0]
-            ways.remove(step)
-            if step in visited:
-                yield path[visited[step] :]
-                while path[-1] != step:
-                    del visited[path.pop()]
-            else:
-                visited[step] = len(path)
-                path.append(step)
-
-
-def _corners(loop: list[Point], junctions: set[Point]) -> np.ndarray:
-    """A closed ring without the points that slabs left along its straight edges."""
-    first = loop.index(min(loop))
-    kept = [loop[first]]
-    for point, after in pairwise(loop[first + 1 :] + loop[: first + 1]):
-        shorter = min(math.dist(kept[-1], point), math.dist(point, after))
-        if point in junctions or shorter * abs(math.sin(_turn(kept[-1], point, after))) > _STRAIGHT:
-            kept.append(point)
-    return np.array([*kept, kept[0]])
+    `start` and `end` are numbers of vertices. A vertex has a `row`, and a `place` written as x + iy.
+    """
 
+    start: np.ndarray
+    end: np.ndarray
+    row: np.ndarray
+    place: np.ndarray
 
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[:1]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
+def _border(sides: _Sides) -> _Border:
+    row, x, y = np.tile(sides.row, 2), np.r_[sides.x_low, sides.x_high], np.r_[sides.y_low, sides.y_high]
+    order = np.lexsort((x, y, row))
+    row, x, y = row[order], x[order], y[order]
+    is_new = (np.diff(row, prepend=-1) != 0) | (np.diff(y, prepend=0) != 0) | (np.diff(x, prepend=0) > _SAME)
+    low, high = np.split((np.cumsum(is_new) - 1)[np.argsort(order)], 2)
+    row, place, count = row[is_new], (x + 1j * y)[is_new], is_new.sum()
 
-def _surrounds(shell: np.ndarray, hole: np.ndarray) -> bool:
-    x, y = (shell - hole[:2].mean(axis=0)).T
-    passes = ((y[:-1] > 0) != (y[1:] > 0)) & ((x[:-1] * y[1:] > x[1:] * y[:-1]) == (y[1:] > 0))
-    return bool(passes.sum() % 2)
+    # Walls that two pieces share cancel out, and what flows into a cut line runs along it to the next side.
+    walls, wall = np.unique(high * count + low, return_inverse=True)
+    along = np.cumsum(np.bincount(low, sides.change, count) - np.bincount(high, sides.change, count))
+    ends = np.c_[np.array(np.divmod(walls, count)), np.arange(count) + [[0], [1]]]
+    flow = np.r_[np.bincount(wall, sides.change), along].astype(int)
+    start, end = np.repeat(np.where(flow > 0, ends, ends[::-1]), np.abs(flow), axis=1)
+    order = np.lexsort((place.imag[start], place.real[start], row[start]))
+    return _Border(start[order], end[order], row, place)
+
+
+def _following(groups: np.ndarray) -> np.ndarray:
+    """The next position within each run of equal `groups`, and the run's first after its last."""
+    following = np.arange(1, len(groups) + 1)
+    following[np.diff(groups, append=-1) != 0] = np.flatnonzero(np.diff(groups, prepend=-1))
+    return following
+
+
+def _successors(border: _Border, loop: np.ndarray, turn: int) -> np.ndarray:
+    """For each segment, the one of its `loop` that leaves its end furthest to the left (`turn` 1) or right (-1).
+
+    Around a vertex, arriving and leaving segments are matched like brackets, so each is used exactly once.
+    """
+    count, heading = len(loop), border.place[border.end] - border.place[border.start]
+    corner = np.r_[border.end, border.start] * count + np.tile(loop, 2)
+    around = np.lexsort((-turn * np.angle(np.r_[-heading, heading]), corner))
+    leaves = around >= count
+    depth = np.cumsum(1 - 2 * leaves) + leaves
+    nested = np.lexsort((depth, corner[around]))
+    event = around[nested]
+    partner = event[_following(np.cumsum(np.diff([corner[event], depth[nested]], prepend=0).any(axis=0)))]
+    successors = np.empty(count, np.intp)
+    successors[event[event < count]] = partner[event < count] - count
+    return successors
 
 
-def _union(problem: pa.Array) -> list[list[list[Point]]]:
-    sides = _sides(problem, 1)
+def _cycles(successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of a permutation, the least item of its cycle and the steps from there back to the item."""
+    least, steps, back, stride = np.arange(len(successors)), np.zeros(len(successors), int), np.argsort(successors), 1
+    while (is_less := least[back] < least).any():
+        least, steps = np.where(is_less, least[back], least), np.where(is_less, steps[back] + stride, steps)
+        back, stride = back[back], 2 * stride
+    return least, steps
+
+
+def _rings(border: _Border) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of simple rings in order, as the number of the ring and the vertex."""
+    # Turning left keeps touching pieces apart. Turning right within each such loop then frees the holes that touch it.
+    loop, _ = _cycles(_successors(border, np.zeros(len(border.start), int), 1))
+    ring, steps = _cycles(_successors(border, loop, -1))
+    order = np.lexsort((steps, ring))
+    ring, vertex = np.cumsum(steps[order] == 0) - 1, border.start[order]
+    is_needed = (steps[order] == 0) | (np.bincount(border.start)[vertex] > 1)
+    # Slabs leave points along straight edges. Neighbors never go in the same pass, as both may mark one corner.
+    while True:
+        after = _following(ring)
+        onward = border.place[vertex[after]] - border.place[vertex]
+        inward = np.roll(onward, 1)
+        offset = np.abs((inward.conj() * onward).imag) / np.maximum(np.abs(inward), np.abs(onward)).clip(1e-300)
+        is_straight = ~is_needed & (offset <= _STRAIGHT)
+        if not is_straight.any():
+            return ring, vertex
+        position = np.arange(len(ring))
+        stays = (position - np.maximum.accumulate(np.where(is_straight, 0, position))) % 2 == 0
+        ring, vertex, is_needed = ring[stays], vertex[stays], is_needed[stays]
+
+
+def _shell_of(ring: np.ndarray, place: np.ndarray, row: np.ndarray, area: np.ndarray) -> np.ndarray:
+    """Per ring: itself for a shell, the smallest shell around it for a hole, and -1 if it is flat or in none."""
+    shells, holes = np.flatnonzero(area >= FLAT_AREA), np.flatnonzero(area <= -FLAT_AREA)
+    shell_of = np.full(len(area), -1)
+    shell_of[shells] = shells
+    first, after = np.searchsorted(ring, np.arange(len(area) + 1)), _following(ring)
+    hole, shell = ranges(*(np.searchsorted(row[shells], row[holes], side) for side in ("left", "right")))
+    hole, shell = holes[hole], shells[shell]
+    pair, edge = ranges(first[shell], first[shell + 1])
+    probe = ((place[first[hole]] + place[first[hole] + 1]) / 2)[pair]
+    a, b = place[edge] - probe, place[after[edge]] - probe
+    passes = ((a.imag > 0) != (b.imag > 0)) & (((a.conj() * b).imag > 0) == (b.imag > 0))
+    around = np.flatnonzero(np.bincount(pair, passes, len(hole)) % 2)
+    around = around[np.argsort(area[shell[around]], kind="stable")]
+    surrounded, smallest = np.unique(hole[around], return_index=True)
+    shell_of[surrounded] = shell[around[smallest]]
+    return shell_of
+
+
+def _unions(problems: pa.Array) -> pa.Array:
+    sides = _sides(problems, 1)
     border = _border(sides)
-    junctions = {point for point, ways in border.items() if len(ways) > 1}
-    rings = sorted((_corners(loop, junctions) for loop in _loops(border)), key=_signed_area)
-    polygons = [[ring] for ring in rings if _signed_area(ring) >= FLAT_AREA]
-    for hole in (ring for ring in rings if _signed_area(ring) <= -FLAT_AREA):
-        next((polygon for polygon in polygons if _surrounds(polygon[0], hole)), []).append(hole)
-    return [[list(map(tuple, ring + sides.origin[0])) for ring in polygon] for polygon in polygons]
+    ring, vertex = _rings(border)
+    place, first = border.place[vertex], np.flatnonzero(np.diff(ring, prepend=-1))
+    spoke, sizes, row = place - place[first][ring], np.bincount(ring), border.row[vertex[first]]
+    area = np.bincount(ring, (spoke.conj() * spoke[_following(ring)]).imag) / 2
+    shell = _shell_of(ring, place, row, area)
+    kept = np.lexsort((area, area < 0, shell, area[shell], row))
+    kept = kept[shell[kept] >= 0]
+
+    def lists(starts: np.ndarray, items: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(starts, len(items)).astype(np.int32), items)
+
+    written, corner = ranges(np.zeros(len(kept), int), sizes[kept] + 1)
+    points, origin = place[first[kept][written] + corner % sizes[kept][written]], sides.origin[row[kept][written]]
+    vertices = pa.StructArray.from_arrays([points.real + origin[:, 0], points.imag + origin[:, 1]], ["x", "y"])
+    shells = np.flatnonzero(area[kept] > 0)
+    polygons = lists(shells, lists(np.flatnonzero(corner == 0), vertices))
+    return lists(np.searchsorted(row[kept][shells], np.arange(len(problems))), polygons)
+
+
+def _in_parts(problems: pa.Array) -> Iterator[pa.Array]:
+    """Halve a batch until its parts are small enough for their slabs to fit in memory."""
+    if len(problems) > 1 and problems.nbytes > _BYTES_AT_A_TIME:
+        yield from _in_parts(problems[: len(problems) // 2])
+        yield from _in_parts(problems[len(problems) // 2 :])
+    else:
+        yield problems
 
 
 def union(shapes: Column) -> Column:
@@ -172,7 +227,7 @@ def union(shapes: Column) -> Column:
 
     @F.arrow_udf(SHAPE_TYPE)
     def union_of_shapes(problems: pa.Array) -> pa.Array:
-        return pa.array([_union(problems.slice(at, 1)) for at in range(len(problems))], _SHAPE)
+        return pa.concat_arrays([_unions(part) for part in _in_parts(problems)])
 
     return union_of_shapes(shapes)
 
@@ -181,15 +236,12 @@ def covered_area(shapes: Column, depth: int = 1) -> Column:
     """The area that at least `depth` of an array of shapes cover."""
 
     def areas(problems: pa.Array) -> np.ndarray:
-        if len(problems) > 1 and problems.nbytes > _BYTES_AT_A_TIME:
-            half = len(problems) // 2
-            return np.concatenate([areas(problems[:half]), areas(problems[half:])])
         sides = _sides(problems, depth)
         swept = -sides.change * (sides.x_low + sides.x_high) / 2 * (sides.y_high - sides.y_low)
         return np.bincount(sides.row, swept, len(problems))
 
     @F.arrow_udf("double")
     def area_of_shapes(problems: pa.Array) -> pa.Array:
-        return pa.array(areas(problems), pa.float64())
+        return pa.array(np.concatenate([areas(part) for part in _in_parts(problems)]), pa.float64())
 
     return area_of_shapes(shapes)

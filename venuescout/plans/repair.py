@@ -73,15 +73,14 @@ def repair_shapes(raw: DataFrame) -> DataFrame:
     area becomes a strip about a meter wide along its edges. `status` is 'sound' for a shape that is
     unchanged, 'repaired', or 'unrepairable' for text that is cut off or no outline at all.
     """
-    shape, rebuilt = F.col("geometry"), F.col("rebuilt")
+    shape = F.col("geometry")
     diagnosed = materialize(_diagnosed(raw))
     needs_work = shape.isNotNull() & (F.size("defects") > 0)
-    repaired = (
-        diagnosed.where(needs_work)
-        .withColumn("rebuilt", overlay.union(F.array(shape)))
-        .withColumn("strips", once(F.when(F.size(rebuilt) == 0, _strips(shape))))
-        .withColumn("geometry", F.concat(rebuilt, overlay.union(F.col("strips"))))
-    )
+    rebuilt = materialize(diagnosed.where(needs_work).withColumn("rebuilt", overlay.union(F.array(shape))))
+    has_area = F.size("rebuilt") > 0
+    widened = rebuilt.where(~has_area).withColumn("strips", once(_strips(shape)))
+    widened = widened.withColumn("rebuilt", overlay.union(F.col("strips"))).drop("strips")
+    repaired = rebuilt.where(has_area).union(widened).withColumn("geometry", F.col("rebuilt"))
     status = F.when(shape.isNull(), "unrepairable").when(needs_work, "repaired").otherwise("sound")
     rows = diagnosed.where(~needs_work).unionByName(repaired.select(*diagnosed.columns))
     return rows.select("objectid", "bin", status.alias("status"), "defects", ground_area(shape).alias("area_m2"), shape)
