@@ -102,6 +102,31 @@ def test_holidays_and_seasons(spark):
     assert winter == ["12-30 10:00-13:00", "12-31 22:00-02:00", "01-01 10:00-13:00"]
 
 
+def test_day_ranges_added_rules_numbered_weekdays_open_ends_and_unknown_rules(spark):
+    def weekdays(*dates: str) -> list[str]:
+        return [f"{date} 09:00-17:00" for date in dates]
+
+    # From Wednesday 23 December 2026 to Saturday 2 January 2027.
+    all_weekdays = weekdays("12-23", "12-24", "12-25", "12-28", "12-29", "12-30", "12-31", "01-01")
+    expected = {
+        "Mo-Fr 09:00-17:00; Dec 24-26 off": all_weekdays[:1] + all_weekdays[3:],
+        "Mo-Fr 09:00-17:00, Sa 10:00-14:00": [*all_weekdays, "12-26 10:00-14:00", "01-02 10:00-14:00"],
+        "Mo,Tu 09:00-17:00, Tu 19:00-20:00": [*weekdays("12-28", "12-29"), "12-29 19:00-20:00"],
+        "Mo-Fr 9:00-17:00": all_weekdays,
+        "Sa[1] 10:00-14:00": ["01-02 10:00-14:00"],
+        "We[-1],Th[2-4] 09:00-17:00": weekdays("12-24", "12-30"),
+        "Mo-Fr 18:00+": [period.replace("09:00-17:00", "18:00-00:00") for period in all_weekdays],
+        "Mo-Fr 09:00-17:00; SH off": weekdays("12-23"),
+        "Mo 09:00-17:00; easter off": weekdays("12-28"),
+    }
+    periods = opening_hours.calendar(_places(spark, expected), datetime.date(2026, 12, 23), 11)
+    zone, found = ZoneInfo("America/New_York"), defaultdict(list)
+    for text, status, opens, closes in rows_of(periods, "name", "status", "opens_at", "closes_at"):
+        assert status == ("to confirm" if "easter" in text else "open")
+        found[text].append(f"{opens.astimezone(zone):%m-%d %H:%M}-{closes.astimezone(zone):%H:%M}")
+    assert {text: sorted(own) for text, own in found.items()} == {text: sorted(own) for text, own in expected.items()}
+
+
 def test_sun_times_are_close_to_the_almanac(spark):
     for date, almanac in {"2026-06-21": ("05:25", "20:31"), "2026-12-21": ("07:17", "16:32")}.items():
         [period] = _local_periods(spark, "sunrise-sunset", date, 1)

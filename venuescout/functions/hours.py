@@ -1,8 +1,10 @@
 """The opening-hours tag of map places, such as 'Mo-Fr 09:00-17:00; Sa off'.
 
 A text is a list of rules, of which the last that applies to a day decides that day. *Plain* rules name
-weekdays and clock times only, so every week is the same. The full form adds seasons ('Apr-Oct', 'Dec 24'),
-public holidays ('PH') and times set by the sun ('sunset', '(sunrise+01:00)').
+weekdays and clock times only, so every week is the same. The full form adds seasons ('Apr-Oct', 'Dec 24-26'),
+numbered weekdays of a month ('Sa[1]', 'Su[-1]'), public and school holidays ('PH', 'SH'), times set by the sun
+('sunset', '(sunrise+01:00)'), open ends ('18:00+', taken to last until midnight), and rules after a comma, which
+add to the ones before them instead of replacing them.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from venuescout.functions.text import matches
 
 WEEKDAYS = ("Mo", "Tu", "We", "Th", "Fr", "Sa", "Su")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-HOLIDAY = "PH"
+HOLIDAY, SCHOOL_HOLIDAY = "PH", "SH"
 ALWAYS = "24/7"
 
 MINUTES_PER_DAY = 24 * 60
@@ -38,26 +40,28 @@ _PLAIN_RULE = f" *(?:{_several(_DAY_RANGE)} )?(?:off|{_several(f'{_CLOCK}-(?:{_C
 
 _DAY_OF_MONTH = r"(?:3[01]|[12]\d|0?[1-9])(?!\d|:\d|/)"
 _DATE = f"({_one_of(MONTHS)})(?: ({_DAY_OF_MONTH}))?"
-_SEASON = f"{_DATE}(?:-{_DATE})?"
+_SEASON = f"{_DATE}(?:-(?:{_DATE}|({_DAY_OF_MONTH})))?"
+_NTH = "-[1-5]|[1-5](?:-[1-5])?"
+_DAYS = rf"{_DAY_RANGE}(?:\[{_several(f'(?:{_NTH})')}])?"
 _EVENT = _one_of(list(SUN_EVENTS))
-_TIME = rf"(?:(?:[0-3]\d|4[0-7]):[0-5]\d|{_EVENT}|\({_EVENT}[+-]{_CLOCK}\))"
-_SPAN = f"({_TIME})-({_TIME})"
+_TIME = rf"(?:(?:[0-3]?\d|4[0-7]):[0-5]\d|{_EVENT}|\({_EVENT}[+-]{_CLOCK}\))"
+_SPAN = rf"({_TIME})(?: ?- ?({_TIME})\+?|\+)"
+_CLOSED = "(?:off|closed)"
 _RULE = (
-    f" *(?:{_several(_SEASON, ', ?')}:? +)?(?:{_several(f'(?:{_DAY_RANGE}|{HOLIDAY})', ', ?')} +)?"
-    f"(?:off|closed|{ALWAYS}|{_several(_SPAN, ', ?')}) *"
+    f"(?:{_several(_SEASON, ', ?')}:? +)?(?:{_several(f'(?:{_DAYS}|{HOLIDAY}|{SCHOOL_HOLIDAY})', ', ?')} +)?"
+    f"(?:{_CLOSED}|{_several(_SPAN, ', ?')}) *"
 )
 
+# A comma starts another rule where it stands between times and days. Such a rule is marked by keeping the comma.
+_ADDING_COMMA = rf"((?:{_TIME}|\+|{_CLOSED}) *), *(?={_one_of([*WEEKDAYS, *MONTHS, HOLIDAY, SCHOOL_HOLIDAY])})"
+_COMMENT = '"[^"]*"'
+
 
 def is_plain(text: Column) -> Column:
     """Whether the whole text consists of plain rules, with single spaces and exact case."""
     return matches(text, f"{ALWAYS}|{_several(_PLAIN_RULE, ';')}")
 
 
-def is_readable(text: Column) -> Column:
-    """Whether the text is in the full form, which includes the plain one."""
-    return matches(text, f"{_several(_RULE, ';')}(?:; *)?")
-
-
 def _found(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -66,61 +70,114 @@ def _number_in(names: Sequence[str], name: Column) -> Column:
     return F.array_position(F.lit(list(names)), name).cast("int")
 
 
-def _weekdays(day_range: Column) -> Column:
+def _rule_texts(text: Column) -> Column:
+    spelled_out = F.replace(F.regexp_replace(text, _COMMENT, ""), F.lit(ALWAYS), F.lit("00:00-24:00"))
+    return _found(F.regexp_replace(spelled_out, _ADDING_COMMA, "$1;,"), "[^; ][^;]*")
+
+
+def _is_readable(rule: Column) -> Column:
+    return matches(rule, f",?{_RULE}")
+
+
+def is_readable(text: Column) -> Column:
+    """Whether every rule of the text is in the full form, which includes the plain one, and has no comment."""
+    return F.forall(_rule_texts(text), _is_readable) & ~text.rlike(_COMMENT)
+
+
+def _weekdays(text: Column) -> Column:
+    """The `days` of a range, and their `weeks` of the month if only some count. The last week is -1."""
+    day_range, numbers = F.substring_index(text, "[", 1), F.regexp_extract(text, r"\[(.*)]", 1)
     first, last = (_number_in(WEEKDAYS, F.substring_index(day_range, "-", end)) - 1 for end in (1, -1))
-    return F.transform(F.sequence(first, first + F.pmod(last - first, F.lit(7))), lambda day: day % 7)
+    days = F.transform(F.sequence(first, first + F.pmod(last - first, F.lit(7))), lambda day: day % 7)
+
+    def weeks(nth: Column) -> Column:
+        return F.sequence(*(F.regexp_substr(nth, F.lit(end)).cast("int") for end in (r"^-?\d", r"^-\d|\d$")))
+
+    return F.struct(days.alias("days"), flat_map(_found(numbers, _NTH), weeks).alias("weeks"))
 
 
 def _season(text: Column) -> Column:
     """The first and last date of a season as numbers MMDD."""
-    month, day, end_month, end_day = (F.regexp_extract(text, _SEASON, group) for group in (1, 2, 3, 4))
+    month, day, end_month, end_day, only_day = (F.regexp_extract(text, _SEASON, group) for group in range(1, 6))
 
     def date(name: Column, number: Column, unless_given: int) -> Column:
         return _number_in(MONTHS, name) * 100 + F.coalesce(number.try_cast("int"), F.lit(unless_given))
 
-    ends = F.when(end_month == "", date(month, day, 31)).otherwise(date(end_month, end_day, 31))
-    return F.struct(date(month, day, 1).alias("begins"), ends.alias("ends"))
+    ends = F.when(end_month != "", date(end_month, end_day, 31)).when(only_day != "", date(month, only_day, 31))
+    return F.struct(date(month, day, 1).alias("begins"), ends.otherwise(date(month, day, 31)).alias("ends"))
+
+
+def seasons(text: Column) -> Column:
+    """All seasons that a text names."""
+    return F.transform(_found(text, _SEASON), _season)
+
+
+def in_any_season(month_day: Column, named_seasons: Column) -> Column:
+    """Whether a date, as the number MMDD, lies in one of the `seasons`."""
+
+    def holds(season: Column) -> Column:
+        has_begun, goes_on = month_day >= season.begins, month_day <= season.ends
+        return F.when(season.begins <= season.ends, has_begun & goes_on).otherwise(has_begun | goes_on)
+
+    return F.exists(named_seasons, holds)
 
 
 def _time(text: Column) -> Column:
     """A number of minutes after an event of the sun, or after midnight if `event` is null."""
-    hours, minutes = (F.regexp_extract(text, r"(\d\d):(\d\d)", group).try_cast("int") for group in (1, 2))
+    hours, minutes = (F.regexp_extract(text, r"(\d\d?):(\d\d)", group).try_cast("int") for group in (1, 2))
     offset = F.coalesce(hours * 60 + minutes, F.lit(0)) * F.when(text.contains("-"), -1).otherwise(1)
     return F.struct(F.regexp_substr(text, F.lit(_EVENT)).alias("event"), offset.alias("minutes"))
 
 
 def _rule(text: Column) -> Column:
     def span(written: Column) -> Column:
-        opens, closes = (let(F.regexp_extract(written, _SPAN, group), _time) for group in (1, 2))
-        return F.struct(opens.alias("opens"), closes.alias("closes"))
+        opens, closes = (F.regexp_extract(written, _SPAN, group) for group in (1, 2))
+        closes = F.when(closes == "", "24:00").otherwise(closes)
+        return F.struct(let(opens, _time).alias("opens"), let(closes, _time).alias("closes"))
 
     return F.struct(
-        F.transform(_found(text, _SEASON), _season).alias("seasons"),
-        flat_map(_found(text, _DAY_RANGE), _weekdays).alias("weekdays"),
+        seasons(text).alias("seasons"),
+        F.transform(_found(text, _DAYS), _weekdays).alias("weekdays"),
         text.contains(HOLIDAY).alias("on_holidays"),
+        text.contains(SCHOOL_HOLIDAY).alias("on_school_holidays"),
+        text.startswith(",").alias("adds"),
         F.transform(_found(text, _SPAN), span).alias("spans"),
     )
 
 
 def parse_rules(text: Column) -> Column:
-    """The rules of a readable text, each with its `seasons`, `weekdays`, `on_holidays` and `spans`."""
-    rules = _found(F.replace(text, F.lit(ALWAYS), F.lit("00:00-24:00")), "[^; ][^;]*")
-    return F.transform(rules, _rule)
+    """The readable rules of a text, each with the days that it applies to and its `spans`."""
+    return F.transform(F.filter(_rule_texts(text), _is_readable), _rule)
 
 
-def spans_on(rules: Column, weekday: Column, month_day: Column, is_holiday: Column) -> Column:
-    """The spans that start on a day, given its weekday (0 is Monday) and its date as the number MMDD."""
+def ordinary_day(weekday: Column) -> Column:
+    """A day for `spans_on` of which only the weekday is known, which is all that plain rules ask."""
+    unknown = {"month_day": 0, "weeks": [0], "is_holiday": False, "is_school_holiday": False}
+    return F.struct(weekday.alias("weekday"), *(F.lit(value).alias(name) for name, value in unknown.items()))
 
-    def in_season(season: Column) -> Column:
-        has_begun, goes_on = month_day >= season.begins, month_day <= season.ends
-        return F.when(season.begins <= season.ends, has_begun & goes_on).otherwise(has_begun | goes_on)
+
+def spans_on(rules: Column, day: Column) -> Column:
+    """The spans that start on a day.
+
+    The day has a `weekday` (0 is Monday), its date as the number `month_day` (MMDD), its `weeks` counted from both
+    ends of the month, `is_holiday` and `is_school_holiday`.
+    """
+
+    def names_weekday(named: Column) -> Column:
+        in_its_week = (F.size(named.weeks) == 0) | F.arrays_overlap(named.weeks, day.weeks)
+        return F.array_contains(named.days, day.weekday) & in_its_week
 
     def applies(rule: Column) -> Column:
-        is_daily = (F.size(rule.weekdays) == 0) & ~rule.on_holidays
-        names_day = F.array_contains(rule.weekdays, weekday) | (rule.on_holidays & is_holiday)
-        return (is_daily | names_day) & ((F.size(rule.seasons) == 0) | F.exists(rule.seasons, in_season))
+        is_daily = (F.size(rule.weekdays) == 0) & ~rule.on_holidays & ~rule.on_school_holidays
+        names_holiday = (rule.on_holidays & day.is_holiday) | (rule.on_school_holidays & day.is_school_holiday)
+        in_season = (F.size(rule.seasons) == 0) | in_any_season(day.month_day, rule.seasons)
+        return (is_daily | names_holiday | F.exists(rule.weekdays, names_weekday)) & in_season
+
+    def overrule(spans: Column, rule: Column) -> Column:
+        return F.when(rule.adds & (F.size(rule.spans) > 0), F.concat(spans, rule.spans)).otherwise(rule.spans)
 
-    return F.coalesce(F.try_element_at(F.filter(rules, applies), F.lit(-1)).spans, F.array())
+    time = "struct<event:string,minutes:int>"
+    return F.aggregate(F.filter(rules, applies), F.array().cast(f"array<struct<opens:{time},closes:{time}>>"), overrule)
 
 
 def period(opens: Column, closes: Column) -> Column:

@@ -19,6 +19,9 @@ from venuescout.plans.places import PLACE_KEY
 EVENING_STARTS, EVENING_ENDS = 18 * 60, 22 * 60
 TIME_ZONE = "America/New_York"
 
+# The two long school holidays, which fall on about the same dates every year.
+SCHOOL_HOLIDAYS = "Jun 27-Sep 03, Dec 24-Jan 01"
+
 _MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
 
@@ -39,7 +42,7 @@ def _week(rules: Column) -> Column:
             spill = F.when(closes > _MINUTES_PER_WEEK, hours.period(F.lit(0), closes - _MINUTES_PER_WEEK))
             return F.array_compact(F.array(this_week, spill))
 
-        return flat_map(hours.spans_on(rules, weekday, F.lit(0), F.lit(False)), placed)
+        return flat_map(hours.spans_on(rules, hours.ordinary_day(weekday)), placed)
 
     return hours.merged(flat_map(F.lit(list(range(7))), on))
 
@@ -77,15 +80,18 @@ def reception_hosts(footprints: DataFrame, candidates: DataFrame, places: DataFr
     return per_bin.select("bin", "n_open", *(f"best.{name}" for name in columns))
 
 
-def _almanac(places: DataFrame, start: datetime.date, days: int, time_zone: str) -> Column:
+def _almanac(places: DataFrame, start: datetime.date, days: int, time_zone: str, school_holidays: str) -> Column:
     """The facts of each date that are the same for all places, as an array that is computed once."""
     date = F.date_add(F.lit(start), F.col("id").cast("int"))
     noon = date.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(12))
+    month_day, days_left = F.month(date) * 100 + F.dayofmonth(date), F.datediff(F.last_day(date), date)
     facts = F.struct(
         date.alias("date"),
         F.weekday(date).alias("weekday"),
-        (F.month(date) * 100 + F.dayofmonth(date)).alias("month_day"),
+        month_day.alias("month_day"),
+        F.array(F.ceil(F.dayofmonth(date) / 7), -1 - F.floor(days_left / 7)).cast("array<int>").alias("weeks"),
         is_public_holiday(date).alias("is_holiday"),
+        hours.in_any_season(month_day, hours.seasons(F.lit(school_holidays))).alias("is_school_holiday"),
         sun.sun_on(date).alias("sun"),
         F.timestamp_diff("minute", F.convert_timezone(F.lit(time_zone), F.lit("UTC"), noon), noon).alias("utc_offset"),
     )
@@ -106,17 +112,22 @@ def _periods_on(rules: Column, day: Column, point: Column) -> Column:
 
         return let(F.transform(F.array(span.opens, span.closes), minute), ordered)
 
-    spans = hours.spans_on(rules, day.weekday, day.month_day, day.is_holiday)
+    spans = hours.spans_on(rules, day)
     return hours.merged(F.array_compact(F.transform(spans, placed)))
 
 
 def calendar(
-    places: DataFrame, start: datetime.date = SNAPSHOT_DATE, days: int = 365, time_zone: str = TIME_ZONE
+    places: DataFrame,
+    start: datetime.date = SNAPSHOT_DATE,
+    days: int = 365,
+    time_zone: str = TIME_ZONE,
+    school_holidays: str = SCHOOL_HOLIDAYS,
 ) -> DataFrame:
     """One row per place and open period that starts on one of `days` dates, with `status` 'open'.
 
     `opens_at` and `closes_at` are instants, so `open_minutes` is right across a change of the clocks.
-    A place whose tag cannot be read, such as 'by appointment', has one row with `status` 'unreadable'.
+    If a tag has a comment, or only some of its rules can be read, the periods of those rules have `status` 'to
+    confirm'. A place without any readable rule, such as 'by appointment', has one row with `status` 'unreadable'.
     """
     text, rules, day = F.col("opening_hours"), F.col("rules"), F.col("day")
 
@@ -126,17 +137,19 @@ def calendar(
         return F.timestamp_seconds(F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), utc))
 
     instants = {f"{end}_at": instant(F.col("period")[end]) for end in ("opens", "closes")}
+    certainty = F.when(hours.is_readable(text), "open").otherwise("to confirm")
     dated = (
         _tagged(places, "name", "geometry")
-        .withColumn("rules", once(F.when(hours.is_readable(text), hours.parse_rules(text))))
-        .withColumn("days", F.when(rules.isNotNull(), _almanac(places, start, days, time_zone)))
+        .withColumn("rules", once(let(hours.parse_rules(text), lambda found: F.when(F.size(found) > 0, found))))
+        .withColumn("status", once(F.when(rules.isNull(), "unreadable").otherwise(certainty)))
+        .withColumn("days", F.when(rules.isNotNull(), _almanac(places, start, days, time_zone, school_holidays)))
         .withColumn("day", F.explode_outer("days"))
         .withColumn("period", F.explode_outer(_periods_on(rules, day, F.col("geometry"))))
         .where(rules.isNull() | F.col("period").isNotNull())
         .select(
             *PLACE_KEY,
             "name",
-            F.when(rules.isNull(), "unreadable").otherwise("open").alias("status"),
+            "status",
             day.date.alias("open_date"),
             day.is_holiday.alias("is_holiday"),
             F.inline(F.array(F.struct(*named(instants)))),
