@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package. `queries` applies each operator with its usual parameters.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The functions that run in Python workers travel with their task, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
