@@ -18,11 +18,12 @@ from venuescout.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the `labels` table scores below one half.
+    """Drop what scores below one half under a classifier fitted to the folder's `documents` and their `labels`.
 
-    A tie stays, and so does everything if no label applies. Repeated rows stay or go together.
+    A tie stays, and so does everything if there are no labels. Repeated rows stay or go together.
     """
-    return drop_low_quality(docs, queries.usual_quality_model(docs, queries.read_table(spark, sf_dir, "labels")))
+    labelled, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_low_quality(docs, queries.usual_quality_model(labelled, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
