@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from venuescout.llm.texts import SPACE, Texts
@@ -65,11 +66,13 @@ def encode_by_fragments(texts: Texts, encode: FragmentEncoder, remembered: dict[
     """The ids of whole texts, from `remembered` where possible. New fragments are added to it."""
     fragments = cut_into_fragments(texts)
     numbered = fragments.to_arrow().dictionary_encode()
-    distinct = list(Texts.of(numbered.dictionary))
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
     packed = list(map(remembered.get, distinct))
     new = [number for number, ids in enumerate(packed) if ids is None]
     if len(remembered) + len(new) > _MOST_REMEMBERED:
-        remembered.clear()
+        # The frequent words were among the first to be met, so the newer half goes.
+        while len(remembered) > _MOST_REMEMBERED // 2:
+            remembered.popitem()
     for number, ids in zip(new, encode([distinct[number] for number in new]), strict=True):
         packed[number] = ids
         if len(distinct[number]) <= _LONGEST_REMEMBERED:
@@ -80,8 +83,15 @@ def encode_by_fragments(texts: Texts, encode: FragmentEncoder, remembered: dict[
 
 def text_encoder(spark: SparkSession, encode: FragmentEncoder, by_word: bool) -> Callable[[Texts], TokenIds]:
     """A function for tasks that tokenizes texts: by fragments if `by_word` allows it, or else each in one piece."""
-    if not by_word:
-        return lambda texts: TokenIds.unpack(Texts.of(encode(list(texts))))
     # Each Python worker has its own copy of a broadcast value and keeps it between the tasks of one job.
-    remembered = spark.sparkContext.broadcast({})
-    return lambda texts: encode_by_fragments(texts, encode, remembered.value)
+    per_worker = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encode), "remembered": {}})
+
+    def encode_texts(texts: Texts) -> TokenIds:
+        own = per_worker.value
+        if "encode" not in own:
+            own["encode"] = cloudpickle.loads(own["pickled"])
+        if by_word:
+            return encode_by_fragments(texts, own["encode"], own["remembered"])
+        return TokenIds.unpack(Texts.of(own["encode"](list(texts))))
+
+    return encode_texts

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from venuescout.llm.fragments import ID_TYPE, TokenIds, text_encoder
 from venuescout.llm.huffman import CodedIds, HuffmanCode, code_lengths
@@ -41,7 +41,7 @@ _PAGES = (
     "checkpoints array<long>, bits binary, checksum long"
 )
 _SHARDS = "shard int, shard_start long, block_ids int"
-_BYTES_PER_CALL = 1 << 14
+_CHARACTERS_PER_CALL = 1 << 10
 # Small row groups keep a reader's batch of pages small, and let several tasks share a file.
 _ROW_GROUP_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -58,8 +58,8 @@ class FragmentTokenizer(Protocol):
 class LibraryTokenizer:
     """A tokenizer of the `tokenizers` library that adds no special tokens and neither pads nor truncates.
 
-    `by_word` is several times faster. It gives the same ids only if the tokenizer always splits before a space and
-    between a letter and punctuation, and treats the start of a text like any other place.
+    `by_word` is several times faster. It gives the same ids only if the tokenizer drops all white space, and always
+    splits there and between a letter and punctuation.
     """
 
     def __init__(self, path: str | Path, *, by_word: bool = False) -> None:
@@ -70,15 +70,22 @@ class LibraryTokenizer:
         self.by_word = by_word
 
     def encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece of UTF-8 text. The library takes a list of pieces each by itself."""
+        """The packed ids of each piece of UTF-8 text. Single words go to the library many at a time."""
+        texts = [fragment.decode() for fragment in fragments]
+        if not self.by_word:
+            return [np.array(self._encode(text).ids, ID_TYPE).tobytes() for text in texts]
+        starts = offsets_of([len(text) + 1 for text in texts])
         packed: list[bytes] = []
-        for first, stop in bounded_ranges(offsets_of([len(fragment) for fragment in fragments]), _BYTES_PER_CALL):
-            pieces = [fragment.decode() for fragment in fragments[first:stop]]
-            encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
+        for first, stop in bounded_ranges(starts, _CHARACTERS_PER_CALL):
+            encoding = self._encode(" ".join(texts[first:stop]))
+            token_starts = [start for start, _ in encoding.offsets]
+            offsets = np.searchsorted(token_starts, starts[first : stop + 1] - starts[first])
             packed += TokenIds(np.array(encoding.ids, ID_TYPE), offsets).pack()
         return packed
 
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
 
 def _tokenize(
     docs: DataFrame, tokenizer: FragmentTokenizer, end_id: int | None, id_type: np.dtype, columns: tuple[str, str]
