@@ -153,7 +153,8 @@ def _fill_slots(packed: DataFrame, slots: DataFrame, block_tokens: int) -> DataF
     block_start = F.col("block") * block_tokens
     first, last = F.greatest(start, block_start), F.least(stop, block_start + F.coalesce("length", F.lit(0)))
     span = {"position": first - block_start, "first_token": first - start, "tokens": F.greatest(last - first, F.lit(0))}
-    return in_blocks.join(slots, ["stream", "block"], "left").withColumns(span)
+    # Spark would take the slots for as few as the ranges that they are expanded from, and broadcast them.
+    return in_blocks.join(slots.hint("merge"), ["stream", "block"], "left").withColumns(span)
 
 
 @dataclass(frozen=True)
