@@ -80,6 +80,16 @@ def test_lines_that_are_whole_records_are_never_shuffled(spark, tmp_path):
         assert len(set(rows_of(rows, F.spark_partition_id()))) > 1 and rows.count() == 500
 
 
+def test_blocks_stay_the_same_beside_small_files_and_when_the_cores_change(spark, tmp_path):
+    rows = [{"a": f"{number}\n,\n"} for number in range(900)]
+    for name, own in {"large": rows[:-40], "small": rows[-40:]}.items():
+        write_csv(tmp_path / f"{name}.csv", ["a"], own)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "500", "spark.sql.files.minPartitionNum": "7"}):
+        opened = _read_csv(spark, tmp_path, "a")
+        spark.conf.set("spark.sql.files.minPartitionNum", "4")
+        assert_same_rows(opened, [(row["a"],) for row in rows])
+
+
 def test_all_numbered_parts_of_a_source_are_loaded(spark, tmp_path):
     for part in (1, 2, 3):
         (tmp_path / f"osm_elements.{part}.json").write_text(json.dumps({"elements": [town.node(part, 1)]}))
@@ -105,7 +115,7 @@ def test_one_large_response_is_shared_by_tasks_and_gives_the_same_rows(spark, tm
         assert (len(set(rows_of(found, F.spark_partition_id()))) > 2) == bool(blocks)
 
 
-@pytest.mark.parametrize("text", ['{"elements": [{"id": 1},', '{"elements": [{"id": 1} {"id": 2}]}', "<html>"])
+@pytest.mark.parametrize("text", ['{"elements": [{"id": 1},', '{"elements": [{"id": 1} {"id": 2}]}', "<html>", "{}}"])
 def test_a_broken_response_fails_the_read(spark, tmp_path, text):
     (tmp_path / "osm_elements.json").write_text(text)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescout.functions.arrays import once
+from venuescout.functions.arrays import let, once
 from venuescout.functions.reuse import reused
 from venuescout.operators.tables import union_all
 from venuescout.sources.files import Entry, Files
@@ -80,23 +80,31 @@ def _header_of(system: Files, file: Entry) -> tuple[str, ...]:
 
 
 @reused
-def _value(position: int) -> Column:
-    field = F.col("fields")[position]
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z")
-    return F.when(~field.isin("", '""'), F.when(is_quoted, unquoted).otherwise(field))
+def _values(count: int) -> Column:
+    """The `count` values of the record in `text`. Anything else fails the job."""
+    complaint = f"MALFORMED_RECORD: %s has a record without exactly {count} whole fields: %s"
+
+    def value(field: Column) -> Column:
+        unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z")
+        return F.when(~field.isin("", '""'), F.when(is_quoted, unquoted).otherwise(field))
+
+    def split(record: Column) -> Column:
+        def checked(fields: Column) -> Column:
+            is_whole = (F.size(fields) == count) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length(record))
+            failure = F.raise_error(F.format_string(complaint, "path", F.left(record, F.lit(200))))
+            return F.when(is_whole, F.transform(fields, value)).otherwise(failure)
+
+        return let(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), checked)
+
+    text = F.make_valid_utf8("text")
+    return let(F.when(F.col("text").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text), split)
 
 
 def _scan(spark: SparkSession, files: Sequence[Entry], header: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    text, fields = F.col("text"), F.col("fields")
-    records = read_records(spark, files, "\n", _Quoting).where((F.col("opens") != EDGE_OF_FILE) & ~text.isin("", "\r"))
-    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = records.select("path", once(F.make_valid_utf8(text)).alias("text")).withColumn("text", unended)
-    split = records.withColumn("fields", once(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))))
-    is_whole = (F.size(fields) == len(header)) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length(text))
-    complaint = f"MALFORMED_RECORD: %s has a record without exactly {len(header)} whole fields: %s"
-    checked = split.where(is_whole | F.raise_error(F.format_string(complaint, "path", F.left(text, F.lit(200)))))
-    return checked.select(*(_value(header.index(name)).alias(name) for name in columns))
+    is_row = (F.col("opens") != EDGE_OF_FILE) & ~F.col("text").isin("", "\r")
+    rows = read_records(spark, files, "\n", _Quoting).where(is_row).select(once(_values(len(header))).alias("fields"))
+    return rows.selectExpr(*(f"fields[{header.index(name)}] AS `{name}`" for name in columns))
 
 
 def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:

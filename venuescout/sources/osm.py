@@ -78,9 +78,10 @@ def read_extract(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     parts = read_records(spark, files, "{", _Nesting).where((opens != EDGE_OF_FILE) | text.rlike(r"\S"))
     start = F.when(opens == _ELEMENT_STARTS, '{"elements":[{').when(opens == _RESPONSE_STARTS, "{").otherwise("")
     is_continued = F.col("closes") == _ELEMENT_STARTS
-    response = F.concat(start, text, F.when(is_continued, "{}]}").otherwise(""))
-    schema = f"elements array<struct<{ELEMENT_SCHEMA}>>"
-    elements = F.from_json(response, schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"}).elements
+    # Inside an array, stray text after a response is an error instead of being ignored.
+    response = F.concat(F.lit("["), start, text, F.when(is_continued, "{}]}").otherwise(""), F.lit("]"))
+    schema = f"array<struct<elements array<struct<{ELEMENT_SCHEMA}>>>>"
+    elements = F.from_json(response, schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})[0].elements
     parsed = parts.select(is_continued.cast("int").alias("added"), once(elements).alias("elements"))
     return parsed.select(F.inline(F.slice("elements", 1, F.size("elements") - F.col("added"))))
 

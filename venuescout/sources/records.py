@@ -56,9 +56,10 @@ def last_where(is_set: np.ndarray, values: np.ndarray, before: object) -> np.nda
     return np.append(before, values[is_set])[np.cumsum(is_set)]
 
 
-def _pieces(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    rows = spark.read.text(list(paths), lineSep=separator)
-    return rows.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+def _with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """The scan, planned once. Spark would otherwise cut files anew for each pass, by the cores that it has then."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.Array]]]:
@@ -111,21 +112,23 @@ def read_records(spark: SparkSession, files: Sequence[Entry], separator: str, st
     """One row per record: its file's `path`, its `text`, and the kinds of border at which it `opens` and `closes`."""
     settings = spark._jsparkSession.sessionState().conf()
     smallest_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    divisible = [file.path for file in files if file.size > smallest_block]
-    blocks = _enter_blocks(_pieces(spark, divisible, separator), state_type) if divisible else {}
+    pieces = spark.read.text([file.path for file in files], lineSep=separator)
+    pieces, blocks = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)"), {}
+    if any(file.size > smallest_block for file in files):
+        pieces = _with_fixed_blocks(pieces)
+        blocks = _enter_blocks(pieces, state_type)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path, start), runs in _by_block(batches):
             if start and (path, start) not in blocks:
-                raise RuntimeError(f"{path} is no longer cut into the same blocks as when it was opened")
+                raise RuntimeError(f"{path} was a single block when it was opened, and no longer is")
             block = blocks.get((path, start), _Block(state_type(), EDGE_OF_FILE, EDGE_OF_FILE))
             for borders, texts in _join_pieces(runs, block, separator.encode()):
                 kinds, place = pa.array(borders, pa.int32()), [pa.repeat(value, len(texts)) for value in (path, start)]
                 yield pa.record_batch([*place, kinds[:-1], kinds[1:], texts], list(_PARTS))
 
     schema = ", ".join(map(" ".join, _PARTS.items()))
-    parts = _pieces(spark, [file.path for file in files], separator).mapInArrow(cut, schema)
-    parts = parts.withColumn("text", F.col("text").cast("string"))
+    parts = pieces.mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
     if all(block.opens != NO_BORDER for block in blocks.values()):
         return parts.drop("block")
     starts, ends = F.col("opens") != NO_BORDER, F.col("closes") != NO_BORDER
