@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sample_rows, tokenizer_file
 from tests.support import assert_same_rows, evaluate
-from venuescout.llm import fragments, queries
+from venuescout.llm import queries
 from venuescout.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, decoded, encode_texts, merge_bytes
-from venuescout.llm.fragments import TokenIds, encode_by_fragments
+from venuescout.llm.fragments import FragmentCache, TokenIds
 from venuescout.llm.perfect_hash import PerfectHash
 from venuescout.llm.texts import Texts
 
@@ -67,18 +67,19 @@ def test_a_whole_token_is_found_even_if_no_merges_lead_to_it():
 @given(texts=AWKWARD_TEXTS)
 def test_fragments_give_the_ids_of_whole_texts(tokenizer, library, texts):
     raw = [text.encode() for text in texts]
-    ids = encode_by_fragments(Texts.of(raw), tokenizer.encode_fragments, {})
+    ids = FragmentCache(tokenizer.encode_fragments).encode(Texts.of(raw))
     assert ids.to_arrow().to_pylist() == [library.encode_ordinary(text) for text in texts]
     assert list(tokenizer.decode(ids)) == raw
 
 
-def test_a_worker_remembers_only_so_many_fragments(tokenizer, library, monkeypatch):
-    monkeypatch.setattr(fragments, "_MOST_REMEMBERED", 50)
-    remembered = {}
+def test_the_cache_stays_within_its_size_and_keeps_the_first_words(tokenizer, library):
+    encoded = []
+    cache = FragmentCache(lambda new: encoded.extend(new) or tokenizer.encode_fragments(new), most_bytes=3_000)
     for start in range(0, 400, 10):
-        text = " ".join(map(str, range(start, start + 30)))
-        ids = encode_by_fragments(Texts.of([text.encode()]), tokenizer.encode_fragments, remembered)
-        assert ids.values.tolist() == library.encode_ordinary(text) and 0 < len(remembered) <= 50
+        text = "first " + " ".join(map(str, range(start, start + 30)))
+        assert cache.encode(Texts.of([text.encode()])).values.tolist() == library.encode_ordinary(text)
+        assert cache.nbytes <= 3_000
+    assert encoded.count(b"first") == 1 and len(set(encoded)) < len(encoded) < 700
 
 
 def test_odd_rows_and_an_empty_table(spark, tokenizer, library):

@@ -21,7 +21,7 @@ from tests.llm.test_bpe import AWKWARD_TEXTS, SINGLE_BYTES
 from tests.support import assert_same_rows, rows_of
 from venuescout.llm import queries
 from venuescout.llm.bpe import BytePairTokenizer
-from venuescout.llm.fragments import encode_by_fragments
+from venuescout.llm.fragments import FragmentCache
 from venuescout.llm.huffman import CodedIds, HuffmanCode, code_lengths
 from venuescout.llm.texts import Texts
 from venuescout.llm.token_files import LibraryTokenizer, read_token_files, write_token_files
@@ -72,7 +72,7 @@ def test_every_block_decodes_by_itself(count, limit):
 @settings(deadline=None, database=None, max_examples=500)
 @given(texts=AWKWARD_TEXTS)
 def test_fragments_give_the_ids_of_whole_texts(tokenizer, plain_ids, texts):
-    ids = encode_by_fragments(Texts.of([text.encode() for text in texts]), tokenizer.encode_fragments, {})
+    ids = FragmentCache(tokenizer.encode_fragments).encode(Texts.of([text.encode() for text in texts]))
     assert ids.to_arrow().to_pylist() == list(map(plain_ids, texts))
 
 

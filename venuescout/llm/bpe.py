@@ -7,7 +7,6 @@ Any other starts as a linked list of its bytes, and a heap picks the adjacent pa
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuescout.llm.fragments import TokenIds, text_encoder
+from venuescout.llm.fragments import TokenIds, pack_ids, text_encoder
 from venuescout.llm.perfect_hash import PerfectHash
 from venuescout.llm.texts import Texts, doc_id, map_texts, offsets_of
 
@@ -83,10 +82,10 @@ class BytePairTokenizer:
         """The packed ids of each piece of UTF-8 text."""
         split = [[match[0].encode() for match in self._pattern.finditer(text.decode())] for text in fragments]
         distinct = list({pre_token for pre_tokens in split for pre_token in pre_tokens})
-        packed = {}
-        for pre_token, known in zip(distinct, self.look_up(distinct).tolist()):
-            ids = [known] if known >= 0 else merge_bytes(pre_token, self._ranks)
-            packed[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = {
+            pre_token: pack_ids([known] if known >= 0 else merge_bytes(pre_token, self._ranks))
+            for pre_token, known in zip(distinct, self.look_up(distinct).tolist())
+        }
         return [b"".join(map(packed.__getitem__, pre_tokens)) for pre_tokens in split]
 
     def decode(self, ids: TokenIds) -> Texts:

@@ -6,12 +6,15 @@ the fragments that a worker has not met lately reach the tokenizer. The ids are
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable
 from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -19,10 +22,6 @@ from venuescout.llm.texts import SPACE, Texts
 
 ID_TYPE = np.dtype("<u4")
 
-# With these bounds, a worker remembers about 130 MB for ordinary words and 260 MB at the very most.
-_MOST_REMEMBERED = 1 << 20
-_LONGEST_REMEMBERED = 24
-
 # The first bytes of all characters that some definition counts as white space, control characters included.
 _MAY_START_WHITE_SPACE = bytes(range(SPACE + 1)) + b"\xc2\xe1\xe2\xe3"
 _ENDS_A_WORD = b"\n!#$%&*,.:;?"
@@ -31,6 +30,10 @@ _ENDS_A_WORD = b"\n!#$%&*,.:;?"
 FragmentEncoder = Callable[[list[bytes]], list[bytes]]
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TokenIds(NamedTuple):
     """The ids of some texts: those of text i are ``values[offsets[i]:offsets[i + 1]]``."""
 
@@ -62,36 +65,62 @@ def cut_into_fragments(texts: Texts) -> Texts:
     return Texts(texts.data, np.flatnonzero(cuts))
 
 
-def encode_by_fragments(texts: Texts, encode: FragmentEncoder, remembered: dict[bytes, bytes]) -> TokenIds:
-    """The ids of whole texts, from `remembered` where possible. New fragments are added to it."""
-    fragments = cut_into_fragments(texts)
-    numbered = fragments.to_arrow().dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(remembered.get, distinct))
-    new = [number for number, ids in enumerate(packed) if ids is None]
-    if len(remembered) + len(new) > _MOST_REMEMBERED:
-        # The frequent words were among the first to be met, so the newer half goes.
-        while len(remembered) > _MOST_REMEMBERED // 2:
-            remembered.popitem()
-    for number, ids in zip(new, encode([distinct[number] for number in new]), strict=True):
-        packed[number] = ids
-        if len(distinct[number]) <= _LONGEST_REMEMBERED:
-            remembered[distinct[number]] = ids
-    in_order = Texts.of(pa.array(packed, pa.large_binary()).take(numbered.indices))
-    return TokenIds.unpack(Texts(in_order.data, in_order.offsets[np.searchsorted(fragments.offsets, texts.offsets)]))
+class FragmentCache:
+    """Tokenizes texts by fragments, and keeps up to `most_bytes` of fragments with their ids in flat arrays."""
+
+    def __init__(self, encode: FragmentEncoder, most_bytes: int = 64 << 20) -> None:
+        self._encode, self._most_bytes = encode, most_bytes
+        # Entries are numbered as they came, and found by hash. Entry 0 is no fragment, and ends every search.
+        self._fragments = self._ids = pa.array([b""])
+        self._hashes, self._entries = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._fragments, self._ids, self._hashes, self._entries))
+
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """The entry of each fragment, after adding those that are new."""
+        values = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+        order, entries = np.argsort(hashes), np.empty(len(values), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries[order] = self._entries[places]
+        is_new = np.array(pc.not_equal(self._fragments.take(entries), distinct))[order]
+        new, places = order[is_new], places[is_new]
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(values[new].tolist()), pa.binary())])
+        entries[new] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, distinct.take(new)])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        return entries
+
+    def _forget_newer_half(self) -> None:
+        """The frequent words were among the first to be met, so they stay."""
+        count = (len(self._fragments) + 1) // 2
+        stays = self._entries < count
+        self._fragments, self._ids = self._fragments[:count], self._ids[:count]
+        self._hashes, self._entries = self._hashes[stays], self._entries[stays]
+
+    def encode(self, texts: Texts) -> TokenIds:
+        fragments = cut_into_fragments(texts)
+        numbered = fragments.to_arrow().dictionary_encode()
+        entries = self._entries_of(numbered.dictionary.cast(pa.binary()))
+        packed = Texts.of(self._ids.take(entries).cast(pa.large_binary()).take(numbered.indices))
+        while self.nbytes > self._most_bytes and len(self._entries) > 1:
+            self._forget_newer_half()
+        return TokenIds.unpack(Texts(packed.data, packed.offsets[np.searchsorted(fragments.offsets, texts.offsets)]))
 
 
 def text_encoder(spark: SparkSession, encode: FragmentEncoder, by_word: bool) -> Callable[[Texts], TokenIds]:
     """A function for tasks that tokenizes texts: by fragments if `by_word` allows it, or else each in one piece."""
     # Each Python worker has its own copy of a broadcast value and keeps it between the tasks of one job.
-    per_worker = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encode), "remembered": {}})
+    per_worker = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encode)})
 
     def encode_texts(texts: Texts) -> TokenIds:
         own = per_worker.value
         if "encode" not in own:
             own["encode"] = cloudpickle.loads(own["pickled"])
-        if by_word:
-            return encode_by_fragments(texts, own["encode"], own["remembered"])
-        return TokenIds.unpack(Texts.of(own["encode"](list(texts))))
+            own["cache"] = FragmentCache(own["encode"])
+        return own["cache"].encode(texts) if by_word else TokenIds.unpack(Texts.of(own["encode"](list(texts))))
 
     return encode_texts
