@@ -20,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from string import ascii_lowercase
 from typing import Protocol
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from venuescout.llm.fragments import ID_TYPE, TokenIds, text_encoder
+from venuescout.llm.fragments import ID_TYPE, TokenIds, pack_ids, text_encoder
 from venuescout.llm.huffman import CodedIds, HuffmanCode, code_lengths
 from venuescout.llm.texts import Texts, bounded_ranges, doc_id, map_texts, offsets_of, text_chunks
 from venuescout.operators.skew import skew_join
@@ -68,12 +69,30 @@ class LibraryTokenizer:
         self._tokenizer.no_truncation()
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self.by_word = by_word
+        self._model_takes_plain_words = by_word and self._leaves_plain_words_alone()
+
+    def _leaves_plain_words_alone(self) -> bool:
+        """Whether a word of the letters a-z reaches the model as it is, so that the steps before it can be skipped."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = normalizer.normalize_str(f" {ascii_lowercase}") if normalizer is not None else f" {ascii_lowercase}"
+        words = [word for word, _ in pre_tokenizer.pre_tokenize_str(probe)] if pre_tokenizer is not None else [probe]
+        return words == [ascii_lowercase] and not any(map(str.isalpha, added))
 
     def encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece of UTF-8 text. Single words go to the library many at a time."""
-        texts = [fragment.decode() for fragment in fragments]
+        """The packed ids of each piece of UTF-8 text."""
         if not self.by_word:
-            return [np.array(self._encode(text).ids, ID_TYPE).tobytes() for text in texts]
+            return [pack_ids(self._encode(fragment.decode()).ids) for fragment in fragments]
+        words, tokenize = [fragment.lstrip(b" ") for fragment in fragments], self._tokenizer.model.tokenize
+        plain = [self._model_takes_plain_words and word.isalpha() and word.islower() for word in words]
+        others = iter(self._encode_together([word.decode() for word, is_plain in zip(words, plain) if not is_plain]))
+        return [
+            pack_ids([token.id for token in tokenize(word.decode())]) if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
+        """Give the library many words at a time, and divide their ids by where each token starts."""
         starts = offsets_of([len(text) + 1 for text in texts])
         packed: list[bytes] = []
         for first, stop in bounded_ranges(starts, _CHARACTERS_PER_CALL):
