@@ -17,6 +17,15 @@ from venuescout.scratch import materialize
 
 ROW_KEY = ["row_id", "row_hash"]
 
+_MOST_BROADCAST_ROWS = 2_000_000
+
+
+def join_lookup(many: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join a stored table of a few numbers per `key`: by broadcast if it is counted to be small, else by shuffle."""
+    if lookup.count() <= _MOST_BROADCAST_ROWS:
+        return many.join(F.broadcast(lookup), key)
+    return skew_join(many, lookup, [key])
+
 
 def row_key(id_column: str, *content_columns: str) -> list[Column]:
     """The two `ROW_KEY` columns, which are never null."""

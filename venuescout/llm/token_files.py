@@ -32,8 +32,8 @@ from tokenizers import Encoding, Tokenizer
 
 from venuescout.llm.fragments import ID_TYPE, TokenIds, pack_ids, text_encoder
 from venuescout.llm.huffman import CodedIds, HuffmanCode, code_lengths
+from venuescout.llm.rows import join_lookup
 from venuescout.llm.texts import Texts, bounded_ranges, doc_id, map_texts, offsets_of, text_chunks
-from venuescout.operators.skew import skew_join
 from venuescout.scratch import scratch_folder, scratch_scope
 
 _CODE = "token_id long, bits int"
@@ -240,6 +240,6 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     lengths = np.zeros(token_ids.max(initial=0) + 1, np.uint8)
     lengths[token_ids] = code["bits"].to_numpy()
     pages = spark.read.schema(_PAGES).parquet(f"{folder}/pages")
-    located = skew_join(pages, spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), ["shard"])
+    located = join_lookup(pages, spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), "shard")
     columns = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return located.mapInArrow(partial(_read_pages, lengths, packed), columns)

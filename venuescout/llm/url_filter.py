@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescout.llm.rows import join_lookup
 from venuescout.operators.skew import skew_join
 from venuescout.scratch import materialize
 
@@ -30,7 +31,6 @@ _OTHER, _START, _END = "*", "^", "$"
 _CLASSES = ("accepted", "rejected")
 _HELD_OUT_ONE_IN = 5
 _SCORE_DECIMALS = 2
-_MOST_BROADCAST_GRAMS = 2_000_000
 
 
 class Rule(NamedTuple):
@@ -136,9 +136,7 @@ def _with_scores(rows: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
     ratios = materialize(_gram_ratios(grams.select("gram").distinct(), contexts, order))
     # Whole numbers add up alike in any order, so a score does not depend on the partitioning.
     millionths = F.round(F.col("log_ratio") * 1e6).cast("long").alias("millionths")
-    ratios = ratios.select("gram", millionths)
-    is_small = ratios.count() <= _MOST_BROADCAST_GRAMS
-    scored = grams.join(F.broadcast(ratios), "gram") if is_small else skew_join(grams, ratios, ["gram"])
+    scored = join_lookup(grams, ratios.select("gram", millionths), "gram")
     scores = scored.groupBy("key").agg((F.sum("millionths") / F.count("*") / 1e6).alias("score"))
     return skew_join(rows.select("*", key), scores, ["key"]).drop("key")
 
