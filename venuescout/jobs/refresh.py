@@ -113,13 +113,15 @@ class _Builder:
         return outcome
 
     def _build(self, table: Table) -> Outcome:
+        # A boundary needs no other table, so it is parsed while those are still being built.
+        boundary = geojson.load_boundary(self._read(BOUNDARY), self.strict) if BOUNDARY in table.inputs else None
         if missing := [name for name in table.inputs if name in self.is_ready and not self.is_ready[name].result()]:
             return Outcome(table.name, Status.SKIPPED, error=f"needs {', '.join(missing)}")
         built_from = {name: self._state(name) for name in table.inputs}
         is_current = self.resume and self.warehouse.notes(table.name).get("built_from") == built_from
         measures, figures = table.measures(), None
         if not is_current:
-            figures = self._store(table, measures, {"built_from": built_from})
+            figures = self._store(table, measures, boundary, {"built_from": built_from})
         self.is_ready[table.name].set_result(True)
 
         stored = self.warehouse.read(table.name)
@@ -130,12 +132,14 @@ class _Builder:
     def _read_back(self, table: Table) -> DataFrame:
         return read_checked(self.warehouse, table.name) if table.check else self.warehouse.read(table.name)
 
-    def _store(self, table: Table, measures: Measures, notes: dict[str, object]) -> Callable[[], Figures] | None:
+    def _store(
+        self, table: Table, measures: Measures, boundary: geojson.Boundary | None, notes: dict[str, object]
+    ) -> Callable[[], Figures] | None:
         """Write a table. Returns a function for its figures, if they could be taken on the way."""
-        frames = {name: self._read(name) for name in table.inputs}
-        if BOUNDARY in frames:
-            frames[BOUNDARY], notes[BOUNDARY] = geojson.load_boundary(frames[BOUNDARY], self.strict)
-        rows = (table.check or table.build)(*frames.values())
+        frames = [boundary.features if name == BOUNDARY else self._read(name) for name in table.inputs]
+        if boundary:
+            notes[BOUNDARY] = boundary.report
+        rows = (table.check or table.build)(*frames)
         rows, figures = measures.watching(rows) if measures.observable else (rows, None)
         if table.check:
             store_checked(self.warehouse, table.name, rows, notes, self.strict)

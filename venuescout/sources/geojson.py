@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,15 @@ def skipped(checked: DataFrame) -> DataFrame:
     return unusable.groupBy("problem").agg(F.count("*").alias("count"), F.min("file_name").alias("file_name"))
 
 
-def load_boundary(documents: DataFrame, strict: bool = False) -> tuple[DataFrame, dict[str, object]]:
-    """The `boundary_features` of a file, parsed once, and a report that is empty if nothing was skipped."""
+class Boundary(NamedTuple):
+    """The `boundary_features` of a file, and a report that is empty if nothing was skipped."""
+
+    features: DataFrame
+    report: dict[str, object]
+
+
+def load_boundary(documents: DataFrame, strict: bool = False) -> Boundary:
+    """Parse a boundary file once, for any number of later uses."""
     problem, observation = F.col("problem"), Observation()
     checked = check_features(documents).observe(
         observation,
@@ -118,4 +126,4 @@ def load_boundary(documents: DataFrame, strict: bool = False) -> tuple[DataFrame
         F.min(F.when(problem == MALFORMED, F.col("file_name"))).alias(MALFORMED_BOUNDARY),
     )
     features = materialize(boundary_features(checked, strict))
-    return features, {name: value for name, value in observation.get.items() if value}
+    return Boundary(features, {name: value for name, value in observation.get.items() if value})
