@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sample_rows, to
 from tests.support import assert_same_rows, evaluate
 from venuescout.llm import queries
 from venuescout.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, decoded, encode_texts, merge_bytes
-from venuescout.llm.fragments import FragmentCache, TokenIds
+from venuescout.llm.fragments import FragmentCache, TokenIds, pack_ids
 from venuescout.llm.perfect_hash import PerfectHash
 from venuescout.llm.texts import Texts
 
@@ -72,6 +72,17 @@ def test_fragments_give_the_ids_of_whole_texts(tokenizer, library, texts):
     assert list(tokenizer.decode(ids)) == raw
 
 
+def test_every_character_splits_as_in_the_library():
+    # With a token for each letter, digit or mark followed by any byte, the ids show where a text was split.
+    pairs = (bytes([first, second]) for first in b"a1!" for second in range(256))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    library = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = [chr(point) for point in (*range(0xD800), *range(0xF900, 0x40000))]
+    texts = [f"a{character}\n1{character}\n!{character}" for character in characters]
+    found = BytePairTokenizer(ranks).encode_fragments([text.encode() for text in texts])
+    assert sum(ids != pack_ids(library.encode_ordinary(text)) for text, ids in zip(texts, found)) == 0
+
+
 def test_the_cache_stays_within_its_size_and_keeps_the_first_words(tokenizer, library):
     encoded = []
     cache = FragmentCache(lambda new: encoded.extend(new) or tokenizer.encode_fragments(new), most_bytes=3_000)

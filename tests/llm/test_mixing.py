@@ -107,6 +107,14 @@ def test_only_the_seed_changes_the_mix(spark):
     assert first == repartitioned != reseeded
 
 
+def test_identical_rows_are_spread_over_their_source(spark, at_any_size):
+    rows = [(key, "one two", "a") for key in range(1, 600)] + [(0, "same row", "a")] * 5_000
+    mix = mix_sources(documents(spark, rows), {"a": 1}, block_tokens=400)
+    layout = rows_of(mix.layout(), "block", "doc_id")
+    assert {block for block, key in layout if key == 0} == {block for block, key in layout if key} == set(range(28))
+    assert rows_of(mix.documents(), "doc_id", "text", "source") == sorted(rows)
+
+
 def test_a_mix_larger_than_all_caps_takes_the_caps(spark):
     docs = documents(spark, [(1, "a b c d", "x"), (2, "e f", "y"), (3, "", "z")])
     usage = mix_sources(docs, {"x": 1, "y": 9, "z": 1}, share=10, max_epochs=1.5).usage()

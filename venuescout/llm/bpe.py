@@ -14,12 +14,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.llm.fragments import TokenIds, pack_ids, text_encoder
 from venuescout.llm.perfect_hash import PerfectHash
+from venuescout.llm.pre_tokens import Splitter
 from venuescout.llm.texts import Texts, doc_id, map_texts, offsets_of
 
 # The pre-tokens that the public byte-level vocabularies were made for.
@@ -61,7 +61,7 @@ class BytePairTokenizer:
             raise ValueError("Ranks must be distinct and not negative")
         self.size = max(by_rank) + 1
         self.by_word = pattern == SPLIT_PATTERN
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._splitter = dict(ranks), Splitter(pattern)
         self._tokens = pa.array(map(by_rank.get, range(self.size)), pa.large_binary())
         self._hash = PerfectHash.of(list(ranks))
         self._id_in_slot = np.empty(len(ranks), np.int32)
@@ -80,7 +80,7 @@ class BytePairTokenizer:
 
     def encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each piece of UTF-8 text."""
-        split = [[match[0].encode() for match in self._pattern.finditer(text.decode())] for text in fragments]
+        split = list(map(self._splitter.split, fragments))
         distinct = list({pre_token for pre_tokens in split for pre_token in pre_tokens})
         packed = {
             pre_token: pack_ids([known] if known >= 0 else merge_bytes(pre_token, self._ranks))

@@ -28,6 +28,7 @@ _WORD, _GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
 _PART_BITS = 12
 _TICKET_CELLS = 4096
 _SHUFFLE_ROUNDS = 24
+_TWINS_AT_ONCE = 4096
 
 
 def _div(a: Column, b: Column | int) -> Column:
@@ -88,9 +89,18 @@ def _with_quotas(sources: DataFrame, max_epochs: float, block_tokens: int) -> Da
     return sources.withColumn("first_ticket", _sum_before("slots", Window.orderBy("stream")))
 
 
+def _told_apart(counted: DataFrame) -> DataFrame:
+    """Each row once per `twin`, numbered from 0 to its `twins` - 1. Many tasks share the twins of a frequent row."""
+    last = F.col("twins") - 1
+    runs = counted.where("twins > 1").withColumn("twin", F.explode(F.sequence(F.lit(1), last, F.lit(_TWINS_AT_ONCE))))
+    run = F.sequence("twin", F.least(F.col("twin") + _TWINS_AT_ONCE - 1, last))
+    repeats = spread(runs, *ROW_KEY, "twin").withColumn("twin", F.explode(run))
+    return counted.withColumn("twin", F.lit(0).cast("long")).unionByName(repeats).drop("twins")
+
+
 def _packed(sizes: DataFrame, seed: int) -> DataFrame:
     """Add each document's token `offset` in its source, where documents follow in a pseudorandom order."""
-    place = F.xxhash64(F.lit(seed), *ROW_KEY)
+    place = F.xxhash64(F.lit(seed), *ROW_KEY, "twin")
     placed = sizes.withColumns({"place": place, "part": F.shiftright(place, 64 - _PART_BITS)})
     parts = placed.groupBy("stream", "part").agg(F.sum("size").alias("tokens"))
     part_offset = _sum_before("tokens", Window.partitionBy("stream").orderBy("part"))
@@ -202,7 +212,7 @@ class Mix:
         # Passing the words through a one-element array has them found once, not once per passage.
         cut = F.flatten(F.transform(F.array(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0)), passages))
         taken = F.explode(F.when(F.col("whole"), F.array(text)).otherwise(cut))
-        rows = originals.join(passes, ROW_KEY).select("document", taken.alias("passage"))
+        rows = skew_join(passes, originals, ROW_KEY).select("document", taken.alias("passage"))
         replaced = F.col("document").withField(self._text_column, F.col("passage"))
         return rows.select(replaced.alias("document")).select("document.*")
 
@@ -229,8 +239,9 @@ def mix_sources(
     and a shard has about `shard_blocks` blocks. The result depends on `seed`, but not on the partitioning.
 
     Null is a source like any other. A null, empty or blank text has size 0 and is never taken, and a long text spans
-    as many blocks as it needs. Rows with null or repeated ids, identical ones too, are separate documents. Further
-    columns, whatever their names, only pass through `Mix.documents`. An empty table gives an empty mix.
+    as many blocks as it needs. Rows with null or repeated ids, identical ones too, are separate documents, each at a
+    place of its own. Further columns, whatever their names, only pass through `Mix.documents`. An empty table gives
+    an empty mix.
     """
     if min(block_tokens, shard_blocks) < 1 or min(share, max_epochs) < 0:
         raise ValueError("Blocks and shards need a positive size, and share and max_epochs must not be negative")
@@ -243,9 +254,9 @@ def mix_sources(
         # The source as a join key that is never null.
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("stream"),
         size.cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row"),
     )
-    sizes = materialize(sizes)
+    counted = materialize(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("twins")))
+    sizes = materialize(_told_apart(counted).withColumn("row", F.monotonically_increasing_id()))
     weight = weights if isinstance(weights, Column) else _listed_weights(weights)
     sources = materialize(_with_quotas(_targets(sizes, weight, share, max_epochs), max_epochs, block_tokens))
     pieces = _fill_slots(_packed(sizes, seed), _slots(sources, block_tokens, shard_blocks, seed), block_tokens)
