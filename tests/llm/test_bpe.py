@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sample_rows, tokenizer_file
@@ -72,6 +75,16 @@ def test_fragments_give_the_ids_of_whole_texts(tokenizer, library, texts):
     assert list(tokenizer.decode(ids)) == raw
 
 
+def test_a_worker_can_encode_without_the_package(tokenizer, library):
+    worker = (
+        "import pickle, sys; sys.modules['venuescout'] = None; "
+        "sys.stdout.buffer.writelines(pickle.load(sys.stdin.buffer)([b'a few words']))"
+    )
+    task = cloudpickle.dumps(tokenizer.encode_fragments)
+    packed = subprocess.check_output([sys.executable, "-c", worker], input=task, timeout=120)
+    assert packed == pack_ids(library.encode_ordinary("a few words"))
+
+
 def test_every_character_splits_as_in_the_library():
     # With a token for each letter, digit or mark followed by any byte, the ids show where a text was split.
     pairs = (bytes([first, second]) for first in b"a1!" for second in range(256))

@@ -7,7 +7,6 @@ is still an unassigned character, and a model's ids must not depend on which of
 from __future__ import annotations
 
 import sys
-from functools import cache
 
 import regex
 from tokenizers import Regex, normalizers
@@ -17,7 +16,6 @@ _UNASSIGNED = 0xFFFF
 _PLANE = 1 << 16
 
 
-@cache
 def _too_new() -> dict[int, int]:
     """A translation to `_UNASSIGNED` of every letter and digit that only `regex` knows."""
     drop_known = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str
