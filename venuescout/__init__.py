@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The functions that run in Python workers travel with their task, so executors need no install.
+# The functions that run in Python workers travel with their task, so executors need no install. Such code must not
+# mention a function under `functools.cache`, which is pickled by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
