@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from venuescout.llm.boosting import Forest
 from venuescout.llm.bpe import BytePairTokenizer, encode_texts
 from venuescout.llm.exact_dedup import find_duplicates
+from venuescout.llm.hard_negatives import mine_hard_negatives
 from venuescout.llm.license_scan import scan_licenses
+from venuescout.llm.main_text import extract_main_text, fit_weights, self_labelled
 from venuescout.llm.mixing import Mix, mix_sources, repeating_weights
 from venuescout.llm.neighbors import nearest_neighbors
+from venuescout.llm.periodic_runs import find_periodic_runs
 from venuescout.llm.quality import fit_quality_model, quality_score
 from venuescout.llm.secret_scan import RANDOM, scan_secrets
 from venuescout.llm.simhash import find_near_duplicates
+from venuescout.llm.texts import BATCH_BYTES_SETTING, CHUNK_BYTES
 from venuescout.llm.token_files import LibraryTokenizer, read_token_files, write_token_files
 from venuescout.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from venuescout.scratch import scratch_folder
@@ -52,6 +56,8 @@ WINDOW same AS (PARTITION BY folded)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A query's table. A session that has not chosen a size for Arrow batches is given one that suits long texts."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES)))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -87,6 +93,26 @@ def usual_byte_pairs(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
+def usual_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id and its five best positives, three negatives that reach 50 to 95% of their score."""
+    is_anchor = F.col("vec_id") % 50 == 0
+    return mine_hard_negatives(embeddings, is_anchor, positives=5, negatives=3, window_percents=(50, 95), scale=256)
+
+
+def usual_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs of twelve or more words, the longest, and digests of all and of what is left."""
+    ranked = F.transform("runs", lambda run: F.struct((-run.length).alias("order"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return find_periodic_runs(docs, 12).withColumn("longest", F.array_min(ranked).run).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over four-word shingles, and the least id that links of up to four bits reach."""
     groups = find_near_duplicates(read_table(spark, folder, "documents"), **NEAR_COPIES)
@@ -173,3 +199,9 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     write_token_files(read_table(spark, folder, "documents"), tokenizer, output, end_id=END_OF_DOCUMENT)
     stored = read_token_files(spark, output, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, by weights learned from all pages that mark their own article."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_weights(self_labelled(pages)))

@@ -17,7 +17,7 @@ CHUNK_BYTES = 2 << 20
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -117,11 +117,9 @@ def map_texts(
 ) -> DataFrame:
     """The `carried` columns of every row, followed by the `columns` that `compute` makes from the texts.
 
-    Nothing is shuffled, and a task needs memory in proportion to a chunk or its longest text. To that end, Arrow
-    batches are limited to a few chunks for the rest of the session, unless it has set a limit of its own.
+    Nothing is shuffled. Besides one Arrow batch of `BATCH_BYTES_SETTING`, a task needs memory in proportion to a chunk
+    or its longest text.
     """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES)))
     rows = docs.select(*carried, text_bytes(text_column))
     added = StructType.fromDDL(columns)
     schema = StructType([*rows.schema.fields[:-1], *added.fields])
