@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A load writes its good and its rejected rows side by side, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A Python worker holds a batch several times over, which the default of 64 MB makes costly for long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
