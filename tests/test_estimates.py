@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean, median
 
 import pytest
@@ -17,6 +18,7 @@ from venuescout.plans import licenses
 from venuescout.queries import buildings, models
 from venuescout.queries import licenses as license_queries
 from venuescout.queries.tables import Tables
+from venuescout.scratch import materialize
 from venuescout.sources import layouts
 
 
@@ -132,6 +134,10 @@ def test_held_out_rows_teach_nothing(spark, tmp_path):
     assert rows_of(learned.rows) == [("1", "score", None, None, None), ("5", "test", 9.0, None, 9.0)]
 
 
+def _linked(spark, records: list[dict]):
+    return materialize(linkage.link_records(business_table(spark, records), loaded(spark, layouts.CORPORATIONS, [{}])))
+
+
 def test_linkage_finds_made_up_businesses_among_neighbors_chains_and_a_mail_drop(spark):
     draw = random.Random(16)
 
@@ -152,14 +158,14 @@ def test_linkage_finds_made_up_businesses_among_neighbors_chains_and_a_mail_drop
             known = {field: value for field, value in fields.items() if draw.random() < 0.85}
             spelling = draw.choice([name, name, f"{name.upper()} LLC", f"{name[:-1]}z"])
             records.append({"source": source, "source_id": str(number), "name": spelling, **known})
-    links = linkage.link_records(business_table(spark, records), loaded(spark, layouts.CORPORATIONS, [{}]))
+    links = linkage.record_pairs(_linked(spark, records))
     found = [a.split(":")[1] == b.split(":")[1] for a, b in rows_of(links.where("is_match"), "record_a", "record_b")]
     true_pairs = sum(n * (n - 1) // 2 for n in Counter(record["source_id"] for record in records).values())
     assert fmean(found) > 0.95 and sum(found) > 0.95 * true_pairs
 
 
 def test_linkage_agrees_with_the_duplicates_that_the_rules_find(spark, sample):
-    links = models.learned_record_linkage(spark, sample.folder)
+    links = linkage.record_pairs(materialize(models.learned_record_linkage(spark, sample.folder)))
     odds = by_key(links.withColumn("pair", F.struct("record_a", "record_b")), "pair", "match_probability")
     certain = sample.rows("duplicate_business_pairs", "record_a", "record_b")
     assert fmean(odds.get(pair, 0) > 0.5 for pair in certain) > 0.97
@@ -175,11 +181,24 @@ def test_any_number_of_equal_records_and_a_misspelled_neighbor_are_all_linked(sp
         {"source": "osm", "source_id": "x", "name": "Marigold Tea Rooms", "geometry": (-73.90003, 40.7)},
         {"source": "retail_food", "source_id": "x", "name": "Merigold Tea Roomz", "geometry": (-73.89997, 40.7)},
     ]
-    links = linkage.link_records(business_table(spark, records), loaded(spark, layouts.CORPORATIONS, [{}]))
+    links = linkage.record_pairs(_linked(spark, records))
     found = rows_of(links.where("is_match"), "record_a", "record_b")
     assert len(found) == 26 * 26 + 1 and ("osm:x", "retail_food:x") in found
 
 
+def test_records_with_one_phone_and_street_are_one_group_however_many_they_are(spark):
+    draw, sizes, records = random.Random(18), (12, 13, 500), []
+    for lot, size in enumerate(sizes):
+        shared = {"phone": f"555-010-000{lot}", "address_street": f"{lot} Elm St", "geometry": town.on_lot(9 * lot)}
+        for source, number in product(("osm", "dca_license"), range(size)):
+            name = f"Acme {''.join(draw.choices('abcdefghijklmnop', k=9))}" if number % 2 else f"Acme Hall {number}"
+            records.append({"source": source, "source_id": f"{lot}-{number}", "name": name, **shared})
+    links = _linked(spark, records)
+    assert rows_of(links.where("is_match AND name_agreement = 'first_word'"), "n_links") == [(n * n,) for n in sizes]
+    assert links.count() < 2 * len(records)
+    assert linkage.record_pairs(links).where("is_match").count() == sum(n * n for n in sizes)
+
+
 def test_the_model_is_a_table_of_every_word_and_scores_as_by_hand(spark, at_any_size, tmp_path):
     texts = [("1", "paint paint clay", "Arts"), ("2", "pipes", "Trades"), ("3", "paint pipes", "Trades")]
     texts += [("4", "Clay paint new", None)]

@@ -21,7 +21,7 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def total(items: Column, term: Callable[[Column], Column] = lambda item: item, zero: float = 0.0) -> Column:
+def total(items: Column, term: Callable[[Column], Column] = lambda item: item, zero: Column | float = 0.0) -> Column:
     """The sum of `term` over an array, in the type of `zero`. One null term makes the sum null."""
     return F.aggregate(items, F.lit(zero), lambda running, item: running + term(item))
 
