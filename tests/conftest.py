@@ -18,10 +18,12 @@ AS_IF_LARGE = {
     settings.SMALL_INPUT_BYTES.name: "0",
     settings.BROADCAST_INPUT_BYTES.name: "0",
     settings.ROWS_PER_TASK.name: "3",
+    settings.PAIRS_PER_TASK.name: "50",
     settings.PAIRS_PER_ROW.name: "6",
     settings.BROADCAST_EDGES.name: "0",
     settings.SHAPES_PER_UNION.name: "3",
     settings.BROADCAST_PATCH_BYTES.name: "0",
+    settings.BROADCAST_BLOCKS.name: "0",
     settings.CHUNK_ROWS.name: "200",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

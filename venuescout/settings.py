@@ -26,7 +26,10 @@ BROADCAST_INPUT_BYTES = Setting("spark.venuescout.broadcastInputBytes", 10 << 20
 # A join key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = Setting("spark.venuescout.rowsPerTask", 500_000)
 
-# A distance search splits a cube that would give more pairs than this per row in it.
+# A join key that is hot on both sides is spread so that no task tests many more pairs than this.
+PAIRS_PER_TASK = Setting("spark.venuescout.pairsPerTask", 30_000_000)
+
+# A cell of a grid, or a cube of a distance search, is crowded if it would give more pairs than this per row in it.
 PAIRS_PER_ROW = Setting("spark.venuescout.pairsPerRow", 256)
 
 # Boundaries of at most this many edges are broadcast. Their index then stays under 100 MB.
@@ -40,3 +43,6 @@ SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)
 
 # The keys of updates that lie beside their table are broadcast on reading while those take at most this much room.
 BROADCAST_PATCH_BYTES = Setting("spark.venuescout.broadcastPatchBytes", 32 << 20)
+
+# The nesting at the start of this many blocks of JSON files, some 60 bytes each, is broadcast. Beyond, they are shuffled.
+BROADCAST_BLOCKS = Setting("spark.venuescout.broadcastBlocks", 4_000_000)

@@ -1,4 +1,10 @@
-"""Headed CSV files, read as text and bound by header name."""
+"""Headed CSV files, read as text, bound by header name, and shared among tasks although values hold line breaks.
+
+Nearly every line is *plain*: a whole, regularly quoted record, which is parsed where it lies. A first scan stores the
+other, *loose* lines of each block. A prefix scan over those blocks tells which of them begin inside a quoted value,
+and their lines are joined into records. Should a record then turn out to span a line that looked plain, its blocks are
+taken again with all their lines loose (after Ge and others, 2019). So the rows never depend on where blocks are cut.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +14,35 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import tee
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import let, once
 from venuescout.functions.reuse import reused
 from venuescout.operators.tables import union_all
+from venuescout.scratch import materialize
 from venuescout.sources.files import Entry, Files
-from venuescout.sources.records import EDGE_OF_FILE, last_where, read_records
+from venuescout.sources.records import is_whole, read_pieces, rejoined
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim spaces on writing.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A quote opens a value only at the start of a field. Anywhere else, as in 12" Pizza, it is an ordinary character.
-_IN_QUOTES = '(?:[^"]|"")*'
-_PLAIN = '(?:[^",][^,]*)?'
-_UP_TO_OPEN_VALUE = f'(?:(?:"{_IN_QUOTES}")?{_PLAIN},)*"{_IN_QUOTES}'
-_LINE_OPENS_VALUE = f"^{_UP_TO_OPEN_VALUE}$"
-_LINE_STAYS_IN_VALUE = f'^{_IN_QUOTES}(?:"{_PLAIN},{_UP_TO_OPEN_VALUE})?$'
-
-# The same grammar for Java, which needs possessive forms to get through long values.
+# The possessive forms let Java get through values of any length.
 _QUOTED = '(?:"[^"]*+")++'
-_NEXT_FIELD = f'\\G((?:{_QUOTED})?+(?!")[^,]*+),'
+_FIELD_START = f'(?:{_QUOTED})?+(?!")'
+_REGULARLY_QUOTED = f'\\A[^"]*+(?:(?<![^,]){_QUOTED}(?![^,])[^"]*+)*+\\z'
+
+# Spark's CSV parser takes these for the end of its input.
+_END_MARKS = ("\x00", "\uffff")
+
+# In the text of a block's loose lines, one of these follows each line end to say whether plain lines came next.
+_ADJACENT, _GAP = "+", "|"
 
+_BUCKETS = 1 << 16
 _HEADER_READERS = 32
 
 
@@ -53,69 +60,180 @@ def column_name(header: str) -> str:
     return "_".join(re.findall(r"[a-z0-9]+", header.lower()))
 
 
-class _Quoting(NamedTuple):
-    """Whether the line before ended inside a quoted value. If not, a record starts here."""
+class _Header(NamedTuple):
+    """How a file begins. Its `line_end` is a line feed unless the header ends in a bare carriage return."""
 
-    quoted: bool = False
+    names: tuple[str, ...]
+    first_line: str
+    line_end: str
 
-    @property
-    def border(self) -> int:
-        return int(not self.quoted)
 
-    def scan(self, lines: pa.Array) -> tuple[np.ndarray, _Quoting]:
-        opens = np.array(pc.match_substring_regex(lines, _LINE_OPENS_VALUE))
-        stays = np.array(pc.match_substring_regex(lines, _LINE_STAYS_IN_VALUE))
-        # A line either ends the same way from both states, or swaps them, or leaves them as they are.
-        swapped = np.logical_xor.accumulate(opens & ~stays)
-        quoted = last_where(opens == stays, opens ^ swapped, self.quoted) ^ swapped
-        return (~quoted).astype(int), _Quoting(bool(quoted[-1]))
+def _header_of(system: Files, file: Entry) -> _Header:
+    with system.lines(file.path) as lines:
+        parsed, written = tee(line.removeprefix("\ufeff") for line in lines)
+        reader = csv.reader(parsed)
+        try:
+            names = tuple(map(column_name, next(reader, [])))
+        except csv.Error as error:
+            raise MissingHeaderError(f"{file.path} does not begin with a CSV header: {error}") from error
+        own = [next(written) for _ in range(reader.line_num)] or [""]
+    return _Header(names, own[0].rstrip("\r\n"), "\r" if own[-1].endswith("\r") else "\n")
 
-    def then(self, change: _Quoting) -> _Quoting:
-        return change
 
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+@reused
+def _looks_plain(header: _Header) -> Column:
+    """Whether the `record` that a line would be on its own has regular quotes and enough commas, and is no header."""
+    line, count = F.col("record"), len(header.names)
+
+    def has_commas(least: int) -> Column:
+        return F.octet_length(F.substring_index(line, ",", least)) < F.octet_length(line)
+
+    is_regular = (~line.contains('"') | line.rlike(_REGULARLY_QUOTED)) & (line != header.first_line)
+    return has_commas(count - 1) & is_regular & ~line.contains(_END_MARKS[0]) & ~line.contains(_END_MARKS[1])
+
+
+def _block_bucket() -> Column:
+    return F.pmod(F.xxhash64("file", "block"), F.lit(_BUCKETS))
 
-def _header_of(system: Files, file: Entry) -> tuple[str, ...]:
-    with system.lines(file.path) as lines:
-        return tuple(map(column_name, next(csv.reader(line.removeprefix("\ufeff") for line in lines), [])))
+
+@reused
+def _loose_text(line_end: str) -> Column:
+    """Aggregate: a block's `loose` lines by `number`, each with its line end and mark. A leading gap is a blank line."""
+    lines = F.sort_array(F.collect_list(F.when(F.col("loose").isNotNull(), F.struct("number", "loose"))))
+
+    def joined(block: Column) -> Column:
+        def is_gap(before: Column, index: Column | int) -> Column:
+            return F.coalesce(F.get(block.lines, index).number, block.last + 1) > before + 1
+
+        def marked(line: Column, index: Column) -> Column:
+            return F.concat(line.loose, F.lit(line_end), F.when(is_gap(line.number, index + 1), _GAP).otherwise(_ADJACENT))
+
+        return F.concat_ws("", F.when(is_gap(block.first - 1, 0), line_end + _GAP), F.transform(block.lines, marked))
+
+    return let(F.struct(lines.alias("lines"), F.min("number").alias("first"), F.max("number").alias("last")), joined)
 
 
 @reused
-def _values(count: int) -> Column:
-    """The `count` values of the record in `text`. Anything else fails the job."""
+def _parts(line_end: str) -> Column:
+    """The records that a block's `text` closes, and then the unclosed rest, for a block that begins `quoted` or not."""
+    field = f"{_FIELD_START}[^,{line_end}]*+"
+    closed = f"\\G({field}(?:,{field})*+){line_end}."
+    text = F.concat(F.when(F.col("quoted"), '"').otherwise(""), "text")
+    return F.array_append(F.regexp_extract_all(text, F.lit(closed)), F.regexp_replace(text, closed, ""))
+
+
+def _cut_into_parts(blocks: DataFrame, line_end: str) -> tuple[DataFrame, bool, set[int]]:
+    """Store the blocks with their `parts`. Also tell if any ends quoted, and the buckets of those that span a gap."""
+    gap, seen = line_end + _GAP, Observation()
+    is_in_doubt = F.array_join("parts", "").contains(gap) | (F.col("block") == 0) & F.col("text").startswith(gap)
+    cut = blocks.withColumn("parts", _parts(line_end)).observe(
+        seen,
+        F.bool_or(F.element_at("parts", -1) != "").alias("ends_quoted"),
+        F.collect_set(F.when(is_in_doubt, _block_bucket())).alias("in_doubt"),
+    )
+    return materialize(cut), bool(seen.get["ends_quoted"]), set(seen.get["in_doubt"])
+
+
+def _with_true_states(blocks: DataFrame, line_end: str) -> DataFrame:
+    """The blocks with whether each really begins `quoted`. Only two flags per block go through the prefix scan."""
+    ends_quoted = F.element_at("parts", -1) != ""
+    from_inside = blocks.withColumns({"opens": ends_quoted, "quoted": F.lit(True)}).withColumn("parts", _parts(line_end))
+    opens, stays, swapped = map(F.col, ("opens", "stays", "swapped"))
+    in_order = Window.partitionBy("file").orderBy("block")
+    # A block either ends the same way from both states, or swaps them, or leaves them as they are.
+    swaps = opens & ~stays
+    settled = F.last(F.when(opens == stays, opens != swapped), True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    states = (
+        from_inside.select("file", "block", opens, ends_quoted.alias("stays"))
+        .withColumn("swapped", F.count_if(swaps).over(in_order) % 2 == 1)
+        .select("file", "block", (settled.eqNullSafe(True) != (swapped != swaps)).alias("quoted"))
+    )
+    return blocks.select("file", "block", "text").join(states, ["file", "block"])
+
+
+def _loose_records(lines: DataFrame, is_plain: Column, line_end: str) -> tuple[DataFrame, set[int]]:
+    """The `file` and `record` that the loose lines make, and the buckets of the blocks whose plain lines are in doubt."""
+    numbered = lines.withColumns({"number": F.monotonically_increasing_id(), "loose": F.when(~is_plain, F.col("text"))})
+    blocks = numbered.groupBy("file", "block").agg(_loose_text(line_end).alias("text"), F.lit(False).alias("quoted"))
+    blocks, crosses_blocks, in_doubt = _cut_into_parts(blocks, line_end)
+    if crosses_blocks:
+        blocks, _, in_doubt = _cut_into_parts(_with_true_states(blocks, line_end), line_end)
+
+    index, is_header = F.col("index"), F.expr("block = 0 AND index = 0")
+    parts = blocks.select("file", "block", "quoted", F.size("parts").alias("count"), F.posexplode("parts").alias("index", "text"))
+    opens = F.when(is_header, -1).otherwise(((index > 0) | ~F.col("quoted")).cast("int"))
+    closes = (index < F.col("count") - 1).cast("int")
+    records = parts.where("text != ''").select(
+        "file", "block", opens.alias("opens"), closes.alias("closes"), F.expr("substr(text, IF(opens = 0, 2, 1)) AS text")
+    )
+    if crosses_blocks:
+        records = records.where(is_whole()).drop("block").unionByName(rejoined(records))
+    record = _without_return(F.replace("text", F.lit(line_end + _ADJACENT), F.lit(line_end)))
+    return records.where("opens > 0").select("file", record.alias("record")).where("record != ''"), in_doubt
+
+
+def _refusal(count: int) -> Column:
     complaint = f"MALFORMED_RECORD: %s has a record without exactly {count} whole fields: %s"
+    return F.raise_error(F.format_string(complaint, "file", F.left("record", F.lit(200))))
+
+
+@reused
+def _any_values(count: int) -> Column:
+    """The `count` values of any `record`, as an array. A field that is not quoted as a whole stays as written."""
 
     def value(field: Column) -> Column:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         is_quoted = field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z")
         return F.when(~field.isin("", '""'), F.when(is_quoted, unquoted).otherwise(field))
 
-    def split(record: Column) -> Column:
-        def checked(fields: Column) -> Column:
-            is_whole = (F.size(fields) == count) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length(record))
-            failure = F.raise_error(F.format_string(complaint, "path", F.left(record, F.lit(200))))
-            return F.when(is_whole, F.transform(fields, value)).otherwise(failure)
+    def checked(fields: Column) -> Column:
+        is_complete = (F.size(fields) == count) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length("record"))
+        return F.when(is_complete, F.transform(fields, value)).otherwise(_refusal(count))
+
+    return let(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"\\G({_FIELD_START}[^,]*+),")), checked)
+
+
+@reused
+def _plain_values(count: int) -> Column:
+    """The `count` values of a plain `record`, as the fields `_0`, `_1` and so on of a struct."""
+    schema = ", ".join(f"_{name} string" for name in (*range(count), "malformed"))
+    parsed = F.from_csv("record", schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"})
+    return let(parsed, lambda values: F.when(values["_malformed"].isNull(), values).otherwise(_refusal(count)))
 
-        return let(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), checked)
 
-    text = F.make_valid_utf8("text")
-    return let(F.when(F.col("text").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text), split)
+def _scan(spark: SparkSession, files: Sequence[Entry], header: _Header, columns: Sequence[str]) -> DataFrame:
+    lines = read_pieces(spark, files, header.line_end).withColumn("text", once(F.make_valid_utf8("text")))
+    lines = lines.withColumn("record", once(_without_return(F.col("text"))))
+    taken_whole: set[int] = set()
+    while True:
+        is_plain = _looks_plain(header) & ~_block_bucket().isin(*taken_whole)
+        loose, in_doubt = _loose_records(lines, is_plain, header.line_end)
+        if not in_doubt:
+            break
+        taken_whole |= in_doubt
 
+    def bound(records: DataFrame, values: Column, element: str) -> DataFrame:
+        chosen = (f"values{element.format(header.names.index(name))} AS `{name}`" for name in columns)
+        return records.select(once(values).alias("values")).selectExpr(*chosen)
 
-def _scan(spark: SparkSession, files: Sequence[Entry], header: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    is_row = (F.col("opens") != EDGE_OF_FILE) & ~F.col("text").isin("", "\r")
-    rows = read_records(spark, files, "\n", _Quoting).where(is_row).select(once(_values(len(header))).alias("fields"))
-    return rows.selectExpr(*(f"fields[{header.index(name)}] AS `{name}`" for name in columns))
+    count = len(header.names)
+    return bound(lines.where(is_plain), _plain_values(count), "._{}").union(bound(loose, _any_values(count), "[{}]"))
 
 
 def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:
-    """The named columns of CSV files as text, read in parallel and by one parser whatever their size.
+    """The named columns of CSV files as text, read in parallel and in the same way whatever their size.
 
-    Empty fields are null and blank lines are skipped. A field that is not quoted as a whole is kept as written. A
-    record with too few or too many fields, or a value that is never closed, fails the read.
+    Empty fields are null and blank lines are skipped. Lines end in LF or CRLF, or all in CR. A field that is not quoted
+    as a whole is kept as written. A record with too few or too many fields, or a value that is never closed, fails the
+    read.
     """
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header_of, Files(spark)), files)):
-            require_columns(file.path, header, columns)
+            require_columns(file.path, header.names, columns)
             groups[header].append(file)
     return union_all(_scan(spark, own, header, columns) for header, own in groups.items())

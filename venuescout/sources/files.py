@@ -12,6 +12,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_FOLDER_PREFIX = "venuescout"
+
 
 def unique_name() -> str:
     """A name for a new folder. Such names sort by the time at which they were made."""
@@ -39,16 +41,21 @@ class Files:
     """File operations through the session's Hadoop configuration. Meant for metadata, not for data."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _java(self, name: str) -> JavaClass:
-        return getattr(self._jvm, name)
+        return getattr(self._gateway.jvm, name)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._java("org.apache.hadoop.fs.Path")(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme and without a final slash."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString().rstrip("/")
+
     def list(self, path: str) -> list[Entry]:
         """The entries of a folder by name, the file itself for a file, or nothing if `path` is absent."""
         system, location = self._resolve(path)
@@ -94,8 +101,8 @@ class Files:
         system, location = self._resolve(path)
         system.mkdirs(location)
 
-    def _new_folder(self, parent: str) -> str:
-        folder = f"{parent.rstrip('/')}/venuescout-{unique_name()}"
+    def _new_folder(self, parent: str, prefix: str = _FOLDER_PREFIX) -> str:
+        folder = f"{parent.rstrip('/')}/{prefix}-{unique_name()}"
         self.make_folder(folder)
         return folder
 
@@ -107,9 +114,9 @@ class Files:
         return folder
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
+    def temporary_folder(self, parent: str, prefix: str = _FOLDER_PREFIX) -> Iterator[str]:
         """Make a new folder in `parent`, and remove it after the block."""
-        folder = self._new_folder(parent)
+        folder = self._new_folder(parent, prefix)
         system, location = self._resolve(folder)
         try:
             yield folder
@@ -125,7 +132,7 @@ class Files:
         stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
         reader = self._java("java.util.Scanner")(stream, "UTF-8")
         try:
-            yield iter(lambda: reader.findWithinHorizon(r"[^\n]*\n|[^\n]+", 0), None)
+            yield iter(lambda: reader.findWithinHorizon(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+", 0), None)
         finally:
             reader.close()
 
@@ -149,3 +156,24 @@ class Files:
         (system, location), (_, new_location) = self._resolve(path), self._resolve(new_path)
         if system.exists(new_location) or not system.rename(location, new_location):
             raise FileExistsError(new_path)
+
+    def rename_over(self, path: str, new_path: str) -> None:
+        """Let a file take over a name, free or not. On a local disk and on HDFS that is a single, atomic step."""
+        (system, location), (_, new_location) = self._resolve(path), self._resolve(new_path)
+        if system.isDirectory(new_location):
+            raise IsADirectoryError(new_path)
+        if system.getScheme() == "file":
+            # Hadoop's own overwrite would remove the local file first, and move a checksum file in a second step.
+            if not system.pathToFile(location).renameTo(system.pathToFile(new_location)):
+                raise OSError(f"{path} could not be renamed to {new_path}")
+            return
+        options = self._java("org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._configuration)
+        context.rename(location, new_location, overwrite)
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a file to a name that is not taken."""
+        ends = (*self._resolve(path), *self._resolve(new_path))
+        self._java("org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, self._configuration)

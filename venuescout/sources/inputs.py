@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import logging
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -14,6 +16,8 @@ from venuescout.sources import csv_files, geojson, osm
 from venuescout.sources.files import Entry, Files
 from venuescout.sources.layouts import LAYOUTS, LICENSE_UPDATES, LICENSES
 
+logger = logging.getLogger(__name__)
+
 MAP_EXTRACT = "osm_elements"
 BOUNDARY = "boundary"
 ALL_BOUNDARIES = "boundary_files"
@@ -29,6 +33,10 @@ DOWNLOAD_NAMES = {
     "raw_corporations": "Active_Corporations*",
 }
 
+# File name endings: those of the two formats, and those of the compressions that Spark reads.
+_CSV_ENDINGS, _JSON_ENDINGS = "csv", "json|jsonl|ndjson"
+_CODEC_ENDINGS = "gz|bz2|deflate|lz4|snappy|zst"
+
 _BYTES_WORTH_A_TASK = 1 << 19
 
 _HEADERS = {layout.source: layout.headers for layout in LAYOUTS}
@@ -71,28 +79,42 @@ class Inputs(ABC):
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
 
+def _delivered_as(source: str, entries: list[Entry], system: Files) -> list[Entry]:
+    ending = rf"(?i:\.(?:{_CSV_ENDINGS if source in _SNAPSHOTS else _JSON_ENDINGS})(?:\.(?:{_CODEC_ENDINGS}))?)"
+    stems = {
+        entry: match[1]
+        for entry in entries
+        if (match := re.fullmatch(rf"([^.]+)(?:\.\d+)?{ending}{'?' * entry.is_folder}", entry.name))
+    }
+    downloads = [stem for stem in stems.values() if fnmatchcase(stem, DOWNLOAD_NAMES.get(source, source))]
+    chosen = source if source in stems.values() else max(downloads, default=None)
+    found = [file for entry, stem in stems.items() if stem == chosen for file in system.data_files(entry.path)]
+    taken = [file for file in found if re.fullmatch(rf"[^.~]+|.+{ending}", file.name)]
+    strays = [entry for entry in entries if entry.name.startswith(f"{chosen}.") and entry not in stems]
+    if skipped := [*strays, *sorted(set(found) - set(taken))]:
+        logger.warning("%d files are not read as %s, such as %s", len(skipped), source, skipped[0].path)
+    return taken
+
+
 @dataclass(frozen=True)
 class DeliveredFiles(Inputs):
     """CSV snapshots, JSON map responses and GeoJSON boundaries.
 
-    A source is all files and folders that are named after it (`osm_elements/`, `raw_licenses.1.csv`,
-    `raw_licenses.2.csv`). Without any, it is the newest download, which is the last by name, in all its numbered
-    parts. The two update feeds are read one JSON object per line.
+    A source is all files named ``<source>[.<number>].<format>[.<compression>]``, and those of its format or without
+    an ending in a folder of such a name (`osm_elements/`). Without any, it is the newest download, which is the last
+    by name, in all its numbered parts. Backups, checksums and the like are never read. The two update feeds hold one
+    JSON object per line.
     """
 
-    def _entries(self, source: str) -> list[Entry]:
-        entries = Files(self.spark).list(self.folder)
-        if source == BOUNDARY:
-            return [entry for entry in entries if entry.name == self.boundary]
-        if source == ALL_BOUNDARIES:
-            return [entry for entry in entries if entry.name.endswith(".geojson")]
-        stems = [entry.name.partition(".")[0] for entry in entries]
-        downloads = [stem for stem in stems if fnmatchcase(stem, DOWNLOAD_NAMES.get(source, source))]
-        chosen = source if source in stems else max(downloads, default=None)
-        return [entry for entry, stem in zip(entries, stems) if stem == chosen]
-
     def files(self, source: str) -> list[Entry]:
-        found = [file for entry in self._entries(source) for file in Files(self.spark).data_files(entry.path)]
+        system = Files(self.spark)
+        entries = system.list(self.folder)
+        if source == BOUNDARY:
+            found = [entry for entry in entries if entry.name == self.boundary]
+        elif source == ALL_BOUNDARIES:
+            found = [entry for entry in entries if entry.name.endswith(".geojson")]
+        else:
+            found = _delivered_as(source, entries, system)
         if not found:
             raise FileNotFoundError(f"{self.folder} has no {self.boundary if source == BOUNDARY else source}")
         return found

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuescout.functions.arrays import once
 from venuescout.functions.documents import parse_document
 from venuescout.sources.files import Entry
-from venuescout.sources.records import EDGE_OF_FILE, NO_BORDER, last_where, read_records
+from venuescout.sources.json_files import read_items
 
 _ELEMENT = """
     id bigint, type {text}, lat double, lon double, center struct<lat double, lon double>,
@@ -27,63 +24,10 @@ RESPONSE_SCHEMA = "response_id bigint, fetched_at timestamp, http_status int, bo
 
 HTTP_OK = 200
 
-_RESPONSE_STARTS, _ELEMENT_STARTS = 1, 2
-
-
-def _border(quoted: np.ndarray, depth: np.ndarray, in_elements: np.ndarray) -> np.ndarray:
-    return np.select([quoted, depth == 0, in_elements & (depth == 1)], [NO_BORDER, _RESPONSE_STARTS, _ELEMENT_STARTS])
-
-
-class _Nesting(NamedTuple):
-    """A place before a '{' in JSON text: whether it is in a string, and in how many objects.
-
-    `members` says for each depth whether the last member named there was an array called ``elements``.
-    """
-
-    quoted: bool = False
-    depth: int = -1
-    members: tuple[tuple[int, bool], ...] = ()
-
-    @property
-    def border(self) -> int:
-        return int(_border(*map(np.array, (self.quoted, self.depth, dict(self.members).get(1, False)))))
-
-    def scan(self, pieces: pa.Array) -> tuple[np.ndarray, _Nesting]:
-        unescaped = pc.replace_substring_regex(pieces, r"\\.", "_").cast(pa.binary())
-        toggles = pc.count_substring(unescaped, '"').to_numpy() % 2 == 1
-        quoted = np.logical_xor.accumulate(toggles) ^ self.quoted
-        was_quoted = quoted ^ toggles
-        reopened = pc.binary_join_element_wise(pc.if_else(was_quoted, b'"', b""), unescaped, b"")
-        structure = pc.replace_substring_regex(reopened, '"[^"]*"?', "")
-        depth = self.depth + np.cumsum(~was_quoted - pc.count_substring(structure, "}").to_numpy())
-        names_member = np.array(pc.match_substring_regex(structure, ":[^}]*$"))
-        names_elements = np.array(pc.match_substring_regex(unescaped, r'"elements"\s*:\s*\[[^:\[]*$'))
-        in_elements = last_where(names_member & (depth == 1), names_elements, dict(self.members).get(1, False))
-        members = dict(self.members) | dict(zip(depth[names_member].tolist(), names_elements[names_member].tolist()))
-        return _border(quoted, depth, in_elements), _Nesting(bool(quoted[-1]), int(depth[-1]), tuple(members.items()))
-
-    def then(self, change: _Nesting) -> _Nesting:
-        shift = self.depth - _Nesting().depth
-        members = dict(self.members) | {depth + shift: is_elements for depth, is_elements in change.members}
-        return _Nesting(change.quoted, change.depth + shift, tuple(members.items()))
-
 
 def read_extract(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """One row per element of JSON responses. A file holds any number of them, in any layout; a broken one fails.
-
-    A response is cut before each of its elements, so many tasks share a large one. Each part is completed to a small
-    response of its own and then parsed.
-    """
-    text, opens = F.col("text"), F.col("opens")
-    parts = read_records(spark, files, "{", _Nesting).where((opens != EDGE_OF_FILE) | text.rlike(r"\S"))
-    start = F.when(opens == _ELEMENT_STARTS, '{"elements":[{').when(opens == _RESPONSE_STARTS, "{").otherwise("")
-    is_continued = F.col("closes") == _ELEMENT_STARTS
-    # Inside an array, stray text after a response is an error instead of being ignored.
-    response = F.concat(F.lit("["), start, text, F.when(is_continued, "{}]}").otherwise(""), F.lit("]"))
-    schema = f"array<struct<elements array<struct<{ELEMENT_SCHEMA}>>>>"
-    elements = F.from_json(response, schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})[0].elements
-    parsed = parts.select(is_continued.cast("int").alias("added"), once(elements).alias("elements"))
-    return parsed.select(F.inline(F.slice("elements", 1, F.size("elements") - F.col("added"))))
+    """One row per element of JSON responses. A file holds any number of them, of any size; a broken one fails."""
+    return read_items(spark, files, StructType.fromDDL(ELEMENT_SCHEMA), member="elements")
 
 
 def _has_wrong_text(element: Column) -> Column:

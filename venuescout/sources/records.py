@@ -1,142 +1,60 @@
-"""Reading text files of any size with many tasks, where only the text before a place tells if a record starts there.
-
-Spark cuts a file into blocks and a block into pieces, such as lines. A first pass notes what each block does to
-a reader's state, whichever state it is entered in; chaining those notes gives the true state at every block. The
-second pass then joins pieces into records where they lie. Only a record that crosses into another block is
-shuffled, and a file that is a single block is read just once. The records are the same however files are cut.
-"""
+"""What the CSV and JSON readers share: files cut into blocks, and records put together across the cuts."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import NamedTuple, Protocol, Self
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuescout.sources.files import Entry
 
-# Kinds of border between two pieces. A format numbers its own kinds from 1.
-NO_BORDER, EDGE_OF_FILE = 0, -1
-
-_PARTS = {"path": "string", "block": "long", "opens": "int", "closes": "int", "text": "binary"}
-
-
-class State(Protocol):
-    """What a reader of one format knows between two pieces. It is a named tuple whose defaults start a file."""
-
-    quoted: bool
-
-    @property
-    def border(self) -> int:
-        """The kind of border that lies here."""
-
-    def scan(self, pieces: pa.Array) -> tuple[np.ndarray, Self]:
-        """The border after each piece, and the state after the last."""
-
-    def then(self, change: Self) -> Self:
-        """The state after a text that leads to `change` from the default state with this one's `quoted`."""
+# The kind of border at which a part of a record opens or closes where a block cuts it. Formats number the other kinds.
+NO_BORDER = 0
 
+# A task may have to hold a block several times over.
+_MOST_BLOCK_BYTES = 32 << 20
 
-class _Block(NamedTuple):
-    state: State
-    opens: int
-    closes: int
 
-
-def last_where(is_set: np.ndarray, values: np.ndarray, before: object) -> np.ndarray:
-    """At each position, the value at the last position so far that `is_set`, or else `before`."""
-    return np.append(before, values[is_set])[np.cumsum(is_set)]
-
-
-def _with_fixed_blocks(scan: DataFrame) -> DataFrame:
-    """The scan, planned once. Spark would otherwise cut files anew for each pass, by the cores that it has then."""
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
-
-
-def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.Array]]]:
-    def runs() -> Iterator[tuple[tuple[str, int], pa.Array]]:
-        for paths, blocks, pieces in (batch.columns for batch in batches if len(batch)):
-            changes = np.flatnonzero(pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1])))
-            for first, stop in pairwise([0, *(changes + 1), len(pieces)]):
-                yield (paths[first].as_py(), blocks[first].as_py()), pieces[first:stop]
-
-    return ((block, map(itemgetter(1), own)) for block, own in groupby(runs(), itemgetter(0)))
+def may_be_cut(spark: SparkSession, files: Sequence[Entry]) -> list[Entry]:
+    """The files that Spark may divide among tasks. All others are one block, however many cores it has."""
+    settings = spark._jsparkSession.sessionState().conf()
+    smallest_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes(), _MOST_BLOCK_BYTES)
+    return [file for file in files if file.size > smallest_block]
 
 
-def _note_changes(state_type: type[State], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (path, block), runs in _by_block(batches):
-        states = [state_type(quoted=False), state_type(quoted=True)]
-        for pieces in runs:
-            states = [state.scan(pieces)[1] for state in states]
-        yield pa.record_batch({"path": [path], "block": [block], "changes": [pickle.dumps(list(map(tuple, states)))]})
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts files the same way in every scan, though executors come and go."""
+    copy, settings = spark.newSession(), spark.conf.getAll
+    block_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _MOST_BLOCK_BYTES)
+    settings["spark.sql.files.maxPartitionBytes"] = str(block_bytes)
+    settings.setdefault("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
 
 
-def _enter_blocks(pieces: DataFrame, state_type: type[State]) -> dict[tuple[str, int], _Block]:
-    """How each block starts and ends. This is a few numbers per block, less than Spark itself keeps to plan a scan."""
-    notes = pieces.mapInArrow(partial(_note_changes, state_type), "path string, block long, changes binary").collect()
-    blocks = {}
-    for path, own in groupby(sorted(notes), itemgetter(0)):
-        state, opens = state_type(), EDGE_OF_FILE
-        for _, block, changes in own:
-            after = state.then(state_type(*pickle.loads(changes)[state.quoted]))
-            blocks[path, block] = _Block(state, opens, after.border)
-            state, opens = after, after.border
-        blocks[path, block] = blocks[path, block]._replace(closes=EDGE_OF_FILE)
-    return blocks
+def read_pieces(spark: SparkSession, files: Sequence[Entry], separator: str) -> DataFrame:
+    """The `text` between separators, in order, with its `file` and the byte at which its `block` starts."""
+    reader = _with_fixed_blocks(spark) if may_be_cut(spark, files) else spark
+    scan = reader.read.text([file.path for file in files], lineSep=separator)
+    pieces = scan.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
+    # A union belongs to the session of its first table, while a scan keeps the settings of its own.
+    return pieces if reader is spark else spark.sql("SELECT '' AS file, 0L AS block, '' AS text LIMIT 0").union(pieces)
 
 
-def _join_pieces(runs: Iterator[pa.Array], block: _Block, separator: bytes) -> Iterator[tuple[Sequence[int], pa.Array]]:
-    """The records of one block, and the parts of records at its ends, with the borders before, between and after."""
-    state, opens, held = block.state, block.opens, pa.array([], pa.binary())
-    border_after_held = NO_BORDER
-    for run in runs:
-        after, state = state.scan(run)
-        before = np.append(border_after_held, after[:-1])
-        starts = np.append(0, np.flatnonzero(before) + len(held))
-        pieces, borders = pa.concat_arrays([held, run.cast(pa.binary())]), np.append(opens, before[before != NO_BORDER])
-        yield borders, pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), pieces), separator)
-        opens, held, border_after_held = borders[-1], pieces[starts[-1] :], after[-1]
-    yield [opens, block.closes], pa.array([separator.join(held.to_pylist())])
+def is_whole() -> Column:
+    """Whether a part both `opens` and `closes` at the border of a record."""
+    return (F.col("opens") != NO_BORDER) & (F.col("closes") != NO_BORDER)
 
 
-def read_records(spark: SparkSession, files: Sequence[Entry], separator: str, state_type: type[State]) -> DataFrame:
-    """One row per record: its file's `path`, its `text`, and the kinds of border at which it `opens` and `closes`."""
-    settings = spark._jsparkSession.sessionState().conf()
-    smallest_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    pieces = spark.read.text([file.path for file in files], lineSep=separator)
-    pieces, blocks = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)"), {}
-    if any(file.size > smallest_block for file in files):
-        pieces = _with_fixed_blocks(pieces)
-        blocks = _enter_blocks(pieces, state_type)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (path, start), runs in _by_block(batches):
-            if start and (path, start) not in blocks:
-                raise RuntimeError(f"{path} was a single block when it was opened, and no longer is")
-            block = blocks.get((path, start), _Block(state_type(), EDGE_OF_FILE, EDGE_OF_FILE))
-            for borders, texts in _join_pieces(runs, block, separator.encode()):
-                kinds, place = pa.array(borders, pa.int32()), [pa.repeat(value, len(texts)) for value in (path, start)]
-                yield pa.record_batch([*place, kinds[:-1], kinds[1:], texts], list(_PARTS))
-
-    schema = ", ".join(map(" ".join, _PARTS.items()))
-    parts = pieces.mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
-    if all(block.opens != NO_BORDER for block in blocks.values()):
-        return parts.drop("block")
-    starts, ends = F.col("opens") != NO_BORDER, F.col("closes") != NO_BORDER
-    number = F.count_if(starts).over(Window.partitionBy("path").orderBy("block", starts))
-    rejoined = parts.where(~(starts & ends)).withColumn("record", number).groupBy("path", "record")
-    rejoined = rejoined.agg(
+def rejoined(parts: DataFrame) -> DataFrame:
+    """The records that span blocks, from their parts: `file`, `opens`, `closes` and `text`. A block has two at most."""
+    starts = F.col("opens") != NO_BORDER
+    number = F.count_if(starts).over(Window.partitionBy("file").orderBy("block", starts))
+    records = parts.where(~is_whole()).withColumn("record", number).groupBy("file", "record")
+    return records.agg(
         F.min_by("opens", "block").alias("opens"),
         F.max_by("closes", "block").alias("closes"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("block", "text"))).text, separator).alias("text"),
-    )
-    return parts.where(starts & ends).drop("block").unionByName(rejoined.drop("record"))
+        F.array_join(F.sort_array(F.collect_list(F.struct("block", "text"))).text, "").alias("text"),
+    ).drop("record")
