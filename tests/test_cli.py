@@ -28,6 +28,7 @@ def test_a_day_of_work(spark, run, tmp_path):
     commands = [
         "refresh",
         f"export venues --single-file --output {tmp_path}/venues",
+        f"export contacts --output {tmp_path}/contacts",
         f"update-venues --output {tmp_path}/changes",
         "merge status-history",
         f"stream matched_buildings --feed {tmp_path}/feed",
@@ -36,7 +37,8 @@ def test_a_day_of_work(spark, run, tmp_path):
         f"score heights --model {tmp_path}/model --output {tmp_path}/heights",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
-    assert [len(json.loads(file.read_bytes())) for file in (tmp_path / "venues").glob("part-*")] == [5]
+    assert len(json.loads((tmp_path / "venues/derived-buildings.json").read_bytes())) == 5
+    assert any("osm:node/6,tier_3_worth_exploring,Ink Pot" in file.read_text() for file in tmp_path.glob("contacts/*.csv"))
     assert json_lines(tmp_path / "changes/1/removed") == [{"objectid": "6"}]
     assert Warehouse(spark, str(tmp_path / "warehouse")).read("matched_buildings").count() == 3
     bands = {row["objectid"]: row["minutes"] for row in pq.read_table(tmp_path / "bands").to_pylist()}

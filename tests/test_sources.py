@@ -125,8 +125,9 @@ def test_a_broken_response_fails_the_read(spark, tmp_path, text):
 @pytest.mark.parametrize("count", [0, 25_000])
 def test_a_single_file_export_is_one_array_at_any_size(spark, tmp_path, count):
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
-        exports.write_json_arrays(spark.range(count, numPartitions=3), str(tmp_path), file_bytes=None)
-    [file] = tmp_path.glob("part-*")
+        exports.write_json_file(spark.range(count, numPartitions=3), str(tmp_path / "all.json"))
+    [file] = tmp_path.glob("[!.]*")
+    assert file.name == "all.json"
     assert sorted(row["id"] for row in json.loads(file.read_bytes())) == list(range(count))
 
 
@@ -197,14 +198,14 @@ def test_every_file_of_a_json_export_is_one_array(spark, tmp_path, count):
     for _ in range(2):
         exports.write_json_arrays(rows, str(tmp_path), file_bytes=200_000)
     assert all(path.stat().st_size < 220_000 for path in tmp_path.iterdir())
-    arrays = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("part-*"))]
+    arrays = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("part-*.json"))]
     assert arrays and sum(arrays, []) == [{"id": n, "text": town.AWKWARD_TEXT if n else None} for n in range(count)]
     assert exports.read_json_arrays(spark, str(tmp_path), rows.schema).count() == count
 
 
 def test_a_malformed_json_array_fails_the_read(spark, tmp_path):
     (tmp_path / "part-0.json").write_text('[{"id": 1}, {"id"')
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
         exports.read_json_arrays(spark, str(tmp_path), "id bigint").collect()
 
 

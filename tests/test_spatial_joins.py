@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import Shape, assert_same_rows, boundary, business_table, footprints, random_shape, rectangle, table
 from venuescout.functions.geometry import POINT_TYPE
-from venuescout.operators import grid_join
+from venuescout.operators import cells, grid_join
 from venuescout.operators.regions import RegionIndex
 from venuescout.plans import audits, shapes
 
@@ -86,7 +86,7 @@ def test_meeting_boxes_of_very_different_sizes_come_once(spark, at_any_size):
     for number in range(80):
         x, y, size = draw.randint(-20, 20) / 4, draw.randint(-20, 20) / 4, draw.choice([0, 0.25, 1, 9])
         boxes[str(number)] = (x, y, x + size, y + size)
-    drawn = grid_join.with_box(footprints(spark, [(key, None, [[rectangle(*box)]]) for key, box in boxes.items()]))
+    drawn = cells.with_box(footprints(spark, [(key, None, [[rectangle(*box)]]) for key, box in boxes.items()]))
     pairs = grid_join.meeting_boxes(drawn, "objectid", cell_degrees=0.02)
     expected = [
         ([a, b],)

@@ -8,6 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from venuescout.operators.cells import cut_into_cells
+from venuescout.operators.grid_join import CellIndex, in_tiles
 from venuescout.plans import buildings, businesses, loads, metrics, places, venues
 from venuescout.sources import geojson, layouts
 from venuescout.sources.inputs import BOUNDARY, MAP_EXTRACT, Inputs
@@ -24,8 +26,11 @@ LANDMARK_CENTROIDS = "landmark_centroids"
 CANDIDATES = "derived_businesses"
 BUILDINGS = "derived_buildings"
 VENUES = "venues"
+FOOTPRINT_CELLS = "footprint_cells"
+TENANCIES = "tenancies"
 
 REGISTRIES = (PLACES, LICENSES, FOOD_STORES, CERTIFIED)
+INDEXES = (FOOTPRINT_CELLS, TENANCIES)
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,8 @@ class Table:
 
     A load that can reject rows also has `check`, which takes the same and keeps those rows, marked. Its
     `measures` are then those of the marked rows.
+
+    `build` also takes by name those of its `indexes` that are stored and current. They save work and change no row.
     """
 
     name: str
@@ -41,6 +48,7 @@ class Table:
     build: Callable[..., DataFrame]
     measures: Callable[[], metrics.Measures]
     check: Callable[..., DataFrame] | None = None
+    indexes: tuple[str, ...] = ()
 
     @property
     def upstream(self) -> list[str]:
@@ -61,6 +69,14 @@ def _candidates(boundary: DataFrame, *registries: DataFrame) -> DataFrame:
     return businesses.candidates(businesses.conform_all(*registries), boundary)
 
 
+def _footprint_cells(footprints: DataFrame) -> DataFrame:
+    return in_tiles(cut_into_cells(footprints.select(*buildings.INDEXED_COLUMNS)))
+
+
+def _tenancies(footprints: DataFrame, candidates: DataFrame, footprint_cells: CellIndex | None = None) -> DataFrame:
+    return venues.find_tenancies(footprint_cells or footprints, candidates)
+
+
 # Every table comes after those it is built from.
 TABLES = {
     table.name: table
@@ -75,18 +91,27 @@ TABLES = {
         _centroids(FOOTPRINT_CENTROIDS, FOOTPRINTS, "num_buildings"),
         _centroids(LANDMARK_CENTROIDS, LANDMARKS, "num_landmarks"),
         Table(CANDIDATES, (BOUNDARY, *REGISTRIES), _candidates, metrics.candidates),
+        Table(FOOTPRINT_CELLS, (FOOTPRINTS,), _footprint_cells, partial(metrics.row_count, "num_pieces")),
+        Table(
+            TENANCIES,
+            (FOOTPRINTS, CANDIDATES),
+            _tenancies,
+            partial(metrics.row_count, "num_matches"),
+            indexes=(FOOTPRINT_CELLS,),
+        ),
         Table(
             BUILDINGS,
             (FOOTPRINTS, CANDIDATES, LANDMARKS, CERTIFIED),
             buildings.occupied,
             metrics.occupied_buildings,
+            indexes=(FOOTPRINT_CELLS, TENANCIES),
         ),
-        Table(VENUES, (BUILDINGS, CANDIDATES), venues.from_buildings, metrics.documents),
+        Table(VENUES, (BUILDINGS, CANDIDATES), venues.from_buildings, metrics.documents, indexes=(TENANCIES,)),
     )
 }
 
 # Venues are only stored where incremental updates need the earlier documents to compare with.
-STANDARD_TABLES = tuple(name for name in TABLES if name != VENUES)
+STANDARD_TABLES = tuple(name for name in TABLES if name not in (VENUES, *INDEXES))
 
 
 def read_source(inputs: Inputs, source: str, strict: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from venuescout.queries import all_queries
 from venuescout.queries.models import MODELS
 from venuescout.queries.tables import BOUNDARY_SETTING, WAREHOUSE_SETTING, Tables
 from venuescout.session import build_session
-from venuescout.sources import osm
+from venuescout.sources import osm, releases
 from venuescout.sources.files import Files
 from venuescout.sources.inputs import BOUNDARY, DEFAULT_BOUNDARY, MAP_EXTRACT, Inputs, open_inputs
 from venuescout.sources.layouts import LICENSE_UPDATES
@@ -24,7 +24,12 @@ from venuescout.streaming.runner import read_feed
 
 logger = logging.getLogger(__name__)
 
-_EXPORTS = ("venues", "geojson", "business-points")
+_EXPORTS = {
+    "venues": publish.export_venues,
+    "geojson": publish.export_features,
+    "business-points": publish.export_business_points,
+    "contacts": publish.export_contacts,
+}
 _MERGES = {
     "licenses": (LICENSE_UPDATES.source, merge.merge_licenses),
     "status-history": (LICENSE_UPDATES.source, merge.merge_status_history),
@@ -74,14 +79,16 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Replace an export folder from the stored tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.name == "venues":
-        publish.export_venues(warehouse, args.output, args.single_file)
-    elif args.name == "geojson":
-        publish.export_features(warehouse, args.output)
-    else:
-        publish.export_business_points(warehouse, args.output)
+    """Replace an export folder, or the web site's one file of venues, from the stored tables."""
+    if args.single_file and args.name != "venues":
+        raise SystemExit("Only the venues can be exported as a single file.")
+    export = publish.release_site if args.single_file else _EXPORTS[args.name]
+    export(Warehouse(spark, args.warehouse), args.output)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish an export that was stopped while its complete files were being moved into place."""
+    releases.finish_release(spark, args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +164,7 @@ _OPTIONS = {
     "tables": {"nargs": "+", "choices": list(catalog.TABLES), "metavar": "TABLE", "help": "only these tables"},
     "strict": {"action": "store_true", "help": "fail on a bad value instead of only quarantining its row"},
     "resume": {"action": "store_true", "help": "keep finished tables whose inputs have not changed"},
-    "single-file": {"action": "store_true", "help": "put all venue documents in one JSON array"},
+    "single-file": {"action": "store_true", "help": f"replace only {publish.SITE_FILE}, with all venues"},
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the feed's files"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, such as '1 minute'"},
 }
@@ -169,6 +176,7 @@ _COMMANDS = {
     "validate": (_validate, None, "input warehouse", "strict"),
     "publish": (_publish, None, "input warehouse output", "boundary strict"),
     "export": (_export, _EXPORTS, "warehouse output", "single-file"),
+    "recover": (_recover, None, "output", ""),
     "merge": (_merge, _MERGES, "input warehouse", ""),
     "update-venues": (_update_venues, None, "input warehouse output", "boundary"),
     "stream": (_stream, _STREAM_SOURCES, "input warehouse feed", "boundary format every"),

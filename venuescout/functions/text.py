@@ -79,3 +79,8 @@ def zip_key(zip_code: Column) -> Column:
 def phone_key(phone: Column) -> Column:
     """The last ten digits of a phone number, or null if it has fewer."""
     return F.regexp_substr(F.regexp_replace(phone, r"\D", ""), F.lit(r"\d{10}\z"))
+
+
+def national_phone(phone: Column) -> Column:
+    """A North American number as ten digits to dial. Null if it has more or fewer, apart from a leading 1."""
+    return F.nullif(F.regexp_extract(F.regexp_replace(phone, r"\D", ""), r"\A1?(\d{10})\z", 1), F.lit(""))

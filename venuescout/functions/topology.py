@@ -84,6 +84,12 @@ def edges_meet(a: Column, b: Column) -> Column:
     return geometry.boxes_meet(edge_box(a), edge_box(b)) & (_straddle(a, b) <= 0) & (_straddle(b, a) <= 0)
 
 
+def edge_meets_box(edge: Column, area: Column) -> Column:
+    """Whether an edge has a point in a box: their boxes meet, and its line does not pass all four corners by."""
+    sides = [_side(edge, x, y) for x in (area.xmin, area.xmax) for y in (area.ymin, area.ymax)]
+    return geometry.boxes_meet(edge_box(edge), area) & (F.abs(sum(sides[1:], sides[0])) != len(sides))
+
+
 def has_crossing(shape: Column) -> Column:
     """Whether any two edges of a shape cross.
 

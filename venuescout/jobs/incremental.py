@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescout import catalog
-from venuescout.jobs import merge, publish
+from venuescout.jobs import indexes, merge, publish
 from venuescout.operators.skew import rows_with_keys, rows_without_keys
 from venuescout.plans import buildings, businesses, venues
 from venuescout.scratch import materialize, materialize_all
@@ -20,6 +21,7 @@ from venuescout.sources.warehouse import Warehouse
 _RECORD_KEY = ("source", "source_id")
 _UPDATED_REGISTRIES = (catalog.LICENSES, catalog.PLACES)
 _CARRIED = "carried"
+_MOST_NAMED_BINS = 1_000
 
 
 def apply_updates(
@@ -32,7 +34,8 @@ def apply_updates(
     venues that they follow. Nothing is written there if no document changes.
 
     The stored candidates are updated last, and note which versions of the two registries they reflect. Only records
-    merged since then are looked at, whether by this run, separately, or by a run that stopped midway.
+    merged since then are looked at, whether by this run, separately, or by a run that stopped midway. Only
+    their points are joined to the footprints, through the cells of the stored index that they lie in.
     """
     side_by_side(
         warehouse.spark,
@@ -42,20 +45,31 @@ def apply_updates(
     merged, stored = pending_businesses(warehouse), warehouse.read(catalog.CANDIDATES)
     records, graded = materialize_all(merged.select(*_RECORD_KEY), businesses.candidates(merged, boundary))
     differing = materialize(_differences(rows_with_keys(stored, records, _RECORD_KEY), graded))
-    arriving = rows_with_keys(graded, differing, _RECORD_KEY)
-    candidates = rows_without_keys(stored, differing, _RECORD_KEY).unionByName(arriving)
-
-    bins = materialize(buildings.occupied_bins(warehouse.read(catalog.FOOTPRINTS), differing))
-    changes = _rebuild_bins(warehouse, bins, candidates, folder)
-    version = warehouse.version(catalog.CANDIDATES)
-    notes = {**version.notes, _CARRIED: {table: warehouse.version(table).number for table in _UPDATED_REGISTRIES}}
-    if not differing.isEmpty():
-        warehouse.upsert(catalog.CANDIDATES, arriving, _RECORD_KEY, differing, notes)
-    elif notes != version.notes:
-        warehouse.commit(catalog.CANDIDATES, replace(version, notes=notes))
+    arriving = materialize(rows_with_keys(graded, differing, _RECORD_KEY))
+
+    cells = indexes.maintained(warehouse, catalog.FOOTPRINT_CELLS)
+    cells = cells.around(buildings.points_of(differing.unionByName(arriving)))
+    bins, moved_in = materialize_all(buildings.occupied_bins(cells, differing), venues.find_tenancies(cells, arriving))
+    staying = rows_without_keys(indexes.maintained(warehouse, catalog.TENANCIES), differing, _RECORD_KEY)
+    changes = _rebuild_bins(warehouse, bins, staying.unionByName(moved_in), folder)
+
+    carried = {_CARRIED: {table: warehouse.version(table).number for table in _UPDATED_REGISTRIES}}
+    _replace_records(warehouse, catalog.CANDIDATES, arriving, differing, carried)
+    _replace_records(warehouse, catalog.TENANCIES, moved_in, differing, indexes.current_notes(warehouse, catalog.TENANCIES))
     return changes
 
 
+def _replace_records(
+    warehouse: Warehouse, table: str, rows: DataFrame, records: DataFrame, notes: Mapping[str, object]
+) -> None:
+    """Let `rows` stand for the `records` in a table. Without any, only a change of notes makes a new version."""
+    version = warehouse.version(table)
+    if not records.isEmpty():
+        warehouse.upsert(table, rows, _RECORD_KEY, records, notes)
+    elif {**version.notes, **notes} != version.notes:
+        warehouse.commit(table, replace(version, notes={**version.notes, **notes}))
+
+
 def pending_businesses(warehouse: Warehouse) -> DataFrame:
     """The licenses and places that were merged after the stored candidates were last built or updated."""
     notes = warehouse.notes(catalog.CANDIDATES)
@@ -72,13 +86,19 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where("sign != 0").drop("sign")
 
 
-def _rebuild_bins(warehouse: Warehouse, bins: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
+def _narrowing_to(bins: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of some BINs. A few are named to the scan, which can then skip row groups."""
+    named = [row.bin for row in bins.limit(_MOST_NAMED_BINS + 1).collect()]
+    if len(named) > _MOST_NAMED_BINS:
+        return lambda rows: rows_with_keys(rows, bins, ["bin"])
+    return lambda rows: rows.where(F.col("bin").isin(named))
+
+
+def _rebuild_bins(warehouse: Warehouse, bins: DataFrame, tenancies: DataFrame, folder: str) -> DataFrame:
     """Derive the buildings and venues of some BINs anew. Changes are published before they are stored."""
-    footprints, old = (
-        rows_with_keys(warehouse.read(table), bins, ["bin"]) for table in (catalog.FOOTPRINTS, catalog.VENUES)
-    )
-    landmarks, certified = warehouse.read(catalog.LANDMARKS), warehouse.read(catalog.CERTIFIED)
-    rebuilt = materialize(venues.tenanted(materialize(footprints), candidates, landmarks, certified))
+    stored = map(warehouse.read, (catalog.FOOTPRINTS, catalog.LANDMARKS, catalog.CERTIFIED, catalog.VENUES))
+    footprints, landmarks, certified, old, tenancies = map(_narrowing_to(bins), (*stored, tenancies))
+    rebuilt = materialize(venues.tenanted(*materialize_all(footprints, tenancies), landmarks, certified))
     new = venues.documents(rebuilt)
     changes = materialize(venues.changes(old, new))
     if not changes.isEmpty():

@@ -1,68 +1,121 @@
-"""Publishing venues as JSON and GeoJSON and businesses as CSV, and reading published venues back."""
+"""Publishing venues as JSON and GeoJSON and businesses and contacts as CSV, and reading published venues back."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuescout import catalog
+from venuescout.jobs import indexes
 from venuescout.jobs.quarantine import BadValuesError
 from venuescout.jobs.refresh import refresh
 from venuescout.operators.tables import small_table
-from venuescout.plans import businesses, metrics, venues
+from venuescout.plans import businesses, contacts, metrics, venues
 from venuescout.scratch import materialize
-from venuescout.sources import exports, geojson
+from venuescout.sources import exports, geojson, releases
 from venuescout.sources.inputs import BOUNDARY, Inputs
 from venuescout.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# What to refresh before publishing venues, so that one spatial join serves both the buildings and their lists.
+VENUE_TABLES = (catalog.TENANCIES, catalog.BUILDINGS)
+
+# The name under which the web site fetches the venues.
+SITE_FILE = "derived-buildings.json"
+
 
 class ReconciliationError(RuntimeError):
     """The published files do not hold what the warehouse says they should."""
 
 
+class ReleaseRefusedError(RuntimeError):
+    """A finished draft was not approved, so the earlier file stays live."""
+
+
 def as_published(documents: DataFrame) -> DataFrame:
     """Documents under the camelCase field names that their readers expect."""
     return exports.with_field_names(documents, exports.camel_case_type(documents.schema))
 
 
-def write_venues(documents: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace the export folder with JSON arrays of venue documents.
-
-    `single_file` is for a reader that takes only one array. One task then writes it, whatever its size.
-    """
-    published = as_published(documents.drop("objectid"))
-    exports.write_json_arrays(published, folder, None if single_file else exports.FILE_BYTES)
+def write_venues(documents: DataFrame, folder: str) -> None:
+    """Replace the export folder with JSON arrays of venue documents."""
+    exports.write_json_arrays(as_published(documents.drop("objectid")), folder)
 
 
-def read_venues(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of an export under their column names. A malformed file fails the read."""
+def read_venues(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of an export folder or a site file under their column names. A malformed file fails the read."""
     schema = StructType.fromDDL(venues.DOCUMENT_SCHEMA)
-    published = exports.read_json_arrays(spark, folder, exports.camel_case_type(schema))
+    published = exports.read_json_arrays(spark, path, exports.camel_case_type(schema))
     return exports.with_field_names(published, schema)
 
 
-def _stored_venues(warehouse: Warehouse) -> DataFrame:
-    """The documents of the stored buildings, unless there are none only because the boundary could not be read."""
+def _stored_tenancies(warehouse: Warehouse) -> DataFrame:
+    if stored := indexes.current(warehouse, [catalog.TENANCIES]):
+        return stored[catalog.TENANCIES]
+    return venues.find_tenancies(warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES))
+
+
+def stored_venues(warehouse: Warehouse) -> DataFrame:
+    """The documents of the stored buildings."""
+    occupied, candidates = warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES)
+    return venues.from_buildings(occupied, candidates, _stored_tenancies(warehouse))
+
+
+def _require_boundary(warehouse: Warehouse) -> None:
+    """Refuse to publish that there are no venues, if that is only because the boundary could not be read."""
     if name := warehouse.notes(catalog.CANDIDATES).get(BOUNDARY, {}).get(geojson.MALFORMED_BOUNDARY):
         raise BadValuesError(f"{name} is not well-formed GeoJSON, so the earlier export stays")
-    return venues.from_buildings(warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES))
 
 
-def export_venues(warehouse: Warehouse, folder: str, single_file: bool = False) -> DataFrame:
+def _counted_venues(warehouse: Warehouse) -> tuple[DataFrame, dict[str, int]]:
+    _require_boundary(warehouse)
+    documents, figures = metrics.documents().watching(stored_venues(warehouse))
+    return materialize(documents), figures()[0]
+
+
+def export_venues(warehouse: Warehouse, folder: str) -> DataFrame:
     """Publish one document per stored occupied building, and return the documents. The warehouse is only read."""
-    documents, figures = metrics.documents().watching(_stored_venues(warehouse))
-    documents = materialize(documents)
-    write_venues(documents, folder, single_file)
-    counts, _ = figures()
+    documents, counts = _counted_venues(warehouse)
+    write_venues(documents, folder)
     logger.info("published to %s: %s", folder, counts)
     return documents
 
 
+def release_site(warehouse: Warehouse, site: str, approve: Callable[[str], bool] | None = None) -> dict[str, int]:
+    """Replace `SITE_FILE` in a site's folder with one JSON array of all venue documents, and return their counts.
+
+    The draft is read back and counted before it goes live. `approve` gets its path for checks of the caller's own.
+    """
+    documents, counts = _counted_venues(warehouse)
+    with releases.replacing_file(warehouse.spark, site, SITE_FILE) as draft:
+        exports.write_json_file(as_published(documents.drop("objectid")), draft)
+        if (written := read_venues(warehouse.spark, draft).count()) != counts["num_venues"]:
+            raise ReconciliationError(f"The draft of {SITE_FILE} holds {written} of {counts['num_venues']} venues")
+        if approve and not approve(draft):
+            raise ReleaseRefusedError(f"The draft of {SITE_FILE} was not approved")
+    logger.info("released to %s: %s", site, counts)
+    return counts
+
+
+def write_contacts(tenancies: DataFrame, conformed: DataFrame, folder: str) -> DataFrame:
+    """Replace a folder with CSV files of the businesses to approach in each venue, and return those rows."""
+    listed = materialize(contacts.contact_list(tenancies, conformed))
+    exports.write_csv(listed, folder)
+    return listed
+
+
+def export_contacts(warehouse: Warehouse, folder: str) -> DataFrame:
+    """`write_contacts` for the stored buildings and registries."""
+    _require_boundary(warehouse)
+    conformed = businesses.conform_all(*map(warehouse.read, catalog.REGISTRIES))
+    return write_contacts(_stored_tenancies(warehouse), conformed, folder)
+
+
 def write_features(documents: DataFrame, footprints: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with one GeoJSON Feature per line and venue, and return what the features hold."""
     outlined = materialize(venues.with_outlines(documents, footprints))
@@ -72,7 +125,8 @@ def write_features(documents: DataFrame, footprints: DataFrame, folder: str) ->
 
 def export_features(warehouse: Warehouse, folder: str) -> DataFrame:
     """`write_features` for the stored occupied buildings."""
-    return write_features(_stored_venues(warehouse), warehouse.read(catalog.BUILDINGS), folder)
+    _require_boundary(warehouse)
+    return write_features(stored_venues(warehouse), warehouse.read(catalog.BUILDINGS), folder)
 
 
 def write_business_points(conformed: DataFrame, folder: str) -> DataFrame:
@@ -89,14 +143,12 @@ def export_business_points(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def publish(inputs: Inputs, warehouse: Warehouse, folder: str, strict: bool = False) -> DataFrame:
     """Go from the raw inputs to the published JSON, read it back, and reconcile it in one row of counts."""
-    run = refresh(inputs, warehouse, catalog.with_upstream([catalog.BUILDINGS]), strict).checked()
-    documents = export_venues(warehouse, folder)
+    run = refresh(inputs, warehouse, catalog.with_upstream(VENUE_TABLES), strict).checked()
+    export_venues(warehouse, folder)
     written = read_venues(warehouse.spark, folder)
     counts, _ = metrics.documents().over(written)
     expected = run.outcomes[catalog.BUILDINGS].counts["num_buildings"]
     if counts["num_venues"] != expected:
         raise ReconciliationError(f"{folder} holds {counts['num_venues']} venues for {expected} buildings")
-    # Every match of a business and a footprint is one entry in the list of that footprint's BIN.
-    matches = documents.select("bin", "business_count").distinct().agg(F.sum("business_count")).first()[0]
-    report = {"num_buildings": expected, "num_matches": matches or 0, **counts}
+    report = {"num_buildings": expected, **run.indexes[catalog.TENANCIES].counts, **counts}
     return small_table(warehouse.spark, [list(report.values())], ", ".join(f"{name} bigint" for name in report))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future
+from concurrent.futures import Future, wait
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import partial
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuescout import catalog
 from venuescout.catalog import Table
+from venuescout.jobs import indexes
 from venuescout.jobs.quarantine import read_checked, store_checked
 from venuescout.operators.tables import small_table
 from venuescout.plans.metrics import Figures, Measures
@@ -63,13 +64,19 @@ class RefreshError(RuntimeError):
 
 @dataclass(frozen=True)
 class Run:
-    """The outcomes of one refresh, by table."""
+    """The outcomes of one refresh by table, and apart from them those of the indexes."""
 
     outcomes: Mapping[str, Outcome]
+    indexes: Mapping[str, Outcome]
+
+    @classmethod
+    def of(cls, steps: Iterable[Outcome]) -> Run:
+        outcomes = {step.table: step for step in steps}
+        return cls(outcomes, {name: outcomes.pop(name) for name in catalog.INDEXES if name in outcomes})
 
     def checked(self) -> Run:
         """This run if it succeeded. Otherwise raise an error that names each unfinished step."""
-        unfinished = [outcome for outcome in self.outcomes.values() if not outcome.is_done]
+        unfinished = [step for step in (*self.outcomes.values(), *self.indexes.values()) if not step.is_done]
         if unfinished:
             raise RefreshError("\n".join(f"{step.table} {step.status}: {step.error}" for step in unfinished))
         return self
@@ -118,7 +125,8 @@ class _Builder:
         if missing := [name for name in table.inputs if name in self.is_ready and not self.is_ready[name].result()]:
             return Outcome(table.name, Status.SKIPPED, error=f"needs {', '.join(missing)}")
         built_from = {name: self._state(name) for name in table.inputs}
-        is_current = self.resume and self.warehouse.notes(table.name).get("built_from") == built_from
+        may_be_kept = self.resume or table.name in catalog.INDEXES
+        is_current = may_be_kept and self.warehouse.notes(table.name).get("built_from") == built_from
         measures, figures = table.measures(), None
         if not is_current:
             figures = self._store(table, measures, boundary, {"built_from": built_from})
@@ -139,10 +147,13 @@ class _Builder:
         frames = [boundary.features if name == BOUNDARY else self._read(name) for name in table.inputs]
         if boundary:
             notes[BOUNDARY] = boundary.report
-        rows = (table.check or table.build)(*frames)
+        wait(self.is_ready[name] for name in table.indexes if name in self.is_ready)
+        rows = (table.check or table.build)(*frames, **indexes.current(self.warehouse, table.indexes))
         rows, figures = measures.watching(rows) if measures.observable else (rows, None)
         if table.check:
             store_checked(self.warehouse, table.name, rows, notes, self.strict)
+        elif table.name in catalog.INDEXES:
+            indexes.store(self.warehouse, table.name, rows, notes)
         else:
             self.warehouse.replace(table.name, rows, notes)
         return figures
@@ -164,6 +175,13 @@ def _maintained(warehouse: Warehouse) -> list[str]:
     return [name for name in catalog.TABLES if name in catalog.STANDARD_TABLES or warehouse.has(name)]
 
 
+def _with_indexes(warehouse: Warehouse, tables: set[str]) -> set[str]:
+    """Buildings need only know that a footprint has some business, so all pairs are kept only where venues are made."""
+    if catalog.VENUES in tables or catalog.BUILDINGS in tables and warehouse.has(catalog.TENANCIES):
+        tables = tables | {catalog.TENANCIES}
+    return tables | {catalog.FOOTPRINT_CELLS} if tables & {catalog.BUILDINGS, catalog.TENANCIES} else tables
+
+
 def refresh(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -171,7 +189,7 @@ def refresh(
     strict: bool = False,
     resume: bool = False,
 ) -> Run:
-    """Replace `tables`, by default all of them, each after those it depends on.
+    """Replace `tables`, by default all of them, each after those it depends on and the indexes that it uses.
 
     Independent tables are built side by side. A failure stops only the tables that depend on the failed
     one; call `checked` on the result to raise it. In `strict` mode a bad value fails its load instead of
@@ -180,9 +198,10 @@ def refresh(
     chosen = set(_maintained(warehouse) if tables is None else tables)
     if unknown := chosen - catalog.TABLES.keys():
         raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+    chosen = _with_indexes(warehouse, chosen)
     builder = _Builder(inputs, warehouse, strict, resume, unique_name(), {name: Future() for name in chosen})
     steps = (partial(builder.settle, table) for name, table in catalog.TABLES.items() if name in chosen)
-    return Run({outcome.table: outcome for outcome in side_by_side(warehouse.spark, *steps)})
+    return Run.of(side_by_side(warehouse.spark, *steps))
 
 
 def rebuild(inputs: Inputs, warehouse: Warehouse, table: str, strict: bool = False) -> Run:
@@ -197,7 +216,7 @@ def recorded_runs(warehouse: Warehouse) -> list[Run]:
     runs = []
     for folder in files.list(warehouse.path(_RUNS)):
         outcomes = (Outcome(**json.loads(files.read_text(file.path))) for file in files.data_files(folder.path))
-        runs.append(Run({outcome.table: outcome for outcome in outcomes}))
+        runs.append(Run.of(outcomes))
     return runs
 
 

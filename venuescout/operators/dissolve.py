@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuescout.operators import graph, grid_join, overlay
+from venuescout.operators import cells, graph, grid_join, overlay
 from venuescout.operators.skew import rows_with_keys, rows_without_keys
 from venuescout.operators.tables import spread, union_all
 from venuescout.scratch import materialize
@@ -43,7 +43,7 @@ def disjoint_pieces(shapes: DataFrame, key: str) -> DataFrame:
     shared_keys = materialize(shapes.groupBy(key).count().where(F.col("count") > 1))
     sharing = rows_with_keys(shapes, shared_keys, [key])
     sharing = materialize(sharing.groupBy(key, shape).agg(F.min("node").alias("node")))
-    links = grid_join.cell_links(grid_join.with_box(sharing), "node", [key], _CLUMP_CELL_DEGREES)
+    links = grid_join.cell_links(cells.with_box(sharing), "node", [key], _CLUMP_CELL_DEGREES)
     clumps = graph.group_by_links(sharing.select("node"), "node", links, clump=F.min("node"), slots=F.count("*"))
     clumped = materialize(sharing.join(clumps, "node"))
 

@@ -1,111 +1,154 @@
-"""Spatial joins of two large tables, as equi-joins on the cells of a grid.
-
-Every box is filed under the cells it covers. A box that would cover too many moves to a coarser level
-of the grid, so one outsized shape costs at most a few hundred rows and is never left out.
-"""
+"""Spatial joins of two large tables, as equi-joins on the cells of a grid followed by an exact test."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, topology
-from venuescout.functions.arrays import once
-from venuescout.functions.reuse import applied
-from venuescout.operators.skew import skew_join
+from venuescout.functions.reuse import reused
+from venuescout.operators import cells
+from venuescout.operators.cells import CELL, CELL_DEGREES, cell_number, own_level, with_covered_cells
+from venuescout.operators.skew import can_overflow, rows_with_keys, skew_join, tiled_join
+from venuescout.scratch import materialize, materialize_all
 from venuescout.settings import PAIRS_PER_ROW
 
-# About a hundred meters: a few buildings wide.
-CELL_DEGREES = 0.001
-
-# Cells grow by this factor per level, and a box is at most this many cells wide at its own level.
-_LEVEL_FACTOR = 16
-_COARSE_BUCKETS = 1 << 14
-
-# A sort-merge join sorts fastest when its first key has many values, so the level comes last.
-_CELL = ("_column", "_row", "_level")
-
+TILE = "tile"
 
-def _clamped(degrees: Column) -> Column:
-    """Coordinates beyond the globe share the outermost cells, which keeps cell numbers small."""
-    return F.least(F.greatest(degrees, F.lit(-360.0)), F.lit(360.0))
+_BUCKETS = 1 << 14
+_BUCKET = f"pmod(xxhash64({', '.join(CELL)}), {_BUCKETS})"
+_PIECE = (*CELL, "box", "_piece")
+_MOST_NAMED_CELLS, _MOST_NAMED_TILES = 200, 10_000
 
 
-def _cell_index(degrees: Column, cell_degrees: float) -> Column:
-    return F.floor(_clamped(degrees) / (F.pow(F.lit(_LEVEL_FACTOR), "_level") * cell_degrees))
+class Survey(NamedTuple):
+    """What a join must know about a table of cells before it starts. Its size does not depend on that table's.
 
+    `other_levels` pairs each level in use besides 0 with the hash buckets of its cells, or with None if most buckets
+    are. `crowd` is the largest number of rows in one cell.
+    """
 
-def _own_level(box: Column, cell_degrees: float) -> Column:
-    width, height = _clamped(box.xmax) - _clamped(box.xmin), _clamped(box.ymax) - _clamped(box.ymin)
-    cells_across = F.greatest(width / cell_degrees, height / cell_degrees, F.lit(1.0))
-    return F.floor(F.log(float(_LEVEL_FACTOR), cells_across)).cast("int")
-
+    cell_degrees: float
+    other_levels: Sequence[tuple[int, Sequence[int] | None]]
+    crowd: int
+
+    @classmethod
+    def of(cls, filed: DataFrame, cell_degrees: float = CELL_DEGREES) -> Survey:
+        buckets = F.sort_array(F.collect_set(F.when(F.col("_level") != 0, F.expr(_BUCKET))))
+        levels = sorted(filed.groupBy(*CELL).count().groupBy("_level").agg(buckets, F.max("count")).collect())
+        others = [(level, used if len(used) < _BUCKETS / 2 else None) for level, used, _ in levels if level]
+        return cls(cell_degrees, others, max((crowd for _, _, crowd in levels), default=0))
+
+    def probes(self, points: DataFrame) -> DataFrame:
+        """Each point in its cell of level 0, and in that of another level only if something may be filed there."""
+        point, size = F.col("point"), self.cell_degrees
+        tests = (
+            f"(_level != {level} OR {_BUCKET} IN ({', '.join(map(str, used))}))"
+            for level, used in self.other_levels
+            if used is not None
+        )
+        return (
+            points.where(point.isNotNull())
+            .withColumn("_level", F.explode(F.lit([0, *(level for level, _ in self.other_levels)])))
+            .withColumns({"_column": cell_number(point.x, size), "_row": cell_number(point.y, size)})
+            .where(" AND ".join(tests) or "true")
+        )
+
+    def is_crowded(self, rows: DataFrame) -> bool:
+        return self.crowd > PAIRS_PER_ROW.get(rows.sparkSession)
+
+    def join(self, points: DataFrame, filed: DataFrame, where: Column) -> DataFrame:
+        """The pairs of a point and a row of its cell that pass a test. A point has one cell per level, so none repeats."""
+        join = tiled_join if self.is_crowded(points) else skew_join
+        return join(self.probes(points), filed, CELL, where=where).drop(*CELL)
+
+
+@reused
+def _is_in_piece() -> Column:
+    point, piece = F.col("point"), F.col("_piece")
+    return F.when(geometry.box_holds(F.col("box"), point), (F.size(piece) == 0) | topology.contains(piece, point))
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Shapes that were cut into cells and stored, to be asked any number of times which points they contain.
+
+    Containment is strict. The `pieces` keep all columns of their shapes but `geometry`, and may have a `TILE`.
+    """
 
-def _levels_in_use(frame: DataFrame, level: str) -> Column:
-    """The distinct levels as an array. Clamping leaves room for only a handful."""
-    levels = sorted(row[0] for row in frame.select(level).distinct().collect())
-    return F.lit(levels or [0])
+    pieces: DataFrame
+    survey: Survey
 
+    @classmethod
+    def of(cls, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> CellIndex:
+        """Index the `geometry` of some rows in a scratch table. It is read once."""
+        pieces = materialize(cells.cut_into_cells(shapes, cell_degrees))
+        return cls(pieces, Survey.of(pieces, cell_degrees))
 
-def _with_covered_cells(frame: DataFrame, box: Column, cell_degrees: float) -> DataFrame:
-    def span(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(_cell_index(low, cell_degrees), _cell_index(high, cell_degrees)))
+    def where(self, condition: Column) -> CellIndex:
+        return replace(self, pieces=self.pieces.where(condition))
 
-    return frame.withColumn("_column", span(box.xmin, box.xmax)).withColumn("_row", span(box.ymin, box.ymax))
+    def around(self, points: DataFrame) -> CellIndex:
+        """The same answers for these points from an index in tiles, of which only their tiles and cells are read.
 
+        The filter names only so many cells, and then only so many tiles. Points that touch more need most of it.
+        """
+        touched = self.survey.probes(points).select(cells.tile().alias(TILE), "_column", "_row")
+        named = touched.distinct().limit(_MOST_NAMED_CELLS + 1).collect()
+        if len(named) <= _MOST_NAMED_CELLS:
+            in_cells = " OR ".join(f"(_column = {column} AND _row = {row})" for _, column, row in named) or "false"
+            return self.where(F.col(TILE).isin(sorted({cell[TILE] for cell in named})) & F.expr(in_cells))
+        tiles = [row[TILE] for row in touched.select(TILE).distinct().limit(_MOST_NAMED_TILES + 1).collect()]
+        return self.where(F.col(TILE).isin(tiles)) if len(tiles) <= _MOST_NAMED_TILES else self
 
-def _probes(points: DataFrame, cells: DataFrame, cell_degrees: float) -> DataFrame:
-    """Each point in its cell of the finest level, and in that of a coarser level only if a box may be filed there.
+    def pairs(self, points: DataFrame) -> DataFrame:
+        """Each row of `points` with each shape that contains its `point`. Repeated rows repeat their pairs."""
+        return self.survey.join(points, self.pieces.drop(TILE), _is_in_piece()).drop(*_PIECE)
 
-    The coarse cells in use are known by their hash buckets, which bounds them whatever the size of the data.
-    """
-    point, bucket = F.col("point"), f"pmod(xxhash64({', '.join(_CELL)}), {_COARSE_BUCKETS})"
-    coarse = cells.where("_level > 0").selectExpr("_level", bucket).distinct().collect()
-    levels, buckets = sorted({0, *(row[0] for row in coarse)}), sorted({-1, *(row[1] for row in coarse)})
-    return (
-        points.where(point.isNotNull())
-        .withColumn("_level", F.explode(F.lit(levels)))
-        .withColumns({"_column": _cell_index(point.x, cell_degrees), "_row": _cell_index(point.y, cell_degrees)})
-        .where(f"_level = 0 OR {bucket} IN ({', '.join(map(str, buckets))})")
-    )
+    def keys_containing(self, points: DataFrame, *keys: str) -> DataFrame:
+        """The distinct `keys` of the shapes that contain some `point`. A piece is done at its first hit.
 
+        In a crowded index, the equal pieces of shapes that lie on top of each other are tested as one.
+        """
+        probes = self.survey.probes(points.select("point").distinct())
+        if self.survey.is_crowded(points):
+            unequal, probes = materialize_all(self.pieces.select(*_PIECE).distinct(), probes)
+            hit = rows_with_keys(self.pieces, tiled_join(unequal, probes, CELL, "left_semi", _is_in_piece()), _PIECE)
+        elif can_overflow(points):
+            hit = tiled_join(self.pieces, materialize(probes), CELL, "left_semi", _is_in_piece())
+        else:
+            hit = skew_join(self.pieces, probes, CELL, "left_semi", _is_in_piece())
+        return hit.select(*keys).distinct()
 
-def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, where: Column | None = None, cell_degrees: float = CELL_DEGREES
-) -> DataFrame:
-    """Pair each row of `points` with the rows of `boxes` whose `box` holds its `point`.
 
-    `where` is a costlier test, run only on such pairs. A point lies in one cell per level, so no pair
-    comes twice and repeated input rows repeat their pairs.
-    """
-    point, box = F.col("point"), F.col("box")
-    boxes = boxes.withColumn("_level", _own_level(box, cell_degrees))
-    holds = geometry.box_holds(box, point)
-    condition = holds if where is None else F.when(holds, where)
-    cells = _with_covered_cells(boxes, box, cell_degrees)
-    return skew_join(_probes(points, cells, cell_degrees), cells, _CELL, where=condition).drop(*_CELL)
+def in_tiles(pieces: DataFrame) -> DataFrame:
+    """Pieces arranged for storing with a folder per `TILE`: sorted by cell, and a full tile shared among tasks."""
+    return pieces.withColumn(TILE, cells.tile()).hint("rebalance", TILE).sortWithinPartitions(TILE, *CELL)
 
 
-def with_box(shapes: DataFrame) -> DataFrame:
-    """The rows that have a `geometry`, with its bounding `box`."""
-    return shapes.where(F.col("geometry").isNotNull()).withColumn("box", once(applied(geometry.bounds, "geometry")))
+def points_in_shapes(points: DataFrame, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Pair each row of `points` with the rows of `shapes` whose `geometry`, which is dropped, contains its `point`."""
+    return CellIndex.of(shapes, cell_degrees).pairs(points)
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Pair each row of `points` with the rows of `shapes` whose `geometry` strictly contains its `point`."""
-    inside = applied(topology.contains, "geometry", "point")
-    return points_in_boxes(points, with_box(shapes), inside, cell_degrees=cell_degrees).drop("box")
+def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Pair each row of `points` with the rows of `boxes` whose `box` holds its `point`."""
+    box = F.col("box")
+    filed = with_covered_cells(boxes.withColumn("_level", own_level(box, cell_degrees)), cell_degrees)
+    return Survey.of(filed, cell_degrees).join(points, filed, geometry.box_holds(box, F.col("point")))
 
 
 def _filed_twice(boxes: DataFrame, cell_degrees: float) -> tuple[DataFrame, DataFrame]:
     """Each box in the cells of its `_own` and of every coarser level, and in those of its own level alone."""
-    box = F.col("box")
-    rows = boxes.withColumn("_own", _own_level(box, cell_degrees))
-    visiting = rows.withColumn("_level", F.explode(_levels_in_use(rows, "_own"))).where("_level >= _own")
+    rows = boxes.withColumn("_own", own_level(F.col("box"), cell_degrees))
+    levels_in_use = sorted(row[0] for row in rows.select("_own").distinct().collect()) or [0]
+    visiting = rows.withColumn("_level", F.explode(F.lit(levels_in_use))).where("_level >= _own")
     at_home = rows.withColumnRenamed("_own", "_level")
-    return _with_covered_cells(visiting, box, cell_degrees), _with_covered_cells(at_home, box, cell_degrees)
+    return with_covered_cells(visiting, cell_degrees), with_covered_cells(at_home, cell_degrees)
 
 
 def meeting_boxes(boxes: DataFrame, key: str, cell_degrees: float = CELL_DEGREES) -> DataFrame:
@@ -119,12 +162,12 @@ def meeting_boxes(boxes: DataFrame, key: str, cell_degrees: float = CELL_DEGREES
     is_first_meeting = (
         geometry.boxes_meet(a.box, b.box)
         & ((F.col("_own") < F.col("_level")) | (a[key] < b[key]))
-        & (_cell_index(F.greatest(a.box.xmin, b.box.xmin), cell_degrees) == F.col("_column"))
-        & (_cell_index(F.greatest(a.box.ymin, b.box.ymin), cell_degrees) == F.col("_row"))
+        & (cell_number(F.greatest(a.box.xmin, b.box.xmin), cell_degrees) == F.col("_column"))
+        & (cell_number(F.greatest(a.box.ymin, b.box.ymin), cell_degrees) == F.col("_row"))
     )
     one_comparison = F.lit(1 / PAIRS_PER_ROW.get(boxes.sparkSession))
-    hosts = at_home.select(*_CELL, a.alias("b"))
-    return skew_join(visiting, hosts, _CELL, where=is_first_meeting, weight=one_comparison).select(a, b)
+    hosts = at_home.select(*CELL, a.alias("b"))
+    return skew_join(visiting, hosts, CELL, where=is_first_meeting, weight=one_comparison).select(a, b)
 
 
 def cell_links(boxes: DataFrame, key: str, within: Sequence[str], cell_degrees: float) -> DataFrame:
@@ -134,5 +177,5 @@ def cell_links(boxes: DataFrame, key: str, within: Sequence[str], cell_degrees:
     box however many lie on top of each other, and also connects boxes that only come within a cell.
     """
     visiting, at_home = _filed_twice(boxes.select(*within, "box", F.col(key).alias("source")), cell_degrees)
-    firsts = at_home.groupBy(*within, *_CELL).agg(F.min("source").alias("target"))
-    return skew_join(visiting, firsts, [*within, *_CELL], where=F.col("source") != F.col("target"))
+    firsts = at_home.groupBy(*within, *CELL).agg(F.min("source").alias("target"))
+    return skew_join(visiting, firsts, [*within, *CELL], where=F.col("source") != F.col("target"))

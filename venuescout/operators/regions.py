@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, topology
 from venuescout.functions.reuse import applied
-from venuescout.operators.grid_join import with_box
+from venuescout.operators.cells import with_box
 from venuescout.operators.skew import skew_join
 from venuescout.settings import BROADCAST_EDGES
 

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescout.operators.tables import spread
 from venuescout.scratch import materialize
-from venuescout.settings import BROADCAST_INPUT_BYTES, ROWS_PER_TASK, SMALL_INPUT_BYTES
+from venuescout.settings import BROADCAST_INPUT_BYTES, PAIRS_PER_TASK, ROWS_PER_TASK, SMALL_INPUT_BYTES
 
 _BUCKETS = 1 << 16
 _MOST_SPLITS = 2_000
+_SALTS = ("_salt", "_right_salt")
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -21,6 +23,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
+def can_overflow(frame: DataFrame) -> bool:
+    """Whether a DataFrame reads more than one task could take."""
+    return input_bytes(frame) > SMALL_INPUT_BYTES.get(frame.sparkSession)
+
+
 def _are_large(*sides: DataFrame) -> bool:
     """Whether every side reads more than both the library's and Spark's own limit for a broadcast."""
     spark = sides[0].sparkSession
@@ -52,19 +59,27 @@ def _hot_buckets(many: DataFrame, lookup: DataFrame, keys: Sequence[str], weight
 
 
 def _salted(
-    many: DataFrame, lookup: DataFrame, keys: Sequence[str], splits: Mapping[int, int]
+    many: DataFrame, lookup: DataFrame, keys: Sequence[str], splits: Mapping[int, int], salt: str = "_salt"
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot bucket one `_salt`, and copy the bucket's `lookup` rows to all of them.
+    """Give each row of a hot bucket one `salt`, and copy the bucket's `lookup` rows to all of them.
 
     The salt is a hash of the row and its input partition. Rows of one partition spread by their values and identical
     rows by their partitions, and a task that is run again sends each row to the same place, in whatever order it
     reads them.
     """
-    table = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
+    table = F.map_from_arrays(*(F.lit(list(side)).cast("array<int>") for side in (splits, splits.values())))
     ways = F.coalesce(F.try_element_at(table, _bucket(keys)), F.lit(1))
     hashable = [many[index] for index, (_, kind) in enumerate(many.dtypes) if "map<" not in kind]
     one = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways)).otherwise(0).cast("int")
-    return many.withColumn("_salt", one), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return many.withColumn(salt, one), lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*_SALTS, *theirs.values())
 
 
 def skew_join(
@@ -88,15 +103,45 @@ def skew_join(
     if _are_large(many, lookup):
         # Spark's own estimate counts an array as one item, and would have it broadcast whole tables of shapes.
         lookup = lookup.hint("merge")
-        can_overflow = input_bytes(many) > SMALL_INPUT_BYTES.get(many.sparkSession) or weight is not None
-        if can_overflow and not many.isStreaming and (splits := _hot_buckets(many, lookup, keys, weight)):
+        may_be_hot = (can_overflow(many) or weight is not None) and not many.isStreaming
+        if may_be_hot and (splits := _hot_buckets(many, lookup, keys, weight)):
             many, lookup = _salted(many, lookup, keys, splits)
             keys = [*keys, "_salt"]
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    return many.join(lookup.withColumnsRenamed(theirs), conditions, how).drop("_salt", *theirs.values())
+    return _joined(many, lookup, keys, how, where)
+
+
+def _hot_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
+    """The hash buckets of the keys with the most pairs, each with the number of parts for its left and right rows."""
+    spark = left.sparkSession
+    rows, pairs = ROWS_PER_TASK.get(spark), PAIRS_PER_TASK.get(spark)
+
+    def parts(own: str, other: str) -> Column:
+        part_rows = F.least(pairs / F.least(other, F.lit(math.sqrt(pairs))), F.lit(rows))
+        return F.max(F.least(F.ceil(F.col(own) / part_rows), F.lit(_MOST_SPLITS))).alias(own)
+
+    sizes = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "left"), (right, "right"))]
+    buckets = sizes[0].join(sizes[1], list(keys)).groupBy(_bucket(keys))
+    tiles = F.col("left") * F.col("right")
+    hot = buckets.agg(parts("left", "right"), parts("right", "left")).where(tiles > 1)
+    return hot.orderBy(tiles.desc()).limit(_MOST_SPLITS).collect()
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Like `skew_join`, for keys that may be hot on both sides, so that even small inputs have very many pairs.
+
+    Both sides of such a key are divided, and each left part meets each right part in a task of its own (Okcan and
+    Riedewald, 2011). Nearly square tiles keep the copies of a row to the square root of the number of tasks.
+
+    `how` is "inner" or "left_semi". The latter gives a left row once for each right part in which it finds a match.
+    """
+    if hot := _hot_tiles(left, right, keys):
+        left, right = _salted(left, right, keys, {bucket: parts for bucket, parts, _ in hot}, _SALTS[0])
+        right, left = _salted(right, left, keys, {bucket: parts for bucket, _, parts in hot}, _SALTS[1])
+        keys = [*keys, *_SALTS]
+        left, right = spread(left, *keys), spread(right, *keys)
+    return _joined(left, right.hint("merge") if hot or _are_large(left, right) else right, keys, how, where)
 
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, sphere, topology
 from venuescout.functions.arrays import once
-from venuescout.operators import grid_join
+from venuescout.operators import cells, grid_join
 
 # Distances closer than this many meters are the same.
 MICROMETER = 1e-6
@@ -36,7 +36,7 @@ def nearest_shapes(points: DataFrame, shapes: DataFrame, meters: float) -> DataF
     is true to scale at the point, and 0 inside. Among shapes within a micrometer of it, the smallest label wins.
     """
     point, distance = F.col("point"), F.col("distance_m")
-    surroundings = grid_join.with_box(shapes).withColumn("box", once(_widened(F.col("box"), meters)))
+    surroundings = cells.with_box(shapes).withColumn("box", once(_widened(F.col("box"), meters)))
     return (
         grid_join.points_in_boxes(points.select(point).distinct(), surroundings)
         .withColumn("distance_m", once(_meters_to(F.col("geometry"), point)))

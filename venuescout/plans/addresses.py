@@ -1,4 +1,4 @@
-"""Matching by street address: coordinates for corporations, and addresses that are only mail drops."""
+"""Matching by street address: coordinates for corporations, addresses for buildings, and mere mail drops."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from venuescout.functions.arrays import once
 from venuescout.functions.sphere import is_origin
 from venuescout.functions.text import is_filled, street_key, zip_key
-from venuescout.operators.skew import skew_join
+from venuescout.operators.skew import measured, skew_join
+from venuescout.operators.tables import most_frequent
+from venuescout.plans import buildings
 from venuescout.plans.businesses import street_address
 from venuescout.scratch import materialize
 
@@ -46,6 +48,40 @@ def geocode(corporations: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
+def _ballots(businesses: DataFrame) -> DataFrame:
+    """Per point (`geometry`) and `address`, the `count` of records that give both.
+
+    Only a record that gives several is named, as `voter`, so that it can be counted once per footprint. The thousands
+    of others at one point meet the footprints as a single row.
+    """
+    known = businesses.where("source_id IS NOT NULL AND geometry IS NOT NULL")
+    addressed = _addressed(known, F.col("address_street"), F.col("address_zip"))
+    given = materialize(addressed.select(F.struct("source", "source_id").alias("record"), "geometry", "address").distinct())
+    several = given.groupBy("record").count().where("count > 1").select("record", F.col("record").alias("voter"))
+    return skew_join(given, measured(several, given), ["record"], "left").groupBy("geometry", "address", "voter").count()
+
+
+def building_addresses(footprints: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each footprint's `objectid` and `bin` with the `street` and `zip` that most records inside it give.
+
+    A record votes once for each address that it gives there, and a tie goes to the smallest street and then ZIP code.
+    `n_votes` are those of the winner, among `n_records` voters and `n_addresses`; all are 0 without any evidence.
+    """
+    inside = buildings.housed(materialize(_ballots(businesses)), footprints, ["address", "voter", "count"])
+    inside = materialize(inside.drop("point", "bin"))
+    records = F.when(F.col("voter").isNull(), F.sum("count")).otherwise(1).alias("records")
+    votes = inside.groupBy("objectid", "address", "voter").agg(records)
+    tallies = votes.groupBy("objectid", "address").agg(F.sum("records").alias("votes"))
+    winners = tallies.groupBy("objectid").agg(
+        most_frequent("address", "votes").alias("address"),
+        F.max("votes").alias("n_votes"),
+        F.count("*").alias("n_addresses"),
+    )
+    turnout = inside.groupBy("objectid", "voter").agg(records).groupBy("objectid").agg(F.sum("records").alias("n_records"))
+    found = footprints.select("objectid", "bin").join(winners.join(turnout, "objectid"), "objectid", "left")
+    return found.select("objectid", "bin", "address.*", "n_votes", "n_records", "n_addresses").fillna(0)
+
+
 def mail_drops(corporations: DataFrame, licenses: DataFrame, least: int = 20) -> DataFrame:
     """The addresses at which at least `least` distinct corporations and license holders are registered."""
 

@@ -14,12 +14,13 @@ from venuescout.operators.skew import rows_without_keys, skew_join
 from venuescout.operators.snapping import nearest_shapes
 from venuescout.operators.tables import sum_where, union_all
 from venuescout.plans import buildings, profiles
+from venuescout.plans.buildings import Footprints
 from venuescout.plans.businesses import MAP_SOURCE, inside, is_listed, near_miss, place_id
 from venuescout.scratch import materialize
 
 
 def funnel(
-    raw: Mapping[str, DataFrame], businesses: DataFrame, boundary: DataFrame, footprints: DataFrame
+    raw: Mapping[str, DataFrame], businesses: DataFrame, boundary: DataFrame, footprints: Footprints
 ) -> DataFrame:
     """Per source, how many rows are left after each stage. `raw` has each source's rows as delivered.
 
@@ -73,15 +74,16 @@ def rescuable(
     overlooked = misspelled.select(*record, "geometry", F.lit("spelling").alias("reason")).union(
         masked.select(F.lit(MAP_SOURCE), place_id(), "geometry", F.lit("masked_tag"))
     )
+    cells = buildings.indexed(footprints)
     found = (
-        buildings.housed(inside(overlooked, boundary), footprints, [*record, "reason"]),
+        buildings.housed(inside(overlooked, boundary), cells, [*record, "reason"]),
         snap_to_footprints(footprints, candidates).withColumn("reason", F.lit("point_outside")),
     )
     leads = union_all(buildings.numbered(rows).select("bin", *record, "reason") for rows in found).distinct()
-    return rows_without_keys(leads, buildings.occupied_bins(footprints, candidates), ["bin"])
+    return rows_without_keys(leads, buildings.occupied_bins(cells, candidates), ["bin"])
 
 
-def declared_bins(businesses: DataFrame, footprints: DataFrame) -> DataFrame:
+def declared_bins(businesses: DataFrame, footprints: Footprints) -> DataFrame:
     """Each business with a verdict on whether the BIN it declares is that of a footprint around its point.
 
     Each distinct claim of a point and a BIN is checked once, however many businesses make it.

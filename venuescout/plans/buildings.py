@@ -6,6 +6,7 @@ Facts are attached by BIN, not by footprint: footprints that share a number shar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,16 @@ from venuescout.functions import geometry
 from venuescout.functions.arrays import once
 from venuescout.functions.reuse import applied
 from venuescout.functions.text import NOT_DETERMINED, ZERO, if_filled, is_filled
-from venuescout.operators.grid_join import points_in_shapes
+from venuescout.operators.grid_join import CellIndex
 from venuescout.operators.skew import measured, skew_join
 from venuescout.operators.tables import sorted_list
 from venuescout.scratch import materialize
 
+# Footprints as a table, or already indexed by `indexed`.
+Footprints = TypeVar("Footprints", DataFrame, CellIndex)
+
+INDEXED_COLUMNS = ("objectid", "bin", "geometry")
+
 # Each list of a building, and the column whose distinct values it holds.
 _LANDMARK_LISTS = {
     "landmark_styles": "style_primary",
@@ -50,29 +56,37 @@ def with_centroid(shapes: DataFrame) -> DataFrame:
     return located.withColumns({"centroid_x": center.x, "centroid_y": center.y}).drop("_center")
 
 
-def housed(businesses: DataFrame, footprints: DataFrame, columns: Sequence[str]) -> DataFrame:
+def indexed(footprints: Footprints) -> CellIndex:
+    """The footprints' `objectid` and `bin` by location."""
+    return footprints if isinstance(footprints, CellIndex) else CellIndex.of(footprints.select(*INDEXED_COLUMNS))
+
+
+def points_of(businesses: DataFrame, *columns: str) -> DataFrame:
+    return businesses.select(*columns, F.col("geometry").alias("point"))
+
+
+def housed(businesses: DataFrame, footprints: Footprints, columns: Sequence[str]) -> DataFrame:
     """One row per business and footprint that strictly contains it.
 
     The result has the business's `columns` and its `point`, then the footprint's `objectid` and `bin`.
     The BIN that a registry declares is never used to find the building.
     """
-    points = businesses.select(*columns, F.col("geometry").alias("point"))
-    return points_in_shapes(points, footprints.select("objectid", "bin", "geometry")).drop("geometry")
+    return indexed(footprints).pairs(points_of(businesses, *columns))
 
 
-def housed_counts(businesses: DataFrame, footprints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def housed_counts(businesses: DataFrame, footprints: Footprints, by: Sequence[str] = ()) -> DataFrame:
     """Like `housed`, but with a `count` per point and `by` values, so that a crowded point is tested once."""
     return housed(businesses.groupBy("geometry", *by).count(), footprints, [*by, "count"])
 
 
-def numbered(footprints: DataFrame) -> DataFrame:
+def numbered(footprints: Footprints) -> Footprints:
     """The footprints that have a BIN. Only those can become venues."""
     return footprints.where(F.col("bin").isNotNull())
 
 
-def occupied_bins(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each `bin` of which some footprint contains a candidate business."""
-    return housed(candidates.select("geometry").distinct(), numbered(footprints), []).select("bin").distinct()
+def occupied_bins(footprints: Footprints, candidates: DataFrame) -> DataFrame:
+    """Each `bin` of which some footprint contains a candidate business. No pairs are formed."""
+    return indexed(numbered(footprints)).keys_containing(points_of(candidates), "bin")
 
 
 def landmarks_by_bin(landmarks: DataFrame) -> DataFrame:
@@ -118,11 +132,20 @@ def describe(footprints: DataFrame, facts: DataFrame, weight: Column | None = No
 
 
 def occupied(
-    footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame
+    footprints: DataFrame,
+    candidates: DataFrame,
+    landmarks: DataFrame,
+    certified: DataFrame,
+    footprint_cells: CellIndex | None = None,
+    tenancies: DataFrame | None = None,
 ) -> DataFrame:
     """The described footprints of the occupied BINs, including those that hold no business themselves.
 
+    Stored `footprint_cells` save indexing the footprints, and stored `tenancies` save the spatial join altogether.
     While the occupied BINs are few, no footprint is shuffled by its number.
     """
-    bins = materialize(occupied_bins(footprints, candidates))
+    if tenancies is None:
+        bins = materialize(occupied_bins(footprint_cells or footprints, candidates))
+    else:
+        bins = measured(tenancies.select("bin").distinct(), footprints)
     return describe(footprints, measured(facts_by_bin(bins, landmarks, certified), footprints))

@@ -67,7 +67,7 @@ def weekly_minutes(places: DataFrame) -> DataFrame:
     )
 
 
-def reception_hosts(footprints: DataFrame, candidates: DataFrame, places: DataFrame) -> DataFrame:
+def reception_hosts(footprints: buildings.Footprints, candidates: DataFrame, places: DataFrame) -> DataFrame:
     """Per BIN with a mapped candidate that is open in the evening: how many are, and the one open longest."""
     evenings = weekly_minutes(places).where("evening_minutes > 0").withColumn("source_id", place_id())
     mapped = candidates.where(F.col("source") == MAP_SOURCE).select("source_id", "name", "geometry").distinct()

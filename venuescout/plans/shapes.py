@@ -9,7 +9,7 @@ from venuescout.functions import geometry, sphere, topology, wkt
 from venuescout.functions.arrays import once
 from venuescout.functions.identifiers import is_placeholder_bin
 from venuescout.functions.text import ZERO, is_filled
-from venuescout.operators import graph, grid_join, outlines, overlay
+from venuescout.operators import cells, graph, grid_join, outlines, overlay
 from venuescout.operators.dissolve import disjoint_pieces
 from venuescout.operators.regions import RegionIndex
 from venuescout.operators.skew import skew_join
@@ -91,7 +91,7 @@ def overlaps(footprints: DataFrame, least_share: float = 0.01) -> DataFrame:
     Only pairs whose boxes overlap by enough are overlaid. Shares are rounded, so that equal shapes give exactly 1.
     """
     a, b, share = F.col("a"), F.col("b"), F.col("overlap_share")
-    shapes = grid_join.with_box(_sound(footprints)).withColumn("area", overlay.covered_area(F.array("geometry")))
+    shapes = cells.with_box(_sound(footprints)).withColumn("area", overlay.covered_area(F.array("geometry")))
     width = F.least(a.box.xmax, b.box.xmax) - F.greatest(a.box.xmin, b.box.xmin)
     height = F.least(a.box.ymax, b.box.ymax) - F.greatest(a.box.ymin, b.box.ymin)
     common = overlay.covered_area(F.array(a.geometry, b.geometry), depth=2)

@@ -12,6 +12,7 @@ from venuescout.functions.identifiers import borough_of
 from venuescout.functions.text import cleaned
 from venuescout.operators.skew import measured, skew_join
 from venuescout.plans import buildings
+from venuescout.plans.buildings import Footprints
 from venuescout.scratch import materialize
 
 CITY = "New York"
@@ -68,9 +69,14 @@ def nest_businesses(pairs: DataFrame) -> DataFrame:
     )
 
 
-def businesses_by_bin(footprints: DataFrame, candidates: DataFrame) -> DataFrame:
+def find_tenancies(footprints: Footprints, candidates: DataFrame) -> DataFrame:
+    """Each candidate's `source` and `ENTRY_FIELDS` with the `objectid` and `bin` of each numbered footprint around it."""
+    return buildings.housed(candidates, buildings.numbered(footprints), ["source", *ENTRY_FIELDS]).drop("point")
+
+
+def businesses_by_bin(footprints: Footprints, candidates: DataFrame) -> DataFrame:
     """The candidates nested by the BIN of the footprints that contain them, once per such footprint."""
-    return nest_businesses(buildings.housed(candidates, buildings.numbered(footprints), ENTRY_FIELDS))
+    return nest_businesses(find_tenancies(footprints, candidates))
 
 
 def display_name() -> Column:
@@ -103,17 +109,19 @@ def documents(rows: DataFrame) -> DataFrame:
     return rows.withColumns(fields).select("objectid", *StructType.fromDDL(DOCUMENT_SCHEMA).names)
 
 
-def from_buildings(occupied: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The documents for a stored table of occupied buildings, each with its footprint's `objectid`."""
-    tenants = businesses_by_bin(occupied, candidates)
+def from_buildings(occupied: DataFrame, candidates: DataFrame, tenancies: DataFrame | None = None) -> DataFrame:
+    """The documents for a stored table of occupied buildings, each with its footprint's `objectid`.
+
+    With the stored `tenancies` that the buildings were found by, this takes no spatial join.
+    """
+    tenants = nest_businesses(find_tenancies(occupied, candidates) if tenancies is None else tenancies)
     return documents(skew_join(occupied, tenants, ["bin"], "left", weight=F.col("business_count")))
 
 
-def tenanted(footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame) -> DataFrame:
-    """The occupied buildings together with the columns of `nest_businesses`, from one spatial join in place of two."""
-    pairs = materialize(buildings.housed(candidates, buildings.numbered(footprints), ENTRY_FIELDS).drop("point"))
-    bins = measured(pairs.select("bin").distinct(), footprints)
-    facts = buildings.facts_by_bin(bins, landmarks, certified).join(nest_businesses(pairs).hint("merge"), "bin")
+def tenanted(footprints: DataFrame, tenancies: DataFrame, landmarks: DataFrame, certified: DataFrame) -> DataFrame:
+    """The occupied buildings together with the columns of `nest_businesses`, from a stored table of `tenancies`."""
+    bins = measured(tenancies.select("bin").distinct(), footprints)
+    facts = buildings.facts_by_bin(bins, landmarks, certified).join(nest_businesses(tenancies).hint("merge"), "bin")
     return buildings.describe(skew_join(footprints, bins, ["bin"], "left_semi"), facts, F.col("business_count"))
 
 
@@ -121,7 +129,13 @@ def from_footprints(
     footprints: DataFrame, candidates: DataFrame, landmarks: DataFrame, certified: DataFrame
 ) -> DataFrame:
     """The documents straight from the loaded tables."""
-    return documents(tenanted(footprints, candidates, landmarks, certified))
+    return documents(tenanted(footprints, materialize(find_tenancies(footprints, candidates)), landmarks, certified))
+
+
+def overview(venues: DataFrame) -> DataFrame:
+    """What a map marker shows of each document, and the length of its business list as `n_listed`."""
+    facts = ("name", "bin", "borough", "latitude", "longitude", "is_landmark", "best_fit_category", "business_count")
+    return venues.select(*facts, F.size("contained_businesses").cast("long").alias("n_listed"))
 
 
 def business_listing(venues: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def landmark_footprint_match(spark: SparkSession, folder: str) -> DataFrame:
 def historic_district_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The size, age, prevailing style and venues of each historic district."""
     tables = Tables(spark, folder)
-    return reports.district_profile(tables.landmarks, buildings.occupied_bins(*tables.footprints_and_candidates()))
+    return reports.district_profile(tables.landmarks, buildings.occupied_bins(*tables.cells_and_candidates()))
 
 
 def district_outlines(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def boundary_clip(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_footprint_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every business with each footprint that contains it."""
     tables = Tables(spark, folder)
-    pairs = buildings.housed(tables.businesses, tables.outlines(), _LOCATED)
+    pairs = buildings.housed(tables.businesses, tables.cells(), _LOCATED)
     return pairs.select(*_LOCATED, "objectid", F.col("bin").alias("footprint_bin"))
 
 
@@ -52,7 +52,7 @@ def business_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each registry survive each stage from raw file to building."""
     tables = Tables(spark, folder)
     raw = (tables[catalog.TABLES[registry].inputs[0]] for registry in catalog.REGISTRIES)
-    return audits.funnel(dict(zip(businesses.SOURCES, raw)), tables.businesses, tables.boundary, tables.outlines())
+    return audits.funnel(dict(zip(businesses.SOURCES, raw)), tables.businesses, tables.boundary, tables.cells())
 
 
 def unlisted_subcategories(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def declared_bin_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the BIN on each license and certification is that of the building around its point."""
     tables = Tables(spark, folder)
     declaring = businesses.conform_licenses(tables.licenses).union(businesses.conform_certified(tables.certified))
-    return audits.declared_bins(declaring, tables.outlines())
+    return audits.declared_bins(declaring, tables.cells())
 
 
 def business_map_tiles(spark: SparkSession, folder: str) -> DataFrame:

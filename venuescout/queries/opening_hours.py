@@ -16,7 +16,7 @@ def weekly_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
 def reception_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """For each venue building, the business to ask about an evening reception."""
     tables = Tables(spark, folder)
-    return opening_hours.reception_hosts(*tables.footprints_and_candidates(), tables.places)
+    return opening_hours.reception_hosts(*tables.cells_and_candidates(), tables.places)
 
 
 def opening_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuescout import catalog
+from venuescout.jobs import indexes
 from venuescout.jobs.refresh import refresh
-from venuescout.plans import businesses, venues
+from venuescout.operators.grid_join import CellIndex
+from venuescout.plans import buildings, businesses, venues
 from venuescout.scratch import materialize, scratch_folder
 from venuescout.session import side_by_side
 from venuescout.sources import geojson
@@ -50,7 +53,10 @@ class Tables:
         if self._is_stored(name):
             return self._warehouse.read(name)
         table = catalog.TABLES[name]
-        return table.build(*(self[needed] for needed in table.inputs))
+        return table.build(*(self[needed] for needed in table.inputs), **self._stored_indexes(*table.indexes))
+
+    def _stored_indexes(self, *names: str) -> dict[str, indexes.Index]:
+        return indexes.current(self._warehouse, names) if self._warehouse else {}
 
     def _computed(self, name: str, columns: Sequence[str]) -> DataFrame:
         """Columns of a table that the query reads more than once, computed now unless they are stored."""
@@ -69,10 +75,26 @@ class Tables:
         candidates = partial(self._computed, catalog.CANDIDATES, businesses.CANDIDATE_COLUMNS)
         return side_by_side(self.spark, partial(self.outlines, *columns), candidates)
 
-    def new_warehouse(self, *tables: str) -> Warehouse:
-        """A scratch warehouse that holds `tables` and all that they are built from."""
+    def cells_and_candidates(self) -> tuple[CellIndex, DataFrame]:
+        """The footprints' `cells` and the candidates, computed side by side."""
+        candidates = partial(self._computed, catalog.CANDIDATES, businesses.CANDIDATE_COLUMNS)
+        return tuple(side_by_side(self.spark, self.cells, candidates))
+
+    def cells(self) -> CellIndex:
+        """The footprints as an index, for a query that needs only to know which points they contain."""
+        stored = self._stored_indexes(catalog.FOOTPRINT_CELLS)
+        return stored.get(catalog.FOOTPRINT_CELLS) or buildings.indexed(self.footprints)
+
+    def tenancies(self) -> DataFrame:
+        """Each candidate with each numbered footprint that contains it."""
+        stored = self._stored_indexes(catalog.TENANCIES)
+        return stored[catalog.TENANCIES] if stored else venues.find_tenancies(*self.cells_and_candidates())
+
+    def new_warehouse(self, *tables: str, boundary: str | None = None) -> Warehouse:
+        """A scratch warehouse that holds `tables` and all that they are built from, for the usual or another boundary."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        refresh(self.inputs, warehouse, catalog.with_upstream(tables)).checked()
+        inputs = replace(self.inputs, boundary=boundary or self.inputs.boundary)
+        refresh(inputs, warehouse, catalog.with_upstream(tables)).checked()
         return warehouse
 
     @property

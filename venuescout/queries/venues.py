@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuescout import catalog
 from venuescout.jobs import incremental, publish, refresh
-from venuescout.plans import planning, reports, venues
+from venuescout.operators.skew import rows_with_keys
+from venuescout.operators.tables import union_all
+from venuescout.plans import addresses, buildings, planning, reports, venues
 from venuescout.queries.tables import Tables
 from venuescout.scratch import materialize, scratch_folder
 from venuescout.sources import osm
@@ -17,15 +21,52 @@ from venuescout.sources.layouts import LICENSE_UPDATES
 
 def businesses_by_bin(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates of each building in a repeatable order, with its best tier and leading name."""
-    return venues.businesses_by_bin(*Tables(spark, folder).footprints_and_candidates())
+    return venues.nest_businesses(Tables(spark, folder).tenancies())
 
 
 def export_venues(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and publish one JSON document per building that holds a candidate."""
-    warehouse = Tables(spark, folder).new_warehouse(catalog.BUILDINGS)
+    warehouse = Tables(spark, folder).new_warehouse(*publish.VENUE_TABLES)
     return publish.export_venues(warehouse, scratch_folder(spark, "venues"))
 
 
+def publish_site_file(spark: SparkSession, folder: str, earlier_boundary: str = "60_minute.geojson") -> DataFrame:
+    """Rehearse the releases of the web site's file, and list what it holds after each `stage`.
+
+    The 'first' release has an earlier boundary. The next has the present one and is 'stopped' just before it would go
+    live, which must leave the file as it was. It is then 'restarted'.
+    """
+    tables, site = Tables(spark, folder), scratch_folder(spark, "site")
+    warehouse = tables.new_warehouse(*publish.VENUE_TABLES, boundary=earlier_boundary)
+
+    def live(stage: str) -> DataFrame:
+        documents = venues.overview(publish.read_venues(spark, f"{site}/{publish.SITE_FILE}"))
+        return materialize(documents.select(F.lit(stage).alias("stage"), "*"))
+
+    publish.release_site(warehouse, site)
+    first = live("first")
+    refresh.rebuild(tables.inputs, warehouse, catalog.CANDIDATES).checked()
+    with suppress(publish.ReleaseRefusedError):
+        publish.release_site(warehouse, site, approve=lambda draft: False)
+    stopped = live("stopped")
+    publish.release_site(warehouse, site)
+    return union_all([first, stopped, live("restarted")])
+
+
+def venue_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, for outreach, each venue's candidate businesses with contact details merged from all registries."""
+    tables = Tables(spark, folder)
+    return publish.write_contacts(tables.tenancies(), tables.businesses, scratch_folder(spark, "contacts"))
+
+
+def venue_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """A street address for each venue footprint, by the vote of all businesses inside it."""
+    tables = Tables(spark, folder)
+    footprints, candidates = tables.footprints_and_candidates()
+    occupied = rows_with_keys(footprints, materialize(buildings.occupied_bins(footprints, candidates)), ["bin"])
+    return addresses.building_addresses(occupied, tables.businesses)
+
+
 def venue_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the venues and read the files back as one row per venue and business."""
     export = scratch_folder(spark, "venues")
@@ -42,14 +83,10 @@ def export_venues_geojson(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_for_new_boundary(spark: SparkSession, folder: str, boundary: str = "60_minute.geojson") -> DataFrame:
     """Rebuild what depends on the travel boundary with another one, and show the effect on each building."""
     tables = Tables(spark, folder)
-    warehouse = tables.new_warehouse(catalog.BUILDINGS)
-
-    def stored_venues() -> DataFrame:
-        return venues.from_buildings(warehouse.read(catalog.BUILDINGS), warehouse.read(catalog.CANDIDATES))
-
-    before = stored_venues()
+    warehouse = tables.new_warehouse(*publish.VENUE_TABLES)
+    before = publish.stored_venues(warehouse)
     refresh.rebuild(replace(tables.inputs, boundary=boundary), warehouse, catalog.CANDIDATES).checked()
-    return venues.boundary_effect(before, stored_venues())
+    return venues.boundary_effect(before, publish.stored_venues(warehouse))
 
 
 def incremental_venue_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -14,28 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from venuescout.sources.csv_files import CSV_OPTIONS
-from venuescout.sources.files import Files, unique_name
+from venuescout.sources.files import Files
+from venuescout.sources.json_files import read_items
+from venuescout.sources.releases import released_files, replacing_folder
 
 FILE_BYTES = 32 << 20
 
-
-@contextmanager
-def _replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a new folder to write to, and put it in the place of `folder` once it is complete.
-
-    A failed write leaves the earlier export as it was. A replaced one is kept in the sibling folder
-    ``_<name>_history``. A folder that holds anything other than an export is refused.
-    """
-    files, folder = Files(spark), folder.rstrip("/")
-    for entry in files.list(folder):
-        if not entry.name.startswith(("part-", "_SUCCESS")) or entry.name.endswith(".parquet"):
-            raise FileExistsError(f"{folder} is not an export folder: it holds {entry.name}")
-    parent, slash, name = folder.rpartition("/")
-    aside = f"{parent}{slash}_{name}_history/{unique_name()}"
-    yield f"{aside}-draft"
-    if files.exists(folder):
-        files.rename(folder, aside)
-    files.rename(f"{aside}-draft", folder)
+_RENAMERS = 32
 
 
 def camel_case_type(data_type: DataType) -> DataType:
@@ -58,13 +43,13 @@ def with_field_names(rows: DataFrame, schema: DataType) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder with headed CSV files that keep commas, quotes, spaces and line breaks."""
-    with _replacing(rows.sparkSession, folder) as draft:
+    with replacing_folder(rows.sparkSession, folder) as draft:
         rows.write.csv(draft, header=True, **CSV_OPTIONS)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace a folder with UTF-8 files of one JSON object per line, nulls explicit."""
-    with _replacing(rows.sparkSession, folder) as draft:
+    with replacing_folder(rows.sparkSession, folder) as draft:
         rows.write.json(draft, ignoreNullFields=False)
 
 
@@ -95,25 +80,48 @@ def _one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _line(b"%b]")
 
 
-def write_json_arrays(rows: DataFrame, folder: str, file_bytes: int | None = FILE_BYTES) -> None:
-    """Replace a folder with UTF-8 text files that each hold one JSON array of objects, nulls explicit.
+def _as_objects(rows: DataFrame) -> DataFrame:
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary").alias("text"))
+
+
+def _write_arrays(lines: DataFrame, folder: str, lines_per_file: int) -> list[str]:
+    """Write JSON text to a new folder, and return the paths of its files, of which there is at least one."""
+    files = Files(lines.sparkSession)
+    lines.write.options(maxRecordsPerFile=lines_per_file, compression="none").text(folder)
+    if not files.totals(files.last_match(f"{folder}/part-*"))[1]:
+        # Spark runs no task at all for a table that it knows to be empty.
+        lines.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(folder, compression="none")
+    return [file.path for file in files.data_files(folder)]
+
+
+def write_json_arrays(rows: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Replace a folder with UTF-8 files ``part-*.json`` that each hold one JSON array of objects, nulls explicit.
+
+    Most readers hold an array whole, so each task starts a new file once it has filled one with `file_bytes`. A task
+    without rows writes an empty array.
+    """
+    arrays = _as_objects(rows).mapInArrow(partial(_arrays_of_size, file_bytes), "text string")
+    with replacing_folder(rows.sparkSession, folder) as draft, ThreadPoolExecutor(_RENAMERS) as pool:
+        paths = _write_arrays(arrays, draft, lines_per_file=1)
+        list(pool.map(Files(rows.sparkSession).rename, paths, (f"{path.removesuffix('.txt')}.json" for path in paths)))
+
+
+def write_json_file(rows: DataFrame, path: str) -> None:
+    """Create one UTF-8 file with one JSON array of objects, nulls explicit.
 
-    A reader must hold an array whole, so each task starts a new file once it has filled one with `file_bytes`. With
-    None, one task streams all rows into a single file, however large. A task without rows writes an empty array.
+    All tasks turn rows into text, but a file has one writer: a last task streams that text out, a batch at a time.
     """
-    objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary").alias("text"))
-    files = Files(rows.sparkSession)
-    with _replacing(rows.sparkSession, folder) as draft:
-        if file_bytes is None:
-            lines, lines_per_file = objects.repartition(1).mapInArrow(_one_array, "text string"), 0
-        else:
-            lines, lines_per_file = objects.mapInArrow(partial(_arrays_of_size, file_bytes), "text string"), 1
-        lines.write.option("maxRecordsPerFile", lines_per_file).text(draft)
-        if not files.totals(files.last_match(f"{draft}/part-*"))[1]:
-            # Spark runs no task at all for a table that it knows to be empty.
-            rows.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(draft)
-
-
-def read_json_arrays(spark: SparkSession, folder: str, schema: DataType | str) -> DataFrame:
-    """One row per object in files that each hold a JSON array. A malformed file fails the read."""
-    return spark.read.json(folder, schema, multiLine=True, mode="FAILFAST", allowSingleQuotes=False)
+    files, lines = Files(rows.sparkSession), _as_objects(rows).repartition(1).mapInArrow(_one_array, "text string")
+    with files.temporary_folder(files.qualified(path).rpartition("/")[0]) as folder:
+        [written] = _write_arrays(lines, f"{folder}/parts", lines_per_file=0)
+        files.rename(written, path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """One row per object in an export or file of JSON arrays, however large. A malformed file fails the read."""
+    files = released_files(spark, path)
+    if not files:
+        raise FileNotFoundError(f"{path} holds no files")
+    if empty := [file.path for file in files if not file.size]:
+        raise ValueError(f"MALFORMED_RECORD: {empty[0]} is empty")
+    return read_items(spark, files, StructType.fromDDL(schema) if isinstance(schema, str) else schema)

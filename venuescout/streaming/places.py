@@ -66,13 +66,13 @@ def match_buildings(
 ) -> StreamingQuery:
     """Keep `matched_buildings` at the distinct candidates per BIN while map elements arrive.
 
-    The stream passes each candidate on once. It meets the `footprints`, which should be a stored table, only
-    within its batch: there its size is known, so a small batch is broadcast and the footprints stay in place.
+    The stream passes each candidate on once. The footprints are indexed when it starts, and a candidate meets them
+    only within its batch: there its size is known, so a small batch is broadcast and the index stays in place.
     """
-    subcategory = F.col("subcategory")
+    subcategory, cells = F.col("subcategory"), buildings.indexed(buildings.numbered(footprints))
 
     def apply(batch: Batch) -> None:
-        housed = buildings.housed(batch.rows, buildings.numbered(footprints), ["source_id", "subcategory"])
+        housed = buildings.housed(batch.rows, cells, ["source_id", "subcategory"])
         matches = materialize(housed.select("bin", "source_id", subcategory).distinct()).select(
             "bin",
             F.lit(1).alias("n_businesses"),
