@@ -59,6 +59,7 @@ def test_malformed_expressions(text):
 
 
 def test_tags_and_notices(spark):
+    reserved = "mit AND all-rights-reserved"
     cases = {
         "// SPDX-License-Identifier: (MIT OR GPL-3.0-only) AND MPL-2.0 */ x": ("(mit OR gpl-3) AND mpl-2", 0.4),
         "é spdx-license-identifier: GPL-2.0+ with Classpath-exception-2.0.": ("gpl-2 WITH classpath-exception-2", 0.4),
@@ -66,7 +67,17 @@ def test_tags_and_notices(spark):
         "SPDX-License-Identifier: Apache-2.0 applies. All rights reserved": ("apache-2 AND all-rights-reserved", 1.0),
         "SPDX-License-Identifier: LicenseRef-Own": ("licenseref-own", 0.9),
         "SPDX-License-Identifier: (MIT OR": ("unknown", 0.9),
-        "SPDX-License-Identifier": ("unknown", 0.9),
+        "SPDX-License-Identifier:": ("unknown", 0.9),
+        "The SPDX-License-Identifier tag goes on line one.": (None, 0.0),
+        "Under the MIT license. Do not copy or share the text. All rights reserved.": (reserved, 1.0),
+        "Under the MIT license, do not copy or share, all rights reserved": (reserved, 1.0),
+        "Photos: CC BY-NC. Questions or comments? Code under the MIT license.": ("cc-by-nc AND mit", 0.8),
+        "CC BY-NC 4.0. Or the MIT license": ("cc-by-nc AND mit", 0.8),
+        "GNU General Public License version 3 or any later version, MIT license": ("gpl-3 AND mit", 0.6),
+        "Apache License, Version 2.0, or\n# under the terms of the MIT license": ("apache-2 OR mit", 0.2),
+        "Licensed under Creative Commons Attribution Non-Commercial 4.0": ("cc-by-nc", 0.8),
+        "Creative Commons Attribution Share Alike 3.0": ("cc-by-sa", 0.6),
+        "Creative Commons Attribution-NoDerivs-NonCommercial": ("cc-by-nc-nd", 0.8),
         "Under the MIT License or, at your option, the Apache License, Version 2.0": ("mit OR apache-2", 0.2),
         "GNU General Public License, version 2 with the Classpath exception": ("gpl-2 WITH classpath-exception-2", 0.4),
         f"MIT license or CC BY-SA. {prose(1, 50)} or CC BY-NC-SA 4.0": ("(mit OR cc-by-sa) AND cc-by-nc-sa", 0.8),

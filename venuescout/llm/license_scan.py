@@ -1,7 +1,7 @@
 """Finding license notices and identifier tags in texts, and working out how far they restrict reuse.
 
 One Aho-Corasick automaton reads the words of all texts once. What it finds becomes license expressions: a tag
-is followed by one, and notices that stand close together form one through the "or" or "with" between them.
+and its colon are followed by one, and notices form one where an "or" or a "with" joins them within a sentence.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import permutations, product
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,6 +27,23 @@ from venuescout.llm.license_terms import (
 )
 from venuescout.llm.texts import Texts, Words, doc_id, map_texts, split_words
 
+# How the Creative Commons attribution license and its further terms are spelled, and which terms go together.
+_CC_SPELLINGS = {
+    "cc-by": ("cc by", "cc attribution", "creative commons attribution", "creative commons by"),
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+_CC_TERMS = (("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa"))
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for terms in _CC_TERMS:
+        for order in permutations(terms):
+            for words in product(*(_CC_SPELLINGS[part] for part in ("cc-by", *order))):
+                yield " ".join(words), "-".join(["cc-by", *terms])
+
+
 # The wording of common notices, and the label of the license or exception that each names.
 NOTICES = {
     "all rights reserved": "all-rights-reserved",
@@ -39,14 +57,7 @@ NOTICES = {
     "cc by 3": "cc-by",
     "cc by 4": "cc-by",
     "creative commons attribution": "cc-by",
-    "cc by nc": "cc-by-nc",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "cc by nc nd": "cc-by-nc-nd",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nd": "cc-by-nd",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
-    "creative commons attribution sharealike": "cc-by-sa",
+    **dict(_creative_commons()),
     "cc0 1 0": "cc0",
     "classpath exception": "classpath-exception-2",
     "gcc runtime library exception": "gcc-exception-3.1",
@@ -66,9 +77,17 @@ NOTICES = {
 TAG = "spdx license identifier"
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_AFTER_TAG = re.compile(rb"[a-z]+[ \t]*:?", re.IGNORECASE)
+_AFTER_TAG = re.compile(rb"[a-z]+[ \t]*:", re.IGNORECASE)
 _EXPRESSION_TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)", re.IGNORECASE)
-_MOST_WORDS_BETWEEN = 8
+
+# What may stand between two notices that an "or" or a "with" joins. "Or any later version" offers no other license.
+_MOST_WORDS_BETWEEN = 16
+_JOINING_WORDS = frozenset(
+    b"a alternatively an as at choice either international licence license licensed of option terms the under unported "
+    b"version your".split()
+)
+_LATER_VERSIONS = re.compile(rb"\bor (?:at your option )?(?:any )?(?:later|newer|higher) ")
+_END_OF_SENTENCE = re.compile(rb"[.!?][^\w\s]{0,3}\s|\n[ \t\r]*\n")
 
 _COLUMNS = (
     "n_words long, matches array<struct<word: long, words: int, phrase: string, label: string>>, "
@@ -119,6 +138,13 @@ def _read_expression(text: bytes, position: int) -> tuple[list[str], int]:
     return tokens, position
 
 
+def _conjunction(written: bytes, words: Texts) -> bytes | None:
+    """The one word by which a passage between two notices joins them, if it does so within a sentence."""
+    said = _LATER_VERSIONS.sub(b"", words.data.tobytes()).split()
+    telling = [word for word in said if word not in _JOINING_WORDS and not word.isdigit()]
+    return telling[0] if len(telling) == 1 and not _END_OF_SENTENCE.search(written) else None
+
+
 def _statements(text: bytes, words: Texts, origins: np.ndarray, matches: Sequence[_Match]) -> Iterator[list[str]]:
     """The tokens of each expression in one text. A match that begins inside an earlier one adds nothing."""
     chain: list[str] = []
@@ -126,16 +152,19 @@ def _statements(text: bytes, words: Texts, origins: np.ndarray, matches: Sequenc
     for match in matches:
         if match.word < next_word:
             continue
-        is_close = chain and match.word - next_word <= _MOST_WORDS_BETWEEN
-        between = set(words.between(next_word, match.word)) if is_close else set()
+        joined_by = None
+        if chain and match.word - next_word <= _MOST_WORDS_BETWEEN:
+            passage = text[origins[next_word - 1] : origins[match.word]]
+            joined_by = _conjunction(passage, words.between(next_word, match.word))
         next_word = match.word + match.words
         if match.phrase == TAG:
-            tokens, end = _read_expression(text, _AFTER_TAG.match(text, origins[next_word - 1]).end())
-            yield from filter(None, [chain, tokens or [UNKNOWN]])
-            chain, next_word = [], int(origins.searchsorted(end))
+            if colon := _AFTER_TAG.match(text, origins[next_word - 1]):
+                tokens, end = _read_expression(text, colon.end())
+                yield from filter(None, [chain, tokens or [UNKNOWN]])
+                chain, next_word = [], int(origins.searchsorted(end))
         elif match.label in EXCEPTIONS:
-            chain += ["WITH", match.label] if b"with " in between and chain[-1] not in EXCEPTIONS else []
-        elif b"or " in between:
+            chain += ["WITH", match.label] if joined_by == b"with" and chain[-1] not in EXCEPTIONS else []
+        elif joined_by == b"or":
             chain += ["OR", match.label]
         else:
             yield from filter(None, [chain])
