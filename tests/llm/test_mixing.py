@@ -60,7 +60,7 @@ def test_the_shuffle_is_a_permutation_of_any_size(spark):
 def test_odd_rows(spark, at_any_size):
     docs = odd_documents(spark)
     mix = queries.usual_mix(docs)
-    _check_usual_mix(mix.usage(), ODD_ROWS)
+    _check_usual_mix(mix.usage().drop("placed"), ODD_ROWS)
     mixed, words = mix.documents(), Counter()
     assert mixed.columns == docs.columns and not runs_python(mixed) and not runs_python(mix.usage())
     for key, text, clashing in rows_of(mixed, "doc_id", "text", "size"):
@@ -124,10 +124,31 @@ def test_a_mix_larger_than_all_caps_takes_the_caps(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])
 def test_a_corpus_without_words(spark, rows):
     mix = queries.usual_mix(documents(spark, rows))
-    assert rows_of(mix.usage()) == [(key, 0, 0, 0.0, 0, source) for key, _, source in rows]
+    assert rows_of(mix.usage()) == [(key, 0, 0, 0.0, 0, source, []) for key, _, source in rows]
     assert mix.documents().isEmpty()
 
 
+def test_documents_come_in_the_order_of_their_shards_and_slots(spark):
+    rows = [(key, " ".join(f"{key}/{at}" for at in range(key % 37)), "xyz"[key % 3]) for key in range(120)]
+    mix = mix_sources(documents(spark, rows), {"x": 5, "y": 2, "z": 1}, block_tokens=8, shard_blocks=20)
+    layout = rows_of(mix.layout(), "shard", "slot", "position", "doc_id", "epoch", "first_token", "tokens")
+    joints = {(key, epoch, first + tokens) for *_, key, epoch, first, tokens in layout}
+    first_words = [f"{key}/{first}" for *_, key, epoch, first, _ in layout if (key, epoch, first) not in joints]
+    assert layout[-1][0] > 5 and [row.text.split()[0] for row in mix.documents().collect()] == first_words
+    placed = {key: [(row[0], row[1], row[-1]) for row in layout if row[3] == key] for key, *_ in rows}
+    assert dict(rows_of(mix.usage(), "doc_id", "placed")) == placed
+
+
+def test_the_query_deals_every_source_over_its_shards(spark, tmp_path):
+    docs = spark.range(1_800).selectExpr("id AS doc_id", "repeat('a ', 10240) AS text", "string(id % 3) AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = queries.source_mix(spark, str(tmp_path)).selectExpr("source", "inline(placed)")
+    blocks = {row[:2]: row[2] for row in rows_of(pieces.groupBy("shard", "source").count())}
+    for shard, size in enumerate([16_384, 18_000 - 16_384]):
+        for source, share in {"0": 5 / 8, "1": 2 / 8, "2": 1 / 8}.items():
+            assert blocks[shard, source] == pytest.approx(size * share, abs=4 * (size * share * (1 - share)) ** 0.5)
+
+
 def test_the_query_on_the_sample(spark, sample):
     rows = sample_rows(sample.folder, "documents", "doc_id", "text", "source")
-    _check_usual_mix(queries.source_mix(spark, sample.folder), rows)
+    _check_usual_mix(queries.source_mix(spark, sample.folder).drop("placed"), rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -11,10 +12,12 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, folded, odd_documents, words_of
 from tests.support import rows_of
 from venuescout.llm import queries
+from venuescout.llm.quality import quality_score
 from venuescout.llm.simhash import find_near_duplicates
 from venuescout.scratch import materialize
 
 STAGES = dict(corpus_pipeline.STAGES)
+LABELLED = ("documents", "labels")
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -28,6 +31,23 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, sample, name):
     assert materialize(STAGES[name](spark, documents(spark, []), sample.folder)).isEmpty()
 
 
+def test_what_the_first_four_stages_keep_of_odd_rows(spark, sample):
+    def kept(name: str) -> Counter:
+        return Counter(rows_of(STAGES[name](spark, odd_documents(spark), sample.folder), "doc_id", "text"))
+
+    def rows_at(*positions: int) -> Counter:
+        return Counter(ODD_ROWS[position][:2] for position in positions)
+
+    model = queries.usual_quality_model(*(queries.read_table(spark, sample.folder, name) for name in LABELLED))
+    scores = rows_of(documents(spark, ODD_ROWS), "doc_id", "text", quality_score(model))
+    assert kept("quality_classifier") == Counter((key, text) for key, text, score in scores if score >= 0.5)
+    assert kept("exact_dedup") == rows_at(1, 2, 4, 5, 6, 7, 8, 10, 12, 16)
+    assert kept("simhash_near_dedup") == rows_at(0, 3, 5, 6, 7, 8, 10, 12, 15)
+    mixed = kept("source_mixing")
+    assert all(any(key == own and part in (text or "") for own, text, _ in ODD_ROWS) for key, part in mixed)
+    assert sum(len(words_of(text)) for _, text in mixed.elements()) == sum(len(words_of(row[1])) for row in ODD_ROWS)
+
+
 def test_every_decision_takes_effect(spark, sample):
     tables = [queries.read_table(spark, sample.folder, "documents")]
     for stage in list(STAGES.values())[:-1]:
@@ -46,5 +66,8 @@ def test_every_decision_takes_effect(spark, sample):
         words[key] += len(words_of(text))
     assert words == Counter(dict(rows_of(queries.usual_mix(tables[3]).usage(), "doc_id", "taken")))
 
-    tokens = rows_of(corpus_pipeline.run(spark, sample.folder), "doc_id", "decoded_sha256")
-    assert tokens == sorted((key, hashlib.sha256(text.encode()).hexdigest()) for key, text, _ in mixed)
+    tokens = corpus_pipeline.run(spark, sample.folder).select("doc_id", "decoded_sha256")
+    assert rows_of(tokens) == sorted((key, hashlib.sha256(text.encode()).hexdigest()) for key, text, _ in mixed)
+    in_order = [row.doc_id for row in queries.usual_mix(tables[3]).documents().collect()]
+    out_of_order = set(pairwise(row.doc_id for row in tokens.collect())) - set(pairwise(in_order))
+    assert len(out_of_order) < len(tables[4].inputFiles())

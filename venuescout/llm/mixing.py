@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from venuescout.functions.arrays import let
 from venuescout.llm.rows import ROW_KEY, keyed, row_key, thin_out
 from venuescout.llm.texts import doc_id
 from venuescout.operators.skew import skew_join
@@ -29,6 +30,7 @@ _PART_BITS = 12
 _TICKET_CELLS = 4096
 _SHUFFLE_ROUNDS = 24
 _TWINS_AT_ONCE = 4096
+_PLACE = ("shard", "slot", "position")
 
 
 def _div(a: Column, b: Column | int) -> Column:
@@ -180,41 +182,52 @@ class Mix:
 
     def layout(self) -> DataFrame:
         """What fills each `shard` and `slot`: from `position` on, `tokens` tokens of `doc_id` from `first_token`."""
-        columns = ["shard", "slot", "position", "source", "epoch", "block", "doc_id", "first_token", "tokens"]
+        columns = [*_PLACE, "source", "epoch", "block", "doc_id", "first_token", "tokens"]
         return self._pieces.where("tokens > 0").select(*columns)
 
     def usage(self) -> DataFrame:
-        """For every input row: `doc_id`, `size`, `source_size`, `target`, the tokens `taken` in all, and `source`."""
-        taken = self._pieces.groupBy("row", "doc_id", "size", "stream").agg(F.sum("tokens").alias("taken"))
+        """For every input row: `doc_id`, `size`, `source_size`, `target`, the tokens `taken` in all, and `source`.
+
+        `placed` lists in order each `shard` and `slot` that has some of its `tokens`.
+        """
+        places = F.collect_list(F.when(F.col("tokens") > 0, F.struct("shard", "slot", "tokens")))
+        totals = F.sum("tokens").alias("taken"), F.sort_array(places).alias("placed")
+        taken = self._pieces.groupBy("row", "doc_id", "size", "stream").agg(*totals)
         described = skew_join(taken, self.sources.select("stream", "source", "source_size", "target"), ["stream"])
-        return described.select("doc_id", "size", "source_size", "target", "taken", "source")
+        return described.select("doc_id", "size", "source_size", "target", "taken", "source", "placed")
 
     def documents(self) -> DataFrame:
         """The mixed corpus, in the columns of the input: a row for each passage of a document in each pass.
 
         A document that a pass takes whole is unchanged. Of any other, each unbroken stretch of taken words becomes
-        the text of one row, with the white space that followed each word.
+        the text of one row, with the white space that followed each word. Rows are in the order in which the shards
+        and their slots reach their first words.
         """
-        starts, stops = F.collect_set("first_token"), F.collect_set(F.col("first_token") + F.col("tokens"))
+        start, stop = F.col("first_token"), F.col("first_token") + F.col("tokens")
+        stops = F.collect_set(stop)
+        pieces = F.collect_list(F.struct(start.cast("int").alias("start"), F.struct(*_PLACE).alias("place")))
         passes = self._pieces.where("tokens > 0").groupBy(*ROW_KEY, "row", "epoch", "size")
         passes = passes.agg(
             (F.sum("tokens") == F.col("size")).alias("whole"),
-            F.sort_array(F.array_except(starts, stops)).cast("array<int>").alias("starts"),
-            F.sort_array(F.array_except(stops, starts)).cast("array<int>").alias("stops"),
+            F.sort_array(pieces).alias("starts"),
+            stops.alias("joints"),
+            F.sort_array(F.array_except(stops, F.collect_set(start))).cast("array<int>").alias("stops"),
         )
+        starts = F.filter("starts", lambda piece: ~F.array_contains("joints", piece.start))
+        passes = passes.withColumn("starts", starts).drop("joints")
         # Twins have passes of their own, and each pass needs just one of them for its text.
         originals = thin_out(keyed(self.docs, self._key), self._sizes.withColumn("kept", F.lit(True)))
         text = F.col("document")[self._text_column].cast("string")
 
         def passages(words: Column) -> Column:
-            return F.zip_with("starts", "stops", lambda a, b: F.array_join(F.slice(words, a + 1, b - a), ""))
+            return F.zip_with("starts.start", "stops", lambda a, b: F.array_join(F.slice(words, a + 1, b - a), ""))
 
-        # Passing the words through a one-element array has them found once, not once per passage.
-        cut = F.flatten(F.transform(F.array(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0)), passages))
-        taken = F.explode(F.when(F.col("whole"), F.array(text)).otherwise(cut))
-        rows = skew_join(passes, originals, ROW_KEY).select("document", taken.alias("passage"))
+        cut = let(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0), passages)
+        taken = F.posexplode(F.when(F.col("whole"), F.array(text)).otherwise(cut))
+        rows = skew_join(passes, originals, ROW_KEY).select("document", "starts", taken.alias("index", "passage"))
         replaced = F.col("document").withField(self._text_column, F.col("passage"))
-        return rows.select(replaced.alias("document")).select("document.*")
+        placed = rows.select(replaced.alias("document"), F.expr("starts[index].place AS place"))
+        return placed.orderBy(*(f"place.{name}" for name in _PLACE)).select("document.*")
 
 
 def mix_sources(
