@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import rows_of, table
-from venuescout.llm import queries
+from venuescout.llm import neighbors, queries
 from venuescout.llm.collision_index import CollisionIndex, Hashing
 from venuescout.llm.neighbors import nearest_neighbors
 
@@ -55,16 +55,34 @@ def test_recall(spark, kind, block_rows):
     assert _recall(found, vectors, 10) >= 0.95
 
 
-def test_most_vectors_are_never_verified(monkeypatch):
-    vectors, verified, verify = _vectors("sphere", 20_000), [], CollisionIndex._verify
+def test_most_vectors_are_never_verified_and_fewer_still_above_a_floor():
+    vectors = _vectors("sphere", 20_000)
+    index = CollisionIndex(vectors, Hashing())
+    alone, floored = (
+        sum(hits.verified for hits in index.search(vectors[:50], 10, np.arange(50), floor)) for floor in (-np.inf, 0.6)
+    )
+    assert 4 * floored < alone < 0.15 * 50 * len(vectors)
 
-    def counting(index, query, rows, count):
-        verified.append(len(rows))
-        return verify(index, query, rows, count)
 
-    monkeypatch.setattr(CollisionIndex, "_verify", counting)
-    CollisionIndex(vectors, Hashing()).search(vectors[:50], 10, np.arange(50))
-    assert sum(verified) < 0.15 * 50 * len(vectors)
+def test_counters_that_are_carried_over_equal_counting_anew():
+    vectors = _vectors("sphere", 256)
+    index = CollisionIndex(vectors, Hashing())
+    centers = vectors[:1] @ index._directions.T
+    for small, large in [(0.02, 0.5), (0.5, 0.6), (0.6, 50.0)]:
+        (first, stop), (new_first, new_stop) = index._windows(centers, small), index._windows(centers, large)
+        gained = index._gained_collisions(np.append(new_first, stop), np.append(first, new_stop))
+        assert (index._first_collisions(first, stop) + gained == index._first_collisions(new_first, new_stop)).all()
+
+
+def test_bands_of_short_vectors_are_never_visited(spark, monkeypatch):
+    stored, store = [], neighbors.materialize
+    monkeypatch.setattr(neighbors, "materialize", lambda frame: stored.append(store(frame)) or stored[-1])
+    vectors = _vectors("lengths").astype(np.float32).astype(float)
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    found = nearest_neighbors(rows, rows.where("vec_id % 20 = 0"), 10, block_rows=300, batch_rows=100)
+    assert _recall(found, vectors, 10) >= 0.95
+    all_bands, visited = (max(rows_of(frame, "band"))[0] for frame in (stored[0], stored[-1]))
+    assert visited < all_bands / 2
 
 
 def test_odd_rows_ties_and_too_few_candidates(spark):

@@ -3,7 +3,8 @@
 The block is kept as one sorted array per random projection. Around a query's own value, each array has a window
 as wide as the search radius allows, and a vector collides with the query once for each window that it lies in.
 Vectors with enough collisions are verified. While that has not produced enough results within the radius, the
-radius grows and with it the windows; nothing is hashed anew.
+radius grows and with it the windows. Nothing is hashed or counted anew: only the entries that the windows gain add to
+the counters, and only the vectors that thereby reach the threshold are verified.
 
 Largest inner product becomes least distance once the vectors are scaled into the unit ball and lifted onto the
 sphere by one more coordinate, in which queries are 0 (Neyshabur and Srebro, 2015).
@@ -17,6 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from venuescout.operators.batches import ranges
+
 # Half a window, per unit of radius. Near this width, counts best separate distances that differ only a little.
 _REACH = 1.6
 _GROWTH = 1.5
@@ -40,10 +43,11 @@ class Hashing(NamedTuple):
 
 
 class Hits(NamedTuple):
-    """Rows of the block and their inner products with one query, best first."""
+    """Rows of the block and their inner products with one query, best first, out of so many `verified`."""
 
     rows: np.ndarray
     scores: np.ndarray
+    verified: int
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -61,12 +65,15 @@ class CollisionIndex:
         directions = np.random.default_rng(hashing.seed).standard_normal((hashing.projections, vectors.shape[1] + 1))
         self._directions = directions[:, :-1]
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)])
-        self._sorted = directions @ lifted.T
-        # Where each vector stands in each sorted array.
-        self._places = np.empty(self._sorted.shape, np.min_scalar_type(len(vectors)))
-        for values, places in zip(self._sorted, self._places):
-            order = np.argsort(values)
-            values[:], places[order] = values[order], np.arange(len(vectors))
+        projected = directions @ lifted.T
+        # The vector at each place of each sorted array, and the place of each vector.
+        self._order = np.argsort(projected, axis=1).astype(np.min_scalar_type(len(vectors)))
+        self._places = np.empty_like(self._order)
+        np.put_along_axis(self._places, self._order, np.arange(len(vectors)), axis=1)
+        # Shifted apart, the sorted arrays make one, in which a single search finds the windows of all.
+        self._beyond = np.abs(projected).max() + 1
+        self._shifts = 2 * self._beyond * np.arange(hashing.projections)
+        self._sorted = (np.take_along_axis(projected, self._order, axis=1) + self._shifts[:, None]).ravel()
 
     def _distance(self, score_per_length: np.ndarray | float) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * score_per_length / self._scale, 0))
@@ -77,45 +84,63 @@ class CollisionIndex:
         scores = np.sort((pilots / _lengths(pilots)[:, None]) @ self._vectors.T, axis=1)
         return max(float(np.median(self._distance(scores[:, -min(count + 1, scores.shape[1])]))), _LEAST_RADIUS)
 
-    def _windows(self, centers: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per sorted array and query, the first place inside the window and the number of places."""
-        firsts, widths = np.empty((2, *centers.shape), self._places.dtype)
-        for projection, values in enumerate(self._sorted):
-            firsts[projection] = first = values.searchsorted(centers[projection] - _REACH * radii)
-            widths[projection] = values.searchsorted(centers[projection] + _REACH * radii, "right") - first
-        return firsts, widths
-
-    def _frequent(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        """Per query and vector, whether the vector lies in enough of the query's windows."""
-        collisions = np.zeros((firsts.shape[1], len(self._vectors)), np.min_scalar_type(len(firsts)))
-        for places, first, width in zip(self._places, firsts[:, :, None], widths[:, :, None]):
-            # A place before the window wraps around to a number beyond any width that fits after `first`.
-            collisions += (places - first < width).view(np.uint8)
-        return collisions >= self._threshold
-
-    def _verify(self, query: np.ndarray, rows: np.ndarray, count: int) -> Hits:
-        scores = np.einsum("ij,j->i", self._vectors[rows], query)
+    def _windows(self, centers: np.ndarray, radius: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """Where the window around each center starts and stops, in all sorted arrays laid end to end."""
+        low, high = (np.clip(centers + side * _REACH * radius, -self._beyond, self._beyond) for side in (-1, 1))
+        return self._sorted.searchsorted(low + self._shifts), self._sorted.searchsorted(high + self._shifts, "right")
+
+    def _first_collisions(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Per query and vector, in how many of the query's first windows the vector lies."""
+        size, kind = len(self._vectors), self._places.dtype
+        collisions = np.zeros((len(firsts), size), np.min_scalar_type(len(self._places)))
+        starts, widths = (values.T.astype(kind)[:, :, None] for values in (firsts % size, stops - firsts))
+        for places, start, width in zip(self._places, starts, widths):
+            # A place before the window wraps around to a number beyond any width that fits after its start.
+            collisions += (places - start < width).view(np.uint8)
+        return collisions
+
+    def _gained_collisions(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Per vector, how often it stands in some further stretches of the sorted arrays."""
+        return np.bincount(self._order.ravel()[ranges(firsts, stops)[1]], minlength=len(self._vectors))
+
+    def _verify(self, query: np.ndarray, rows: np.ndarray, earlier: Hits, count: int) -> Hits:
+        verified, scores = earlier.verified + len(rows), np.einsum("ij,j->i", self._vectors[rows], query)
+        rows, scores = np.append(earlier.rows, rows), np.append(earlier.scores, scores)
         if len(rows) > count:
             contenders = scores >= np.partition(scores, -count)[-count]
             rows, scores = rows[contenders], scores[contenders]
-        best = np.argsort(-scores, kind="stable")[:count]
-        return Hits(rows[best], scores[best])
+        best = np.lexsort((rows, -scores))[:count]
+        return Hits(rows[best], scores[best], verified)
+
+    def search(
+        self, queries: np.ndarray, count: int, excluded: np.ndarray, floors: np.ndarray | float = -np.inf
+    ) -> list[Hits]:
+        """The best `count` verified rows for each query, other than its `excluded` row (-1 for none).
 
-    def search(self, queries: np.ndarray, count: int, excluded: np.ndarray) -> list[Hits]:
-        """The best `count` verified rows for each query, other than its `excluded` row (-1 for none)."""
+        A query that already has enough results at a score of its `floors` looks no further than for better ones.
+        """
         lengths = _lengths(queries)
-        centers = self._directions @ (queries / lengths[:, None]).T
-        radii = np.full(len(queries), self._first_radius(count))
-        step = max(_COUNTERS_AT_ONCE // len(self._vectors), 1)
-        finished: dict[int, Hits] = {}
-        while waiting := [query for query in range(len(queries)) if query not in finished]:
-            firsts, widths = self._windows(centers[:, waiting], radii[waiting])
-            for part in (slice(start, start + step) for start in range(0, len(waiting), step)):
-                for query, frequent in zip(waiting[part], self._frequent(firsts[:, part], widths[:, part])):
-                    rows = np.flatnonzero(frequent)
-                    hits = self._verify(queries[query], rows[rows != excluded[query]], count)
-                    needed = self._distance(hits.scores[-1] / lengths[query]) if len(hits.rows) == count else np.inf
-                    if needed <= radii[query] or len(rows) == len(self._vectors):
-                        finished[query] = hits
-                    radii[query] = np.fmin(radii[query] * _GROWTH, needed)
-        return [finished[query] for query in range(len(queries))]
+        centers = (queries / lengths[:, None]) @ self._directions.T
+        limits = np.maximum(self._distance(floors / lengths), _LEAST_RADIUS)
+        radii = np.minimum(self._first_radius(count), limits)
+
+        def widen(query: int, first: np.ndarray, stop: np.ndarray, collisions: np.ndarray) -> Hits:
+            hits, radius = Hits(np.empty(0, np.int64), np.empty(0), 0), radii[query]
+            is_unseen = np.arange(len(collisions)) != excluded[query]
+            while True:
+                rows = np.flatnonzero(is_unseen & (collisions >= self._threshold))
+                hits, is_unseen[rows] = self._verify(queries[query], rows, hits, count), False
+                reached = self._distance(hits.scores[-1] / lengths[query]) if len(hits.rows) == count else np.inf
+                needed = np.fmin(reached, limits[query])
+                if needed <= radius or not is_unseen.any():
+                    return hits
+                radius = np.fmin(radius * _GROWTH, needed)
+                new_first, new_stop = self._windows(centers[query], radius)
+                gained = self._gained_collisions(np.append(new_first, stop), np.append(first, new_stop))
+                first, stop, collisions = new_first, new_stop, collisions + gained
+
+        found, step = [], max(_COUNTERS_AT_ONCE // len(self._vectors), 1)
+        for start in range(0, len(queries), step):
+            firsts, stops = self._windows(centers[start : start + step], radii[start : start + step, None])
+            found += map(widen, range(start, start + step), firsts, stops, self._first_collisions(firsts, stops))
+        return found

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product.
 
-The vectors are dealt by id into blocks and the queries into batches, both of bounded size, so copies of one
-vector spread like any others. A task indexes one block and searches it for one batch. Spark then keeps the best
-results of each query over all blocks.
+The vectors are sorted into bands by length, and a band is dealt by id into blocks of bounded size, so copies of one
+vector spread like any others. Each query first searches one block of the longest band. The last of those results is a
+floor that others must beat: it rules out all bands whose vectors are too short, and limits the radius in the rest.
+A task indexes one block for a large batch of queries, and Spark keeps the best results of each query over all blocks.
 """
 
 from __future__ import annotations
@@ -11,48 +12,69 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuescout.functions.arrays import let, total
 from venuescout.llm.collision_index import CollisionIndex, Hashing
+from venuescout.operators.skew import skew_join
 from venuescout.operators.tables import top_per_group
-from venuescout.scratch import materialize_all
+from venuescout.scratch import materialize, materialize_all
 
-_TILE = ["dimensions", "block", "batch"]
+_BLOCK = ["dimensions", "band", "block"]
+_TILE = [*_BLOCK, "batch"]
 _MOST_TASKS = 100_000
 
+# Vectors whose lengths differ by less than about this factor are never in different bands.
+_LENGTH_STEP = 1.1
+_ROUNDING = 1e-9
+
+
+def _length(vector: Column) -> Column:
+    """Dividing by the largest component first keeps the squares from overflowing or vanishing."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")
+    return let(largest, lambda unit: unit * F.sqrt(total(vector, lambda value: (value / unit) * (value / unit))))
+
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """One finite, non-zero `vector` per `id`."""
+    """One finite, non-zero `vector` per `id`, with its `dimensions` and `length`."""
     vector = F.col("vector")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     usable = named.where(F.col("id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
-    return usable.groupBy("id").agg(F.min(vector).alias("vector"))
+    distinct = usable.groupBy("id").agg(F.min(vector).alias("vector"))
+    return distinct.withColumns({"dimensions": F.size(vector), "length": _length(vector)})
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _one_of(parts: Column | int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors with their `band` and `block`, and for each band its number of `blocks` and its `longest` vector."""
+    graded = vectors.withColumn("grade", F.round(F.log(_LENGTH_STEP, "length")))
+    grades = graded.groupBy("dimensions", "grade").agg(F.count("*").alias("rows"), F.max("length").alias("longest"))
+    longer = F.sum("rows").over(Window.partitionBy("dimensions").orderBy(F.desc("grade"))) - F.col("rows")
+    band = Window.partitionBy("dimensions", "band")
+    sizes = {"blocks": F.ceil(F.sum("rows").over(band) / block_rows), "longest": F.max("longest").over(band)}
+    grades = materialize(grades.withColumn("band", F.floor(longer / block_rows)).withColumns(sizes))
+    placed = skew_join(graded, grades, ["dimensions", "grade"]).withColumn("block", _one_of(F.col("blocks")))
+    return placed.select(*_BLOCK, "id", "vector"), grades.select("dimensions", "band", *sizes).distinct()
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in ascending order, and their vectors in double precision."""
-    ids, values = rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(ids)
-    return ids[order], values.reshape(len(ids), -1)[order].astype(np.float64)
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
 
 
 def _search_tile(block: pa.Table, batch: pa.Table, count: int, hashing: Hashing, skip_own_id: bool) -> pa.Table:
     if not len(block) or not len(batch):
         return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-    (ids, vectors), (query_ids, queries) = _unpack(block), _unpack(batch)
+    block = block.sort_by("id")
+    ids, query_ids = block["id"].to_numpy(), batch["id"].to_numpy()
     own_rows = np.where(skip_own_id & np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
-    rows, scores = zip(*CollisionIndex(vectors, hashing).search(queries, count, own_rows))
-    asked_by = np.repeat(query_ids, [len(found) for found in rows])
+    found = CollisionIndex(_vectors(block), hashing).search(_vectors(batch), count, own_rows, batch["floor"].to_numpy())
+    rows, scores, _ = zip(*found)
+    asked_by = np.repeat(query_ids, [len(own) for own in rows])
     return pa.table({"query_id": asked_by, "vec_id": ids[np.concatenate(rows)], "score": np.concatenate(scores)})
 
 
@@ -63,7 +85,8 @@ def nearest_neighbors(
     *,
     skip_own_id: bool = True,
     hashing: Hashing = Hashing(),
-    block_rows: int = 60_000,
+    block_rows: int = 16_384,
+    batch_rows: int = 131_072,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -80,20 +103,33 @@ def nearest_neighbors(
     if count < 1:
         raise ValueError(f"count must be positive, not {count}")
     vectors, queries = materialize_all(*(_usable(rows, id_column, vector_column) for rows in (vectors, queries)))
-    blocks = max(math.ceil(vectors.count() / block_rows), 1)
-    # A query's results do not depend on its batch, so a small search is cut finer to keep all cores busy.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    batches = max(math.ceil(queries.count() / block_rows), math.ceil(cores / blocks))
-
-    def tiled(rows: DataFrame, block: Column, batch: Column) -> DataFrame:
-        tiles = rows.select("*", F.size("vector").alias("dimensions"), block.alias("block"), batch.alias("batch"))
-        return tiles.repartition(min(4 * blocks * batches, _MOST_TASKS), *_TILE)
+    placed, bands = _in_blocks(vectors, block_rows)
+    batches = max(math.ceil(queries.count() / batch_rows), 1)
+    tasks = min(4 * batches * (vectors.count() // block_rows + 1), _MOST_TASKS)
 
-    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
+    def search_tile(block: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(block, batch, count, hashing, skip_own_id)
 
-    indexed = tiled(vectors, _one_of(blocks), _each_of(batches)).groupBy(*_TILE)
-    asked = tiled(queries, _each_of(blocks), _one_of(batches)).groupBy(*_TILE)
-    hits = indexed.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    def search(visits: DataFrame) -> DataFrame:
+        batch = F.pmod(F.hash("id"), F.lit(batches)).alias("batch")
+        asked = visits.select(*_BLOCK, batch, "id", "vector", "floor")
+        visited = placed.join(materialize(asked.select(*_TILE).distinct()), _BLOCK)
+        # Naming the columns anew tells Spark that the two sides are different tables.
+        blocks, asked = (rows.toDF(*rows.columns).repartition(tasks, *_TILE) for rows in (visited, asked))
+        both = blocks.groupBy(*_TILE).cogroup(asked.groupBy(*_TILE))
+        return both.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+    def best(hits: DataFrame) -> DataFrame:
+        return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+    first_block = _one_of(F.col("blocks"))
+    starting = skew_join(queries, bands.where("band = 0"), ["dimensions"])
+    first = materialize(best(search(starting.withColumns({"block": first_block, "floor": F.lit(-math.inf)}))))
+
+    floors = first.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS floor")
+    bounded = queries.join(floors, "id", "left").fillna({"floor": -math.inf})
+    may_beat_floor = F.col("longest") * F.col("length") * (1 + _ROUNDING) >= F.col("floor")
+    visits = skew_join(bounded, bands, ["dimensions"], where=may_beat_floor)
+    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = search(visits.where((F.col("band") > 0) | (F.col("block") != first_block)))
+    return best(others.union(first.drop("rank"))).select("query_id", "rank", "vec_id", "score")
