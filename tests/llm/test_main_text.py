@@ -1,4 +1,4 @@
-"""Main-text extraction on pages of several layouts. All pages, adverts and reader comments are made up for the tests."""
+"""Main-text extraction on pages of several layouts. All pages and reader comments are made up for the tests."""
 
 from __future__ import annotations
 
@@ -30,12 +30,14 @@ FIRST, SECOND, ASIDE = (" ".join(prose(seed, words).split()) for seed, words in
 STORY = f"<h1>A title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"A title\n\n{FIRST}\n\n{SECOND}\n\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(6)) + "</ul>"
+SCRAPS = "< > / = \" ' <!-- --> <p> </p> <a <h1> </div> <div> <td> <br> <script> &# x nav".split()
 
 LAYOUTS = {
     "named elements": f"""
         <header><h1>Site</h1><p>{ASIDE}</p></header><nav>{MENU}</nav><main><article>{STORY}</article>
         <section id="comments"><article><p>{ASIDE * 9}</p></article></section></main>
-        <aside><p>{ASIDE}</p></aside><form><label>Mail</label><input><button>Send</button></form><footer>{ASIDE}</footer>
+        <aside><p>{ASIDE}</p></aside><form><label>Mail</label><input><button>Send</button></form>
+        <footer>{ASIDE}</footer>
     """,
     "named classes": f"""
         <body class="has-sidebar"><div id="cookieNotice">{ASIDE}</div><div class="top-menu">{MENU}</div>
@@ -51,7 +53,8 @@ LAYOUTS = {
     """,
     "inserts": f"""
         <article><header><h1>A title</h1></header><div class="share">{MENU}</div><p>{FIRST}<p class="ad">{ASIDE}
-        <p>{SECOND}</p><aside>{MENU * 3}</aside><p hidden>{ASIDE}</p><p>End.</p><footer>{ASIDE}</footer></article>{ASIDE}
+        <p>{SECOND}</p><aside>{MENU * 3}</aside><p hidden>{ASIDE}</p><p>End.</p>
+        <footer>{ASIDE}</footer></article>{ASIDE}
     """,
     "inserts without an article": f"""
         <div><h1>A title</h1><div class="advert">{MENU}</div><p>{FIRST}</p><p>{SECOND}</p>
@@ -90,7 +93,7 @@ def test_layouts_that_no_labelled_page_showed(trained, layout):
     ("page", "text"),
     [
         ("<P>caf&eacute; &amp;lt; &#x1F3A8;&nbsp;\n un<b>broken</b><br>line", "café &lt; 🎨 unbroken line"),
-        ('<p title="a > b">1 < 2<!-- <p>no</p> --> holds<script>"</p><p>no"</SCRIPT > here<style>p{}', "1 < 2 holds here"),
+        ('<p title="a > b">1 < 2<!-- <p>no</p> --> is<script>"</p><p>no"</SCRIPT > true<style>p{}', "1 < 2 is true"),
         ("<p>Buy:</p><ul><li>milk<li>eggs</ul><table><tr><td>a<td>b</table>", "Buy:\n\nmilk\n\neggs\n\na\n\nb"),
         ('<p>For more on this see <a href="/a">that</a> <a href="/b">page</a>', "For more on this see that page"),
         ("<article>one two</article><article>three four</article>", "one two"),
@@ -103,7 +106,7 @@ def test_markup_is_read_as_a_browser_reads_it(trained, page, text):
     assert main_text(page, trained) == text
 
 
-@given(st.lists(st.sampled_from("< > / = \" ' <!-- --> <p> </p> <a <h1> </div> <div> <td> <br> <script> &# x nav".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(max_examples=500, deadline=None)
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts), UNTRAINED).split("\n\n"))
@@ -125,7 +128,7 @@ def test_labels_teach_that_a_list_of_links_is_content(spark):
 
 
 def test_only_a_single_article_labels_its_page(spark):
-    pages = ["🎨<ARTICLE id=a>\nx</article >", "<article>x</article><article>y</article>", "<articles>x", "<article>", None]
+    pages = ["🎨<ARTICLE id=a>\nx</article >", "<article>x</article>" * 2, "<articles>x", "<article>", None]
     labelled = self_labelled(table(spark, PAGES, [(1, "", page) for page in pages]))
     assert rows_of(labelled) == [(pages[0], 2, 17)]
 
@@ -133,12 +136,14 @@ def test_only_a_single_article_labels_its_page(spark):
 def test_odd_rows(spark):
     paragraphs = [f"Paragraph {number}." for number in range(50_000)]
     long_page = "<div>" * 50_000 + "<p><b>".join(paragraphs) + "</i>" * 50_000 + "<a " * 50_000
-    cases = [(1, None, None, ""), (2, "", "", ""), (None, "u", " <p>\t</p>", ""), (4, "u", long_page, "\n\n".join(paragraphs))]
+    cases = [(1, None, None, ""), (2, "", "", ""), (None, "u", " <p>\t</p>", "")]
+    cases += [(4, "u", long_page, "\n\n".join(paragraphs))]
     cases += [(5, "u", "<article>🎨 \x00</article>", "🎨 \x00")] * 2
     pages = with_clashing_columns(table(spark, PAGES, [case[:3] for case in cases]))
     pages = pages.withColumnsRenamed({"spans": "text", "ids": "n_chars", "size": "content_start"})
     assert_same_rows(
-        extract_main_text(pages, fit_weights(self_labelled(pages))), [(key, url, text, len(text)) for key, url, _, text in cases]
+        extract_main_text(pages, fit_weights(self_labelled(pages))),
+        [(key, url, text, len(text)) for key, url, _, text in cases],
     )
     nothing = table(spark, PAGES, [])
     assert fit_weights(self_labelled(nothing)) == UNTRAINED and extract_main_text(nothing, UNTRAINED).isEmpty()

@@ -85,7 +85,7 @@ def test_the_most_repetitive_text_gives_the_same_runs_in_steps_of_any_size(monke
 
 def test_runs_nest_and_overlap_but_stay_within_their_text(spark):
     verse = "la " * 12 + "oh "
-    rows = [(1, f"so {verse * 2}"), (2, "la " * 11), (3, "la"), (4, "La la " * 6), (5, "a\tb\r\nc\x0bd  e\x0cf " * 2 + "a")]
+    rows = enumerate([f"so {verse * 2}", "la " * 11, "la", "La la " * 6, "a\tb\r\nc\x0bd  e\x0cf " * 2 + "a"], 1)
     assert by_key(find_periodic_runs(documents(spark, rows).coalesce(1)), "doc_id", "runs", "collapsed") == {
         1: ([(1, 12, 1), (1, 26, 13), (14, 12, 1)], "so la oh"),
         2: ([], " ".join(["la"] * 11)),
