@@ -1,4 +1,4 @@
-"""CSV and JSON files give the same rows wherever they are cut. All contents, broken ones too, are made up for the tests."""
+"""CSV and JSON files give the same rows wherever they are cut. The broken contents are made up for the tests."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def test_a_csv_file_is_scanned_twice_without_python_and_only_loose_lines_are_sto
 @pytest.mark.parametrize("block_bytes", [30, 1 << 20])
 def test_lines_may_end_in_bare_carriage_returns_and_a_header_may_span_lines(spark, tmp_path, block_bytes):
     rows = [("1", "a\rb"), ("2", "c\nd"), ("3", "plain")] * 5
-    write_csv(tmp_path / "a.csv", ["Row\rNumber", "b"], [{"Row\rNumber": a, "b": b} for a, b in rows], lineterminator="\r")
+    header = ["Row\rNumber", "b"]
+    write_csv(tmp_path / "a.csv", header, [dict(zip(header, row)) for row in rows], lineterminator="\r")
     (tmp_path / "b.csv").write_bytes(b"row number,b,caf\xe9\n4,caf\xe9,\n\n")
     (tmp_path / "c.csv").write_text("b,row_number")
     with session_settings(spark, _blocks(block_bytes)):
@@ -81,7 +82,7 @@ def test_a_value_that_is_never_closed_fails_with_the_name_of_its_file(spark, tmp
 
 def test_backups_and_checksums_are_never_loaded(spark, tmp_path):
     names = ["raw_corporations.csv", "raw_corporations.2.CSV", "raw_corporations/part-00000", "raw_corporations/b.csv"]
-    strays = ["raw_corporations.csv.bak", "raw_corporations.csv.md5", "raw_corporations.old.csv", "raw_corporations.json"]
+    strays = [f"raw_corporations.{ending}" for ending in ("csv.bak", "csv.md5", "old.csv", "json")]
     strays += ["raw_corporations.bak/b.csv", "raw_corporations/b.csv.bak", "raw_corporations/b.csv~"]
     downloads = ["Issued_Licenses_20260301.csv.gz", "Issued_Licenses_20260401.csv.part"]
     for name in (*names, *strays, *downloads):
@@ -94,7 +95,8 @@ def test_backups_and_checksums_are_never_loaded(spark, tmp_path):
 def _items(count: int) -> list[dict]:
     draw = random.Random(count)
     names = [town.AWKWARD_TEXT, "{", "},{", "]", "[{", "\\", '\\"{', '"', "{{" * 300, None]
-    return [{"id": n, "name": draw.choice(names), "children": [{"id": -n}] * draw.choice([0, 1, 90])} for n in range(count)]
+    children = ([{"id": -number}] * draw.choice([0, 1, 90]) for number in range(count))
+    return [{"id": number, "name": draw.choice(names), "children": own} for number, own in enumerate(children)]
 
 
 def _as_rows(items: list[dict]) -> list[tuple]:
@@ -104,13 +106,18 @@ def _as_rows(items: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize(
     ("block_bytes", "end_bytes", "broadcast_blocks"), [(333, 1 << 20, 10_000), (9_000, 3_000, 10_000), (4_000, 100, 0)]
 )
-def test_one_large_array_is_read_by_several_tasks(spark, tmp_path, monkeypatch, plans, block_bytes, end_bytes, broadcast_blocks):
+def test_one_large_array_is_read_by_several_tasks(
+    spark, tmp_path, monkeypatch, plans, block_bytes, end_bytes, broadcast_blocks
+):
     monkeypatch.setattr(json_files, "END_BYTES", end_bytes)
     items = _items(120)
     (tmp_path / "large.json").write_text(json.dumps(items[:100], ensure_ascii=False), encoding="utf-8-sig")
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(json.dumps(items[100:], indent=2).encode()))
     (tmp_path / "none.json").write_text(" [ ]\n")
-    limits = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50", settings.BROADCAST_BLOCKS.name: str(broadcast_blocks)}
+    limits = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        settings.BROADCAST_BLOCKS.name: str(broadcast_blocks),
+    }
     with session_settings(spark, _blocks(block_bytes) | limits):
         read = exports.read_json_arrays(spark, str(tmp_path), ITEM)
         scans = sum(plan.count("FileScan text") for plan in plans)

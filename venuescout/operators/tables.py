@@ -26,7 +26,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by `keys` over all tasks, for rows that are small but costly.
 
     Adaptive execution goes by bytes and would merge such rows into a few tasks. A grouping on these keys

@@ -21,27 +21,32 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuescout.functions.arrays import let, once
-from venuescout.functions.reuse import reused
-from venuescout.operators.tables import union_all
+from venuescout.functions.reuse import applied, reused
+from venuescout.operators.tables import named, spread, union_all
 from venuescout.scratch import materialize
 from venuescout.sources.files import Entry, Files
-from venuescout.sources.records import is_whole, read_pieces, rejoined
+from venuescout.sources.records import NO_BORDER, is_whole, may_be_cut, read_pieces, rejoined
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim spaces on writing.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A quote opens a value only at the start of a field. Anywhere else, as in 12" Pizza, it is an ordinary character.
-# The possessive forms let Java get through values of any length.
-_QUOTED = '(?:"[^"]*+")++'
+# The atomic and possessive forms let Java get through values of any length.
+_NO_QUOTES = '(?>[^"]*)'
+_QUOTED = f'(?:"{_NO_QUOTES}")++'
 _FIELD_START = f'(?:{_QUOTED})?+(?!")'
-_REGULARLY_QUOTED = f'\\A[^"]*+(?:(?<![^,]){_QUOTED}(?![^,])[^"]*+)*+\\z'
+_REGULARLY_QUOTED = f"\\A{_NO_QUOTES}(?:(?<![^,]){_QUOTED}(?![^,]){_NO_QUOTES})*+\\z"
+_REGULAR_FIELD = f'\\G(?:"({_NO_QUOTES}(?:""{_NO_QUOTES})*+)"|((?>[^,]*))),'
 
-# Spark's CSV parser takes these for the end of its input.
-_END_MARKS = ("\x00", "\uffff")
+# Stands for the commas between the fields of a line that has quotes. A line that holds it as well is loose.
+_SEPARATOR = "\x00"
 
 # In the text of a block's loose lines, one of these follows each line end to say whether plain lines came next.
 _ADJACENT, _GAP = "+", "|"
 
+# Kinds of border.
+_HEADER, _RECORD = -1, 1
+
 _BUCKETS = 1 << 16
 _HEADER_READERS = 32
 
@@ -81,19 +86,19 @@ def _header_of(system: Files, file: Entry) -> _Header:
 
 
 def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    shorter = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), shorter).otherwise(text)
 
 
-@reused
-def _looks_plain(header: _Header) -> Column:
-    """Whether the `record` that a line would be on its own has regular quotes and enough commas, and is no header."""
-    line, count = F.col("record"), len(header.names)
+def _is_regularly_quoted() -> Column:
+    return F.col("record").rlike(_REGULARLY_QUOTED) & ~F.col("record").contains(_SEPARATOR)
 
-    def has_commas(least: int) -> Column:
-        return F.octet_length(F.substring_index(line, ",", least)) < F.octet_length(line)
 
-    is_regular = (~line.contains('"') | line.rlike(_REGULARLY_QUOTED)) & (line != header.first_line)
-    return has_commas(count - 1) & is_regular & ~line.contains(_END_MARKS[0]) & ~line.contains(_END_MARKS[1])
+@reused
+def _looks_whole(count: int) -> Column:
+    """Whether each quoted value of the `record` is a whole field, or it has none and at least `count` fields."""
+    is_long_enough = F.octet_length(F.substring_index("record", ",", count - 1)) < F.octet_length("record")
+    return F.when(F.col("record").contains('"'), _is_regularly_quoted()).otherwise(is_long_enough)
 
 
 def _block_bucket() -> Column:
@@ -102,31 +107,27 @@ def _block_bucket() -> Column:
 
 @reused
 def _loose_text(line_end: str) -> Column:
-    """Aggregate: a block's `loose` lines by `number`, each with its line end and mark. A leading gap is a blank line."""
-    lines = F.sort_array(F.collect_list(F.when(F.col("loose").isNotNull(), F.struct("number", "loose"))))
+    """A block's loose `lines`, each with its line end and mark. A gap before the first is written as a blank line."""
 
-    def joined(block: Column) -> Column:
-        def is_gap(before: Column, index: Column | int) -> Column:
-            return F.coalesce(F.get(block.lines, index).number, block.last + 1) > before + 1
+    def is_gap(before: Column, index: Column | int) -> Column:
+        return F.coalesce(F.get("lines", index).number, F.col("last") + 1) > before + 1
 
-        def marked(line: Column, index: Column) -> Column:
-            return F.concat(line.loose, F.lit(line_end), F.when(is_gap(line.number, index + 1), _GAP).otherwise(_ADJACENT))
+    def marked(line: Column, index: Column) -> Column:
+        return F.concat(line.text, F.lit(line_end), F.when(is_gap(line.number, index + 1), _GAP).otherwise(_ADJACENT))
 
-        return F.concat_ws("", F.when(is_gap(block.first - 1, 0), line_end + _GAP), F.transform(block.lines, marked))
-
-    return let(F.struct(lines.alias("lines"), F.min("number").alias("first"), F.max("number").alias("last")), joined)
+    return F.concat_ws("", F.when(is_gap(F.col("first") - 1, 0), line_end + _GAP), F.transform("lines", marked))
 
 
 @reused
 def _parts(line_end: str) -> Column:
     """The records that a block's `text` closes, and then the unclosed rest, for a block that begins `quoted` or not."""
-    field = f"{_FIELD_START}[^,{line_end}]*+"
+    field = f"{_FIELD_START}(?>[^,{line_end}]*)"
     closed = f"\\G({field}(?:,{field})*+){line_end}."
     text = F.concat(F.when(F.col("quoted"), '"').otherwise(""), "text")
     return F.array_append(F.regexp_extract_all(text, F.lit(closed)), F.regexp_replace(text, closed, ""))
 
 
-def _cut_into_parts(blocks: DataFrame, line_end: str) -> tuple[DataFrame, bool, set[int]]:
+def _cut_into_parts(blocks: DataFrame, line_end: str) -> tuple[DataFrame, bool, list[int]]:
     """Store the blocks with their `parts`. Also tell if any ends quoted, and the buckets of those that span a gap."""
     gap, seen = line_end + _GAP, Observation()
     is_in_doubt = F.array_join("parts", "").contains(gap) | (F.col("block") == 0) & F.col("text").startswith(gap)
@@ -135,93 +136,102 @@ def _cut_into_parts(blocks: DataFrame, line_end: str) -> tuple[DataFrame, bool,
         F.bool_or(F.element_at("parts", -1) != "").alias("ends_quoted"),
         F.collect_set(F.when(is_in_doubt, _block_bucket())).alias("in_doubt"),
     )
-    return materialize(cut), bool(seen.get["ends_quoted"]), set(seen.get["in_doubt"])
+    return materialize(cut), bool(seen.get["ends_quoted"]), seen.get["in_doubt"]
 
 
 def _with_true_states(blocks: DataFrame, line_end: str) -> DataFrame:
     """The blocks with whether each really begins `quoted`. Only two flags per block go through the prefix scan."""
     ends_quoted = F.element_at("parts", -1) != ""
-    from_inside = blocks.withColumns({"opens": ends_quoted, "quoted": F.lit(True)}).withColumn("parts", _parts(line_end))
+    from_inside = blocks.withColumns({"opens": ends_quoted, "quoted": F.lit(True)})
     opens, stays, swapped = map(F.col, ("opens", "stays", "swapped"))
     in_order = Window.partitionBy("file").orderBy("block")
     # A block either ends the same way from both states, or swaps them, or leaves them as they are.
     swaps = opens & ~stays
-    settled = F.last(F.when(opens == stays, opens != swapped), True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.when(opens == stays, opens != swapped), ignorenulls=True).over(earlier)
     states = (
-        from_inside.select("file", "block", opens, ends_quoted.alias("stays"))
+        from_inside.withColumn("parts", _parts(line_end))
+        .select("file", "block", opens, ends_quoted.alias("stays"))
         .withColumn("swapped", F.count_if(swaps).over(in_order) % 2 == 1)
         .select("file", "block", (settled.eqNullSafe(True) != (swapped != swaps)).alias("quoted"))
     )
     return blocks.select("file", "block", "text").join(states, ["file", "block"])
 
 
-def _loose_records(lines: DataFrame, is_plain: Column, line_end: str) -> tuple[DataFrame, set[int]]:
-    """The `file` and `record` that the loose lines make, and the buckets of the blocks whose plain lines are in doubt."""
-    numbered = lines.withColumns({"number": F.monotonically_increasing_id(), "loose": F.when(~is_plain, F.col("text"))})
-    blocks = numbered.groupBy("file", "block").agg(_loose_text(line_end).alias("text"), F.lit(False).alias("quoted"))
+def _loose_records(
+    lines: DataFrame, is_plain: Column, line_end: str, has_many_blocks: bool
+) -> tuple[DataFrame, list[int]]:
+    """The `file` and `record` that loose lines make, and the buckets of the blocks whose plain lines are in doubt."""
+    numbered = lines.withColumns({"number": F.monotonically_increasing_id(), "text": F.when(~is_plain, F.col("text"))})
+    loose = F.expr("sort_array(collect_list(struct(number, text)) FILTER (WHERE text IS NOT NULL)) AS lines")
+    blocks = numbered.groupBy("file", "block").agg(loose, F.min("number").alias("first"), F.max("number").alias("last"))
+    if has_many_blocks:
+        blocks = spread(blocks, _block_bucket())
+    blocks = blocks.select("file", "block", once(_loose_text(line_end)).alias("text"), F.lit(False).alias("quoted"))
     blocks, crosses_blocks, in_doubt = _cut_into_parts(blocks, line_end)
     if crosses_blocks:
         blocks, _, in_doubt = _cut_into_parts(_with_true_states(blocks, line_end), line_end)
 
     index, is_header = F.col("index"), F.expr("block = 0 AND index = 0")
-    parts = blocks.select("file", "block", "quoted", F.size("parts").alias("count"), F.posexplode("parts").alias("index", "text"))
-    opens = F.when(is_header, -1).otherwise(((index > 0) | ~F.col("quoted")).cast("int"))
-    closes = (index < F.col("count") - 1).cast("int")
-    records = parts.where("text != ''").select(
-        "file", "block", opens.alias("opens"), closes.alias("closes"), F.expr("substr(text, IF(opens = 0, 2, 1)) AS text")
-    )
+    parts = blocks.selectExpr("file", "block", "quoted", "size(parts) AS count", "posexplode(parts) AS (index, text)")
+    opens = F.when(is_header, _HEADER).when((index > 0) | ~F.col("quoted"), _RECORD).otherwise(NO_BORDER)
+    closes = F.when(index < F.col("count") - 1, _RECORD).otherwise(NO_BORDER)
+    # A part that goes on from the block before was given a quote to start with.
+    own_text = F.substr("text", F.when(opens == NO_BORDER, 2).otherwise(1))
+    described = named({"opens": opens, "closes": closes, "text": own_text})
+    records = parts.where("text != ''").select("file", "block", *described)
     if crosses_blocks:
         records = records.where(is_whole()).drop("block").unionByName(rejoined(records))
     record = _without_return(F.replace("text", F.lit(line_end + _ADJACENT), F.lit(line_end)))
-    return records.where("opens > 0").select("file", record.alias("record")).where("record != ''"), in_doubt
+    rows = records.where(F.col("opens") == _RECORD).select("file", record.alias("record"))
+    return rows.where("record != ''"), in_doubt
 
 
-def _refusal(count: int) -> Column:
-    complaint = f"MALFORMED_RECORD: %s has a record without exactly {count} whole fields: %s"
-    return F.raise_error(F.format_string(complaint, "file", F.left("record", F.lit(200))))
+@reused
+def _plain_values() -> Column:
+    """The values of a `record`, or null if its quotes are irregular. Without lambdas, this stays in generated code."""
+    separated = F.regexp_replace(F.concat("record", F.lit(",")), _REGULAR_FIELD, f"{_SEPARATOR}$1$2")
+    unquoted = F.substr(F.replace(separated, F.lit('""'), F.lit('"')).cast("binary"), F.lit(2)).cast("string")
+    without_quotes = F.when(~F.col("record").contains('"'), F.split("record", ","))
+    return without_quotes.when(_is_regularly_quoted(), F.split(unquoted, _SEPARATOR))
 
 
 @reused
-def _any_values(count: int) -> Column:
-    """The `count` values of any `record`, as an array. A field that is not quoted as a whole stays as written."""
+def _any_values() -> Column:
+    """The values of any `record`, or null if one is never closed. A field not quoted as a whole stays as written."""
 
     def value(field: Column) -> Column:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z")
-        return F.when(~field.isin("", '""'), F.when(is_quoted, unquoted).otherwise(field))
+        return F.when(field.startswith('"') & field.rlike(f"\\A{_QUOTED}\\z"), unquoted).otherwise(field)
 
-    def checked(fields: Column) -> Column:
-        is_complete = (F.size(fields) == count) & (F.octet_length(F.concat_ws(",", fields)) == F.octet_length("record"))
-        return F.when(is_complete, F.transform(fields, value)).otherwise(_refusal(count))
+    def if_complete(fields: Column) -> Column:
+        return F.when(F.octet_length(F.concat_ws(",", fields)) == F.octet_length("record"), F.transform(fields, value))
 
-    return let(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"\\G({_FIELD_START}[^,]*+),")), checked)
+    return let(F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"\\G({_FIELD_START}[^,]*+),")), if_complete)
 
 
 @reused
-def _plain_values(count: int) -> Column:
-    """The `count` values of a plain `record`, as the fields `_0`, `_1` and so on of a struct."""
-    schema = ", ".join(f"_{name} string" for name in (*range(count), "malformed"))
-    parsed = F.from_csv("record", schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"})
-    return let(parsed, lambda values: F.when(values["_malformed"].isNull(), values).otherwise(_refusal(count)))
+def _checked(count: int, is_loose: bool) -> Column:
+    """A select item for the `count` `values` of a record. Any other number fails, unless the line is not plain."""
+    complaint = f"MALFORMED_RECORD: %s has a record without exactly {count} whole fields: %s"
+    refusal = F.raise_error(F.format_string(complaint, "file", F.left("record", F.lit(200))))
+    whole = F.when(F.size("values") == count, F.array("values"))
+    return F.explode(whole.when(is_loose | _looks_whole(count), refusal)).alias("fields")
 
 
 def _scan(spark: SparkSession, files: Sequence[Entry], header: _Header, columns: Sequence[str]) -> DataFrame:
-    lines = read_pieces(spark, files, header.line_end).withColumn("text", once(F.make_valid_utf8("text")))
-    lines = lines.withColumn("record", once(_without_return(F.col("text"))))
-    taken_whole: set[int] = set()
+    lines = read_pieces(spark, files, header.line_end).withColumn("record", applied(_without_return, "text"))
+    count, has_many_blocks = len(header.names), bool(may_be_cut(spark, files))
+    may_be_plain = ~F.col("record").isin("", header.first_line)
     while True:
-        is_plain = _looks_plain(header) & ~_block_bucket().isin(*taken_whole)
-        loose, in_doubt = _loose_records(lines, is_plain, header.line_end)
+        loose, in_doubt = _loose_records(lines, may_be_plain & _looks_whole(count), header.line_end, has_many_blocks)
         if not in_doubt:
             break
-        taken_whole |= in_doubt
-
-    def bound(records: DataFrame, values: Column, element: str) -> DataFrame:
-        chosen = (f"values{element.format(header.names.index(name))} AS `{name}`" for name in columns)
-        return records.select(once(values).alias("values")).selectExpr(*chosen)
-
-    count = len(header.names)
-    return bound(lines.where(is_plain), _plain_values(count), "._{}").union(bound(loose, _any_values(count), "[{}]"))
+        may_be_plain &= ~_block_bucket().isin(in_doubt)
+    plain = lines.where(may_be_plain).withColumn("values", _plain_values()).select(_checked(count, False))
+    loose = loose.withColumn("values", F.coalesce(_plain_values(), _any_values())).select(_checked(count, True))
+    chosen = (f"nullif(fields[{header.names.index(name)}], '') AS `{name}`" for name in columns)
+    return plain.union(loose).selectExpr(*chosen)
 
 
 def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:

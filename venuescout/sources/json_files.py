@@ -35,8 +35,9 @@ _EDGE_OF_FILE, _OUTERMOST, _ITEM = -1, 1, 2
 # How much is kept at each end of a block. Only a longer item across a cut makes its blocks be read a third time.
 END_BYTES = 256 << 10
 
+# What each byte does to the depth, as a signed byte: 1, -1 or nothing. Quotes get a value of their own.
 _QUOTE = 2
-_STEPS = bytes({ord("{"): 1, ord("["): 1, ord("}"): 255, ord("]"): 255, ord('"'): _QUOTE}.get(byte, 0) for byte in range(256))
+_STEPS = bytes(1 if byte in b"{[" else 255 if byte in b"}]" else _QUOTE * (byte in b'"') for byte in range(256))
 
 _NOTES = """
     file long, block long, stretch int, ends_block boolean, text binary, flips boolean,
@@ -88,7 +89,8 @@ class _Brackets:
         if depths.min() < 0:
             raise ValueError("MALFORMED_RECORD: a JSON file closes a bracket that it never opened")
         opens_holder = (depths[:-1] < self.item_depth) & (depths[1:] == self.item_depth)
-        holder, is_wanted = np.cumsum(opens_holder), np.append(before.in_array, np.isin(marks[opens_holder], self._openings))
+        holder = np.cumsum(opens_holder)
+        is_wanted = np.append(before.in_array, np.isin(marks[opens_holder], self._openings))
         is_object = self._text[marks] == ord("{")
         kinds = np.where(is_object & (depths[:-1] == 0), _OUTERMOST, NO_BORDER)
         items = np.flatnonzero(is_object & (depths[:-1] == self.item_depth) & is_wanted[holder])
@@ -113,7 +115,7 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterato
 
 
 def _with_ends(texts: Iterable[bytes], end_bytes: int) -> Iterator[tuple[bytes, bool]]:
-    """A block's text cut anew before braces, so that the first stretch and the last, which is marked, are long enough."""
+    """A block's text cut anew before braces, so that the first stretch and the marked last one are long enough."""
     held, is_first = b"", True
     for text in texts:
         held += text

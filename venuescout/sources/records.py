@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,15 +24,19 @@ def may_be_cut(spark: SparkSession, files: Sequence[Entry]) -> list[Entry]:
     return [file for file in files if file.size > smallest_block]
 
 
+@lru_cache(maxsize=4)
+def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    copy = spark.newSession()
+    for name, value in settings - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
     """A copy of the session that cuts files the same way in every scan, though executors come and go."""
-    copy, settings = spark.newSession(), spark.conf.getAll
     block_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _MOST_BLOCK_BYTES)
-    settings["spark.sql.files.maxPartitionBytes"] = str(block_bytes)
-    settings.setdefault("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
-    for name, value in settings.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
-    return copy
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    return _copy_of(spark, frozenset({**settings, "spark.sql.files.maxPartitionBytes": str(block_bytes)}.items()))
 
 
 def read_pieces(spark: SparkSession, files: Sequence[Entry], separator: str) -> DataFrame:
