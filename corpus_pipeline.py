@@ -41,6 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Where the mix takes only some blocks of a document, the row holds just those words, and `n_chars` is their length.
     Texts without words go. Repeated rows count as separate documents, and null is a source like any other.
+    Rows are written in the order of the mix's shards and slots, and the next stage keeps the order within each file.
     """
     mixed = queries.usual_mix(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed

@@ -50,13 +50,14 @@ def _scattered(spark, count: int) -> DataFrame:
 def test_no_cell_carries_a_large_shape_and_those_inside_carry_nothing(spark):
     shape = [[_star(7.5, 1_000), _star(2.0, 100)], [rectangle(6.5, 6.5, 7.25, 7.25)]]
     index = CellIndex.of(footprints(spark, [("1", None, shape)]), cell_degrees=1.0)
-    sizes = {cell: size for *cell, size in rows_of(index.pieces, "_column", "_row", F.size(geometry.vertices(F.col("_piece")))) for cell in [tuple(cell)]}
+    sizes = dict(rows_of(index.pieces, F.struct("_column", "_row"), F.size(geometry.vertices(F.col("_piece")))))
     assert max(sizes.values()) < 50 and sizes[4, 0] == 0
     assert (0, 0) not in sizes and (-8, -8) not in sizes
 
     draw = random.Random(1)
-    points = [*shape[0][0][::25], *shape[0][1][::10], *((float(x), float(y)) for x in range(-8, 9, 2) for y in range(-8, 9, 2))]
-    points += [(x + draw.choice([-1, 0, 1]) / 64, y + draw.choice([-1, 1]) / 64) for x, y in shape[0][0][::10]] + [(7.0, 7.0)]
+    (shell, hole), _ = shape
+    points = [*shell[::25], *hole[::10], *((float(x), float(y)) for x in range(-8, 9, 2) for y in range(-8, 9, 2))]
+    points += [(x + draw.choice([-1, 0, 1]) / 64, y + draw.choice([-1, 1]) / 64) for x, y in shell[::10]] + [(7.0, 7.0)]
     inside = [(point,) for point in points if brute_force.contains(shape, point)]
     assert_same_rows(index.pairs(_points(spark, points)).select("point"), inside)
 
@@ -79,8 +80,9 @@ def test_stacked_shapes_over_many_points_never_form_their_pairs(spark):
     stacked = _squares(spark, 15_000, "1e-5", "1e-5", "(8e-4 + id * 1e-9)")
     frame = [[rectangle(-1e-9, -1e-9, 0.001, 0.001), rectangle(0, 0, 0.001, 0.001)]]
     hollow = footprints(spark, [("", None, frame)]).select(F.explode(F.sequence(F.lit(-5_000), F.lit(-1))), "geometry")
-    found = CellIndex.of(stacked.union(hollow)).keys_containing(_scattered(spark, 400_000), "shape")
-    assert rows_of(found.agg(F.count("*"), F.min("shape"))) == [(15_000, 0)]
+    rarely_hit = _squares(spark, 20, "id * 4e-5", "9e-4", "4e-5").withColumn("shape", F.col("shape") + 15_000)
+    found = CellIndex.of(stacked.union(hollow).union(rarely_hit)).keys_containing(_scattered(spark, 400_000), "shape")
+    assert rows_of(found.agg(F.count("*"), F.min("shape"))) == [(15_020, 0)]
 
 
 def test_a_cell_that_is_hot_by_pairs_is_spread_although_both_sides_are_small(spark):
@@ -113,7 +115,8 @@ def test_a_few_points_read_only_their_own_tiles_and_cells(spark, tmp_path):
     corners = [(x + step / 256, y + 0.125) for x in (-74, 2, 139) for y in (35, 48) for step in range(8)]
     rows = [(str(corner), "1", [[rectangle(*corner, corner[0] + 2**-11, corner[1] + 2**-11)]]) for corner in corners]
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace(catalog.FOOTPRINTS, footprints(spark, [*rows, ("park", "2", [[rectangle(1.99, 48.1, 2.03, 48.2)]])]))
+    park = ("park", "2", [[rectangle(1.99, 48.1, 2.03, 48.2)]])
+    warehouse.replace(catalog.FOOTPRINTS, footprints(spark, [*rows, park]))
     index, point = indexes.maintained(warehouse, catalog.FOOTPRINT_CELLS), _points(spark, [(2.0002, 48.1252)])
     near = index.around(point)
     assert rows_of(near.pieces, "objectid") == [("(2.0, 48.125)",), ("park",)] == rows_of(near.pairs(point), "objectid")

@@ -38,7 +38,8 @@ def test_a_day_of_work(spark, run, tmp_path):
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
     assert len(json.loads((tmp_path / "venues/derived-buildings.json").read_bytes())) == 5
-    assert any("osm:node/6,tier_3_worth_exploring,Ink Pot" in file.read_text() for file in tmp_path.glob("contacts/*.csv"))
+    contacts = "".join(file.read_text() for file in tmp_path.glob("contacts/*.csv"))
+    assert "600,osm:node/6,tier_3_worth_exploring,Ink Pot" in contacts
     assert json_lines(tmp_path / "changes/1/removed") == [{"objectid": "6"}]
     assert Warehouse(spark, str(tmp_path / "warehouse")).read("matched_buildings").count() == 3
     bands = {row["objectid"]: row["minutes"] for row in pq.read_table(tmp_path / "bands").to_pylist()}

@@ -49,7 +49,8 @@ def test_each_business_is_listed_once_with_what_most_of_its_records_say(spark, a
         _record("osm:", 3, fit_category=TIER_1, name="No id"),
         _record("osm:4", 7, fit_category=TIER_1, name="No building number"),
     ]
-    outlines = [("a", "100", _lots(1, 1)), ("b", "100", _lots(1, 1)), ("c", "300", _lots(3, 3)), ("d", " ", _lots(5, 5))]
+    lots = [("a", "100", 1), ("b", "100", 1), ("c", "300", 3), ("d", " ", 5)]
+    outlines = [(key, number, _lots(lot, lot)) for key, number, lot in lots]
     businesses, outlines = business_table(spark, rows), footprints(spark, [*outlines, ("e", None, _lots(7, 7))])
     tenancies = venues.find_tenancies(outlines, businesses.where("fit_category IS NOT NULL"))
     expected = [
@@ -73,10 +74,16 @@ def test_a_footprint_takes_the_address_that_most_records_inside_it_give(spark, a
         at("osm:2", 1, "1 PINE AVENUE", " 10001-1234"),
         at("dca_license:2", 1, "1, pine ave."),
         at("dca_license:2", 1, "9 Side Rd"),
-        *(at("osm:", 1, "1 Oak St"), at("osm:5", 1, "1 Oak St", None), at("osm:6", 1, "-"), at("osm:7", 1, "1 Oak St", across=0.5)),
-        *(at("osm:8", 2, "2 Elm St", "10002"), at("osm:9", 2, "2 Elm St", "10001"), at("osm:10", 2, "3 Elm St", "10000")),
+        at("osm:", 1, "1 Oak St"),
+        at("osm:5", 1, "1 Oak St", None),
+        at("osm:6", 1, "-"),
+        at("osm:7", 1, "1 Oak St", across=0.5),
+        at("osm:8", 2, "2 Elm St", "10002"),
+        at("osm:9", 2, "2 Elm St", "10001"),
+        at("osm:10", 2, "3 Elm St", "10000"),
     ]
-    outlines = [("a", "100", _lots(1, 1)), ("b", "100", _lots(2, 2)), ("both", "200", _lots(1, 2)), ("none", "100", None)]
+    outlines = [("a", "100", _lots(1, 1)), ("b", "100", _lots(2, 2)), ("both", "200", _lots(1, 2))]
+    outlines.append(("none", "100", None))
     assert_same_rows(
         addresses.building_addresses(footprints(spark, outlines), business_table(spark, rows)),
         [

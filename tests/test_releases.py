@@ -32,7 +32,7 @@ def _local(path: str) -> Path:
 
 @contextmanager
 def _stopping_at(step: int, like_an_object_store: bool = False) -> Iterator[list[int]]:
-    """Let only so many changes to files succeed. An object store copies each file of a folder, and then removes each."""
+    """Let only so many changes to files succeed. An object store copies a folder's files, and then removes them."""
     steps, refused, rename = count(), [], Files.rename
 
     def proceed() -> None:
@@ -127,7 +127,8 @@ def test_the_site_file_is_whole_after_a_stop_at_any_step_and_its_neighbors_stay(
         assert len(json.loads((site / publish.SITE_FILE).read_bytes())) == (0 if refused else 5)
         if not refused:
             break
-    assert step >= 3 and counts == {"num_venues": 5, "num_with_businesses": 5, "num_landmarks": 4, "num_listed_businesses": 21}
+    assert step >= 3
+    assert counts == {"num_venues": 5, "num_with_businesses": 5, "num_landmarks": 4, "num_listed_businesses": 21}
     assert sorted(file.name for file in site.iterdir()) == [publish.SITE_FILE, "index.html"]
     assert (site / "index.html").read_text() == "Welcome"
     assert {file.read_text() for file in tmp_path.glob(f"www/_data_history/*/{publish.SITE_FILE}")} == {"[]"}

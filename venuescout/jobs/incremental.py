@@ -55,7 +55,8 @@ def apply_updates(
 
     carried = {_CARRIED: {table: warehouse.version(table).number for table in _UPDATED_REGISTRIES}}
     _replace_records(warehouse, catalog.CANDIDATES, arriving, differing, carried)
-    _replace_records(warehouse, catalog.TENANCIES, moved_in, differing, indexes.current_notes(warehouse, catalog.TENANCIES))
+    up_to_date = indexes.current_notes(warehouse, catalog.TENANCIES)
+    _replace_records(warehouse, catalog.TENANCIES, moved_in, differing, up_to_date)
     return changes
 
 

@@ -26,7 +26,7 @@ _FINEST_LEVEL = -2
 _CELLS_ACROSS_A_SPECK = 1 / 32
 _CELLS_ACROSS_A_TILE = 256
 
-# A shape within a cell's width is not worth cutting up to the first number of vertices, and is detailed beyond the second.
+# A shape of few vertices is not worth cutting unless it is wider than a cell. One of many is cut however small it is.
 _FEW_VERTICES, _MANY_VERTICES = 16, 128
 
 # A piece holds for its cell and this share of a cell around it, so rounding in a point's cell number does no harm.

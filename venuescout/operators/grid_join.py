@@ -14,6 +14,7 @@ from venuescout.functions.reuse import reused
 from venuescout.operators import cells
 from venuescout.operators.cells import CELL, CELL_DEGREES, cell_number, own_level, with_covered_cells
 from venuescout.operators.skew import can_overflow, rows_with_keys, skew_join, tiled_join
+from venuescout.operators.tables import top_per_group
 from venuescout.scratch import materialize, materialize_all
 from venuescout.settings import PAIRS_PER_ROW
 
@@ -22,6 +23,7 @@ TILE = "tile"
 _BUCKETS = 1 << 14
 _BUCKET = f"pmod(xxhash64({', '.join(CELL)}), {_BUCKETS})"
 _PIECE = (*CELL, "box", "_piece")
+_POINTS_TRIED_FIRST = 16
 _MOST_NAMED_CELLS, _MOST_NAMED_TILES = 200, 10_000
 
 
@@ -62,7 +64,7 @@ class Survey(NamedTuple):
         return self.crowd > PAIRS_PER_ROW.get(rows.sparkSession)
 
     def join(self, points: DataFrame, filed: DataFrame, where: Column) -> DataFrame:
-        """The pairs of a point and a row of its cell that pass a test. A point has one cell per level, so none repeats."""
+        """Each point with the rows of its cells that pass a test. It has one cell per level, so no pair repeats."""
         join = tiled_join if self.is_crowded(points) else skew_join
         return join(self.probes(points), filed, CELL, where=where).drop(*CELL)
 
@@ -112,12 +114,16 @@ class CellIndex:
     def keys_containing(self, points: DataFrame, *keys: str) -> DataFrame:
         """The distinct `keys` of the shapes that contain some `point`. A piece is done at its first hit.
 
-        In a crowded index, the equal pieces of shapes that lie on top of each other are tested as one.
+        In a crowded index, the equal pieces of shapes that lie on top of each other are tested as one. They try a few
+        points of their cell first, and only those without a hit are copied to the tasks that share all its points.
         """
         probes = self.survey.probes(points.select("point").distinct())
         if self.survey.is_crowded(points):
             unequal, probes = materialize_all(self.pieces.select(*_PIECE).distinct(), probes)
-            hit = rows_with_keys(self.pieces, tiled_join(unequal, probes, CELL, "left_semi", _is_in_piece()), _PIECE)
+            few = materialize(top_per_group(probes, CELL, [F.xxhash64("point")], _POINTS_TRIED_FIRST))
+            early, missed = (skew_join(unequal, few, CELL, how, _is_in_piece()) for how in ("left_semi", "left_anti"))
+            late = tiled_join(materialize(missed), probes, CELL, "left_semi", _is_in_piece())
+            hit = rows_with_keys(self.pieces, early.union(late), _PIECE)
         elif can_overflow(points):
             hit = tiled_join(self.pieces, materialize(probes), CELL, "left_semi", _is_in_piece())
         else:

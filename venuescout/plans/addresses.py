@@ -56,9 +56,10 @@ def _ballots(businesses: DataFrame) -> DataFrame:
     """
     known = businesses.where("source_id IS NOT NULL AND geometry IS NOT NULL")
     addressed = _addressed(known, F.col("address_street"), F.col("address_zip"))
-    given = materialize(addressed.select(F.struct("source", "source_id").alias("record"), "geometry", "address").distinct())
+    given = materialize(addressed.selectExpr("struct(source, source_id) AS record", "geometry", "address").distinct())
     several = given.groupBy("record").count().where("count > 1").select("record", F.col("record").alias("voter"))
-    return skew_join(given, measured(several, given), ["record"], "left").groupBy("geometry", "address", "voter").count()
+    named = skew_join(given, measured(several, given), ["record"], "left")
+    return named.groupBy("geometry", "address", "voter").count()
 
 
 def building_addresses(footprints: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def building_addresses(footprints: DataFrame, businesses: DataFrame) -> DataFram
         F.max("votes").alias("n_votes"),
         F.count("*").alias("n_addresses"),
     )
-    turnout = inside.groupBy("objectid", "voter").agg(records).groupBy("objectid").agg(F.sum("records").alias("n_records"))
+    voters = inside.groupBy("objectid", "voter").agg(records)
+    turnout = voters.groupBy("objectid").agg(F.sum("records").alias("n_records"))
     found = footprints.select("objectid", "bin").join(winners.join(turnout, "objectid"), "objectid", "left")
     return found.select("objectid", "bin", "address.*", "n_votes", "n_records", "n_addresses").fillna(0)
 

@@ -70,7 +70,7 @@ def nest_businesses(pairs: DataFrame) -> DataFrame:
 
 
 def find_tenancies(footprints: Footprints, candidates: DataFrame) -> DataFrame:
-    """Each candidate's `source` and `ENTRY_FIELDS` with the `objectid` and `bin` of each numbered footprint around it."""
+    """A candidate's `source` and `ENTRY_FIELDS` with the `objectid` and `bin` of each numbered footprint it is in."""
     return buildings.housed(candidates, buildings.numbered(footprints), ["source", *ENTRY_FIELDS]).drop("point")
 
 

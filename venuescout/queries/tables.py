@@ -91,7 +91,7 @@ class Tables:
         return stored[catalog.TENANCIES] if stored else venues.find_tenancies(*self.cells_and_candidates())
 
     def new_warehouse(self, *tables: str, boundary: str | None = None) -> Warehouse:
-        """A scratch warehouse that holds `tables` and all that they are built from, for the usual or another boundary."""
+        """A scratch warehouse with `tables` and all that they are built from, for the usual or another boundary."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         inputs = replace(self.inputs, boundary=boundary or self.inputs.boundary)
         refresh(inputs, warehouse, catalog.with_upstream(tables)).checked()

@@ -44,5 +44,5 @@ SHAPES_PER_UNION = Setting("spark.venuescout.shapesPerUnion", 32)
 # The keys of updates that lie beside their table are broadcast on reading while those take at most this much room.
 BROADCAST_PATCH_BYTES = Setting("spark.venuescout.broadcastPatchBytes", 32 << 20)
 
-# The nesting at the start of this many blocks of JSON files, some 60 bytes each, is broadcast. Beyond, they are shuffled.
+# The nesting at the start of each block of JSON, some 60 bytes, is broadcast for up to this many blocks.
 BROADCAST_BLOCKS = Setting("spark.venuescout.broadcastBlocks", 4_000_000)
