@@ -105,3 +105,26 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     labels = [row for row in sample_rows(sample.folder, "labels", "doc_id", "quality") if found[row[0]][0]]
     for wanted, least in [(0, 0.75), (1, 0.97)]:
         assert np.mean([found[key][2] == wanted for key, label in labels if label == wanted]) >= least
+
+
+def test_histograms_grow_the_trees_of_an_exhaustive_search():
+    draw, settings = np.random.default_rng(7), Boosting(trees=4, depth=3)
+    rows = draw.integers(12, size=(600, 4)).astype(float)
+    labels = np.clip((rows[:, 0] > 4) * (rows[:, 1] / 12) + (rows[:, 2] == 3) + draw.normal(0, 0.1, 600), 0, 1)
+    margins = np.full(600, np.log((labels.sum() + 1) / (601 - labels.sum())))
+
+    def steps(own: np.ndarray, depth: int, slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        def saving(part: np.ndarray) -> float:
+            return slopes[part].sum() ** 2 / (curvatures[part].sum() + settings.ridge) / 2
+
+        splits = [(own & (values <= limit), own & (values > limit)) for values in rows.T for limit in range(12)]
+        best = max(splits, key=lambda sides: sum(map(saving, sides)))
+        if depth and sum(map(saving, best)) - saving(own) > settings.least_gain:
+            return sum(steps(side, depth - 1, slopes, curvatures) for side in best)
+        return own * -slopes[own].sum() / (curvatures[own].sum() + settings.ridge)
+
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        margins += settings.learning_rate * steps(np.ones(600, bool), 3, chances - labels, chances * (1 - chances))
+    assert len(set(margins)) > 8
+    assert fit_forest(rows, labels, settings).predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))

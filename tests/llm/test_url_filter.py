@@ -121,3 +121,19 @@ def test_the_query_carries_the_rules_over_to_hosts_that_have_none(spark, data_di
         return np.mean([verdict == "block" for _, path, rule, verdict in rows if not rule and path[1:3] == language])
 
     assert blocked_share("de") > 0.6 and blocked_share("es") > 0.6 and blocked_share("fr") < 0.1
+
+
+def test_the_query_reads_every_url_and_rule_as_a_plain_version_does(spark, data_dir):
+    folder, expected = data_dir / "sf0.1", []
+    for key, url in sample_rows(folder, "pages", "page_id", "url"):
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        fitting = [
+            (len(own_host + own_path), own_host + own_path, verdict)
+            for verdict, own_host, own_path in queries.URL_RULES
+            if f".{folded(host)}".endswith(f".{own_host}") and path.startswith(own_path)
+        ]
+        expected.append((key, folded(host), path, *max(fitting, default=(0, None, None))[1:]))
+    by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict"))
+    judged = queries.url_verdicts(spark, str(folder))
+    assert len({row[3] for row in expected}) == len(queries.URL_RULES) + 1
+    assert_same_rows(judged.select("page_id", "host", "path", "rule", by_rule), expected)
