@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import town
 from tests.support import assert_same_rows, rows_of, session_settings, write_csv
 from venuescout import settings
+from venuescout.session import build_session
 from venuescout.sources import csv_files, exports, json_files, layouts
 from venuescout.sources.files import Files
 from venuescout.sources.inputs import DeliveredFiles
@@ -80,6 +81,13 @@ def test_a_value_that_is_never_closed_fails_with_the_name_of_its_file(spark, tmp
         _read_csv(spark, tmp_path, "a", "b").collect()
 
 
+def test_a_session_that_was_asked_for_twice_with_other_settings_still_splits_files(spark, tmp_path):
+    assert build_session(settings={"spark.executor.memory": "2g"}) is spark
+    (tmp_path / "a.csv").write_text("a,b\n" + "1,2\n" * 99)
+    with session_settings(spark, _blocks(50)):
+        assert _read_csv(spark, tmp_path, "a", "b").count() == 99
+
+
 def test_backups_and_checksums_are_never_loaded(spark, tmp_path):
     names = ["raw_corporations.csv", "raw_corporations.2.CSV", "raw_corporations/part-00000", "raw_corporations/b.csv"]
     strays = [f"raw_corporations.{ending}" for ending in ("csv.bak", "csv.md5", "old.csv", "json")]

@@ -230,8 +230,8 @@ def _scan(spark: SparkSession, files: Sequence[Entry], header: _Header, columns:
         may_be_plain &= ~_block_bucket().isin(in_doubt)
     plain = lines.where(may_be_plain).withColumn("values", _plain_values()).select(_checked(count, False))
     loose = loose.withColumn("values", F.coalesce(_plain_values(), _any_values())).select(_checked(count, True))
-    chosen = (f"nullif(fields[{header.names.index(name)}], '') AS `{name}`" for name in columns)
-    return plain.union(loose).selectExpr(*chosen)
+    fields = {name: f"fields[{header.names.index(name)}]" for name in columns}
+    return plain.union(loose).selectExpr(*(f"IF({own} = '', NULL, {own}) AS `{name}`" for name, own in fields.items()))
 
 
 def read_csv(spark: SparkSession, files: Sequence[Entry], columns: Sequence[str]) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def may_be_cut(spark: SparkSession, files: Sequence[Entry]) -> list[Entry]:
 def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     copy = spark.newSession()
     for name, value in settings - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # A session may list settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     return copy
 
 
