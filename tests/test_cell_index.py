@@ -96,7 +96,7 @@ def test_a_cell_that_is_hot_by_pairs_is_spread_although_both_sides_are_small(spa
 def test_thousands_of_specks_in_one_cell_are_filed_in_finer_ones(spark):
     index = CellIndex.of(_squares(spark, 10_000, "id % 100 * 1e-5", "(id div 100) * 1e-5", "5e-6"))
     points = _scattered(spark, 5_000)
-    assert index.survey.crowd < 100
+    assert not index.survey.crowded
     assert index.pairs(points).count() == points.where("point.x % 1e-5 < 5e-6 AND point.y % 1e-5 < 5e-6").count()
 
 

@@ -141,6 +141,14 @@ def test_the_site_file_is_whole_after_a_stop_at_any_step_and_its_neighbors_stay(
     assert (site / publish.SITE_FILE).read_bytes() == live
 
 
+def test_a_file_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sites.link./www", tmp_path.as_uri())
+    for text in ("[1]", "[2]"):
+        with releases.replacing_file(spark, "viewfs://sites/www/new/data", "venues.json") as draft:
+            Files(spark).create_text(draft, text)
+        assert [file.read_text() for file in tmp_path.glob("new/data/[!.]*")] == [text]
+
+
 def test_a_stopped_release_shows_the_first_and_a_restarted_one_only_itself(spark, sample):
     earlier = SqlResults(Path(sample.folder))
     earlier.database.execute(f"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import clipping, geometry, topology
-from venuescout.functions.arrays import let, once
+from venuescout.functions.arrays import once
 from venuescout.functions.reuse import applied, reused
 
 # The side of a cell at level 0. About a hundred meters: a few buildings wide.
@@ -89,32 +89,32 @@ def _strip(number: Column, cell_degrees: float) -> Column:
     )
 
 
-def _pieces(shape: Column, x: Column, y: Column) -> Column:
-    """For a shape that is already cut to the cell's column: its piece, an empty one if it covers the cell, or none."""
-
-    def judged(piece: Column) -> Column:
-        is_endless = x.high - x.low + y.high - y.low == float("inf")
-        is_divided = is_endless | clipping.has_edge_in(piece, geometry.box(x.low, y.low, x.high, y.high))
-        covers = topology.contains(piece, geometry.xy(x.middle, y.middle))
-        return F.when(is_divided, F.array(piece)).when(covers, F.array(F.slice(piece, 1, 0)))
-
-    return let(clipping.cut_to_strip(shape, "y", y.low, y.high), judged)
+def _kept(piece: Column, x: Column, y: Column) -> Column:
+    """What a cell keeps of a piece: all if an edge divides it, an empty one if it holds the `point`, or else none."""
+    is_endless = x.high - x.low + y.high - y.low == float("inf")
+    is_divided = is_endless | clipping.has_edge_in(piece, geometry.box(x.low, y.low, x.high, y.high))
+    covers = applied(topology.contains, "_piece", "point")
+    return F.when(is_divided, F.array(piece)).when(covers, F.array(F.slice(piece, 1, 0)))
 
 
 @reused
 def _cutting_steps(cell_degrees: float) -> list[dict[str, Column]]:
     """The columns to set, one after another. Cutting columns before rows reads a large ring 17 times, not 289."""
-    shape, box, is_cut, x, y = map(F.col, ("geometry", "box", "_is_cut", "_x", "_y"))
+    shape, piece, box, is_cut, x, y = map(F.col, ("geometry", "_piece", "box", "_is_cut", "_x", "_y"))
     vertices, across = F.size(geometry.vertices(shape)), _cells_across(box, cell_degrees)
     finest = F.when((across < _CELLS_ACROSS_A_SPECK) | (vertices > _MANY_VERTICES), _FINEST_LEVEL).otherwise(0)
     return [
         {"_level": own_level(box, cell_degrees, finest), "_is_cut": (vertices > _FEW_VERTICES) | (across > 1)},
         {"_column": _span(box.xmin, box.xmax, cell_degrees)},
-        {"_x": _strip(F.col("_column"), cell_degrees)},
+        {"_x": F.when(is_cut, _strip(F.col("_column"), cell_degrees))},
         {"geometry": F.when(is_cut, clipping.cut_to_strip(shape, "x", x.low, x.high)).otherwise(shape)},
         {"_row": _span(box.ymin, box.ymax, cell_degrees)},
-        {"_y": _strip(F.col("_row"), cell_degrees)},
-        {"_piece": F.explode(F.when(is_cut, _pieces(shape, x, y)).otherwise(F.array(shape)))},
+        {"_y": F.when(is_cut, _strip(F.col("_row"), cell_degrees))},
+        {
+            "_piece": F.when(is_cut, clipping.cut_to_strip(shape, "y", y.low, y.high)).otherwise(shape),
+            "point": geometry.xy(x.middle, y.middle),
+        },
+        {"_piece": F.explode(F.when(is_cut, _kept(piece, x, y)).otherwise(F.array(piece)))},
     ]
 
 
@@ -126,4 +126,4 @@ def cut_into_cells(shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> Dat
     pieces = with_box(shapes)
     for columns in _cutting_steps(cell_degrees):
         pieces = pieces.withColumns(columns)
-    return pieces.drop("geometry", "_is_cut", "_x", "_y")
+    return pieces.drop("geometry", "_is_cut", "_x", "_y", "point")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescout.functions import geometry, topology
-from venuescout.functions.reuse import reused
+from venuescout.functions.reuse import applied, reused
 from venuescout.operators import cells
 from venuescout.operators.cells import CELL, CELL_DEGREES, cell_number, own_level, with_covered_cells
 from venuescout.operators.skew import can_overflow, rows_with_keys, skew_join, tiled_join
@@ -27,32 +27,35 @@ _POINTS_TRIED_FIRST = 16
 _MOST_NAMED_CELLS, _MOST_NAMED_TILES = 200, 10_000
 
 
+def _is_among(buckets: Sequence[int]) -> str:
+    return f"{_BUCKET} IN ({', '.join(map(str, buckets))})"
+
+
 class Survey(NamedTuple):
     """What a join must know about a table of cells before it starts. Its size does not depend on that table's.
 
-    `other_levels` pairs each level in use besides 0 with the hash buckets of its cells, or with None if most buckets
-    are. `crowd` is the largest number of rows in one cell.
+    Cells are known by their hash buckets. `other_levels` pairs each level in use besides 0 with the buckets of its
+    cells, or with None if those are most. `crowded` has the buckets of the cells with more than `PAIRS_PER_ROW` rows.
     """
 
     cell_degrees: float
     other_levels: Sequence[tuple[int, Sequence[int] | None]]
-    crowd: int
+    crowded: Sequence[int]
 
     @classmethod
     def of(cls, filed: DataFrame, cell_degrees: float = CELL_DEGREES) -> Survey:
-        buckets = F.sort_array(F.collect_set(F.when(F.col("_level") != 0, F.expr(_BUCKET))))
-        levels = sorted(filed.groupBy(*CELL).count().groupBy("_level").agg(buckets, F.max("count")).collect())
-        others = [(level, used if len(used) < _BUCKETS / 2 else None) for level, used, _ in levels if level]
-        return cls(cell_degrees, others, max((crowd for _, _, crowd in levels), default=0))
+        used, crowded = (
+            F.expr(f"sort_array(collect_set({_BUCKET}) FILTER (WHERE {test}))")
+            for test in ("_level != 0", f"count > {PAIRS_PER_ROW.get(filed.sparkSession)}")
+        )
+        levels = sorted(filed.groupBy(*CELL).count().groupBy("_level").agg(used, crowded).collect())
+        others = [(level, own if len(own) < _BUCKETS / 2 else None) for level, own, _ in levels if level]
+        return cls(cell_degrees, others, sorted({bucket for _, _, own in levels for bucket in own}))
 
     def probes(self, points: DataFrame) -> DataFrame:
         """Each point in its cell of level 0, and in that of another level only if something may be filed there."""
         point, size = F.col("point"), self.cell_degrees
-        tests = (
-            f"(_level != {level} OR {_BUCKET} IN ({', '.join(map(str, used))}))"
-            for level, used in self.other_levels
-            if used is not None
-        )
+        tests = (f"(_level != {level} OR {_is_among(used)})" for level, used in self.other_levels if used)
         return (
             points.where(point.isNotNull())
             .withColumn("_level", F.explode(F.lit([0, *(level for level, _ in self.other_levels)])))
@@ -60,19 +63,29 @@ class Survey(NamedTuple):
             .where(" AND ".join(tests) or "true")
         )
 
-    def is_crowded(self, rows: DataFrame) -> bool:
-        return self.crowd > PAIRS_PER_ROW.get(rows.sparkSession)
-
     def join(self, points: DataFrame, filed: DataFrame, where: Column) -> DataFrame:
         """Each point with the rows of its cells that pass a test. It has one cell per level, so no pair repeats."""
-        join = tiled_join if self.is_crowded(points) else skew_join
+        join = tiled_join if self.crowded else skew_join
         return join(self.probes(points), filed, CELL, where=where).drop(*CELL)
 
 
 @reused
 def _is_in_piece() -> Column:
-    point, piece = F.col("point"), F.col("_piece")
-    return F.when(geometry.box_holds(F.col("box"), point), (F.size(piece) == 0) | topology.contains(piece, point))
+    is_inside = (F.size("_piece") == 0) | applied(topology.contains, "_piece", "point")
+    return F.when(applied(geometry.box_holds, "box", "point"), is_inside)
+
+
+def _hit_in_crowds(pieces: DataFrame, probes: DataFrame) -> DataFrame:
+    """The pieces that contain some probe, where shapes lie on top of each other.
+
+    Equal pieces are tested as one. They try a few points of their cell first, and only those without a hit are copied
+    to the tasks that share all its points.
+    """
+    few = top_per_group(probes, CELL, [F.xxhash64("point")], _POINTS_TRIED_FIRST)
+    unequal, few = materialize_all(pieces.select(*_PIECE).distinct(), few)
+    early, missed = (skew_join(unequal, few, CELL, how, _is_in_piece()) for how in ("left_semi", "left_anti"))
+    late = tiled_join(materialize(missed), probes, CELL, "left_semi", _is_in_piece())
+    return rows_with_keys(pieces, early.union(late), _PIECE)
 
 
 @dataclass(frozen=True)
@@ -112,22 +125,16 @@ class CellIndex:
         return self.survey.join(points, self.pieces.drop(TILE), _is_in_piece()).drop(*_PIECE)
 
     def keys_containing(self, points: DataFrame, *keys: str) -> DataFrame:
-        """The distinct `keys` of the shapes that contain some `point`. A piece is done at its first hit.
-
-        In a crowded index, the equal pieces of shapes that lie on top of each other are tested as one. They try a few
-        points of their cell first, and only those without a hit are copied to the tasks that share all its points.
-        """
-        probes = self.survey.probes(points.select("point").distinct())
-        if self.survey.is_crowded(points):
-            unequal, probes = materialize_all(self.pieces.select(*_PIECE).distinct(), probes)
-            few = materialize(top_per_group(probes, CELL, [F.xxhash64("point")], _POINTS_TRIED_FIRST))
-            early, missed = (skew_join(unequal, few, CELL, how, _is_in_piece()) for how in ("left_semi", "left_anti"))
-            late = tiled_join(materialize(missed), probes, CELL, "left_semi", _is_in_piece())
-            hit = rows_with_keys(self.pieces, early.union(late), _PIECE)
-        elif can_overflow(points):
-            hit = tiled_join(self.pieces, materialize(probes), CELL, "left_semi", _is_in_piece())
-        else:
-            hit = skew_join(self.pieces, probes, CELL, "left_semi", _is_in_piece())
+        """The distinct `keys` of the shapes that contain some `point`. A piece is done at its first hit."""
+        probes, crowded = self.survey.probes(points.select("point").distinct()), self.survey.crowded
+        join = tiled_join if can_overflow(points) else skew_join
+        if crowded or can_overflow(points):
+            probes = materialize(probes)
+        sides = self.pieces, probes
+        ordinary = (rows.where(f"NOT {_is_among(crowded)}") if crowded else rows for rows in sides)
+        hit = join(*ordinary, CELL, "left_semi", _is_in_piece())
+        if crowded:
+            hit = hit.union(_hit_in_crowds(*(rows.where(_is_among(crowded)) for rows in sides)))
         return hit.select(*keys).distinct()
 
 
