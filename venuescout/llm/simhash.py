@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuescout.llm.hamming_trie import hamming_links
 from venuescout.llm.rows import ROW_KEY, kept_documents, row_key
-from venuescout.llm.texts import Texts, doc_id, map_texts, split_words
+from venuescout.llm.texts import Texts, Words, by_length, doc_id, map_texts, slices, split_words
 from venuescout.operators.batches import ranges
 from venuescout.operators.graph import connected_components
 from venuescout.operators.skew import skew_join
@@ -20,11 +20,8 @@ from venuescout.scratch import materialize
 HASH_SEED = 42
 
 
-def fingerprint_texts(texts: Texts, shingle_words: int) -> np.ndarray:
-    """Per text, the bits that are set in the XXH64 hashes of more than half of its shingles."""
-    words = split_words(texts)
-    word_counts = np.diff(words.first)
-    shingle_counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
+def _margins(words: Words, shingle_counts: np.ndarray, shingle_words: int) -> np.ndarray:
+    """Per text and bit, by how many the hashes of its first shingles that set the bit outnumber the others."""
     text, first_word = ranges(words.first[:-1], words.first[:-1] + shingle_counts)
     starts = words.spaced.offsets[first_word]
     stops = words.spaced.offsets[np.minimum(first_word + shingle_words, words.first[text + 1])] - 1
@@ -32,12 +29,38 @@ def fingerprint_texts(texts: Texts, shingle_words: int) -> np.ndarray:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(starts))
 
     # Counting the values of a hash byte per text settles the votes on eight bits at once.
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    fingerprints, bins = np.empty((len(texts), 8), np.uint8), text * 256
-    for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        votes = np.bincount(bins + values, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
-        fingerprints[:, place] = np.packbits(2 * votes > shingle_counts[:, None])
-    return fingerprints.view("<i8").ravel()
+    votes_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+    bins, size = text * 256, len(shingle_counts) * 256
+    counts = (np.bincount(bins + values, minlength=size) for values in hashes.view(np.uint8).reshape(-1, 8).T)
+    return np.hstack([own.reshape(-1, 256) @ votes_of_byte for own in counts])
+
+
+def _margins_at_once(texts: Texts, shingle_words: int) -> np.ndarray:
+    words = split_words(texts)
+    word_counts = np.diff(words.first)
+    return _margins(words, np.maximum(word_counts - shingle_words + 1, word_counts > 0), shingle_words)
+
+
+def _margins_in_slices(text: Texts, shingle_words: int) -> np.ndarray:
+    """The margins of one text. The words at the end of a slice that begin no whole shingle go on to the next."""
+    margins, shingles, left_over = np.zeros((1, 64)), 0, b""
+    for piece in slices(text):
+        words = split_words(Texts.of([left_over + piece[0]]))
+        count = max(len(words.spaced) - shingle_words + 1, 0)
+        margins += _margins(words, np.array([count]), shingle_words)
+        shingles, left_over = shingles + count, words.spaced.between(count, len(words.spaced)).data.tobytes()
+    return margins if shingles else _margins_at_once(Texts.of([left_over]), shingle_words)
+
+
+def fingerprint_texts(texts: Texts, shingle_words: int) -> np.ndarray:
+    """Per text, the bits that are set in the XXH64 hashes of more than half of its shingles.
+
+    A long text is counted slice by slice, so the working memory depends on its longest words and not on its length.
+    """
+    margins = [
+        (_margins_in_slices if is_long else _margins_at_once)(own, shingle_words) for own, is_long in by_length(texts)
+    ]
+    return np.packbits(np.vstack(margins) > 0).view("<i8")
 
 
 def _decide(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
-from venuescout.llm.texts import WHITE_SPACE, Texts, owners, split_words
+from venuescout.llm.texts import WHITE_SPACE, Texts, Words, by_length, owners, slices, split_words
 
 _BYTE_CLASSES = {
     "lower_case": ascii_lowercase.encode(),
@@ -23,6 +26,20 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 16
 
 
+class _Counts(NamedTuple):
+    """What all statistics derive from, with one row per text.
+
+    `lengths` has the bytes of all words, the number of short words and that of long ones. The last three fields have
+    the number of items, of those that repeat an earlier one, and of those that repeat the most frequent.
+    """
+
+    byte_values: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
+    triples: np.ndarray
+    lines: np.ndarray
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
@@ -32,58 +49,121 @@ def _numbered(items: Texts) -> np.ndarray:
     return items.to_arrow().dictionary_encode().indices.to_numpy().astype(np.uint64)
 
 
-def _repetition(text: np.ndarray, item: np.ndarray, text_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the share of its items that repeat an earlier one, and the share that repeat the most frequent."""
+def _hashed(items: Texts) -> memoryview:
+    """Eight bytes per item, which are the same in every slice of a text."""
+    coded = items.to_arrow().dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, Texts.of(coded.dictionary)), np.uint64, len(coded.dictionary))
+    return hashes[coded.indices.to_numpy()].data
+
+
+def _byte_values(texts: Texts) -> np.ndarray:
+    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(texts.offsets))
+    cells += texts.data
+    return np.bincount(cells, minlength=len(texts) * 256).reshape(-1, 256)
+
+
+def _lengths(words: Words) -> np.ndarray:
+    counts, text, lengths = np.diff(words.first), owners(words.first), np.diff(words.spaced.offsets) - 1
+    kinds = lengths <= _SHORT_WORD_BYTES, lengths >= _LONG_WORD_BYTES
+    short, long = (np.bincount(text[is_such], minlength=len(counts)) for is_such in kinds)
+    return np.column_stack([np.diff(words.spaced.offsets[words.first]) - counts, short, long])
+
+
+def _triples(words: np.ndarray) -> np.ndarray:
+    triples = words[:-2] * _MIXER
+    triples += words[1:-1]
+    triples *= _MIXER
+    triples += words[2:]
+    return triples
+
+
+def _lines(texts: Texts) -> Texts:
+    return Texts(texts.data, np.union1d(texts.offsets, np.flatnonzero(texts.data == ord("\n")) + 1))
+
+
+def _repeats(text: np.ndarray, item: np.ndarray, text_count: int) -> np.ndarray:
+    """Per text, the number of its items, of those that repeat an earlier one, and of those that repeat the top one."""
     text_bits = np.uint64(text_count.bit_length())
     keys = text.astype(np.uint64) << (64 - text_bits) | (item * _MIXER) >> text_bits
     keys, counts = np.unique(keys, return_counts=True)
     owner, totals = (keys >> (64 - text_bits)).astype(np.intp), np.bincount(text, minlength=text_count)
     most = np.zeros(text_count, counts.dtype)
     np.maximum.at(most, owner, counts - 1)
-    return _ratio(totals - np.bincount(owner, minlength=text_count), totals), _ratio(most, totals)
+    return np.column_stack([totals, totals - np.bincount(owner, minlength=text_count), most])
 
 
-def _byte_statistics(texts: Texts) -> dict[str, np.ndarray]:
-    sizes = np.diff(texts.offsets)
-    cells = np.repeat(np.arange(len(texts)) * 256, sizes)
-    cells += texts.data
-    shares = _ratio(np.bincount(cells, minlength=len(texts) * 256).reshape(-1, 256), sizes[:, None])
+def _repeats_in_place(items: np.ndarray) -> np.ndarray:
+    """`_repeats` for one text. Once its items are sorted, the top one repeats as often as equal items lie apart."""
+    items.sort()
+    most = bisect_left(range(1, len(items)), True, key=lambda apart: (items[apart:] != items[:-apart]).all())
+    return np.array([[len(items), np.count_nonzero(items[1:] == items[:-1]), most]])
+
+
+def _count_at_once(texts: Texts) -> _Counts:
+    words, lines = split_words(texts), _lines(texts)
+    text, word = owners(words.first), _numbered(words.spaced)
+    in_one_text = text[2:] == text[:-2]
+    return _Counts(
+        _byte_values(texts),
+        _lengths(words),
+        _repeats(text, word, len(texts)),
+        _repeats(text[2:][in_one_text], _triples(word)[in_one_text], len(texts)),
+        _repeats(owners(np.searchsorted(lines.offsets, texts.offsets)), _numbered(lines), len(texts)),
+    )
+
+
+def _count_in_slices(text: Texts) -> _Counts:
+    """The counts of one text. Of a slice, only the hashes of its words or lines outlast it."""
+    byte_values, lengths, hashes = np.zeros((1, 256), np.int64), np.zeros((1, 3), np.int64), bytearray()
+    np.add.at(byte_values[0], text.data, 1)
+    for piece in slices(text, b"\n"):
+        hashes += _hashed(_lines(piece))
+    lines, hashes = _repeats_in_place(np.frombuffer(hashes, np.uint64)), bytearray()
+    for words in map(split_words, slices(text)):
+        lengths += _lengths(words)
+        hashes += _hashed(words.spaced)
+    word = np.frombuffer(hashes, np.uint64)
+    triples = _repeats_in_place(_triples(word))
+    return _Counts(byte_values, lengths, _repeats_in_place(word), triples, lines)
+
+
+def _byte_statistics(counts: _Counts) -> dict[str, np.ndarray]:
+    sizes = counts.byte_values.sum(axis=1)
+    shares = _ratio(counts.byte_values, sizes[:, None])
     by_class = {f"{name}_share": shares[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
     entropy = -(shares * np.log2(shares, out=np.zeros_like(shares), where=shares > 0)).sum(axis=1)
     clutter = by_class["emphasis_share"] + by_class["symbol_share"] + by_class["markup_share"]
     return {"bytes": sizes, "byte_entropy": entropy, "clutter_share": clutter, **by_class}
 
 
-def _word_statistics(texts: Texts) -> dict[str, np.ndarray]:
-    words = split_words(texts)
-    counts, text, lengths = np.diff(words.first), owners(words.first), np.diff(words.spaced.offsets) - 1
-    word = _numbered(words.spaced)
-    in_one_text = text[2:] == text[:-2]
-    triple = ((word[:-2] * _MIXER + word[1:-1]) * _MIXER + word[2:])[in_one_text]
-    repeated_words, top_word = _repetition(text, word, len(texts))
-    repeated_triples, top_triple = _repetition(text[2:][in_one_text], triple, len(texts))
+def _word_statistics(counts: _Counts) -> dict[str, np.ndarray]:
+    word_bytes, short_words, long_words = counts.lengths.T
+    (words, repeated_words, top_word), (triples, repeated_triples, top_triple) = counts.words.T, counts.triples.T
     return {
-        "words": counts,
-        "mean_word_bytes": _ratio(np.diff(words.spaced.offsets[words.first]) - counts, counts),
-        "short_word_share": _ratio(np.bincount(text[lengths <= _SHORT_WORD_BYTES], minlength=len(texts)), counts),
-        "long_word_share": _ratio(np.bincount(text[lengths >= _LONG_WORD_BYTES], minlength=len(texts)), counts),
-        "repeated_word_share": repeated_words,
-        "top_word_share": top_word,
-        "repeated_triple_share": repeated_triples,
-        "top_triple_share": top_triple,
+        "words": words,
+        "mean_word_bytes": _ratio(word_bytes, words),
+        "short_word_share": _ratio(short_words, words),
+        "long_word_share": _ratio(long_words, words),
+        "repeated_word_share": _ratio(repeated_words, words),
+        "top_word_share": _ratio(top_word, words),
+        "repeated_triple_share": _ratio(repeated_triples, triples),
+        "top_triple_share": _ratio(top_triple, triples),
     }
 
 
-def _line_statistics(texts: Texts) -> dict[str, np.ndarray]:
-    lines = Texts(texts.data, np.union1d(texts.offsets, np.flatnonzero(texts.data == ord("\n")) + 1))
-    first = np.searchsorted(lines.offsets, texts.offsets)
-    repeated_lines, _ = _repetition(owners(first), _numbered(lines), len(texts))
-    return {"mean_line_bytes": _ratio(np.diff(texts.offsets), np.diff(first)), "repeated_line_share": repeated_lines}
+def _line_statistics(counts: _Counts) -> dict[str, np.ndarray]:
+    sizes, (lines, repeated_lines, _) = counts.byte_values.sum(axis=1), counts.lines.T
+    return {"mean_line_bytes": _ratio(sizes, lines), "repeated_line_share": _ratio(repeated_lines, lines)}
 
 
 def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
-    """Each statistic by name, with one finite value per text. All are 0 for an empty text."""
-    return _byte_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)
+    """Each statistic by name, with one finite value per text. All are 0 for an empty text.
+
+    A long text is read in slices with the same result, and needs about 17 bytes of working memory per word.
+    """
+    parts = [(_count_in_slices if is_long else _count_at_once)(own) for own, is_long in by_length(texts)]
+    counts = _Counts(*map(np.vstack, zip(*parts)))
+    return _byte_statistics(counts) | _word_statistics(counts) | _line_statistics(counts)
 
 
 def statistics_matrix(texts: Texts) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -97,6 +98,23 @@ def split_words(texts: Texts, separators: bytes = WHITE_SPACE) -> Words:
     return Words(Texts(data[kept], offsets_of(stops - starts + 1)), first, origins)
 
 
+def slices(text: Texts, separators: bytes = WHITE_SPACE) -> Iterator[Texts]:
+    """One text in consecutive slices of about `CHUNK_BYTES`, each cut right after a separator. Nothing is copied."""
+    separator, data, start = re.compile(b"[%b]" % re.escape(separators)), text.data, 0
+    while start < len(data):
+        found = separator.search(memoryview(data), start + CHUNK_BYTES)
+        stop = found.end() if found else len(data)
+        yield Texts(data[start:stop], np.array([0, stop - start]))
+        start = stop
+
+
+def by_length(texts: Texts) -> Iterator[tuple[Texts, bool]]:
+    """Some texts in order, and whether they are long: each that exceeds a chunk alone, and those between together."""
+    is_long = np.diff(texts.offsets) > CHUNK_BYTES
+    cuts = np.flatnonzero(is_long[:-1] | is_long[1:]) + 1
+    return ((texts.between(a, b), is_long[a:b].any()) for a, b in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
 def doc_id(column: str) -> Column:
     return F.col(column).cast("long").alias("doc_id")
 
