@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from venuescout.llm.suffix_array import STEP_ITEMS, SuffixArray, match_lengths
-from venuescout.llm.texts import Texts, bounded_ranges, doc_id, map_texts, offsets_of, owners
+from venuescout.llm.texts import Texts, by_length, doc_id, map_texts, offsets_of, owners, slices
 from venuescout.operators.batches import ranges
 
 _RUN_FIELDS = ["start", "length", "period"]
@@ -34,9 +34,11 @@ def _branching_squares(index: SuffixArray) -> Iterator[np.ndarray]:
         own_first, own_stop, other_first, other_stop = np.where(
             is_left_smaller, [first, middle, middle, stop], [middle, stop, first, middle]
         )
-        for low, high in bounded_ranges(offsets_of(own_stop - own_first), STEP_ITEMS):
-            branching, ranks = ranges(own_first[low:high], own_stop[low:high])
-            branching += low
+        offsets = offsets_of(own_stop - own_first)
+        for start in range(0, offsets[-1], STEP_ITEMS):
+            # A step may begin and end within a side, which can hold half the text.
+            done, reached = (np.clip(at - offsets[:-1], 0, own_stop - own_first) for at in (start, start + STEP_ITEMS))
+            branching, ranks = ranges(own_first + done, own_first + reached)
             suffix, period = index.order[ranks], depth[branching]
             least, beyond = other_first[branching], other_stop[branching]
             for partner in (suffix + period, suffix - period):
@@ -75,21 +77,61 @@ def _symbols(words: pa.Array, first: np.ndarray) -> np.ndarray:
     return np.insert(numbers, first, -1 - np.arange(len(first)))
 
 
-def _describe(min_length: int, texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    words, first = _words(texts)
-    runs = maximal_runs(_symbols(words, first))
+def _long_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
+    runs = maximal_runs(symbols)
     runs = runs[:, runs[1] >= min_length]
-    start, length, period = runs[:, np.lexsort((runs[2], runs[0]))]
+    return np.ascontiguousarray(runs[:, np.lexsort((runs[2], runs[0]))])
+
+
+def _is_kept(word_count: int, start: np.ndarray, length: np.ndarray, period: np.ndarray) -> np.ndarray:
+    """Which words no run holds after its first period."""
+    open_runs = np.zeros(word_count + 1, np.int32)
+    np.add.at(open_runs, start + period, 1)
+    np.add.at(open_runs, start + length, -1)
+    return np.cumsum(open_runs, out=open_runs)[:-1] == 0
+
+
+def _joined(words: pa.Array, first: np.ndarray | list[int]) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(first, words), pa.scalar(" ", pa.large_string()))
+
+
+def _describe_at_once(min_length: int, texts: Texts) -> tuple[pa.Array, pa.Array, pa.Array]:
+    words, first = _words(texts)
+    start, length, period = _long_runs(_symbols(words, first), min_length)
     first_run = np.searchsorted(start, first + np.arange(len(first)))
     text = owners(first_run)
     start -= text + 1
-    listed = pa.StructArray.from_arrays([start - first[text], length.copy(), period.copy()], _RUN_FIELDS)
+    listed = pa.StructArray.from_arrays([start - first[text], length, period], _RUN_FIELDS)
+    is_kept = _is_kept(len(words), start, length, period)
+    collapsed = _joined(words.filter(is_kept), offsets_of(is_kept)[first])
+    return pa.array(np.diff(first)), pa.ListArray.from_arrays(first_run.astype(np.int32), listed), collapsed
+
+
+def _symbols_in_slices(text: Texts) -> np.ndarray:
+    """`_symbols` for one text, in four bytes each."""
+    coded = pa.chunked_array([_words(piece)[0].dictionary_encode() for piece in slices(text)]).unify_dictionaries()
+    return np.concatenate([[-1], *(piece.indices.to_numpy() for piece in coded.chunks), [-2]], dtype=np.int32)
+
+
+def _describe_in_slices(min_length: int, text: Texts) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """One text, whose words are split twice so that they take no room while it is indexed."""
+    symbols = _symbols_in_slices(text)
+    word_count, (start, length, period) = len(symbols) - 2, _long_runs(symbols, min_length)
+    start -= 1
+    is_kept, passages = _is_kept(word_count, start, length, period), [pa.array([], pa.large_string())]
+    for words, _ in map(_words, slices(text)):
+        kept, is_kept = words.filter(is_kept[: len(words)]), is_kept[len(words) :]
+        if len(kept):
+            passages.append(_joined(kept, [0, len(kept)]))
+    listed = pa.StructArray.from_arrays([start, length, period], _RUN_FIELDS)
+    collapsed = _joined(pa.concat_arrays(passages), [0, len(passages) - 1])
+    return pa.array([word_count]), pa.ListArray.from_arrays([0, len(listed)], listed), collapsed
+
 
-    opened, closed = (np.bincount(start + offset, minlength=len(words) + 1) for offset in (period, length))
-    is_kept = np.cumsum(opened - closed)[:-1] == 0
-    kept = pa.LargeListArray.from_arrays(offsets_of(is_kept)[first], words.filter(is_kept))
-    collapsed = pc.binary_join(kept, pa.scalar(" ", pa.large_string()))
-    return np.diff(first), pa.ListArray.from_arrays(first_run.astype(np.int32), listed), collapsed
+def describe_runs(min_length: int, texts: Texts) -> list[pa.Array]:
+    """Per text: its number of words, its runs of at least `min_length` words, and the text without their repeats."""
+    parts = [(_describe_in_slices if long else _describe_at_once)(min_length, own) for own, long in by_length(texts)]
+    return list(map(pa.concat_arrays, zip(*parts)))
 
 
 def find_periodic_runs(
@@ -103,6 +145,6 @@ def find_periodic_runs(
 
     A null or blank text has no words, no runs and an empty `collapsed`. Null and repeated ids are passed on, further
     columns are ignored, and no rows give no rows. Nothing is shuffled. A period may be half the text, so a text is
-    indexed whole, which takes about 100 bytes of task memory per word.
+    indexed whole, which takes about 65 bytes of task memory per word of a long one.
     """
-    return map_texts(docs, text_column, [doc_id(id_column)], partial(_describe, min_length), _COLUMNS)
+    return map_texts(docs, text_column, [doc_id(id_column)], partial(describe_runs, min_length), _COLUMNS)

@@ -31,20 +31,34 @@ def match_lengths(symbols: np.ndarray, first: np.ndarray, second: np.ndarray, di
     return lengths
 
 
+def _sort_by(keys: np.ndarray, tied: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Sort the suffixes at the `tied` places of `order` by their keys, and tell which differ from the one before."""
+    by_key = np.argsort(keys).astype(np.int32)
+    order[tied] = order[tied][by_key]
+    is_first = np.ones(len(tied), bool)
+    for start in range(1, len(tied), STEP_ITEMS):
+        in_order = keys[by_key[start - 1 : start + STEP_ITEMS]]
+        is_first[start : start + STEP_ITEMS] = in_order[1:] != in_order[:-1]
+    return is_first
+
+
+def _rank_pairs(rank: np.ndarray, suffixes: np.ndarray, apart: int) -> np.ndarray:
+    """One number per suffix that sorts like its rank and then the rank of a later suffix."""
+    keys = np.multiply(rank[suffixes], len(rank), dtype=np.int64)
+    keys += rank[apart:][suffixes]
+    return keys
+
+
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and its inverse by prefix doubling. Each pass sorts only the suffixes that are still tied."""
     size = len(symbols)
     order, rank = np.arange(size, dtype=np.int32), np.empty(size, np.int32)
-    tied, keys, compared = np.arange(size, dtype=np.int32), symbols, 1
+    tied, compared = np.arange(size, dtype=np.int32), 0
     while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = order[tied[by_key]]
-        keys = keys[by_key]
-        is_first = np.append(True, keys[1:] != keys[:-1])
+        is_first = _sort_by(_rank_pairs(rank, order[tied], compared) if compared else symbols, tied, order)
         rank[order[tied]] = np.maximum.accumulate(np.where(is_first, tied, 0))
         tied = tied[~(is_first & np.append(is_first[1:], True))]
-        keys = rank[order[tied]].astype(np.int64) * size + rank[order[tied] + compared]
-        compared *= 2
+        compared = max(2 * compared, 1)
     return order, rank
 
 
@@ -93,13 +107,16 @@ class SuffixArray(NamedTuple):
     @classmethod
     def of(cls, symbols: np.ndarray) -> SuffixArray:
         order, rank = _sort_suffixes(symbols)
-        before = order[rank - 1]
-        # Where both suffixes follow the same symbol, they share one symbol less than the pair before them. Only
-        # the others are compared, which takes n log n steps at worst (Kärkkäinen, Manzini and Puglisi, 2009).
-        compared = np.flatnonzero((np.roll(symbols, 1) != symbols[before - 1]) | (rank == 0)).astype(np.int32)
         match_ends = np.zeros(len(symbols), np.int32)
-        match_ends[compared] = compared + match_lengths(symbols, compared, before[compared])
-        return cls(order, rank, np.maximum.accumulate(match_ends)[order] - order)
+        for start in range(0, len(symbols), STEP_ITEMS):
+            own = np.arange(start, min(start + STEP_ITEMS, len(symbols)), dtype=np.int32)
+            before = order[rank[own] - 1]
+            # Where both suffixes follow the same symbol, they share one symbol less than the pair before them. Only
+            # the others are compared, which takes n log n steps at worst (Kärkkäinen, Manzini and Puglisi, 2009).
+            is_compared = (symbols[own - 1] != symbols[before - 1]) | (rank[own] == 0)
+            own, before = own[is_compared], before[is_compared]
+            match_ends[own] = own + match_lengths(symbols, own, before)
+        return cls(order, rank, np.maximum.accumulate(match_ends, out=match_ends)[order] - order)
 
     def branchings(self) -> Iterator[Branchings]:
         """The divisions of all LCP intervals but the root, read off the nearest smaller values of `common`."""
