@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.llm import plain_mix
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, runs_python, sample_rows, words_of
 from tests.support import rows_of
 from venuescout.llm import queries
@@ -88,6 +89,18 @@ def test_blocks_are_full_and_no_word_repeats_within_a_pass(spark):
     assert all(text in rows[key][1] for key, text in passages)
 
 
+def test_every_document_is_taken_as_in_a_mix_made_word_by_word(spark):
+    rows, weights = _numbered_words(150) + [(150, None, "b"), (None, "no id", "b")] * 2, {"hot": 1, "b": 2, None: 5}
+    sizes = Counter(source for _, text, source in rows for _ in words_of(text))
+    quotas = {source: math.floor(target + 0.5) for source, target in _reshared(sizes, weights).items()}
+    expected = sum((plain_mix.taken_words(rows, source, quota, 16, 7) for source, quota in quotas.items()), Counter())
+    mix = mix_sources(documents(spark, rows), weights, block_tokens=16, shard_blocks=50, seed=7)
+    layout = rows_of(mix.layout(), "doc_id", "first_token", "tokens")
+    assert Counter((key, first + at) for key, first, tokens in layout for at in range(tokens)) == expected
+    taken = dict(rows_of(mix.usage().where("taken > 0").groupBy("doc_id").sum("taken")))
+    assert taken == Counter(key for key, _ in expected.elements())
+
+
 def test_shards_vary_like_multinomial_draws(spark):
     mix = mix_sources(documents(spark, _numbered_words(600)), {"hot": 3, "b": 1}, block_tokens=2, shard_blocks=64)
     slots = rows_of(mix.layout().select("shard", "slot", "source").distinct())
