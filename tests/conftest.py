@@ -24,6 +24,7 @@ AS_IF_LARGE = {
     settings.SHAPES_PER_UNION.name: "3",
     settings.BROADCAST_PATCH_BYTES.name: "0",
     settings.BROADCAST_BLOCKS.name: "0",
+    settings.BROADCAST_LABELS.name: "1",
     settings.CHUNK_ROWS.name: "200",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, town
-from tests.support import SqlResults, assert_same_rows, business_table, by_key, loaded, rows_of
+from tests.support import SqlResults, assert_same_rows, business_table, by_key, loaded, rows_of, session_settings
+from venuescout import settings
 from venuescout.functions.identifiers import BOROUGHS
 from venuescout.learning import classify, heights, linkage
 from venuescout.plans import licenses
@@ -209,3 +210,14 @@ def test_the_model_is_a_table_of_every_word_and_scores_as_by_hand(spark, at_any_
     arts, trades = 1 / 3 * 2 / 6 * 3 / 6, 2 / 3 * 1 / 6 * 2 / 6
     found = by_key(learned.rows, "account_number", "predicted", "confidence")
     assert found["4"] == ("Arts", pytest.approx(arts / (arts + trades)))
+
+
+def test_labels_that_take_several_passes_give_the_same_predictions(spark, tmp_path):
+    tokens = "IF(id < 60, array(string(id % 4), string(id % 5 + 4)), array('unseen')) AS tokens"
+    examples = spark.range(61).selectExpr("id", "string(id % 12) AS label", tokens)
+    model = classify.fit(examples.where("id < 60"), str(tmp_path))
+    at_once = rows_of(classify.predict(model, examples))
+    with session_settings(spark, {settings.BROADCAST_LABELS.name: "4"}):
+        in_passes = rows_of(classify.predict(model, examples))
+    assert in_passes == [(*row[:-1], pytest.approx(row[-1])) for row in at_once]
+    assert in_passes[-1][2:] == ("0", pytest.approx(1 / 12))

@@ -5,6 +5,7 @@ Each `*_examples` function gives rows with `tokens`, a `label` where it is known
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from venuescout.learning import holdout
 from venuescout.operators.skew import skew_join
 from venuescout.plans.businesses import MAP_SOURCE, fit_category
 from venuescout.scratch import materialize
+from venuescout.settings import BROADCAST_LABELS
 
 NO_FIT = "none"
 
@@ -88,13 +90,28 @@ def fit(training: DataFrame, model_folder: str) -> NaiveBayes:
     return load(spark, model_folder)
 
 
+def _with_labels_tried(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Let some more `labels` compete with each row's `best`, whose `odds` are those of all tried labels against it."""
+
+    def cost(of: Column) -> Column:
+        support = F.coalesce(F.try_element_at("support", of.label), F.lit(0)) / _UNIT
+        surprise = F.coalesce("known_tokens", F.lit(0)) * F.log(of.mass) - support - F.log(of.examples)
+        return F.struct(surprise.alias("surprise"), of.label.alias("label"), F.lit(1.0).alias("odds"))
+
+    rivals = F.array_compact(F.array_append(F.transform("labels", cost), F.col("best")))
+    listed = rows.withColumn("labels", labels.agg(F.collect_list(F.struct("*"))).scalar())
+    scored, best = listed.withColumn("scores", once(F.sort_array(rivals))), F.get("scores", 0)
+    odds = total(F.col("scores"), lambda other: other.odds * F.exp(best.surprise - other.surprise))
+    return scored.withColumn("best", best.withField("odds", odds)).drop("labels", "scores")
+
+
 def predict(model: NaiveBayes, examples: DataFrame) -> DataFrame:
     """Replace `tokens` by the `predicted` label and the model's `confidence` in it, both null if it has no labels.
 
     Tokens that the model has never seen are ignored, and a tie goes to the first label. Each distinct list of tokens
-    is joined to the counts once; only the list of labels is sent to every task.
+    is joined to the counts once. The labels are counted and sent to every task, about `BROADCAST_LABELS` in one pass.
     """
-    label, scores = F.col("label"), F.col("scores")
+    label = F.col("label")
     keyed = examples.withColumn("bag", F.unhex(F.sha1(F.to_json("tokens"))))
     occurrences = keyed.select("bag", "tokens").distinct().select("bag", F.explode("tokens").alias("token"))
     amount = F.when(label.isNull(), 1).otherwise(F.round(F.log1p("count") * _UNIT).cast("long"))
@@ -104,18 +121,14 @@ def predict(model: NaiveBayes, examples: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(label.isNotNull(), F.struct(label, "amount")))).alias("support"),
     )
 
-    def cost(of: Column) -> Column:
-        support = F.coalesce(F.try_element_at("support", of.label), F.lit(0)) / _UNIT
-        surprise = F.coalesce("known_tokens", F.lit(0)) * F.log(of.mass) - support - F.log(of.examples)
-        return F.struct(surprise.alias("surprise"), of.label.alias("label"))
-
-    labels = model.labels.agg(F.collect_list(F.struct("*"))).scalar()
-    scored = skew_join(keyed, evidence, ["bag"], "left").withColumn("labels", labels)
-    scored = scored.withColumn("scores", once(F.sort_array(F.transform("labels", cost))))
-    best = F.get(scores, 0)
-    confidence = F.try_divide(F.lit(1.0), total(scores, lambda other: F.exp(best.surprise - other.surprise)))
-    kept = examples.drop("tokens").columns
-    return scored.select(*kept, best.label.alias("predicted"), confidence.alias("confidence"))
+    nothing = F.lit(None).cast("struct<surprise double, label string, odds double>")
+    rows = skew_join(keyed, evidence, ["bag"], "left").withColumn("best", nothing)
+    passes = math.ceil(model.labels.count() / BROADCAST_LABELS.get(examples.sparkSession))
+    for number in range(passes):
+        labels = model.labels.where(F.pmod(F.xxhash64(label), F.lit(passes)) == number)
+        rows = _with_labels_tried(materialize(rows) if number else rows, labels)
+    kept, best = examples.drop("tokens").columns, F.col("best")
+    return rows.select(*kept, best.label.alias("predicted"), (1 / best.odds).alias("confidence"))
 
 
 def learn(examples: DataFrame, model_folder: str) -> holdout.Predictions:

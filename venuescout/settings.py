@@ -46,3 +46,6 @@ BROADCAST_PATCH_BYTES = Setting("spark.venuescout.broadcastPatchBytes", 32 << 20
 
 # The nesting at the start of each block of JSON, some 60 bytes, is broadcast for up to this many blocks.
 BROADCAST_BLOCKS = Setting("spark.venuescout.broadcastBlocks", 4_000_000)
+
+# A classifier sends about this many labels to every task, and takes several passes over its rows for more.
+BROADCAST_LABELS = Setting("spark.venuescout.broadcastLabels", 20_000)
