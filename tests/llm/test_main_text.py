@@ -61,6 +61,18 @@ LAYOUTS = {
         <div class="newsletter"><form>{ASIDE}</form></div><p>End.</p></div>
     """,
     "a page in a form": f"<form>{MENU}<article>{STORY}</article>{ASIDE}</form>",
+    "a page in a form, without an article": f"""
+        <form id="page"><div class="menu">{MENU}</div><div>{STORY}</div><div class="comments">{ASIDE * 9}</div></form>
+    """,
+    "wrappers named after their neighbours": f"""
+        <div class="sticky-header"><header><h1>Site</h1><p>{ASIDE}</p></header><div class="content-sidebar-wrap">
+        <article>{STORY}</article><div class="sidebar">{ASIDE}</div></div><footer>{ASIDE}</footer></div>
+    """,
+    "a story in a widget": f"""
+        <div><h1>Site</h1><p>A motto</p></div><div class="widget Blog"><div>{STORY}</div></div>
+        <div class="widget Profile"><h1>About</h1><p>{ASIDE}</p></div>
+    """,
+    "a menu that is never closed": f"<nav>{MENU}<article>{STORY}</article><footer>{ASIDE}</footer>",
 }
 
 
@@ -99,6 +111,7 @@ def test_layouts_that_no_labelled_page_showed(trained, layout):
         ("<article>one two</article><article>three four</article>", "one two"),
         (f"<title>Site</title><nav>{MENU}</nav><footer>{ASIDE}</footer>", ""),
         (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
+        ("<p>Read <button><div>Share</div></button>on</p>", "Read\n\non"),
         ('plain text <a href="never closed', "plain text"),
     ],
 )
@@ -106,6 +119,18 @@ def test_markup_is_read_as_a_browser_reads_it(trained, page, text):
     assert main_text(page, trained) == text
 
 
+@pytest.mark.parametrize("tag", ["header", "aside", "footer", "div hidden", "div class=comments", "div id=cookies"])
+def test_furniture_with_a_headline_of_its_own_is_no_story(tag):
+    furniture = f"<{tag}>{STORY}</{tag.split()[0]}>"
+    assert main_text(furniture, UNTRAINED) == ""
+    assert main_text(f"{furniture}<p>A short note.</p>", UNTRAINED) == "A short note."
+
+
+def test_a_short_article_wins_over_a_long_sidebar_with_a_headline():
+    page = f'<div class="sidebar">{STORY}</div><article>A short note.</article>'
+    assert main_text(page, UNTRAINED) == "A short note."
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 @settings(max_examples=500, deadline=None)
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):

@@ -2,7 +2,8 @@
 
 A feature is a *kind*, such as a tag's name, and a *zone*: body text, the text of a link, page furniture (whatever
 calls itself a menu, advert, comment section and so on), or an insert, which is furniture in the midst of body text.
-Broken markup is read much as a browser reads it, in time linear in its length.
+What wraps the page's story is no furniture, whatever it calls itself. Broken markup is read much as a browser reads
+it, in time linear in its length.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 BODY, LINK, FURNITURE, INSERT = "body", "link", "furniture", "insert"
 
@@ -42,9 +44,14 @@ _FURNITURE_NAMES = frozenset(
     share sharing social comment comments commentlist disqus discussion reply replies respond responses
     """.split()
 )
+# Those that sites also give to what is around a story, as in "content-sidebar-wrap", "sticky-header" or a page's form.
+_WRAPPER_NAMES = frozenset("form header footer nav navbar menu sidebar widget widgets".split())
 # Words that make a name describe the layout around furniture, as in "has-sidebar", or a subject, as in "tag-ads".
 _DESCRIBING = frozenset("has with without no and tag category".split())
 
+# A headline in furniture begins the story if that many words follow it there, and that many times all other body text.
+_LEAST_WRAPPED_WORDS, _LEAST_WRAPPED_RATIO = 40, 3
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -79,9 +86,25 @@ class _Element:
     opening: Token
     container: int
     block: int
+    parent: _Element | None = None
+    attributes: str = ""
     has_text: bool = False
 
 
+@dataclass(slots=True)
+class _WrappedStory:
+    """A `headline` inside furniture, and the `words` that follow it there, outside links and its own header."""
+
+    headline: _Element
+    words: int = 0
+
+    def wrappers(self) -> Iterator[_Element]:
+        element = self.headline
+        while element.parent:
+            yield element
+            element = element.parent
+
+
 def _decoded(text: str) -> str:
     """The text without character references. Numbers too long to convert are first shortened to ones as invalid."""
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -122,9 +145,13 @@ def _furniture_names(name: str, attributes: str) -> set[str]:
 
 
 class _Reader:
-    """Follows the open elements of one page, to give each token its zone and its block."""
+    """Follows the open elements of one page, to give each token its zone and its block.
+
+    The elements that start at the positions in `wrappers` are not taken for furniture.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int]) -> None:
+        self.wrappers = wrappers
         self.tokens: list[Token] = []
         self.stack = [_Element("", BODY, Token(INLINE, BODY, 0, 0), 0, 0)]
         self.open_names: Counter[str] = Counter()
@@ -132,6 +159,9 @@ class _Reader:
         self.after_words = 0
         self.headline: Token | None = None
         self.story_blocks: set[int] = set()
+        self.has_story = False
+        self.wrapped: list[_WrappedStory] = []
+        self.open_wrapped: _WrappedStory | None = None
 
     def text(self, position: int, text: str) -> None:
         element = self.stack[-1]
@@ -143,24 +173,34 @@ class _Reader:
                     tag.zone = LINK if tag.zone == BODY else tag.zone
             elif token.zone == BODY:
                 self.stack[element.container].has_text = True
+            elif self.open_wrapped and not self.open_names["a"] and self.stack[element.container].name != "header":
+                self.open_wrapped.words += token.count
             if token.zone in (BODY, LINK) and self.open_names["h1"]:
                 self.headline, self.story_blocks = token, set()
             elif token.zone == BODY and self.headline:
                 self.story_blocks.add(self.block)
+            if token.zone == BODY and (self.open_names["article"] or len(self.story_blocks) > 1):
+                self.has_story = True
             self.after_words = len(self.tokens) + 1
         self.tokens.append(token)
 
     def start(self, position: int, name: str, attributes: str) -> None:
-        if name in _BLOCKS or name == "a":
+        if name == "a" or name in _BLOCKS and not self.open_names["button"]:
             self._close("a" if name == "a" else "p")
             if (sibling := self.stack[self.stack[-1].block].name) in _CLOSED_BY_SIBLING.get(name, ()):
                 self._close(sibling)
         parent, depth = self.stack[-1], len(self.stack)
-        tag = self._tag(position, name, self._zone(name, attributes))
+        if parent.zone in (BODY, LINK):
+            self.open_wrapped = None
+        tag = self._tag(position, name, parent.zone if position in self.wrappers else self._zone(name, attributes))
         if name not in _VOID and (name == "a" or not attributes.endswith("/")):
             container = depth if name in _CONTAINERS else parent.container
-            self.stack.append(_Element(name, tag.zone, tag, container, depth if name in _BLOCKS else parent.block))
+            block = depth if name in _BLOCKS else parent.block
+            self.stack.append(_Element(name, tag.zone, tag, container, block, parent, attributes))
             self.open_names[name] += 1
+            if name == "h1" and tag.zone in (FURNITURE, INSERT):
+                self.open_wrapped = _WrappedStory(self.stack[-1])
+                self.wrapped.append(self.open_wrapped)
 
     def end(self, position: int, name: str) -> None:
         element = self._close(name)
@@ -170,6 +210,19 @@ class _Reader:
             element.opening.kind = tag.kind = STORY
             self.headline, self.story_blocks = None, set()
 
+    def story_wrappers(self) -> set[int]:
+        """Where the elements around the story start, if the page has one only in what seemed to be furniture."""
+        if self.has_story or not self.wrapped:
+            return set()
+        story = max(self.wrapped, key=attrgetter("words"))
+        body_words = sum(token.count for token in self.tokens if token.kind == WORDS and token.zone == BODY)
+        if story.words < max(_LEAST_WRAPPED_WORDS, _LEAST_WRAPPED_RATIO * body_words):
+            return set()
+        wrappers = list(story.wrappers())
+        may_wrap = all(_furniture_names(element.name, element.attributes) <= _WRAPPER_NAMES for element in wrappers)
+        is_page_part = any(element.name in ("aside", "footer") for element in wrappers)
+        return {element.opening.position for element in wrappers} if may_wrap and not is_page_part else set()
+
     def _close(self, name: str) -> _Element | None:
         while self.open_names[name]:
             element = self.stack.pop()
@@ -204,9 +257,8 @@ class _Reader:
         return LINK if name == "a" and "href" in attributes.lower() else parent.zone
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tags and texts of a page in order, without comments, scripts, styles and whatever else is never shown."""
-    reader = _Reader()
+def _read(page: str, wrappers: Container[int] = ()) -> _Reader:
+    reader = _Reader(wrappers)
     for position, name, is_end, content in _pieces(page):
         if not name:
             reader.text(position, _decoded(content))
@@ -214,4 +266,12 @@ def tokenize(page: str) -> list[Token]:
             reader.end(position, name)
         else:
             reader.start(position, name, content)
+    return reader
+
+
+def tokenize(page: str) -> list[Token]:
+    """The tags and texts of a page in order, without comments, scripts, styles and whatever else is never shown."""
+    reader = _read(page)
+    if wrappers := reader.story_wrappers():
+        reader = _read(page, wrappers)
     return reader.tokens
