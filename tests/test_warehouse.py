@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, footprints, rectangle, rows_of, table
 from venuescout.jobs import map_windows
@@ -112,3 +113,16 @@ def test_the_window_of_the_sample(spark, sample):
     ]
     assert expected
     assert_same_rows(footprint_window_search(spark, sample.folder).drop("bin", "name", "geometry"), expected)
+
+
+@pytest.mark.parametrize("count", [1, 500])
+def test_a_few_buildings_are_fetched_without_reading_the_row_groups_of_all_others(spark, tmp_path, count):
+    """Every file spans the whole range of numbers, so its least and greatest one would exclude none of them."""
+    rows = spark.range(24_000, numPartitions=8).selectExpr("id", "string(1000000 + id * 7919 % 24000) AS bin")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("buildings", rows)
+    ids = range(4_000, 4_000 + count)
+    found = warehouse.read("buildings").where(F.col("bin").isin([str(1_000_000 + n * 7919 % 24_000) for n in ids]))
+    assert sorted(row.id for row in found.collect()) == list(ids)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3_000

@@ -29,6 +29,16 @@ _IS_MARKER = "_is_marker"
 # logarithmic number of times, and a table has as few patches.
 _FOLDED_AT_SHARE = 1 / 8
 
+# An update fetches a few buildings from tables that are in no order of their numbers. A Bloom filter per row group lets
+# that scan skip the groups without them, also when it names a thousand. Each filter is sized to its group.
+_BIN_FILTERS = {
+    "parquet.bloom.filter.enabled#bin": "true",
+    "parquet.bloom.filter.fpp#bin": "0.00001",
+    "parquet.bloom.filter.max.bytes": str(2 << 20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#bin": "11",
+}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -87,7 +97,7 @@ class Warehouse:
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of the table, unseen until a version that names it is committed."""
         folder = f"{table}/{unique_name()}"
-        rows.write.partitionBy(*partition_by).parquet(self.path(folder))
+        rows.write.options(**_BIN_FILTERS).partitionBy(*partition_by).parquet(self.path(folder))
         return folder
 
     def commit(self, table: str, version: Version) -> None:
