@@ -203,8 +203,9 @@ def test_every_file_of_a_json_export_is_one_array(spark, tmp_path, count):
     assert exports.read_json_arrays(spark, str(tmp_path), rows.schema).count() == count
 
 
-def test_a_malformed_json_array_fails_the_read(spark, tmp_path):
-    (tmp_path / "part-0.json").write_text('[{"id": 1}, {"id"')
+@pytest.mark.parametrize("text", ['[{"id": 1}, {"id"', " \n"])
+def test_a_malformed_json_array_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "part-0.json").write_text(text)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         exports.read_json_arrays(spark, str(tmp_path), "id bigint").collect()
 

@@ -237,7 +237,9 @@ def read_items(spark: SparkSession, files: Sequence[Entry], schema: StructType,
     Each part of a file is completed to a small document of the same form, and parsed by Spark.
     """
     text, is_continued = F.col("text"), F.col("closes") == _ITEM
-    parts = _whole_parts(spark, files, member).where((F.col("opens") != _EDGE_OF_FILE) | text.rlike(r"\S"))
+    parts = _whole_parts(spark, files, member)
+    if member:
+        parts = parts.where((F.col("opens") != _EDGE_OF_FILE) | text.rlike(r"\S"))
     start, end = (f'{{"{member}":[', "{}]}") if member else ("[", "{}]")
     completed = F.concat_ws("", F.when(F.col("opens") == _ITEM, start), text, F.when(is_continued, end))
     document = StructType().add(member, ArrayType(schema)) if member else ArrayType(schema)
