@@ -11,6 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, rows_of, session_settings, table
+from venuescout.functions import hours
 from venuescout.functions.geometry import POINT_TYPE
 from venuescout.plans import opening_hours
 from venuescout.queries import opening_hours as queries
@@ -145,3 +146,23 @@ def test_the_calendar_follows_clock_changes_in_any_session_time_zone(spark):
             datetime.date(2026, 11, 1): ("open", 1500),
             None: ("unreadable", None),
         }
+
+
+def test_places_with_one_tag_share_its_reading_and_keep_their_own_sunsets(spark, monkeypatch):
+    readings, spans_on = spark.sparkContext.accumulator(0), hours.spans_on
+
+    @F.udf("boolean")
+    def count_reading(_weekday):
+        readings.add(1)
+        return True
+
+    text, monday, points = "Mo 09:00-17:00; Tu 09:00-sunset", datetime.date(2026, 6, 1), [CITY_HALL, (-78.9, 42.9)]
+    places = [_places(spark, [text], point) for point in points]
+    alone = [rows_of(opening_hours.calendar(place, monday, 3)) for place in places]
+    assert alone[0][0] == alone[1][0] and alone[0][1] != alone[1][1]
+
+    monkeypatch.setattr(hours, "spans_on", lambda rules, day: F.when(count_reading(day.weekday), spans_on(rules, day)))
+    even, odd = (places[n].withColumn("osm_id", F.expr(f"explode(sequence({n}L, 1199, 2))")) for n in (0, 1))
+    expected = [("node", number, *row[2:]) for number in range(1200) for row in alone[number % 2]]
+    assert_same_rows(opening_hours.calendar(even.union(odd), monday, 3), expected)
+    assert 3 < readings.value < 100

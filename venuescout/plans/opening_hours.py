@@ -11,10 +11,12 @@ from venuescout.functions import hours, sun
 from venuescout.functions.arrays import flat_map, let, once, total
 from venuescout.functions.dates import SNAPSHOT_DATE, is_public_holiday
 from venuescout.functions.hours import MINUTES_PER_DAY
+from venuescout.operators.skew import skew_join
 from venuescout.operators.tables import named, spread
 from venuescout.plans import buildings
 from venuescout.plans.businesses import MAP_SOURCE, place_id
 from venuescout.plans.places import PLACE_KEY
+from venuescout.scratch import materialize
 
 EVENING_STARTS, EVENING_ENDS = 18 * 60, 22 * 60
 TIME_ZONE = "America/New_York"
@@ -24,6 +26,9 @@ SCHOOL_HOLIDAYS = "Jun 27-Sep 03, Dec 24-Jan 01"
 
 _MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
+# About this many places with the same tag share one reading of its rules.
+_PLACES_PER_BATCH = 500
+
 
 def _tagged(places: DataFrame, *columns: str) -> DataFrame:
     """Each place with opening hours once."""
@@ -98,7 +103,24 @@ def _almanac(places: DataFrame, start: datetime.date, days: int, time_zone: str,
     return places.sparkSession.range(days, numPartitions=1).agg(F.collect_list(facts)).scalar()
 
 
-def _periods_on(rules: Column, day: Column, point: Column) -> Column:
+def _batches(places: DataFrame) -> DataFrame:
+    """Each text of `opening_hours` with a list of its `places`. A common text takes several rows."""
+    tagged = materialize(_tagged(places, "name", "geometry"))
+    needed = tagged.groupBy("opening_hours").agg(F.ceil(F.count("*") / _PLACES_PER_BATCH).alias("batches"))
+    counted = skew_join(tagged, materialize(needed.where("batches > 1")), ["opening_hours"], "left")
+    place = F.struct(*PLACE_KEY, "name", "geometry")
+    dealt = counted.withColumn("batch", F.pmod(F.xxhash64(place), F.coalesce("batches", F.lit(1))))
+    batches = spread(dealt, "opening_hours", "batch").groupBy("opening_hours", "batch")
+    return batches.agg(F.collect_list(place).alias("places"))
+
+
+def _open_alike(places: Column, spans: Column) -> Column:
+    """The places in lists that have the same periods: all together, or each alone if the sun sets the times."""
+    follows_sun = F.exists(spans, lambda span: span.opens.event.isNotNull() | span.closes.event.isNotNull())
+    return F.when(follows_sun, F.transform(places, lambda place: F.array(place))).otherwise(F.array(places))
+
+
+def _periods_on(spans: Column, day: Column, point: Column) -> Column:
     def minute(time: Column) -> Column:
         event = F.floor(sun.event_minute(time.event, day.sun, point) + day.utc_offset + 0.5).try_cast("int")
         return time.minutes + F.when(time.event.isNull(), 0).otherwise(event)
@@ -112,7 +134,6 @@ def _periods_on(rules: Column, day: Column, point: Column) -> Column:
 
         return let(F.transform(F.array(span.opens, span.closes), minute), ordered)
 
-    spans = hours.spans_on(rules, day)
     return hours.merged(F.array_compact(F.transform(spans, placed)))
 
 
@@ -129,7 +150,7 @@ def calendar(
     If a tag has a comment, or only some of its rules can be read, the periods of those rules have `status` 'to
     confirm'. A place without any readable rule, such as 'by appointment', has one row with `status` 'unreadable'.
     """
-    text, rules, day = F.col("opening_hours"), F.col("rules"), F.col("day")
+    text, rules, day, spans = F.col("opening_hours"), F.col("rules"), F.col("day"), F.col("spans")
 
     def instant(minute: Column) -> Column:
         local = day.date.cast("timestamp_ntz") + F.make_dt_interval(mins=minute)
@@ -139,16 +160,17 @@ def calendar(
     instants = {f"{end}_at": instant(F.col("period")[end]) for end in ("opens", "closes")}
     certainty = F.when(hours.is_readable(text), "open").otherwise("to confirm")
     dated = (
-        _tagged(places, "name", "geometry")
+        _batches(places)
         .withColumn("rules", once(let(hours.parse_rules(text), lambda found: F.when(F.size(found) > 0, found))))
         .withColumn("status", once(F.when(rules.isNull(), "unreadable").otherwise(certainty)))
         .withColumn("days", F.when(rules.isNotNull(), _almanac(places, start, days, time_zone, school_holidays)))
         .withColumn("day", F.explode_outer("days"))
-        .withColumn("period", F.explode_outer(_periods_on(rules, day, F.col("geometry"))))
+        .withColumn("spans", once(hours.spans_on(rules, day)))
+        .withColumn("alike", F.explode_outer(_open_alike(F.col("places"), spans)))
+        .withColumn("period", F.explode_outer(_periods_on(spans, day, F.col("alike")[0].geometry)))
         .where(rules.isNull() | F.col("period").isNotNull())
         .select(
-            *PLACE_KEY,
-            "name",
+            "alike",
             "status",
             day.date.alias("open_date"),
             day.is_holiday.alias("is_holiday"),
@@ -158,4 +180,5 @@ def calendar(
     seconds = F.unix_seconds("closes_at") - F.unix_seconds("opens_at")
     # A period inside the hour that the clocks skip in spring never happens.
     is_real = seconds.isNull() | (seconds > 0)
-    return dated.withColumn("open_minutes", (seconds / 60).cast("int")).where(is_real)
+    periods = dated.withColumn("open_minutes", (seconds / 60).cast("int")).where(is_real)
+    return periods.select(F.inline("alike"), *periods.drop("alike").columns).drop("geometry")
