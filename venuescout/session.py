@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +50,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Until the block ends, give Python workers batches of the size in `SETTINGS`, whoever built the session."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return setting(spark, name, SETTINGS[name])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at the same time, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

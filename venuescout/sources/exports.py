@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from venuescout.session import small_batches
 from venuescout.sources.csv_files import CSV_OPTIONS
 from venuescout.sources.files import Files
 from venuescout.sources.json_files import read_items
@@ -21,6 +22,7 @@ from venuescout.sources.releases import released_files, replacing_folder
 FILE_BYTES = 32 << 20
 
 _RENAMERS = 32
+_SEPARATOR = b",\n"
 
 
 def camel_case_type(data_type: DataType) -> DataType:
@@ -53,31 +55,39 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
         rows.write.json(draft, ignoreNullFields=False)
 
 
-def _line(form: bytes, objects: Sequence[pa.Array] = ()) -> pa.RecordBatch:
-    """One line of a text file, with the objects in place of ``%b``."""
-    texts = pa.chunked_array([part.cast(pa.binary()) for part in objects], pa.binary()).combine_chunks()
-    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b",\n").to_pylist()
-    return pa.record_batch({"text": pa.array([form % joined], pa.string())})
+def _joined(objects: pa.Array) -> pa.Buffer:
+    listed = pa.ListArray.from_arrays([0, len(objects)], objects.cast(pa.binary()))
+    return pc.binary_join(listed, _SEPARATOR)[0].as_buffer()
+
+
+def _line(text: bytearray, ending: bytes | pa.Buffer = b"") -> pa.RecordBatch:
+    """One line of a text file. It takes over the memory of `text`, which is not copied."""
+    text += ending
+    offsets = pa.py_buffer(np.array([0, len(text)], np.int32))
+    return pa.record_batch({"text": pa.StringArray.from_buffers(1, offsets, pa.py_buffer(text))})
 
 
 def _arrays_of_size(file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, room = [], file_bytes
+    held, room = bytearray(b"["), file_bytes
     for texts in (batch["text"] for batch in batches):
         while len(texts):
             if room <= 0:
-                yield _line(b"[%b]", held)
-                held, room = [], file_bytes
+                yield _line(held, b"]")
+                held, room = bytearray(b"["), file_bytes
+            if room < file_bytes:
+                held += _SEPARATOR
             ends = np.cumsum(pc.binary_length(texts))
             taken = min(np.searchsorted(ends, room) + 1, len(texts))
-            held, room, texts = [*held, texts[:taken]], room - ends[taken - 1], texts[taken:]
-    yield _line(b"[%b]", held)
+            held += _joined(texts[:taken])
+            room, texts = room - ends[taken - 1], texts[taken:]
+    yield _line(held, b"]")
 
 
 def _one_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _line(b"[%b")
+    yield _line(bytearray(b"["))
     for number, batch in enumerate(filter(len, batches)):
-        yield _line(b",%b" if number else b"%b", [batch["text"]])
-    yield _line(b"%b]")
+        yield _line(bytearray(b"," if number else b""), _joined(batch["text"]))
+    yield _line(bytearray(b"]"))
 
 
 def _as_objects(rows: DataFrame) -> DataFrame:
@@ -87,7 +97,8 @@ def _as_objects(rows: DataFrame) -> DataFrame:
 def _write_arrays(lines: DataFrame, folder: str, lines_per_file: int) -> list[str]:
     """Write JSON text to a new folder, and return the paths of its files, of which there is at least one."""
     files = Files(lines.sparkSession)
-    lines.write.options(maxRecordsPerFile=lines_per_file, compression="none").text(folder)
+    with small_batches(lines.sparkSession):
+        lines.write.options(maxRecordsPerFile=lines_per_file, compression="none").text(folder)
     if not files.totals(files.last_match(f"{folder}/part-*"))[1]:
         # Spark runs no task at all for a table that it knows to be empty.
         lines.sparkSession.sql("SELECT '[]'").write.mode("overwrite").text(folder, compression="none")
