@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from venuescout.functions.arrays import let, once
 from venuescout.scratch import materialize
+from venuescout.session import small_batches
 from venuescout.settings import BROADCAST_BLOCKS
 from venuescout.sources.files import Entry
 from venuescout.sources.records import NO_BORDER, is_whole, may_be_cut, read_pieces, rejoined
@@ -35,6 +36,9 @@ _EDGE_OF_FILE, _OUTERMOST, _ITEM = -1, 1, 2
 # How much is kept at each end of a block. Only a longer item across a cut makes its blocks be read a third time.
 END_BYTES = 256 << 10
 
+# About this much text is scanned at a time. Its brackets and quotes take many times its own memory.
+_STRETCH_BYTES = 1 << 20
+
 # What each byte does to the depth, as a signed byte: 1, -1 or nothing. Quotes get a value of their own.
 _QUOTE = 2
 _STEPS = bytes(1 if byte in b"{[" else 255 if byte in b"}]" else _QUOTE * (byte in b'"') for byte in range(256))
@@ -105,10 +109,12 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterato
 
     def runs() -> Iterator[tuple[dict, bytes]]:
         for batch in filter(len, batches):
-            changes = np.flatnonzero(np.diff(batch["file"]) | np.diff(batch["block"])) + 1
+            pieces = batch["text"].cast(pa.binary())
+            stretches = np.cumsum(pc.binary_length(pieces)) // _STRETCH_BYTES
+            changes = np.flatnonzero(np.diff(batch["file"]) | np.diff(batch["block"]) | np.diff(stretches)) + 1
             edges = np.concatenate([[0], changes, [len(batch)]], dtype=np.int32)
-            texts = pc.binary_join(pa.ListArray.from_arrays(edges, batch["text"].cast(pa.binary())), b"{")
-            yield from zip(batch.drop_columns("text").take(edges[:-1]).to_pylist(), texts.to_pylist())
+            texts = (pc.binary_join(pa.ListArray.from_arrays(own, pieces), b"{")[0].as_py() for own in pairwise(edges))
+            yield from zip(batch.drop_columns("text").take(edges[:-1]).to_pylist(), texts)
 
     for block, own in groupby(runs(), itemgetter(0)):
         yield block, (b"{" + text if number or block["block"] else text for number, (_, text) in enumerate(own))
@@ -219,7 +225,8 @@ def _whole_parts(spark: SparkSession, files: Sequence[Entry], member: str | None
     notes = materialize(_mapped(pieces, partial(_notes, member, END_BYTES), _NOTES))
     nestings = materialize(_with_nesting(notes.withColumn("item_depth", F.lit(2 if member else 1))))
     kept = notes.where("text IS NOT NULL").drop("flips", "effects").join(nestings, ["file", "block", "stretch"])
-    ends = materialize(cut(kept, partial(_cut_ends, member)))
+    with small_batches(spark):
+        ends = materialize(cut(kept, partial(_cut_ends, member)))
     too_short = ends.where("text IS NULL").select("file", "block")
     if not too_short.isEmpty():
         again = cut(_entered(pieces, nestings.join(too_short, ["file", "block"], "left_semi"), "inner"), in_blocks)
