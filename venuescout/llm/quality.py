@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuescout.llm.boosting import Boosting, Forest, fit_forest
 from venuescout.llm.text_statistics import statistics_matrix
-from venuescout.llm.texts import Texts, doc_id, map_texts, text_bytes, text_chunks
+from venuescout.llm.texts import Texts, doc_id, map_texts, releasing_memory, text_bytes, text_chunks
 from venuescout.scratch import materialize
 
 
@@ -60,7 +62,10 @@ def quality_score(model: Forest, text_column: str = "text") -> Column:
         chunks = [model.predict(statistics_matrix(texts)) for _, texts in text_chunks(column)]
         return pa.array(np.concatenate([np.empty(0), *chunks]))
 
-    return F.arrow_udf(score, "double")(text_bytes(text_column))
+    def score_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(map(score, columns))
+
+    return F.arrow_udf(score_all, "double")(text_bytes(text_column))
 
 
 def drop_low_quality(docs: DataFrame, model: Forest, *, threshold: float = 0.5, text_column: str = "text") -> DataFrame:

@@ -43,6 +43,8 @@ BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 RANK_FILE, WORD_TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
+
 # What `exact_duplicates` returns, in DuckDB SQL, for documents with distinct ids.
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -56,8 +58,14 @@ WINDOW same AS (PARTITION BY folded)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A query's table. A session that has not chosen a size for Arrow batches is given one that suits long texts."""
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES)))
+    """A query's table. Where the session has made no choice, it is given settings that suit long texts.
+
+    Both limit what an executor holds outside its heap. An Arrow batch is the one chunk that a worker handles at a time.
+    Parquet is read without vectored reads, whose threads each keep a native buffer as large as a row group's texts.
+    """
+    vectored = spark.conf.get(f"spark.hadoop.{VECTORED_READS_SETTING}", "false")
+    for key, value in {BATCH_BYTES_SETTING: str(CHUNK_BYTES), VECTORED_READS_SETTING: vectored}.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
